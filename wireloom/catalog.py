@@ -15,11 +15,25 @@ from wireloom.plans import (
     network,
     patterns,
     reports,
+    steps,
     totals,
     warehouse,
 )
 
-AREAS = (end_to_end, files, ingestion, warehouse, totals, history, reports, patterns, monitoring, network, learning)
+AREAS = (
+    end_to_end,
+    files,
+    ingestion,
+    warehouse,
+    totals,
+    history,
+    reports,
+    patterns,
+    monitoring,
+    network,
+    learning,
+    steps,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

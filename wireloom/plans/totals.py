@@ -62,8 +62,7 @@ def merge_account_totals(spark: SparkSession, data_dir: str, output_dir: str | N
     table = MergeTable(spark, f"{output_dir or new_folder(spark)}/account_totals", totals.MERGED_TOTALS_SCHEMA)
     lines = table.unseen(dataset.landing_lines(spark, data_dir))
     if not table.commits():
-        paid, received = (dataset.account_total_lines(spark, data_dir, side) for side in (OUTBOUND, INBOUND))
-        stored = totals.parse_stored_totals(paid.union(received))
+        stored = totals.parse_stored_totals(dataset.account_total_lines(spark, data_dir))
     elif lines.isEmpty():
         return table.read()
     else:
@@ -89,5 +88,6 @@ def _store_account_totals(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _store_bank_totals(spark: SparkSession, data_dir: str, output_dir: str | None, side: Side) -> DataFrame:
-    banks = totals.roll_up_to_banks(totals.parse_stored_totals(dataset.account_total_lines(spark, data_dir, side)), side)
+    stored = totals.parse_stored_totals(dataset.account_total_lines(spark, data_dir, [side]))
+    banks = totals.roll_up_to_banks(stored, side)
     return store_keyed_totals(banks, f"{output_dir or new_folder(spark)}/bank_total_{side.direction}")

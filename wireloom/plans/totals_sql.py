@@ -2,11 +2,11 @@
 
 from wireloom.plans.inputs_sql import LANDED, NUMBER, sides
 
-KEYED_FLOWS = f"""(
-    select direction, concat(bank, '+', regexp_replace(account, '[\\t\\r\\n]', ' ', 'g')) as account_key, amount
-    from {sides(LANDED)} where amount is not null)"""
+ACCOUNT_KEY = r"concat(bank, '+', regexp_replace(account, '[\t\r\n]', ' ', 'g'))"
 
-_KEYED = f"(select direction, account_key, sum(amount)::decimal(25,2) as total from {KEYED_FLOWS} group by all)"
+_KEYED = f"""(
+    select direction, {ACCOUNT_KEY} as account_key, sum(amount)::decimal(25,2) as total
+    from {sides(LANDED)} where amount is not null group by all)"""
 
 STORED_TOTALS = rf"""(
     select * from (

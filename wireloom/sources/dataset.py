@@ -5,6 +5,9 @@ files themselves: CSV extracts in ``extracts/``, JSON lines in ``landing/``, and
 ``account_total_in/`` and ``account_total_out/``.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,11 +53,14 @@ def landing_lines(spark: SparkSession, data_dir: str, numbered: bool = False) ->
     return (read_numbered_lines if numbered else read_lines)(spark, f"{data_dir}/landing")
 
 
-def account_total_lines(spark: SparkSession, data_dir: str, side: schema.Side) -> DataFrame:
-    """The stored account totals of one direction, as unparsed lines."""
+def account_total_lines(spark: SparkSession, data_dir: str, sides: Sequence[schema.Side] = schema.SIDES) -> DataFrame:
+    """The stored account totals of one or both directions, as unparsed lines."""
+    directions = [side.direction for side in sides]
     table = f"{data_dir}/account_total_lines.parquet"
     if folders.exists(spark, table):
-        lines = spark.read.schema(schema.TOTAL_LINE_SCHEMA).parquet(table)
-        return lines.where(F.col("direction") == side.direction)
-    lines = read_lines(spark, f"{data_dir}/account_total_{side.direction}")
-    return lines.select(F.lit(side.direction).alias("direction"), "*")
+        return spark.read.schema(schema.TOTAL_LINE_SCHEMA).parquet(table).where(F.col("direction").isin(directions))
+    per_direction = (
+        read_lines(spark, f"{data_dir}/account_total_{direction}").select(F.lit(direction).alias("direction"), "*")
+        for direction in directions
+    )
+    return reduce(DataFrame.union, per_direction)

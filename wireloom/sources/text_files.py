@@ -13,12 +13,12 @@ BLOCK = ("part", "block_start")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, folder or glob, without line numbers, in one pass."""
+    """The lines of a file or a folder, without line numbers, in one pass."""
     return spark.read.text(path).select(_own_name().alias("file_name"), F.col("value").alias("line_text"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, folder or glob, numbered from 1 within each file."""
+    """The lines of a file or a folder, numbered from 1 within each file."""
     return _numbered(spark.read.text(path), _own_name())
 
 
@@ -28,6 +28,11 @@ def read_split_files(spark: SparkSession, folder: str) -> DataFrame:
     return _numbered(parts, F.col("file_name"))
 
 
+def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files of unknown layout, with columns named by their header and typed by a pass over all values."""
+    return spark.read.csv(path, header=True, inferSchema=True, escape='"')
+
+
 def _own_name() -> Column:
     # Spark reports the name percent-encoded, but leaves a plus sign as it is.
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
