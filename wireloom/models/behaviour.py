@@ -36,10 +36,10 @@ def account_profiles(converted: DataFrame) -> DataFrame:
 
 def segments(profiles: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Add ``segment``, an account's k-means cluster over its standardised logarithmic features."""
-    count, mean, covariance = _moments(profiles)
-    if not count:
-        return profiles.withColumn("segment", F.lit(0))
+    mean, covariance = _moments(profiles)
     scales = [float(variance) ** -0.5 if variance > LEAST_VARIANCE else 0.0 for variance in covariance.diagonal()]
+    if not any(scales):
+        return profiles.withColumn("segment", F.lit(0))
     point = F.array(*(value * scale for value, scale in zip(_centred(mean), scales)))
     points = profiles.withColumn("features", array_to_vector(point))
     clusters = KMeans(k=k, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
@@ -48,7 +48,7 @@ def segments(profiles: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
 
 def anomaly_scores(profiles: DataFrame, ridge: float = 0.001) -> DataFrame:
     """Each account's Mahalanobis distance from the mean. ``ridge`` keeps the covariance invertible."""
-    _, mean, covariance = _moments(profiles)
+    mean, covariance = _moments(profiles)
     whitening = np.linalg.inv(np.linalg.cholesky(covariance + ridge * np.eye(len(FEATURES))))
     centred = profiles.withColumns(dict(zip(FEATURES, _centred(mean))))
     axes = [sum(F.col(name) * float(weight) for name, weight in zip(FEATURES, row)) for row in whitening]
@@ -59,15 +59,14 @@ def _centred(mean: np.ndarray) -> list[Column]:
     return [F.log1p(name) - float(centre) for name, centre in zip(FEATURES, mean)]
 
 
-def _moments(profiles: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
-    """The count, mean and population covariance of the logarithmic features, from one pass."""
+def _moments(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and population covariance of the logarithmic features, from one pass."""
     logs = profiles.select(*(F.log1p(name).alias(name) for name in FEATURES))
     upper = np.triu_indices(len(FEATURES))
-    count, means, products = logs.agg(
-        F.count("*"),
+    means, products = logs.agg(
         F.array(*(or_zero(F.avg(name)) for name in FEATURES)),
         F.array(*(or_zero(F.covar_pop(FEATURES[i], FEATURES[j])) for i, j in zip(*upper))),
     ).first()
     covariance = np.zeros((len(FEATURES), len(FEATURES)))
     covariance[upper] = covariance.T[upper] = products
-    return count, np.array(means), covariance
+    return np.array(means), covariance

@@ -87,27 +87,20 @@ def _windowed(partition: Sequence[str], measures: Mapping[str, Measure]) -> dict
 
 
 def _per_instant(rows: DataFrame, key: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
-    """The measures at each instant of each key, from windows that hold one day and its context."""
-    instants = rows.groupBy(*key, "_time").agg(*(m.aggregate(name).alias(name) for name, m in measures.items()))
-    instants = instants.withColumn("_day", period(F.col("_time"), DAY))
-    days = instants.withColumn("_own", F.lit(True))
-    if unbounded := {name: m for name, m in measures.items() if m.since is None}:
-        days = days.unionByName(_opening_values(instants, key, unbounded), allowMissingColumns=True)
-    if bounded := {name: m for name, m in measures.items() if m.since is not None}:
-        days = days.unionByName(_overlap(instants, key, bounded), allowMissingColumns=True)
-    return days.withColumns(_windowed([*key, "_day"], measures)).where("_own").select(*key, "_time", *measures)
-
-
-def _opening_values(instants: DataFrame, key: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
-    """For each active day, one row just before midnight that sums up all earlier days."""
-    daily = instants.groupBy(*key, "_day").agg(*(m.aggregate(name).alias(name) for name, m in measures.items()))
-    earlier = Window.partitionBy(*key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = {name: m.aggregate(name).over(earlier) for name, m in measures.items()}
-    return daily.withColumns({"_time": F.col("_day") * DAY + JUST_BEFORE, **carried})
-
-
-def _overlap(instants: DataFrame, key: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
-    """A copy of each instant for every later day whose spans can reach back to it."""
-    reach = -(min(m.since for m in measures.values()) // DAY)
-    later_days = F.explode(F.array(*(F.col("_day") + days for days in range(1, max(reach, 1) + 1))))
-    return instants.select(*key, "_time", *measures, later_days.alias("_day"))
+    """The measures at each instant of each key, from windows that hold a single day.
+
+    A day's window also gets copies of the earlier days in which a span may end, and one opening row
+    that sums up everything before those.
+    """
+    merged = [measure.aggregate(name).alias(name) for name, measure in measures.items()]
+    instants = rows.groupBy(*key, "_time").agg(*merged)
+    own_day = period(F.col("_time"), DAY)
+    overlap = -(min(0, *(m.until + 1 if m.since is None else m.since for m in measures.values())) // DAY)
+    days = instants.withColumn("_day", F.explode(F.sequence(own_day, own_day + overlap)))
+    if any(measure.since is None for measure in measures.values()):
+        earlier = Window.partitionBy(*key).orderBy("_day").rangeBetween(Window.unboundedPreceding, -overlap - 1)
+        opening = {name: measure.aggregate(name).over(earlier) for name, measure in measures.items()}
+        daily = rows.groupBy(*key, own_day.alias("_day")).agg(*merged)
+        days = days.unionByName(daily.withColumns({"_time": (F.col("_day") - overlap) * DAY + JUST_BEFORE, **opening}))
+    measured = days.withColumns(_windowed([*key, "_day"], measures))
+    return measured.where(F.col("_day") == own_day).drop("_day")

@@ -67,7 +67,7 @@ select grouping(transfer_date, payment_currency, payment_format)::integer as rol
     if(grouping(payment_currency) = 0, sum(amount_paid), null)::decimal(25,2) as total_paid,
     count(*) filter (is_laundering) as n_laundering, avg(is_laundering::integer) as laundering_share
 from (select *, ts::date as transfer_date from {HISTORY})
-group by cube (transfer_date, payment_currency, payment_format)"""
+group by cube (transfer_date, payment_currency, payment_format) having count(*) > 0"""
 
 DAILY_Z_SCORES = f"""
 with daily as (
