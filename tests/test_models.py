@@ -49,7 +49,7 @@ def test_the_classifier_beats_the_format_baseline_on_later_transfers(spark, larg
     assert auc > baseline + 0.05
     assert scored.distinct().count() == scored.drop("score").distinct().count()
     assert saved_quality(Path(out, "classifier"))["roc_auc"] == pytest.approx(auc)
-    assert LaunderingModel.load(spark, f"{out}/classifier/model").forest is not None
+    assert LaunderingModel.load(spark, f"{out}/classifier/model").weights["is_new_payee"] > 0
 
 
 @pytest.mark.usefixtures("small_keys_are_busy")

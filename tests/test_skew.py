@@ -69,13 +69,13 @@ def test_measures_over_time(frame, events):
     ]
 
 
-@pytest.mark.parametrize("key", [["key"], []])
-def test_running_totals(frame, events, key):
+@pytest.mark.parametrize(("running", "key"), [(ordered.running_totals, ["key"]), (ordered.running_totals_in_ranges, [])])
+def test_running_totals(frame, events, running, key):
     sums, expected = Counter(), []
     for n, name, _, value in events:
         sums[name if key else ""] += value
         expected.append((n, sums[name if key else ""]))
-    assert rows(ordered.running_totals(frame, key, ["id"], sum=F.col("value")), "id", "sum") == expected
+    assert rows(running(frame, key, ["id"], sum=F.col("value")), "id", "sum") == expected
 
 
 def test_greatest_before(frame, events):
@@ -83,11 +83,11 @@ def test_greatest_before(frame, events):
     assert rows(ordered.greatest_before(frame, ["id"], top=F.col("id") + F.col("value")), "id", "top") == expected
 
 
-@pytest.mark.parametrize("with_median", [ordered.with_small_group_median, ordered.with_large_group_median])
-def test_medians(frame, events, with_median):
+def test_medians(frame, events):
     groups = {key: sorted(value for _, other, _, value in events if other == key) for _, key, _, _ in events}
-    expected = [(n, groups[key][(len(groups[key]) - 1) // 2]) for n, key, _, _ in events]
-    assert rows(with_median(frame, ["key"], "value", "median"), "id", "median") == expected
+    expected = in_order((key, values[(len(values) - 1) // 2]) for key, values in groups.items())
+    assert rows(ordered.with_median(frame, ["key"], "value", "median").select("key", "median").distinct()) == expected
+    assert rows(ordered.histogram_medians(frame.groupBy("key", "value").count(), ["key"], "value", "median")) == expected
 
 
 def test_replicate_gives_exact_counts_across_chunks(spark):

@@ -4,26 +4,26 @@ One transfer follows another if it leaves the other's receiver strictly later, w
 the same currency and with 90% to 100% of the amount. An account that both receives and sends a lot
 links a quadratic number of such pairs. Both searches here find every result without listing them.
 
-A chain is described like a single transfer: its two ends, and the time, amount and currency with
-which it leaves the first and arrives at the second.
+A chain is described like a single transfer: the account, time, cents and currency with which it
+leaves its ``source`` and arrives at its ``target``, and the accounts that it goes ``via``.
 """
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.detection.rules import HANDED_ON_SHARE, HANDED_ON_WITHIN, timed_links
-from wireloom.functions.logic import as_rows
 from wireloom.functions.times import period
+from wireloom.graph.network import AccountNetwork
 from wireloom.operators.ordered import top_k
-from wireloom.operators.skew import lookup
 from wireloom.runtime.scratch import materialize
-from wireloom.schema import INBOUND, OUTBOUND, Side
+from wireloom.schema import RECEIVER, SENDER
 
-# Amounts are matched within bands, each this many times as high as the last.
-BAND_RATIO = 1.25
+DEPARTURE = ("source", "source_weight", "leaves", "paid", "payment_currency")
+ARRIVAL = ("target", "target_weight", "arrives", "received", "receiving_currency")
+# Chains are matched within time slots of this length, and within amounts of the same power of two.
+SLOT = 4 * HANDED_ON_WITHIN
 
 
 def scatter_gathers(transfers: DataFrame, least: int = 3) -> DataFrame:
@@ -32,10 +32,11 @@ def scatter_gathers(transfers: DataFrame, least: int = 3) -> DataFrame:
     Such a pair must also be linked by a middle other than the source's ``least - 1`` busiest. So
     pairs are first found through the quieter middles, and the busiest are asked only about those.
     """
-    steps = materialize(_steps(transfers))
-    fan_out = steps.groupBy(F.col("source").alias("target")).count()
-    middles = lookup(steps.select("source", "target").distinct(), fan_out, ["target"], "inner")
-    leading = materialize(top_k(middles, ["source"], [F.desc("count"), "target"], least))
+    network = AccountNetwork(timed_links(transfers))
+    steps = materialize(_steps(transfers, network))
+    payers = network.activity.where(F.col("n_sent") > 0).select(F.col("id").alias("target"), "n_sent")
+    middles = steps.select("source", "target").distinct().join(payers, "target")
+    leading = materialize(top_k(middles, ["source"], [F.desc("n_sent"), "target"], least))
     scatterers = leading.where(F.col("position") == least).select("source")
     busiest = leading.where(F.col("position") < least).select("source", "target")
 
@@ -43,16 +44,19 @@ def scatter_gathers(transfers: DataFrame, least: int = 3) -> DataFrame:
     quiet_routes = materialize(_routes(_extend(via_quiet, steps, F.col("a.source") != F.col("b.target"))))
 
     candidates = quiet_routes.select("source", F.col("target").alias("goal")).distinct()
-    via_busy = steps.join(busiest, ["source", "target"]).join(candidates, "source")
-    busy_routes = _routes(_extend(via_busy, steps, F.col("a.goal") == F.col("b.target")))
+    questions = materialize(candidates.join(busiest, "source"))
+    last_legs = materialize(steps.join(questions.toDF("_", "target", "source"), ["source", "target"], "left_semi"))
+    answerable = questions.join(last_legs.select("source", "target").toDF("target", "goal"), ["target", "goal"], "left_semi")
+    via_busy = steps.join(answerable, ["source", "target"])
+    busy_routes = _routes(_extend(via_busy, last_legs, F.col("a.goal") == F.col("b.target")))
 
     pairs = quiet_routes.union(busy_routes).groupBy("source", "target").agg(
         F.count("*").alias("n_middles"),
         F.timestamp_micros(F.min("leaves")).alias("first_ts"),
         F.timestamp_micros(F.max("arrives")).alias("last_ts"),
     )
-    ends = [F.col(f"{end}.{part}").alias(f"{end}_{part}") for end in ("source", "target") for part in ("bank", "account")]
-    return pairs.where(F.col("n_middles") >= least).select(*ends, "n_middles", "first_ts", "last_ts")
+    gathered = network.named(pairs.where(F.col("n_middles") >= least), "target", ("target_bank", "target_account"))
+    return network.named(gathered, "source", ("source_bank", "source_account"))
 
 
 def cycles(transfers: DataFrame, max_hops: int = 4) -> DataFrame:
@@ -61,95 +65,80 @@ def cycles(transfers: DataFrame, max_hops: int = 4) -> DataFrame:
     Every cycle is cut in two at its start and at the busiest of its other accounts. The halves grow
     outward from that account through quieter ones only, and are then matched on both ends at once.
     """
-    steps = materialize(_weighed(_steps(transfers), transfers))
-    is_simple = ~F.arrays_overlap(F.array_append("a.via", F.col("a.source")), F.array_append("b.via", F.col("b.target")))
-    descends = F.col("target_weight") <= F.col("source_weight")
+    network = AccountNetwork(timed_links(transfers))
+    relays = network.activity.where(F.least("n_sent", "n_received") > 0)
+    steps = _steps(transfers, network)
+    for end in ("source", "target"):
+        steps = steps.join(relays.select("id", F.col("n_sent") + F.col("n_received")).toDF(end, f"{end}_weight"), end)
+    steps = materialize(steps)
+
+    visited, ahead = F.array_append("a.via", F.col("a.source")), F.array_append("b.via", F.col("b.target"))
+    is_simple = ~F.arrays_overlap(visited, ahead)
     ascends = F.col("source_weight") <= F.col("target_weight")
+    descends = F.col("target_weight") <= F.col("source_weight")
     outward, homeward = [steps], [steps]
     for _ in range(max_hops - 2):
         outward.append(materialize(_extend(steps, outward[-1].where(ascends), is_simple).distinct()))
         homeward.append(materialize(_extend(homeward[-1].where(descends), steps, is_simple).distinct()))
+
     closes = (
         (F.col("a.source") == F.col("b.target"))
         & (F.size("a.via") + F.size("b.via") + 2 <= max_hops)
         & ~F.arrays_overlap("a.via", "b.via")
     )
     closed = _extend(reduce(DataFrame.unionByName, outward), reduce(DataFrame.unionByName, homeward), closes)
-    shortest = F.min(F.struct((F.size("via") + 1).alias("hops"), "arrives")).alias("best")
-    return closed.groupBy("source", "leaves").agg(shortest).select(
-        "source.*",
-        F.timestamp_micros("leaves").alias("start_ts"),
-        "best.hops",
-        F.timestamp_micros("best.arrives").alias("closed_ts"),
+    shortest = F.min(F.struct((F.size("via") + 1).alias("hops"), "arrives"))
+    starts = closed.groupBy("source", F.timestamp_micros("leaves").alias("start_ts")).agg(
+        shortest["hops"].alias("hops"), F.timestamp_micros(shortest["arrives"]).alias("closed_ts")
     )
+    return network.named(starts, "source")
 
 
-def _account(side: Side) -> Column:
-    return F.struct(F.col(side.bank).alias("bank"), F.col(side.account).alias("account"))
-
-
-def _steps(transfers: DataFrame) -> DataFrame:
+def _steps(transfers: DataFrame, network: AccountNetwork) -> DataFrame:
     """The distinct chains of one transfer."""
     steps = timed_links(transfers).select(
-        _account(OUTBOUND).alias("source"),
-        _account(INBOUND).alias("target"),
+        network.id_of(SENDER).alias("source"),
+        network.id_of(RECEIVER).alias("target"),
         F.unix_micros("ts").alias("leaves"),
-        "amount_paid",
+        (F.col("amount_paid") * 100).cast("bigint").alias("paid"),
+        (F.col("amount_received") * 100).cast("bigint").alias("received"),
         "payment_currency",
-        "amount_received",
         "receiving_currency",
     )
-    nowhere = F.array().cast("array<struct<bank: int, account: string>>")
-    return steps.distinct().withColumns({"arrives": F.col("leaves"), "via": nowhere})
-
-
-def _weighed(steps: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Steps with the number of transfers of both ends. An end that only sends or only receives is in no cycle."""
-    ends = as_rows({"end": _account(side), "sends": F.lit(side == OUTBOUND)} for side in (OUTBOUND, INBOUND))
-    activity = timed_links(transfers).select(ends).groupBy("end").agg(
-        F.count("*").alias("weight"), (F.min("sends") != F.max("sends")).alias("relays")
-    )
-    weights = materialize(activity.where("relays").drop("relays"))
-    for end in ("source", "target"):
-        steps = lookup(steps, weights.toDF(end, f"{end}_weight"), [end], "inner")
-    return steps
+    return steps.distinct().withColumns({"arrives": F.col("leaves"), "via": F.array().cast("array<bigint>")})
 
 
 def _extend(earlier: DataFrame, later: DataFrame, condition: Column) -> DataFrame:
     """Join chains ``a`` to the chains ``b`` that follow them and meet ``condition``.
 
-    The keys include the day and the amount's band, so only near matches are ever compared, and a
-    busy account's transfers are spread over many tasks.
+    The keys include a time slot and a band of amounts, so only near matches are ever compared, and
+    a busy account's transfers are spread over many tasks.
     """
-    share = F.lit(HANDED_ON_SHARE)
-    day = period(F.col("arrives"), HANDED_ON_WITHIN)
-    a = earlier.where(F.col("amount_received") > 0).withColumn("band", _band(F.col("amount_received")))
-    a = a.withColumn("day", F.explode(F.array(day, day + 1)))
-    # One cent of slack keeps rounding in the division from hiding the highest band.
-    bands = F.sequence(_band(F.col("amount_paid")), _band(F.col("amount_paid") / float(HANDED_ON_SHARE) + 0.01))
-    b = later.where(F.col("amount_paid") > 0).withColumn("day", period(F.col("leaves"), HANDED_ON_WITHIN))
-    b = b.withColumn("band", F.explode(bands))
+    part, whole = HANDED_ON_SHARE.as_integer_ratio()
+    least_onward = period(F.col("received") * part + (whole - 1), whole)
+    slots = F.sequence(period(F.col("arrives"), SLOT), period(F.col("arrives") + HANDED_ON_WITHIN, SLOT))
+    bands = F.sequence(_band("least_onward"), _band("received"))
+    a = earlier.where(F.col("received") > 0).withColumn("least_onward", least_onward)
+    a = a.withColumn("slot", F.explode(slots)).withColumn("band", F.explode(bands))
+    b = later.where(F.col("paid") > 0).withColumns({"slot": period(F.col("leaves"), SLOT), "band": _band("paid")})
     follows = [
-        F.col("a.band") == F.col("b.band"),
-        F.col("a.day") == F.col("b.day"),
         F.col("a.target") == F.col("b.source"),
+        F.col("a.slot") == F.col("b.slot"),
+        F.col("a.band") == F.col("b.band"),
         F.col("a.receiving_currency") == F.col("b.payment_currency"),
         (F.col("b.leaves") - F.col("a.arrives")).between(1, HANDED_ON_WITHIN),
-        F.col("b.amount_paid").between(F.col("a.amount_received") * share, F.col("a.amount_received")),
+        F.col("b.paid").between(F.col("a.least_onward"), F.col("a.received")),
     ]
-    start = [name for name in ("source", "source_weight", "leaves", "amount_paid", "payment_currency") if name in a.columns]
-    end = [name for name in ("target", "target_weight", "arrives", "amount_received", "receiving_currency") if name in b.columns]
-    return a.alias("a").join(b.alias("b"), [*follows, condition]).select(
-        *(f"a.{name}" for name in start),
-        *(f"b.{name}" for name in end),
-        F.concat("a.via", F.array("a.target"), "b.via").alias("via"),
-    )
+    ends = [f"a.{name}" for name in a.columns if name in DEPARTURE] + [f"b.{name}" for name in b.columns if name in ARRIVAL]
+    via = F.concat("a.via", F.array("a.target"), "b.via")
+    return a.alias("a").join(b.alias("b"), [*follows, condition]).select(*ends, via.alias("via"))
 
 
-def _band(amount: Column) -> Column:
-    return F.floor(F.log(amount) / math.log(BAND_RATIO))
+def _band(cents: str) -> Column:
+    return F.floor(F.log2(cents))
 
 
 def _routes(chains: DataFrame) -> DataFrame:
     """One row per source, middle and target."""
-    return chains.groupBy("source", "via", "target").agg(F.min("leaves").alias("leaves"), F.max("arrives").alias("arrives"))
+    routes = chains.groupBy("source", "via", "target")
+    return routes.agg(F.min("leaves").alias("leaves"), F.max("arrives").alias("arrives"))

@@ -1,6 +1,5 @@
 """Alert rules that look at one account at a time."""
 
-from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from wireloom.functions.accounts import is_account, is_self_transfer, joins_two_accounts
 from wireloom.functions.logic import as_rows
 from wireloom.functions.times import DAY, day_number, shifted
-from wireloom.operators.ordered import with_large_group_median, with_small_group_median
+from wireloom.operators.ordered import histogram_medians, with_median
 from wireloom.operators.sides import CURRENCIES, by_account, by_side, is_sent
 from wireloom.operators.skew import busy_keys, lookup
 from wireloom.operators.timeline import greatest_earlier, over_time, total
@@ -70,7 +69,8 @@ def fans(transfers: DataFrame, least: int = 6) -> DataFrame:
     entering = {"ts": "enters", "step": F.lit(1), "is_new": "is_new"}
     leaving = {"ts": "leaves", "step": F.lit(-1), "is_new": F.lit(False)}
     changes = by_side(spans, "enters", "leaves", "is_new").select(*key, as_rows([entering, leaving]))
-    peaks = over_time(changes, "ts", in_view=total(F.col("step"), by=key)).groupBy(*key).agg(
+    counted = over_time(changes, "ts", in_view=total(F.col("step"), by=key))
+    peaks = counted.where(F.col("is_new") | ((F.col("step") > 0) & (F.col("in_view") >= least))).groupBy(*key).agg(
         F.max("in_view").alias("peak_counterparties"),
         F.min(F.struct(-F.col("in_view"), "ts"))["ts"].alias("peak_end"),
         F.count_if("is_new").alias("all_counterparties"),
@@ -136,20 +136,30 @@ def outsized_payments(transfers: DataFrame, deviations: int = 10, least: int = 1
     """
     paid = F.col("amount_paid")
     payments = transfers.where(is_account(*SENDER) & F.col("payment_currency").isNotNull() & (paid > 0))
+    busy = busy_keys(payments, SENDER_CURRENCY)
+    judged = _with_small_group_medians(payments.where(~busy.matches(*SENDER_CURRENCY)), least)
+    if busy:
+        judged = judged.unionByName(_with_large_group_medians(payments.where(busy.matches(*SENDER_CURRENCY)), least))
+    usual = F.col("median_deviation")
+    return judged.where((usual > 0) & (paid > F.col("median_paid") + deviations * usual))
 
-    def outliers(rows: DataFrame, with_median: Callable[[DataFrame, Sequence[str], str, str], DataFrame]) -> DataFrame:
-        centred = with_median(rows, SENDER_CURRENCY, "amount_paid", "median_paid")
-        centred = centred.withColumn("deviation", F.abs(paid - F.col("median_paid")).cast(AMOUNT))
-        scaled = with_median(centred, SENDER_CURRENCY, "deviation", "median_deviation")
-        usual = F.col("median_deviation")
-        far_above = scaled.where((usual > 0) & (paid > F.col("median_paid") + deviations * usual))
-        return far_above.select(*TRANSFER_COLUMNS, "median_paid", "median_deviation")
 
-    busy = busy_keys(payments, SENDER_CURRENCY)
-    is_busy = busy.matches(*SENDER_CURRENCY)
-    small = payments.where(~is_busy).withColumn("count", F.count("*").over(Window.partitionBy(*SENDER_CURRENCY)))
-    found = outliers(small.where(F.col("count") >= least), with_small_group_median)
-    if not busy:
-        return found
-    large = lookup(payments.where(is_busy), payments.where(is_busy).groupBy(*SENDER_CURRENCY).count(), SENDER_CURRENCY)
-    return found.union(outliers(large.where(F.col("count") >= least), with_large_group_median))
+def _with_small_group_medians(payments: DataFrame, least: int) -> DataFrame:
+    by_amount = Window.partitionBy(*SENDER_CURRENCY).orderBy("amount_paid")
+    size = F.count("*").over(by_amount.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    enough = payments.withColumn("size", size).where(F.col("size") >= least).drop("size")
+    centred = _with_deviation(with_median(enough, SENDER_CURRENCY, "amount_paid", "median_paid"))
+    return with_median(centred, SENDER_CURRENCY, "deviation", "median_deviation").drop("deviation")
+
+
+def _with_large_group_medians(payments: DataFrame, least: int) -> DataFrame:
+    key = list(SENDER_CURRENCY)
+    histogram = materialize(payments.groupBy(*key, "amount_paid").count())
+    enough = histogram.groupBy(*key).agg(F.sum("count").alias("size")).where(F.col("size") >= least)
+    centres = histogram_medians(histogram, key, "amount_paid", "median_paid")
+    spreads = histogram_medians(_with_deviation(histogram.join(centres, key)), key, "deviation", "median_deviation")
+    return payments.join(centres.join(enough, key, "left_semi"), key).join(spreads, key)
+
+
+def _with_deviation(centred: DataFrame) -> DataFrame:
+    return centred.withColumn("deviation", F.abs(F.col("amount_paid") - F.col("median_paid")).cast(AMOUNT))

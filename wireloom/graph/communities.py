@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wireloom.functions.accounts import joins_two_accounts
 from wireloom.functions.logic import or_zero
 from wireloom.graph.network import AccountNetwork, Adjacency
-from wireloom.operators.ordered import running_totals
+from wireloom.operators.ordered import running_totals_in_ranges
 from wireloom.runtime.scratch import LoopState, materialize
 from wireloom.schema import ACCOUNT
 
@@ -22,7 +22,7 @@ def communities(transfers: DataFrame, votes: int = 5, least_gain: float = 0.01)
     """Each account that has a neighbour, with its community's smallest account and size."""
     network = AccountNetwork(transfers.where(joins_two_accounts()))
     neighbours = network.neighbours()
-    places = running_totals(network.accounts, [], ACCOUNT, group=F.lit(1)).select("id", "group")
+    places = running_totals_in_ranges(network.accounts, [], ACCOUNT, group=F.lit(1)).select("id", "group")
     members = _merge_groups(_propagate_labels(materialize(places), neighbours, votes), neighbours, least_gain)
     degrees = neighbours.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("n_neighbours"))
     return network.named_groups(members.join(degrees, "id"), "community_size")

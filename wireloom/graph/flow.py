@@ -20,14 +20,12 @@ def page_rank(transfers: DataFrame, damping: float = 0.85, passes: int = 20) ->
     from accounts that send nothing, is one number that is measured while the state is written.
     """
     network = AccountNetwork(transfers.where(joins_two_accounts()))
-    links = network.links()
     state = LoopState(transfers.sparkSession)
-    sent = links.groupBy(F.col("src").alias("id")).agg(F.sum("n_transfers").alias("n_sent"))
-    size = state.save(network.vertices.join(sent, "id", "left").withColumn("inflow", F.lit(0.0)), F.count("*"))
+    size = state.save(network.activity.select("id", "n_sent", F.lit(0.0).alias("inflow")), F.count("*"))
     score = F.lit(1 / max(size, 1))
-    with Adjacency(links) as adjacency:
+    with Adjacency(network.links()) as adjacency:
         for _ in range(passes if size else 0):
-            senders = state.rows.dropna(subset=["n_sent"]).select("id", (score / F.col("n_sent")).alias("each"))
+            senders = state.rows.where(F.col("n_sent") > 0).select("id", (score / F.col("n_sent")).alias("each"))
             flows = adjacency.send(senders).select(
                 F.col("dst").alias("id"), (F.col("each") * F.col("n_transfers")).alias("inflow")
             )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.accounts import joins_two_accounts
 from wireloom.functions.logic import as_rows
-from wireloom.operators.sides import by_account
+from wireloom.operators.sides import by_account, side_counts
 from wireloom.operators.skew import busy_keys, lookup, shuffle_partitions
 from wireloom.runtime.scratch import materialize
 from wireloom.schema import ACCOUNT, RECEIVER, SENDER
@@ -19,17 +19,21 @@ class AccountNetwork:
 
     An id is a hash, so transfers get their ids without a join. Among billions of accounts a few
     hashes will collide; those are found and hashed again, so no two accounts are ever confused.
+
+    ``accounts`` maps ids to names, and ``activity`` to the numbers of transfers sent and received.
     """
 
     def __init__(self, transfers: DataFrame, hasher: Callable[..., Column] = F.xxhash64):
         self._transfers = transfers
         self._hasher = hasher
         self._collisions: list[list[int]] = []
-        names = materialize(by_account(transfers).select(*ACCOUNT).distinct())
-        while shared := names.groupBy(self.id_of(ACCOUNT).alias("id")).count().where(F.col("count") > 1).collect():
+        known = materialize(by_account(transfers).groupBy(*ACCOUNT).agg(*side_counts()))
+        while shared := known.groupBy(self.id_of(ACCOUNT).alias("id")).count().where(F.col("count") > 1).collect():
             self._collisions.append([row["id"] for row in shared])
-        self.accounts = names.select(self.id_of(ACCOUNT).alias("id"), *ACCOUNT)
-        self.vertices = self.accounts.select("id")
+        known = known.withColumn("id", self.id_of(ACCOUNT))
+        self.vertices = known.select("id")
+        self.accounts = known.select("id", *ACCOUNT)
+        self.activity = known.select("id", "n_sent", "n_received")
 
     def id_of(self, key: Sequence[str]) -> Column:
         account_id = self._hasher(*key)
@@ -53,9 +57,9 @@ class AccountNetwork:
         )
         return both_ways(materialize(pairs.distinct())).drop("is_forward")
 
-    def named(self, values: DataFrame) -> DataFrame:
-        """Replace the column ``id`` with the bank and account that it stands for."""
-        return self.accounts.join(values, "id").drop("id")
+    def named(self, values: DataFrame, column: str = "id", names: Sequence[str] = ACCOUNT) -> DataFrame:
+        """Replace a column of ids with leading columns for the bank and account that they stand for."""
+        return self.accounts.toDF(column, *names).join(values, column).drop(column)
 
     def named_groups(self, members: DataFrame, size: str) -> DataFrame:
         """Like ``named``, also replacing ``group`` with the group's smallest account and its ``size``."""

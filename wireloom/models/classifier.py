@@ -1,10 +1,15 @@
-"""A random forest that scores transfers for laundering."""
+"""A logistic regression that scores transfers for laundering.
+
+A linear model keeps every score explainable to an investigator, trains in a few passes, and applies
+as a plain column expression to a batch or a stream.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,66 +18,68 @@ from wireloom.operators.skew import lookup
 from wireloom.runtime import folders
 from wireloom.runtime.scratch import materialize
 
-# Far outside every feature's range, so that a tree can give missing values a branch of their own.
-MISSING = -1000.0
-# A format's rate is damped as if it had this many more honest transfers, so rare formats stay near zero.
+# A format's laundering rate is damped by this many average transfers, so that rare formats stay neutral.
 FORMAT_PRIOR = 50
 
 
 @dataclass(frozen=True)
 class LaunderingModel:
-    """A forest, and the laundering rate of each payment format, which is one of its inputs.
+    """A weight per feature, and the risk of each payment format, which is one of the features.
 
-    Formats are free text with no bound on their number, so their rates stay in a table. Without any
-    labelled transfer there is no forest, and every score is 0.
+    Formats are free text with no bound on their number, so their risks stay in a table.
     """
 
-    forest: RandomForestRegressionModel | None
-    format_rates: DataFrame
+    intercept: float
+    weights: Mapping[str, float]
+    format_risks: DataFrame
 
     @classmethod
-    def train(
-        cls, transfers: DataFrame, features: Mapping[str, Column], trees: int = 24, depth: int = 8, seed: int = 7
-    ) -> "LaunderingModel":
-        """Fit on all labelled rows, weighted so that the rare true labels count as much as the false ones."""
-        labelled = transfers.dropna(subset=["is_laundering"]).withColumn("label", F.col("is_laundering").cast("double"))
-        by_format = labelled.groupBy(_format_id()).agg(F.count("*").alias("n"), F.sum("label").alias("n_true"))
-        by_format = materialize(by_format)
-        rates = by_format.select("format_id", (F.col("n_true") / (F.col("n") + FORMAT_PRIOR)).alias("format_rate"))
-        n, n_true = by_format.agg(F.sum("n"), F.sum("n_true")).first()
-        if not n:
-            return cls(None, rates)
-        weight = F.when(F.col("is_laundering"), max(n - n_true, 1) / max(n_true, 1)).otherwise(1.0)
-        learner = RandomForestRegressor(
-            numTrees=trees, maxDepth=depth, minInstancesPerNode=20, weightCol="weight", predictionCol="score", seed=seed
+    def train(cls, transfers: DataFrame, features: Mapping[str, Column], penalty: float = 0.01) -> Self:
+        """Fit on all labelled rows, weighted so that the rare true labels count as much as the false ones.
+
+        A missing feature counts as 0. Unless both labels occur there is nothing to learn, and all weights are 0.
+        """
+        labelled = transfers.dropna(subset=["is_laundering"])
+        counts = materialize(
+            labelled.groupBy("payment_format").agg(F.count("*").alias("n"), F.count_if("is_laundering").alias("n_true"))
+        )
+        n, n_true = counts.agg(or_zero(F.sum("n")), or_zero(F.sum("n_true"))).first()
+        if not 0 < n_true < n:
+            return cls(0.0, {"format_risk": 0.0}, counts.select("payment_format", F.lit(0.0).alias("format_risk")))
+        lift = (F.col("n_true") * (n / n_true) + FORMAT_PRIOR) / (F.col("n") + FORMAT_PRIOR)
+        risks = counts.select("payment_format", F.log(lift).alias("format_risk"))
+
+        inputs = _inputs(features)
+        examples = lookup(labelled, risks, ["payment_format"]).select(
+            array_to_vector(F.array(*inputs.values())).alias("features"),
+            F.col("is_laundering").cast("double").alias("label"),
+            F.when(F.col("is_laundering"), (n - n_true) / n_true).otherwise(1.0).alias("weight"),
         )
-        return cls(learner.fit(_assemble(labelled, features, rates).withColumn("weight", weight)), rates)
+        fitted = LogisticRegression(regParam=penalty, weightCol="weight", maxIter=30, tol=1e-4).fit(examples)
+        return cls(fitted.intercept, dict(zip(inputs, fitted.coefficients.toArray().tolist())), risks)
 
     def score(self, transfers: DataFrame, features: Mapping[str, Column]) -> DataFrame:
-        """Add ``score``, from 0 to 1, to a batch or a stream. ``features`` must be those used in training."""
-        if self.forest is None:
-            return transfers.withColumn("score", F.lit(0.0))
-        scored = self.forest.transform(_assemble(transfers, features, self.format_rates))
-        return scored.select(*transfers.columns, F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score"))
+        """Add ``score``, from 0 to 1. It ranks transfers; because of the weighting it is not a probability."""
+        inputs = _inputs(features)
+        margin = sum(inputs[name] * weight for name, weight in sorted(self.weights.items())) + self.intercept
+        rated = lookup(transfers, self.format_risks, ["payment_format"])
+        return rated.withColumn("score", 1 / (1 + F.exp(-margin))).drop("format_risk")
 
     def save(self, path: str) -> None:
-        with folders.replacing(self.format_rates.sparkSession, path) as draft:
-            self.format_rates.write.parquet(f"{draft}/format_rates")
-            if self.forest is not None:
-                self.forest.save(f"{draft}/forest")
+        spark = self.format_risks.sparkSession
+        weights = F.struct(*(F.lit(weight).alias(name) for name, weight in self.weights.items()))
+        record = spark.range(0, 1, 1, 1).select(F.lit(self.intercept).alias("intercept"), weights.alias("weights"))
+        with folders.replacing(spark, path) as draft:
+            self.format_risks.write.parquet(f"{draft}/format_risks")
+            record.write.json(f"{draft}/weights")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "LaunderingModel":
-        forest = RandomForestRegressionModel.load(f"{path}/forest") if folders.exists(spark, f"{path}/forest") else None
-        return cls(forest, spark.read.parquet(f"{path}/format_rates"))
-
-
-def _format_id() -> Column:
-    return F.xxhash64("payment_format").alias("format_id")
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        record = spark.read.schema("intercept double, weights map<string, double>").json(f"{path}/weights").first()
+        risks = spark.read.schema("payment_format string, format_risk double").parquet(f"{path}/format_risks")
+        return cls(record["intercept"], record["weights"], risks)
 
 
-def _assemble(transfers: DataFrame, features: Mapping[str, Column], format_rates: DataFrame) -> DataFrame:
-    inputs = {**features, "format_rate": or_zero("format_rate")}
-    numeric = {f"x_{name}": F.coalesce(value.cast("double"), F.lit(MISSING)) for name, value in inputs.items()}
-    rated = lookup(transfers.select("*", _format_id()), format_rates, ["format_id"])
-    return VectorAssembler(inputCols=list(numeric), outputCol="features").transform(rated.withColumns(numeric))
+def _inputs(features: Mapping[str, Column]) -> dict[str, Column]:
+    with_format = {**features, "format_risk": F.col("format_risk")}
+    return {name: or_zero(value.cast("double")) for name, value in with_format.items()}

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.logic import or_zero
-from wireloom.operators.ordered import running_totals
+from wireloom.operators.ordered import running_totals_in_ranges
 
 
 def training_cutoff(transfers: DataFrame, share: Fraction = Fraction(4, 5)) -> Column:
     """The earliest time by which ``share`` of the timed transfers had happened, exactly, as a literal."""
     timed = transfers.where(F.col("ts").isNotNull())
-    instants = running_totals(timed.groupBy("ts").count(), [], ["ts"], reached=F.col("count"))
+    instants = running_totals_in_ranges(timed.groupBy("ts").count(), [], ["ts"], reached=F.col("count"))
     enough = F.col("reached") * share.denominator >= timed.agg(F.count("*")).scalar() * share.numerator
     micros = instants.where(enough).agg(F.unix_micros(F.min("ts"))).first()[0]
     return F.timestamp_micros(F.lit(micros).cast("bigint"))
@@ -24,7 +24,7 @@ def quality_figures(scored: DataFrame) -> DataFrame:
     levels = labelled.groupBy((-F.col("score")).alias("level")).agg(
         F.count_if("is_laundering").alias("true"), F.count_if(~F.col("is_laundering")).alias("false")
     )
-    curve = running_totals(levels, [], ["level"], hits=F.col("true"), alarms=F.col("true") + F.col("false"))
+    curve = running_totals_in_ranges(levels, [], ["level"], hits=F.col("true"), alarms=F.col("true") + F.col("false"))
     true, false = F.col("true").cast("double"), F.col("false").cast("double")
     return curve.agg(
         or_zero(F.max("alarms")).alias("n_labelled"),

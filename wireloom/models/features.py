@@ -12,13 +12,16 @@ from wireloom.functions.times import DAY, HOUR, SECOND, hour_of_day, period
 from wireloom.operators.currency import with_euros
 from wireloom.operators.ordered import running_totals
 from wireloom.operators.skew import lookup
-from wireloom.operators.timeline import JUST_BEFORE, greatest_earlier, over_time, total
+from wireloom.operators.timeline import JUST_BEFORE, Measure, greatest_earlier, over_time, total
 from wireloom.runtime.scratch import materialize
 from wireloom.schema import OUTBOUND, PAIR, RECEIVER, SENDER
 
 # Habits are learnt from transfers at least this old, as they must be for a feed scored against stored history.
 HABIT_AGE = DAY
-BURST = 6 * HOUR
+BURST_FADE = 4 * HOUR
+LARGEST_AMOUNT = 1e7
+# Sizes are added up in whole steps, so that sums do not depend on the order of addition.
+SIZE_STEPS = 1000
 
 
 def graph_features(transfers: DataFrame) -> DataFrame:
@@ -59,7 +62,8 @@ def with_size(transfers: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def log_amount(amount: Column) -> Column:
-    return F.log1p(F.greatest(amount.cast("double"), F.lit(0.0)))
+    """The logarithm of an amount, within bounds that keep negative and absurd ones from swaying a model."""
+    return F.log1p(_clamped(amount.cast("double"), 0.0, LARGEST_AMOUNT))
 
 
 def own_features() -> dict[str, Column]:
@@ -67,42 +71,40 @@ def own_features() -> dict[str, Column]:
     paid = F.col("amount_paid").cast("double")
     return {
         "size": F.col("size"),
-        "leading_digits": F.pmod(log_amount(paid) / math.log(10), F.lit(1.0)),
+        "starts_with_nine": F.log10(paid) % 1 >= math.log10(9),
         "is_whole_amount": paid % 1 == 0,
         "is_conversion": F.col("payment_currency") != F.col("receiving_currency"),
         "is_within_bank": F.col("from_bank") == F.col("to_bank"),
         "is_self_transfer": is_self_transfer(),
-        "hour": hour_of_day("ts"),
+        "nearness_to_midnight": F.cos(hour_of_day("ts") * (math.tau / 24)),
     }
 
 
 def habit_features() -> dict[str, Column]:
-    """How a transfer compares with its parties' past, given ``with_past_habits`` or ``with_stored_habits``."""
+    """How a transfer compares with its sender's past, given ``with_past`` or ``with_stored_habits``."""
     return {
-        "pair_count": or_zero("pair_count"),
-        "sent_count": or_zero("sent_count"),
-        "received_count": or_zero("received_count"),
-        "size_for_sender": F.col("size") - F.try_divide("sent_size", "sent_count"),
-        "size_for_receiver": F.col("size") - F.try_divide("received_size", "received_count"),
+        "is_new_payee": or_zero("pair_count") == 0,
+        "payee_familiarity": F.log1p(or_zero("pair_count")),
+        "sender_experience": F.log1p(or_zero("sent_count")),
+        "size_for_sender": _clamped(or_zero(F.col("size") - F.try_divide("sent_size", "sent_count") / SIZE_STEPS), -3, 3),
     }
 
 
 def burst_features() -> dict[str, Column]:
-    """What the parties did just before a transfer, given ``with_recent_activity``."""
-    features = {name: F.col(name) for name in ("sent_lately", "received_lately")}
-    for event in ("last_sent", "last_received", "last_funding"):
-        features[f"{event}_age"] = F.log1p((F.unix_micros("ts") - F.unix_micros(f"{event}.ts")) / SECOND)
-        features[f"{event}_contrast"] = F.abs(F.col("size") - F.col(f"{event}.size"))
-    return features
+    """Whether a usually quiet sender has only just paid, and paid about as much, given ``with_past``."""
+    age = (F.unix_micros("ts") - F.unix_micros("last_sent.ts")) / BURST_FADE
+    haste = F.exp(-age) / F.sqrt(1 + F.col("sent_count"))
+    likeness = 1 - _clamped(F.abs(F.col("size") - F.col("last_sent.size")), 0, 1)
+    return {"haste": haste, "hasty_repeat": haste * likeness}
 
 
-def with_past_habits(history: DataFrame) -> DataFrame:
-    """Timed transfers with their parties' habits as they stood ``HABIT_AGE`` earlier."""
-    return over_time(history, "ts", **_habits())
+def with_past(history: DataFrame) -> DataFrame:
+    """Timed transfers with their sender's previous payment, and its habits as they stood ``HABIT_AGE`` earlier."""
+    return over_time(history, "ts", **_habits(), last_sent=greatest_earlier(F.struct("ts", "size"), by=SENDER))
 
 
 def with_stored_habits(transfers: DataFrame, history: DataFrame) -> DataFrame:
-    """New transfers, in a batch or a stream, with their parties' habits over all of ``history``."""
+    """New transfers, in a batch or a stream, with their senders' habits over all of ``history``."""
     sums = defaultdict(list)
     for name, habit in _habits().items():
         sums[habit.key].append(F.sum(habit.value).alias(name))
@@ -111,41 +113,14 @@ def with_stored_habits(transfers: DataFrame, history: DataFrame) -> DataFrame:
     return transfers
 
 
-def with_recent_activity(history: DataFrame) -> DataFrame:
-    """Timed transfers with past habits, and with the latest earlier transfers of both parties.
-
-    For ``last_funding`` each receipt is copied onto its receiver's timeline of payments.
-    """
-    event = F.struct("ts", "size")
-    is_payment = F.col("is_payment")
-    habits = _habits()
-    of_sender = {name: habits.pop(name) for name in ("sent_count", "sent_size")}
-    payments = over_time(
-        history,
-        "ts",
-        last_received=greatest_earlier(event, by=RECEIVER),
-        received_lately=total(F.lit(1), by=RECEIVER, since=-BURST, until=JUST_BEFORE),
-        **habits,
-    ).withColumn("is_payment", F.lit(True))
-    receipts = history.select(*RECEIVER, "ts", "size", F.lit(False)).toDF(*SENDER, "ts", "size", "is_payment")
-    both = over_time(
-        payments.unionByName(receipts, allowMissingColumns=True),
-        "ts",
-        last_sent=greatest_earlier(F.when(is_payment, event), by=SENDER),
-        last_funding=greatest_earlier(F.when(~is_payment, event), by=SENDER),
-        sent_lately=total(is_payment.cast("int"), by=SENDER, since=-BURST, until=JUST_BEFORE),
-        **{name: total(F.when(is_payment, h.value), by=h.key, until=h.until) for name, h in of_sender.items()},
-    )
-    return both.where(is_payment).drop("is_payment")
-
-
-def _habits() -> dict:
-    # Decimal sums do not depend on the order of addition, so the same history gives the same scores.
-    size, one = F.col("size").cast("decimal(8,4)"), F.lit(1)
+def _habits() -> dict[str, Measure]:
+    one = F.lit(1)
     return {
-        "sent_count": total(one, by=SENDER, until=-HABIT_AGE),
-        "sent_size": total(size, by=SENDER, until=-HABIT_AGE),
-        "received_count": total(one, by=RECEIVER, until=-HABIT_AGE),
-        "received_size": total(size, by=RECEIVER, until=-HABIT_AGE),
         "pair_count": total(one, by=PAIR, until=-HABIT_AGE),
+        "sent_count": total(one, by=SENDER, until=-HABIT_AGE),
+        "sent_size": total((F.col("size") * SIZE_STEPS).cast("int"), by=SENDER, until=-HABIT_AGE),
     }
+
+
+def _clamped(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

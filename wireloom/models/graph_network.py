@@ -9,114 +9,110 @@ Layers are trained one after another, each against the labels (You et al., "L2-G
 therefore cross the cluster once per layer and not once per gradient step, and no neighbour is sampled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wireloom.functions.accounts import has_both_accounts
 from wireloom.functions.logic import or_zero
-from wireloom.functions.times import HOUR, period
+from wireloom.functions.times import DAY, HOUR, period
 from wireloom.models.features import log_amount, own_features
 from wireloom.operators.sides import by_side, sum_received, sum_sent
 from wireloom.operators.skew import lookup
-from wireloom.runtime.scratch import LoopState, materialize
+from wireloom.runtime.scratch import LoopState, cached, materialize
 from wireloom.schema import ACCOUNT, PAIR, RECEIVER, SENDER, TRANSFER_COLUMNS
 
 # An account pools the edges of one such slot together with those of the slots before and after it.
 SLOT = 6 * HOUR
 # The commonest payment formats get an input each; all others share the state in which none is set.
-NAMED_FORMATS = 8
+NAMED_FORMATS = 6
 
 
 def score_edges(
-    transfers: DataFrame, is_training: Column, layers: int = 2, width: int = 6, steps: int = 40, seed: int = 7
+    transfers: DataFrame, is_training: Column, layers: int = 2, width: int = 4, steps: int = 25, seed: int = 7
 ) -> DataFrame:
     """Score every timed transfer between accounts, learning only from the labels where ``is_training`` holds.
 
     All edges pass messages, later ones to earlier ones too, so this is a tool for looking back.
     """
-    edges = transfers.where(F.col("ts").isNotNull() & has_both_accounts()).withColumn("is_training", is_training)
-    state = LoopState(transfers.sparkSession)
-    state.save(_with_edge_features(edges).withColumn("context", F.array().cast("array<float>")))
+    used = transfers.where(F.col("ts").isNotNull() & has_both_accounts()).withColumn("is_training", is_training)
+    edges = LoopState(transfers.sparkSession)
     for layer in range(layers + 1):
-        if layer:
-            state.save(_with_context(state.rows, width + 1))
-        inputs = F.concat("own", "context")
-        state.save(state.rows.withColumn("state", _train_layer(state.rows, inputs, width, steps, seed)).drop("context"))
-    return state.rows.select(*TRANSFER_COLUMNS, "is_training", F.get("state", 0).cast("double").alias("score"))
+        with cached(_with_context(edges.rows, width + 1) if layer else _with_own_inputs(used)) as prepared:
+            edges.save(prepared.withColumn("state", _train_layer(prepared, width, steps, seed)).drop("inputs"))
+    return edges.rows.select(*TRANSFER_COLUMNS, "is_training", F.get("state", 0).cast("double").alias("score"))
 
 
-def _with_edge_features(edges: DataFrame) -> DataFrame:
+def _with_own_inputs(edges: DataFrame) -> DataFrame:
     """Add ``own``, the inputs that need no neighbour. Sizes are relative to what is usual in the currency."""
     by_frequency = edges.groupBy("payment_format").count().orderBy(F.desc("count"), "payment_format")
     formats = [row["payment_format"] for row in by_frequency.take(NAMED_FORMATS)]
     size = log_amount(F.col("amount_paid"))
-    usual = edges.groupBy("payment_currency").agg(F.avg(size).alias("usual_size"))
-    span = (F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))) / SLOT
-    parallel = edges.groupBy(*PAIR).agg(F.count("*").alias("n_parallel"), span.alias("span"))
+    usual = materialize(edges.groupBy("payment_currency").agg(F.avg(size).alias("usual_size")))
+    days = (F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))) / DAY
+    parallel = edges.groupBy(*PAIR).agg(F.count("*").alias("n_parallel"), days.alias("days"))
     joined = lookup(lookup(edges, usual, ["payment_currency"]), parallel, PAIR)
     inputs = [
         *own_features().values(),
-        F.log("n_parallel"),
-        F.log1p("span"),
+        1 / F.col("n_parallel"),
+        F.log1p("days"),
         *(F.col("payment_format").eqNullSafe(name) for name in formats),
     ]
-    return joined.withColumn("size", size - F.col("usual_size")).select(
+    described = joined.withColumn("size", size - F.col("usual_size")).select(
         *TRANSFER_COLUMNS, "is_training", period(F.unix_micros("ts"), SLOT).alias("slot"), _floats(inputs).alias("own")
     )
+    return described.withColumn("inputs", F.col("own"))
 
 
 def _with_context(edges: DataFrame, size: int) -> DataFrame:
-    """Add ``context``: the edge's state, and the pooled states of the other edges at both of its ends.
+    """Add ``inputs``: an edge's own inputs, its state, and the pools at both of its ends.
 
     Pools are sums, which every task starts by itself, so a hub ends up as one row per slot.
     """
-    units = [f"unit_{i}" for i in range(size)]
-    pools = {f"{name}_{unit}": pool(unit) for name, pool in (("out", sum_sent), ("in", sum_received)) for unit in units}
-    messages = by_side(edges, "slot", "state").withColumns({unit: F.get("state", i) for i, unit in enumerate(units)})
-    per_slot = messages.groupBy(*ACCOUNT, "slot").agg(*(pool.alias(name) for name, pool in pools.items()))
+    units = {f"unit_{i}": F.get("state", i) for i in range(size)}
+    sums = {f"{side}_{unit}": add(unit) for side, add in (("out", sum_sent), ("in", sum_received)) for unit in units}
+    messages = by_side(edges.withColumns(units), "slot", *units)
+    per_slot = messages.groupBy(*ACCOUNT, "slot").agg(*(value.alias(name) for name, value in sums.items()))
     around = Window.partitionBy(*ACCOUNT).orderBy("slot").rangeBetween(-1, 1)
-    pooled = materialize(per_slot.select(*ACCOUNT, "slot", _floats([F.sum(name).over(around) for name in pools]).alias("pool")))
-
-    context = []
-    for end, key, own_pool in (("at_sender", SENDER, 0), ("at_receiver", RECEIVER, 1)):
-        edges = edges.join(pooled.toDF(*key, "slot", end), [*key, "slot"])
-        for i in range(2 * size):
-            others = F.get(end, i) - F.get("state", i % size) if i // size == own_pool else F.get(end, i)
-            context.append(F.log1p(F.greatest(others, F.lit(0.0))))
-    return edges.withColumn("context", F.concat("state", _floats(context))).drop("state", "at_sender", "at_receiver")
+    pools = per_slot.select(*ACCOUNT, "slot", _floats(F.log1p(F.sum(name).over(around)) for name in sums))
+    for end, key in (("at_sender", SENDER), ("at_receiver", RECEIVER)):
+        edges = lookup(edges, pools.toDF(*key, "slot", end), [*key, "slot"])
+    return edges.withColumn("inputs", F.concat("own", "state", "at_sender", "at_receiver")).drop(
+        "state", "at_sender", "at_receiver"
+    )
 
 
-def _train_layer(edges: DataFrame, inputs: Column, width: int, steps: int, seed: int) -> Column:
+def _train_layer(edges: DataFrame, width: int, steps: int, seed: int) -> Column:
     """Fit one layer, and return the expression for an edge's new state: its score, then its hidden units."""
-    examples = edges.where(F.col("is_training") & F.col("is_laundering").isNotNull()).select(
-        array_to_vector(inputs).alias("inputs"), F.col("is_laundering").cast("double").alias("label")
-    )
-    if examples.isEmpty():
+    examples = edges.where(F.col("is_training") & F.col("is_laundering").isNotNull())
+    n_inputs = examples.agg(F.max(F.size("inputs"))).first()[0]
+    if n_inputs is None:
         return _floats([F.lit(0)] * (width + 1))
-    scaler = StandardScaler(inputCol="inputs", outputCol="features", withMean=True).fit(examples)
-    mean, deviation = scaler.mean.toArray(), scaler.std.toArray()
-    learner = MultilayerPerceptronClassifier(layers=[len(mean), width, 2], maxIter=steps, seed=seed)
-    weights = learner.fit(scaler.transform(examples)).weights.toArray()
-    hidden, hidden_bias, head, head_bias = np.split(weights, np.cumsum([len(mean) * width, width, width * 2]))
-    scale = np.divide(1.0, deviation, out=np.zeros_like(deviation), where=deviation > 0)
-
-    @F.pandas_udf("array<float>")
-    def new_state(rows: pd.Series) -> pd.Series:
-        standardized = (np.stack(rows) - mean) * scale
-        units = 0.5 + 0.5 * np.tanh((standardized @ hidden.reshape(-1, width) + hidden_bias) / 2)
+    learner = MultilayerPerceptronClassifier(layers=[n_inputs, width, 2], maxIter=steps, blockSize=1024, seed=seed)
+    fitted = learner.fit(
+        examples.select(array_to_vector("inputs").alias("features"), F.col("is_laundering").cast("int").alias("label"))
+    )
+    sizes = [n_inputs * width, width, width * 2]
+    hidden, hidden_bias, head, head_bias = np.split(fitted.weights.toArray(), np.cumsum(sizes))
+
+    # Spark's model does not reveal its hidden units, so the forward pass is repeated here.
+    @F.arrow_udf("array<float>")
+    def new_state(inputs: pa.Array) -> pa.Array:
+        def sigmoid(x: np.ndarray) -> np.ndarray:
+            return 0.5 + 0.5 * np.tanh(x / 2)
+
+        units = sigmoid(inputs.flatten().to_numpy().reshape(-1, n_inputs) @ hidden.reshape(-1, width) + hidden_bias)
         logits = units @ head.reshape(width, 2) + head_bias
-        score = 0.5 + 0.5 * np.tanh((logits[:, 1] - logits[:, 0]) / 2)
-        return pd.Series(list(np.column_stack([score, units]).astype("float32")))
+        states = np.column_stack([sigmoid(logits[:, 1] - logits[:, 0]), units]).astype("float32")
+        return pa.ListArray.from_arrays(np.arange(0, states.size + 1, width + 1), states.ravel())
 
-    return new_state(inputs)
+    return new_state("inputs")
 
 
-def _floats(values: Sequence[Column]) -> Column:
-    return F.array(*(or_zero(value.cast("double")) for value in values)).cast("array<float>")
+def _floats(values: Iterable[Column]) -> Column:
+    return F.array(*(or_zero(value.cast("double")).cast("float") for value in values))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.accounts import joins_two_accounts
 from wireloom.functions.logic import or_zero
-from wireloom.operators.ordered import running_totals, top_k
+from wireloom.operators.ordered import running_totals_in_ranges, top_k
 from wireloom.operators.sides import AMOUNTS, CURRENCIES, by_account, side_counts, sum_received, sum_sent
 from wireloom.operators.timeline import over_time, total
 from wireloom.runtime.scratch import materialize
@@ -84,7 +84,7 @@ def add_to_dimension(dimension: DataFrame, transfers: DataFrame, mark_new: bool)
     )
     is_known = F.col("account_id").isNotNull()
     last_id = dimension.agg(or_zero(F.max("account_id"))).scalar()
-    newcomers = running_totals(accounts.where(~is_known), [], ACCOUNT, account_id=F.lit(1))
+    newcomers = running_totals_in_ranges(accounts.where(~is_known), [], ACCOUNT, account_id=F.lit(1))
     return accounts.where(is_known).unionByName(newcomers.withColumn("account_id", F.col("account_id") + last_id))
 
 

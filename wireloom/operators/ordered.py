@@ -1,6 +1,6 @@
 """Ranks, running aggregates and medians that never sort a large group in one task.
 
-Wherever a function takes an ``order``, it must be unique within a group.
+Rows that tie in an ``order`` are taken in no particular sequence.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -25,20 +25,20 @@ def top_k(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], k:
 def running_totals(rows: DataFrame, key: Sequence[str], order: Sequence[str], **values: Column) -> DataFrame:
     """Add the sum of each value up to and including the row; summing 1 numbers the rows.
 
-    Small groups take a plain window. Busy groups, and the whole table if ``key`` is empty, are
-    scanned in parallel ranges.
+    Small groups take a plain window, and busy ones ``running_totals_in_ranges``.
     """
-
-    def in_ranges(large: DataFrame) -> DataFrame:
-        return _scan(large, key, order, values, F.sum, Window.currentRow, lambda near, far: near + or_zero(far))
-
-    if not key:
-        return in_ranges(rows)
     busy = busy_keys(rows, key)
     so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {name: F.sum(value).over(so_far) for name, value in values.items()}
     small = rows.where(~busy.matches(*key)).withColumns(sums)
-    return small.unionByName(in_ranges(rows.where(busy.matches(*key)))) if busy else small
+    if not busy:
+        return small
+    return small.unionByName(running_totals_in_ranges(rows.where(busy.matches(*key)), key, order, **values))
+
+
+def running_totals_in_ranges(rows: DataFrame, key: Sequence[str], order: Sequence[str], **values: Column) -> DataFrame:
+    """Running totals for a few large groups, or for the whole table if ``key`` is empty."""
+    return _scan(rows, key, order, values, F.sum, Window.currentRow, lambda near, far: near + or_zero(far))
 
 
 def greatest_before(rows: DataFrame, order: Sequence[str], **values: Column) -> DataFrame:
@@ -46,23 +46,20 @@ def greatest_before(rows: DataFrame, order: Sequence[str], **values: Column) ->
     return _scan(rows, [], order, values, F.max, -1, F.greatest)
 
 
-def with_small_group_median(rows: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add each group's exact lower median of ``value``, sorting a group within one task."""
+def with_median(rows: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add each group's exact lower median of ``value``. A group is sorted by one task, so it must not be busy."""
     ascending = Window.partitionBy(*key).orderBy(value)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_middle = F.row_number().over(ascending) == _middle(F.count("*").over(whole))
     return rows.withColumn(name, F.when(is_middle, F.col(value))).withColumn(name, F.max(name).over(whole))
 
 
-def with_large_group_median(rows: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add each group's exact lower median of ``value``, from a histogram spread over the cluster."""
-    counts = rows.groupBy(*key, value).count()
-    histogram = _scan(
-        counts, key, [value], {"_reached": F.col("count")}, F.sum, Window.currentRow, lambda a, b: a + or_zero(b)
-    )
-    middles = rows.groupBy(*key).agg(_middle(F.count("*")).alias("_middle"))
-    upper_half = lookup(histogram, middles, key).where(F.col("_reached") >= F.col("_middle"))
-    return lookup(rows, materialize(upper_half.groupBy(*key).agg(F.min(value).alias(name))), key)
+def histogram_medians(histogram: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:
+    """The exact lower median of each of a few large groups, given as rows of a ``value`` and its ``count``."""
+    reached = running_totals_in_ranges(histogram.select(*key, value, "count"), key, [value], reached=F.col("count"))
+    middles = histogram.groupBy(*key).agg(_middle(F.sum("count")).alias("middle"))
+    upper_half = lookup(reached, middles, key).where(F.col("reached") >= F.col("middle"))
+    return materialize(upper_half.groupBy(*key).agg(F.min(value).alias(name)))
 
 
 def _middle(size: Column) -> Column:

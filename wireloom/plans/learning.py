@@ -28,7 +28,7 @@ def laundering_classifier(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = f"{output_dir or new_folder(spark)}/classifier"
     inputs = {**features.own_features(), **features.habit_features(), **features.burst_features()}
-    examples = materialize(features.with_recent_activity(_sized_history(spark, data_dir)))
+    examples = materialize(features.with_past(_sized_history(spark, data_dir)))
     cutoff = training_cutoff(examples)
     model = LaunderingModel.train(examples.where(F.col("ts") <= cutoff), inputs)
     model.save(f"{folder}/model")
@@ -50,7 +50,7 @@ def stream_score_transfers(
     inputs = {**features.own_features(), **features.habit_features()}
     model_path = job.path("live_model")
     if not folders.exists(spark, model_path):
-        LaunderingModel.train(materialize(features.with_past_habits(history)), inputs).save(model_path)
+        LaunderingModel.train(materialize(features.with_past(history).drop("last_sent")), inputs).save(model_path)
     live = features.with_stored_habits(features.with_size(job.transfers(), dataset.fx_rates(spark, data_dir)), history)
     scored = LaunderingModel.load(spark, model_path).score(live, inputs)
     score = F.when(~is_unreadable(), F.col("score"))
@@ -86,7 +86,7 @@ def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sized_history(spark: SparkSession, data_dir: str) -> DataFrame:
     timed = dataset.transfers(spark, data_dir).where(F.col("ts").isNotNull())
-    return materialize(features.with_size(timed, dataset.fx_rates(spark, data_dir)))
+    return features.with_size(timed, dataset.fx_rates(spark, data_dir))
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ and are removed when the application ends.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -42,6 +44,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, f"{new_folder(rows.sparkSession)}/rows")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. What an executor loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class LoopState:
     """The table that an iterative algorithm rewrites on each pass; only the newest copy is kept."""
 

@@ -18,6 +18,8 @@ from wireloom.schema import ACCOUNT, AMOUNT, GRAND_TOTAL, OUTBOUND, PAIR, PAIR_S
 from wireloom.sinks.tables import AppendTable, UpsertTable
 from wireloom.streaming.event_time import CLOCK, in_true_time, with_watermark
 
+ROUND_TRIP_SLOT = 12 * HOUR
+
 
 def velocity_alerts(transfers: DataFrame, least: int = 5, window: str = "1 hour", step: str = "15 minutes") -> DataFrame:
     """Senders with at least ``least`` transfers in a sliding window, reported when the window closes."""
@@ -35,22 +37,24 @@ def round_trips(transfers: DataFrame, hours: int = 2) -> DataFrame:
     is spread widely and a message is compared with few others. The time condition bounds the state.
     """
     used = with_watermark(transfers.where(joins_two_accounts()))
-    slot = period(F.unix_micros("ts"), hours * HOUR)
-    outward_key = [*PAIR, "amount_received", "receiving_currency", "slot"]
-    back_key = [*RECEIVER, *SENDER, "amount_paid", "payment_currency", "slot"]
-
-    def leg(name: str, slots: DataFrame, key: list[str]) -> DataFrame:
-        own = {"msg_offset": f"{name}_offset", "ts": f"{name}_ts", CLOCK: f"{name}_clock"}
-        renamed = [F.col(column).alias(alias) for column, alias in own.items()]
-        matched = [F.col(column).alias(f"{name}_{alias}") for column, alias in zip(key, outward_key)]
-        return slots.dropna(subset=key).select(*renamed, *matched)
-
-    outward = leg("out", used.withColumn("slot", F.explode(F.array(slot, slot + 1))), outward_key)
-    back = leg("back", used.withColumn("slot", slot), back_key)
-    in_time = F.expr(f"back_clock > out_clock and back_clock <= out_clock + interval {hours} hours")
-    pairs = outward.join(back, [*(F.col(f"out_{name}") == F.col(f"back_{name}") for name in outward_key), in_time])
-    described = [F.col(f"out_{name}").alias(name) for name in outward_key if name != "slot"]
-    return pairs.select("out_offset", "back_offset", "out_ts", "back_ts", *described)
+    time = F.unix_micros("ts")
+    slot, last_slot = (period(moment, ROUND_TRIP_SLOT) for moment in (time, time + hours * HOUR))
+    money = [*PAIR, "amount_received", "receiving_currency"]
+    money_back = [*RECEIVER, *SENDER, "amount_paid", "payment_currency"]
+    outward = used.select("msg_offset", "ts", CLOCK, *money, F.explode(F.sequence(slot, last_slot)).alias("slot"))
+    back = used.select("msg_offset", "ts", CLOCK, *money_back, slot.alias("slot"))
+    matches = [
+        *(F.col(f"out.{sent}") == F.col(f"back.{returned}") for sent, returned in zip(money, money_back)),
+        F.col("out.slot") == F.col("back.slot"),
+        F.col(f"back.{CLOCK}") > F.col(f"out.{CLOCK}"),
+        F.col(f"back.{CLOCK}") <= F.col(f"out.{CLOCK}") + F.expr(f"interval {hours} hours"),
+    ]
+    when = [
+        F.col(f"{leg}.{column}").alias(f"{leg}_{name}")
+        for column, name in (("msg_offset", "offset"), ("ts", "ts"))
+        for leg in ("out", "back")
+    ]
+    return outward.alias("out").join(back.alias("back"), matches).select(*when, *(f"out.{name}" for name in money))
 
 
 def watchlist(history: DataFrame) -> DataFrame:
