@@ -19,6 +19,7 @@ ODD_TEXTS = [None, "", " ", "A ", "É", "\U0001f4b6", "￥", 'say "hi", \\ ok',
 AMOUNTS = ["100", "100", "99", "95", "90", "89.99", "81", "9000", "9500", "9999.99", "10000"]
 ODD_AMOUNTS = [None, Decimal(0), Decimal("-5.25"), Decimal("9999999999999.99")]
 ODD_TIMES = [None, datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 30), datetime(1583, 1, 1)]
+ODD_VALUES = {str: ODD_TEXTS, Decimal: ODD_AMOUNTS, datetime: ODD_TIMES}
 BROKEN_MESSAGES = [None, b"", b"foo", b"[1]", b"null", b"{}", b'{"Timestamp": "2024/03', b'{"To Account": "\xff"}']
 NEAR_MISSES = {
     "Timestamp": ["2024/3/4 1:00", "2024/02/30 00:00", "2024-03-04 01:00", "2024/03/04 01:00:00", ""],
@@ -66,7 +67,7 @@ def _transfers(chance: random.Random, count: int, step: float, steps: int) -> li
         row |= {"payment_currency": currency, "receiving_currency": chance.choice([currency] * 9 + ["Yen"])}
         for name, value in row.items():
             if chance.random() < 0.02:
-                row[name] = chance.choice({str: ODD_TEXTS, Decimal: ODD_AMOUNTS, datetime: ODD_TIMES}.get(type(value), [None]))
+                row[name] = chance.choice(ODD_VALUES.get(type(value), [None]))
         made.append(row)
     return made + chance.sample(made, count // 10) + [dict.fromkeys(made[0])] * 2
 

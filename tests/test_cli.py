@@ -29,8 +29,8 @@ def test_options_reach_the_job(monkeypatch):
     # The hosts and the password are made up for the test.
     monkeypatch.setenv("WIRELOOM_JDBC_PASSWORD", "example")
     command = "stream_load_hourly_facts --data in --output out --kafka broker:9092 transfers --start 12".split()
-    arguments = cli.build_parser().parse_args([*command, "--every", "1 minute", "--jdbc-url", "jdbc:postgresql://db/dw"])
-    options = cli.job_options(arguments)
+    command += ["--every", "1 minute", "--jdbc-url", "jdbc:postgresql://db/dw"]
+    options = cli.job_options(cli.build_parser().parse_args(command))
     assert options == {
         "output_dir": "out",
         "subscription": Subscription(KafkaFeed("broker:9092", "transfers"), 12, "1 minute"),

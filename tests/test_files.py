@@ -85,7 +85,8 @@ def test_compaction_takes_each_file_once_and_sets_broken_lines_aside(spark, tmp_
     files.compact_landing_zone(spark, data_dir, out)
     write(tmp_path / "landing", "b.json", f"{first}\n{second}\n")
     for _ in range(2):
-        assert rows(files.compact_landing_zone(spark, data_dir, out), "ts") == [(None,), (at(0),), (at(0),), (at(1500),)]
+        store = files.compact_landing_zone(spark, data_dir, out)
+        assert rows(store, "ts") == [(None,), (at(0),), (at(0),), (at(1500),)]
     assert rows(spark.read.parquet(f"{out}/transfer_store/*/quarantine")) == [("a.json", 4, first[:30])]
     assert len(list(Path(out).glob("transfer_store/*/rows/*/*.parquet"))) == 4
 

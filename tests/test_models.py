@@ -28,7 +28,8 @@ def auc_and_baseline(scored, data_dir: str, training: str) -> tuple[float, float
     """The model's area, and that of scoring a transfer by its format's share of true training labels."""
     sql = f"select payment_format, avg(is_laundering::integer) from {HISTORY} where {training} group by all"
     shares = {name: share for name, share in rows(run_sql(sql, data_dir)) if name is not None}
-    labels, scores, formats = zip(*rows(scored.dropna(subset=["is_laundering"]), "is_laundering", "score", "payment_format"))
+    labelled = scored.dropna(subset=["is_laundering"])
+    labels, scores, formats = zip(*rows(labelled, "is_laundering", "score", "payment_format"))
     assert all(0 <= score <= 1 for score in scores)
     return roc_auc(labels, scores), roc_auc(labels, [shares.get(name) or 0 for name in formats])
 
@@ -89,7 +90,9 @@ def test_live_scores_beat_the_baseline_and_ignore_batching(spark, larger_sample_
 
 def test_the_graph_network_beats_the_format_baseline_on_held_out_labels(spark, larger_sample_dir, out):
     scored = learning.laundering_graph_network(spark, larger_sample_dir, out)
-    edges = f"select *, ts <= {CUTOFF} as is_training from {HISTORY} where ts is not null and {HAS_SENDER} and {HAS_RECEIVER}"
+    edges = f"""
+        select *, ts <= {CUTOFF} as is_training from {HISTORY}
+        where ts is not null and {HAS_SENDER} and {HAS_RECEIVER}"""
     assert_same_as_sql(scored.drop("score"), edges, larger_sample_dir)
     auc, baseline = auc_and_baseline(scored.where("not is_training"), larger_sample_dir, f"ts <= {CUTOFF}")
     assert auc > baseline + 0.05
@@ -139,7 +142,8 @@ def test_the_forecast_covers_the_last_week_and_does_not_look_at_it(spark, data):
     week = range(21 * 24, 28 * 24)
     assert [row[:4] for row in before] == [(c, at(60 * h), n[h], n[h - 168]) for c, n in counts.items() for h in week]
     data.add(transfers=[transfer("A", "B", 22 * 24 * 60, payment_currency=name) for name in ("Euro", "Yen")] * 50)
-    assert_same_rows(rows(learning.hourly_volume_forecast(spark, data.path).drop("actual_count")), [r[:2] + r[3:] for r in before])
+    after = rows(learning.hourly_volume_forecast(spark, data.path).drop("actual_count"))
+    assert_same_rows(after, [row[:2] + row[3:] for row in before])
 
 
 def test_active_account_estimates_are_close(spark, data, out):

@@ -6,13 +6,12 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DataFolder, assert_same_as_sql, assert_same_rows, at, in_order, rows, run_sql, transfer
+from tests.support import DataFolder, assert_same_as_sql, assert_same_rows, at, rows, run_sql, transfer
 from wireloom.graph import connectivity
-from wireloom.graph.network import AccountNetwork
+from wireloom.graph.network import UniqueIds
 from wireloom.plans import network, network_sql
 from wireloom.plans.inputs_sql import HISTORY, PAIR, TWO_ACCOUNTS, account_sides, in_euros
 from wireloom.runtime.scratch import LoopState
-from wireloom.sources import dataset
 
 pytestmark = pytest.mark.usefixtures("small_keys_are_busy")
 
@@ -135,7 +134,8 @@ def test_communities_are_repeatable_and_beat_plain_label_propagation(spark, grap
     assert modularity(graph.neighbours, roots) >= modularity(graph.neighbours, labels)
     for bank, name, n_neighbours, *_, size in found:
         members = {account for account, root in roots.items() if root == roots[bank, name]}
-        assert (n_neighbours, roots[bank, name], size) == (len(graph.neighbours[bank, name]), min(members), len(members))
+        assert n_neighbours == len(graph.neighbours[bank, name])
+        assert (roots[bank, name], size) == (min(members), len(members))
         assert members <= reachable((bank, name), graph.neighbours)
     assert rows(network.account_communities(spark, graph.dir)) == found
 
@@ -154,7 +154,8 @@ def test_cases_are_named_by_their_shape(spark, data):
     expected = []
     for bank, (shape, text) in enumerate(shapes.items()):
         links = text.split()
-        transfers += [transfer(a, b, n, from_bank=bank, to_bank=bank, is_laundering=True) for n, (a, b) in enumerate(links)]
+        labelled = {"from_bank": bank, "to_bank": bank, "is_laundering": True}
+        transfers += [transfer(a, b, n, **labelled) for n, (a, b) in enumerate(links)]
         sizes = len(set("".join(links))), len(set(links)), len(links)
         expected.append((bank, "a", *sizes, at(0), at(len(links) - 1), shape))
     assert rows(network.laundering_cases(spark, data.add(transfers=transfers))) == expected
@@ -167,11 +168,13 @@ def test_similar_payers_miss_no_pair_among_popular_payees(spark, data):
     assert_same_as_sql(network.similar_payer_accounts(spark, data.path), network_sql.SIMILAR_PAYERS, data.path)
 
 
-def test_accounts_whose_hashes_collide_still_get_ids_of_their_own(spark, graph):
-    crowded = AccountNetwork(dataset.transfers(spark, graph.dir), lambda *key: F.pmod(F.xxhash64(*key), F.lit(3000)))
-    names = {account_id: (bank, name) for account_id, bank, name in rows(crowded.accounts)}
-    links = [(names[src], names[dst]) for src, dst in rows(crowded.links(), "src", "dst")]
-    assert in_order(links) == in_order({row[:2] for row in graph.transfers})
+def test_keys_whose_hashes_collide_still_get_ids_of_their_own(spark):
+    def crowded(*key):
+        return F.pmod(F.xxhash64(*key), F.lit(3000))
+
+    keys = spark.range(300)
+    assert keys.select(crowded("id")).distinct().count() < 300
+    assert keys.select(UniqueIds(keys, crowded)(["id"])).distinct().count() == 300
 
 
 @pytest.mark.parametrize(

@@ -96,7 +96,8 @@ def test_landed_lines_keep_every_cent_and_tell_empty_objects_from_broken_lines(s
 
 def test_csv_fields_reads_back_whatever_a_csv_writer_wrote(spark):
     chance = random.Random(3)
-    records = [["".join(chance.choices('a ,"\\é', k=chance.randrange(5))) for _ in range(n % 13 + 2)] for n in range(300)]
+    signs = 'a ,"\\é'
+    records = [["".join(chance.choices(signs, k=chance.randrange(5))) for _ in range(n % 13 + 2)] for n in range(300)]
     records.append(['"' * 20_000, "x" * 200_000])
     lines = []
     for record in records:

@@ -30,7 +30,8 @@ def test_a_fan_counts_distinct_counterparties_across_midnight(spark, data):
 
 
 def test_cycles_are_short_simple_and_in_time_order(spark, data):
-    data.add(transfers=[*chain("abcda"), *chain("fghijf"), *chain("klk", step=0), *chain("mnonm"), *chain("pqp", step=DAY)])
+    data.add(transfers=[*chain("abcda"), *chain("fghijf"), *chain("mnonm")])
+    data.add(transfers=[*chain("klk", step=0), *chain("pqp", step=DAY)])
     assert rows(patterns.time_ordered_cycles(spark, data.path)) == [
         (1, "a", at(0), 4, at(30)),
         (1, "m", at(0), 2, at(30)),
@@ -49,7 +50,8 @@ def test_chain_searches_miss_nothing_around_several_hubs(spark, data, job, sql):
     chance = random.Random(7)
     accounts = [f"hub {n}" for n in range(4)] * 5 + [f"small {n}" for n in range(60)]
     amounts = [100, 100, 95, 90, "0.01", 0]
-    data.add(transfers=[transfer(*chance.sample(accounts, 2), 180 * (n % 30), chance.choice(amounts)) for n in range(2500)])
+    links = [chance.sample(accounts, 2) for _ in range(2500)]
+    data.add(transfers=[transfer(a, b, 180 * (n % 30), chance.choice(amounts)) for n, (a, b) in enumerate(links)])
     result = job(spark, data.path).toArrow()
     assert result.num_rows > 50
     assert_same_as_sql(result, sql, data.path)
@@ -73,8 +75,9 @@ def test_layered_schemes_come_out_as_separate_cases(spark, data, out):
     odd = [scheme[0], transfer("mule 0", None, 30), transfer("mule 1", "Y", None), transfer("mule 2", "mule 2", 30)]
     data.add(transfers=[*scheme, *chain("abcdX", start=600), *shop, *weekly, *odd])
     cases = patterns.layered_scheme_search(spark, data.path, out)
-    figures = ("origin_account", "n_accounts", "n_relays", "n_transfers", "n_splits", "n_merges", "entered_eur", "left_eur")
-    assert rows(cases, *figures) == [("a", 5, 3, 4, 0, 0, 1000, 997), ("source", 6, 4, 7, 1, 1, 9000, 8600)]
+    counts = rows(cases, "origin_account", "n_accounts", "n_relays", "n_transfers", "n_splits", "n_merges")
+    assert counts == [("a", 5, 3, 4, 0, 0), ("source", 6, 4, 7, 1, 1)]
+    assert rows(cases, "origin_account", "entered_eur", "left_eur") == [("a", 1000, 997), ("source", 9000, 8600)]
     assert [round(layers) for _, layers in rows(cases, "origin_account", "layers")] == [3, 2]
 
 

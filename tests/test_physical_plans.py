@@ -4,10 +4,10 @@ import re
 
 import pytest
 
+from tests.support import transfer
 from wireloom.plans import history, patterns, reports, steps, totals, warehouse
 
 SHUFFLES = {
-    steps.parse_transactions: 0,
     totals.account_total_in: 1,
     totals.account_total_out: 1,
     totals.bank_total_in: 1,
@@ -38,6 +38,12 @@ def test_jobs_shuffle_no_more_than_they_must_and_stay_in_the_jvm(spark, sample_d
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_a_feed_with_enough_splits_is_parsed_without_a_shuffle(spark, data):
+    for _ in range(spark.sparkContext.defaultParallelism):
+        data.send(transfer("A", "B"))
+    assert not re.search("Exchange|Python", plan_of(steps.parse_transactions(spark, data.path)))
+
+
 def test_conversion_does_not_shuffle_the_transfers(spark, sample_dir):
     plan = plan_of(reports.convert_transfers_to_eur(spark, sample_dir))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

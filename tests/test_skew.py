@@ -23,11 +23,8 @@ def events() -> list[tuple]:
     """Rows of id, key, microseconds and value. Two keys are busy, and times crowd around midnights."""
     chance = random.Random(11)
     keys = ["busy"] * 8 + [None] * 6 + list("abcdefghij")
-    offsets = [-1, 0, 0, 1, 5 * HOUR]
-    return [
-        (n, chance.choice(keys), chance.choice([-3, -1, 0, 1, 2, 9]) * DAY + chance.choice(offsets), chance.randrange(-5, 30))
-        for n in range(400)
-    ]
+    times = [day * DAY + offset for day in (-3, -1, 0, 1, 2, 9) for offset in (-1, 0, 0, 1, 5 * HOUR)]
+    return [(n, chance.choice(keys), chance.choice(times), chance.randrange(-5, 30)) for n in range(400)]
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +66,9 @@ def test_measures_over_time(frame, events):
     ]
 
 
-@pytest.mark.parametrize(("running", "key"), [(ordered.running_totals, ["key"]), (ordered.running_totals_in_ranges, [])])
+@pytest.mark.parametrize(
+    ("running", "key"), [(ordered.running_totals, ["key"]), (ordered.running_totals_in_ranges, [])]
+)
 def test_running_totals(frame, events, running, key):
     sums, expected = Counter(), []
     for n, name, _, value in events:
@@ -87,7 +86,8 @@ def test_medians(frame, events):
     groups = {key: sorted(value for _, other, _, value in events if other == key) for _, key, _, _ in events}
     expected = in_order((key, values[(len(values) - 1) // 2]) for key, values in groups.items())
     assert rows(ordered.with_median(frame, ["key"], "value", "median").select("key", "median").distinct()) == expected
-    assert rows(ordered.histogram_medians(frame.groupBy("key", "value").count(), ["key"], "value", "median")) == expected
+    histogram = frame.groupBy("key", "value").count()
+    assert rows(ordered.histogram_medians(histogram, ["key"], "value", "median")) == expected
 
 
 def test_replicate_gives_exact_counts_across_chunks(spark):

@@ -95,7 +95,8 @@ def test_a_null_spoils_its_row_and_a_low_count_its_batch(spark, data, caplog, mi
 
 def test_redeliveries_are_recognised_across_restarts_and_then_forgotten(spark, data, out):
     epoch = transfer("A", "B", ts=datetime(1970, 1, 1))
-    for batch in ([epoch, epoch, transfer("A", "B", 0), transfer("A", "B", 60)], [transfer("A", "B", m) for m in (60, 0)]):
+    earlier, later = transfer("A", "B", 0), transfer("A", "B", 60)
+    for batch in ([epoch, epoch, earlier, later], [later, earlier]):
         ingestion.stream_drop_redeliveries(spark, data.send(*batch), out)
     passed = ingestion.stream_drop_redeliveries(spark, data.send(transfer("A", "C", 0), transfer("A", "B", 500)), out)
     assert rows(passed, "ts") == [(epoch["ts"],), (at(0),), (at(0),), (at(60),), (at(500),)]
@@ -168,11 +169,9 @@ def test_kafka_records_become_messages_with_unique_offsets(spark):
     assert options["startingOffsets"] == '{"transfers": {"0": 7}}'
 
 
-def test_kafka_gets_each_file_in_line_order_on_one_partition(spark):
-    lines = [(f"file {n % 3}", -n, bytes([n % 3, 99 - n])) for n in range(60)]
-    records = KafkaFeed.as_records(spark.createDataFrame(lines, "file_name string, line_no int, msg_value binary"), 2)
-    sent = records.collect()
-    for file in range(3):
-        of_file = [record for record in sent if record.value[0] == file]
-        assert len(of_file) == 20 and of_file == sorted(of_file)
-        assert len({record.partition for record in of_file}) == 1
+def test_kafka_partitions_get_consecutive_ranges_of_lines(spark):
+    lines = [(f"file {n % 2}", 99 - n, bytes([n % 2, 99 - n])) for n in range(60)]
+    messages = spark.createDataFrame(lines, "file_name string, line_no int, msg_value binary")
+    sent = KafkaFeed("broker:9092", "transfers", partitions=3).as_records(messages).collect()
+    assert sent == sorted(sent) and {record.partition for record in sent} == {0, 1, 2}
+    assert [record.value for record in sent] == sorted(value for *_, value in lines)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import DataFolder, at, landing_line, numbered, rows, settings, transfer
 from wireloom.plans import history, totals, warehouse
-from wireloom.runtime.scratch import CHECKPOINT_SETTING, LoopState, checkpoint_root, materialize
+from wireloom.runtime.scratch import CHECKPOINT_SETTING, LoopState, checkpoint_root, materialize, short_lived_scratch
 from wireloom.sinks.jdbc import Database, JdbcTable
 from wireloom.sinks.tables import AppendTable, MergeTable, UpsertTable
 
@@ -50,13 +50,28 @@ def test_upserts_stay_right_across_compactions(spark, out):
     assert {Path(path).parent.name for path in table.read().inputFiles()} == {"commit=9", "commit=10"}
 
 
-def test_a_half_written_database_batch_is_completed_by_its_replay(spark):
+def test_a_database_batch_is_stored_whole_and_once(spark, monkeypatch):
     schema = "batch_id bigint, bank int, account string"
     table = JdbcTable(spark, Database.embedded(), "facts", schema, split_by="bank")
-    batch = [(3, None, "A"), (3, 1, None), (3, 1, None), (3, 900, "B")]
-    for sent in (batch[:2], batch, batch):
-        table.append(spark.createDataFrame(sent, schema), 3)
-    assert rows(table.read()) == batch
+    facts = [(3, None, "A"), (3, 1, None), (3, 1, None), (3, 900, "B")]
+    batch, insert = spark.createDataFrame(facts, schema), table._insert
+    with monkeypatch.context() as retried_task, pytest.raises(RuntimeError, match="twice"):
+        retried_task.setattr(table, "_insert", lambda sent, name: insert(sent.union(sent.limit(1)), name))
+        table.append(batch, 3)
+    assert rows(table.read()) == []
+    for _ in range(2):
+        table.append(batch, 3)
+    with pytest.raises(RuntimeError, match="different batch"):
+        table.append(batch.limit(1), 3)
+    assert rows(table.read()) == facts
+
+
+def test_short_lived_scratch_removes_only_what_was_made_inside_it(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        passing = materialize(lasting).inputFiles()
+    assert not any(Path(path.removeprefix("file:")).exists() for path in passing)
+    assert lasting.count() == 3
 
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):

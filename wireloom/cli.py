@@ -41,7 +41,9 @@ def build_parser() -> argparse.ArgumentParser:
 def job_options(arguments: argparse.Namespace) -> dict[str, Any]:
     """The keyword arguments for the chosen job."""
     given = vars(arguments)
-    feed = KafkaFeed(*given["kafka"], dict(given["kafka_option"])) if given.get("kafka") else None
+    feed = None
+    if given.get("kafka"):
+        feed = KafkaFeed(*arguments.kafka, given.get("kafka_partitions", 1), dict(arguments.kafka_option))
     options = {"output_dir": given.get("output"), "feed": feed}
     if "start" in given:
         start = int(arguments.start) if arguments.start.isdigit() else arguments.start
@@ -62,10 +64,12 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--master", help="the Spark master; leave it out under spark-submit")
     command.add_argument("--conf", help="a Spark setting", **settings)
     if "output_dir" in accepted:
-        command.add_argument("--output", help="the folder for tables and progress; reuse it to resume")
+        command.add_argument("--output", help="keep tables and progress in this folder; reuse it to resume")
     if "subscription" in accepted or "feed" in accepted:
         command.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="use a Kafka topic as the feed")
         command.add_argument("--kafka-option", help="an option of Spark's Kafka connector", **settings)
+    if "feed" in accepted:
+        command.add_argument("--kafka-partitions", type=int, default=1, help="the topic's number of partitions")
     if "subscription" in accepted:
         command.add_argument("--start", default=EARLIEST, help="earliest, latest or an offset; first run only")
         command.add_argument("--every", help="keep running, with a batch this often, such as '30 seconds'")

@@ -17,6 +17,7 @@ from wireloom.detection.rules import HANDED_ON_SHARE, HANDED_ON_WITHIN, timed_li
 from wireloom.functions.times import period
 from wireloom.graph.network import AccountNetwork
 from wireloom.operators.ordered import top_k
+from wireloom.operators.skew import lookup
 from wireloom.runtime.scratch import materialize
 from wireloom.schema import RECEIVER, SENDER
 
@@ -34,21 +35,19 @@ def scatter_gathers(transfers: DataFrame, least: int = 3) -> DataFrame:
     """
     network = AccountNetwork(timed_links(transfers))
     steps = materialize(_steps(transfers, network))
+    links = materialize(steps.groupBy("source", "target").count())
     payers = network.activity.where(F.col("n_sent") > 0).select(F.col("id").alias("target"), "n_sent")
-    middles = steps.select("source", "target").distinct().join(payers, "target")
-    leading = materialize(top_k(middles, ["source"], [F.desc("n_sent"), "target"], least))
+    leading = materialize(top_k(links.join(payers, "target"), ["source"], [F.desc("n_sent"), "target"], least))
     scatterers = leading.where(F.col("position") == least).select("source")
-    busiest = leading.where(F.col("position") < least).select("source", "target")
+    busiest = leading.where(F.col("position") < least).select(*links.columns)
 
     via_quiet = steps.join(scatterers, "source").join(busiest, ["source", "target"], "left_anti")
     quiet_routes = materialize(_routes(_extend(via_quiet, steps, F.col("a.source") != F.col("b.target"))))
 
-    candidates = quiet_routes.select("source", F.col("target").alias("goal")).distinct()
-    questions = materialize(candidates.join(busiest, "source"))
-    last_legs = materialize(steps.join(questions.toDF("_", "target", "source"), ["source", "target"], "left_semi"))
-    answerable = questions.join(last_legs.select("source", "target").toDF("target", "goal"), ["target", "goal"], "left_semi")
-    via_busy = steps.join(answerable, ["source", "target"])
-    busy_routes = _routes(_extend(via_busy, last_legs, F.col("a.goal") == F.col("b.target")))
+    candidates = quiet_routes.select("source", "target").distinct().toDF("origin", "goal")
+    questions = candidates.join(busiest.toDF("origin", "middle", "n_first"), "origin")
+    questions = materialize(questions.join(links.toDF("middle", "goal", "n_second"), ["middle", "goal"]))
+    busy_routes = _routes(_chains_through(questions, steps))
 
     pairs = quiet_routes.union(busy_routes).groupBy("source", "target").agg(
         F.count("*").alias("n_middles"),
@@ -108,6 +107,23 @@ def _steps(transfers: DataFrame, network: AccountNetwork) -> DataFrame:
     return steps.distinct().withColumns({"arrives": F.col("leaves"), "via": F.array().cast("array<bigint>")})
 
 
+def _chains_through(questions: DataFrame, steps: DataFrame) -> DataFrame:
+    """The two-step chains for each ``origin``, ``middle`` and ``goal``.
+
+    Only the leg with fewer transfers is copied for a question, as the other may be a link between hubs.
+    """
+    first_leg = {"origin": "source", "middle": "target"}
+    second_leg = {"middle": "source", "goal": "target"}
+    link = ["source", "target"]
+    asked = questions.select(*first_leg).union(questions.select(*second_leg)).toDF(*link).distinct()
+    legs = materialize(lookup(steps, asked, link, "left_semi"))
+    first_is_rarer = F.col("n_first") <= F.col("n_second")
+    firsts = legs.join(questions.where(first_is_rarer).withColumnsRenamed(first_leg), link)
+    seconds = legs.join(questions.where(~first_is_rarer).withColumnsRenamed(second_leg), link)
+    forward = _extend(firsts, legs, F.col("a.goal") == F.col("b.target"))
+    return forward.unionByName(_extend(legs, seconds, F.col("a.source") == F.col("b.origin")))
+
+
 def _extend(earlier: DataFrame, later: DataFrame, condition: Column) -> DataFrame:
     """Join chains ``a`` to the chains ``b`` that follow them and meet ``condition``.
 
@@ -129,7 +145,8 @@ def _extend(earlier: DataFrame, later: DataFrame, condition: Column) -> DataFram
         (F.col("b.leaves") - F.col("a.arrives")).between(1, HANDED_ON_WITHIN),
         F.col("b.paid").between(F.col("a.least_onward"), F.col("a.received")),
     ]
-    ends = [f"a.{name}" for name in a.columns if name in DEPARTURE] + [f"b.{name}" for name in b.columns if name in ARRIVAL]
+    ends = [f"a.{name}" for name in a.columns if name in DEPARTURE]
+    ends += [f"b.{name}" for name in b.columns if name in ARRIVAL]
     via = F.concat("a.via", F.array("a.target"), "b.via")
     return a.alias("a").join(b.alias("b"), [*follows, condition]).select(*ends, via.alias("via"))
 

@@ -15,15 +15,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wireloom.detection.rules import timed_links
-from wireloom.functions.logic import as_rows, or_zero
+from wireloom.functions.logic import or_zero
 from wireloom.functions.times import DAY, HOUR, period, shifted
 from wireloom.graph.connectivity import connected_components
+from wireloom.graph.network import UniqueIds
 from wireloom.operators.currency import EURO_VALUES, with_euros
 from wireloom.operators.sides import by_side, is_sent, side_counts, sum_received, sum_sent
 from wireloom.operators.skew import lookup
 from wireloom.runtime.scratch import materialize
 from wireloom.schema import ACCOUNT, GRAND_TOTAL, PAIR, RECEIVER, SENDER, TRANSFER_COLUMNS
 
+BURST = (*ACCOUNT, "start")
+ENDS = {"src": SENDER, "dst": RECEIVER}
+
 
 @dataclass(frozen=True)
 class LayeringCriteria:
@@ -43,16 +47,18 @@ def scheme_transfers(transfers: DataFrame, rates: DataFrame, criteria: LayeringC
     moves = _between_bursts(_one_off_transfers(transfers, rates, criteria), criteria)
     relayed = materialize(moves.where(F.col("src_relays") | F.col("dst_relays")))
 
-    ends = as_rows({"id": end, "eur": eur, "turnover": f"{end}_turnover"} for end, eur in zip(("src", "dst"), EURO_VALUES))
-    shares = relayed.select(ends).groupBy("id").agg((F.sum("eur") / F.max("turnover")).alias("share"))
-    members = materialize(shares.where(F.col("share") >= criteria.least_dedicated_share).select("id"))
+    ends = by_side(relayed, eur=EURO_VALUES, start=_at_both_ends("start"), turnover=_at_both_ends("turnover"))
+    bursts = materialize(ends.groupBy(*BURST).agg((F.sum("eur") / F.max("turnover")).alias("share")))
+    id_of = UniqueIds(bursts.select(*BURST))
+    relayed = relayed.withColumns({end: id_of([*key, f"{end}_start"]) for end, key in ENDS.items()})
+    members = bursts.where(F.col("share") >= criteria.least_dedicated_share).select(id_of(BURST).alias("id"))
     inner = relayed.join(members.toDF("src"), "src").join(members.toDF("dst"), "dst")
-    cases = connected_components(members, materialize(inner.select("src", "dst").distinct()))
+    cases = connected_components(members, materialize(inner.select(*ENDS).distinct()))
 
-    for end in ("src", "dst"):
+    for end in ENDS:
         relayed = relayed.join(cases.toDF(end, f"{end}_case"), end, "left")
-    case_id = F.coalesce("src_case", "dst_case").alias("case_id")
-    return relayed.select(case_id, *TRANSFER_COLUMNS, *EURO_VALUES, "src_relays", "dst_relays")
+    case_id = F.coalesce(*_at_both_ends("case")).alias("case_id")
+    return relayed.select(case_id, *TRANSFER_COLUMNS, *EURO_VALUES, *_at_both_ends("relays"))
 
 
 def summarize_schemes(members: DataFrame, criteria: LayeringCriteria) -> DataFrame:
@@ -61,9 +67,7 @@ def summarize_schemes(members: DataFrame, criteria: LayeringCriteria) -> DataFra
     ``layers`` is the number of relays that an average euro passes through. ``n_splits`` and
     ``n_merges`` count the accounts that send, and that receive, more than one of its transfers.
     """
-    sides = by_side(
-        members, "case_id", "ts", eur=EURO_VALUES, relays=("src_relays", "dst_relays")
-    )
+    sides = by_side(members, "case_id", "ts", eur=EURO_VALUES, relays=_at_both_ends("relays"))
     accounts = sides.withColumn("outside_eur", F.when(~F.col("relays"), F.col("eur"))).groupBy("case_id", *ACCOUNT).agg(
         *side_counts(),
         F.max("relays").alias("relays"),
@@ -102,11 +106,12 @@ def _one_off_transfers(transfers: DataFrame, rates: DataFrame, criteria: Layerin
 
 
 def _between_bursts(moves: DataFrame, criteria: LayeringCriteria) -> DataFrame:
-    """Transfers with the id, turnover and role of their sender's burst (``src``) and their receiver's (``dst``)."""
+    """Transfers with the start, turnover and role of the bursts at their two ends."""
     slotted = moves.withColumn("slot", period(F.unix_micros("ts"), criteria.longest_pause))
     bursts = materialize(_bursts_by_slot(slotted, criteria))
-    for end, key in (("src", SENDER), ("dst", RECEIVER)):
-        slotted = slotted.join(bursts.toDF(*key, "slot", end, f"{end}_turnover", f"{end}_relays"), [*key, "slot"])
+    for end, key in ENDS.items():
+        described = f"{end}_start", f"{end}_turnover", f"{end}_relays"
+        slotted = slotted.join(bursts.toDF(*key, "slot", *described), [*key, "slot"])
     return slotted
 
 
@@ -125,18 +130,16 @@ def _bursts_by_slot(slotted: DataFrame, criteria: LayeringCriteria) -> DataFrame
     starts = slots.withColumn("start", F.when(continues, None).otherwise(F.col("first")))
     started = starts.withColumn("start", F.max("start").over(in_order))
 
-    burst = Window.partitionBy(*ACCOUNT, "start")
+    burst = Window.partitionBy(*BURST)
     eur_in, eur_out = F.sum("eur_in").over(burst), F.sum("eur_out").over(burst)
     relays = (
         eur_out.between(eur_in * criteria.least_relayed_share, eur_in * criteria.greatest_relayed_share)
         & (F.min("first_out").over(burst) > F.col("start"))
         & (F.max("last_in").over(burst) < F.max("last").over(burst))
     )
-    numbered = started.withColumn("id", F.xxhash64(F.monotonically_increasing_id()))
-    return numbered.select(
-        *ACCOUNT,
-        "slot",
-        F.min("id").over(burst).alias("id"),
-        (eur_in + eur_out).alias("turnover"),
-        F.coalesce(relays, F.lit(False)).alias("relays"),
-    )
+    turnover = (eur_in + eur_out).alias("turnover")
+    return started.select(*ACCOUNT, "slot", "start", turnover, F.coalesce(relays, F.lit(False)).alias("relays"))
+
+
+def _at_both_ends(name: str) -> tuple[str, str]:
+    return f"src_{name}", f"dst_{name}"

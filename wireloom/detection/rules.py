@@ -10,7 +10,7 @@ from wireloom.functions.logic import as_rows
 from wireloom.functions.times import DAY, day_number, shifted
 from wireloom.operators.ordered import histogram_medians, with_median
 from wireloom.operators.sides import CURRENCIES, by_account, by_side, is_sent
-from wireloom.operators.skew import busy_keys, lookup
+from wireloom.operators.skew import busy_keys
 from wireloom.operators.timeline import greatest_earlier, over_time, total
 from wireloom.runtime.scratch import materialize
 from wireloom.schema import ACCOUNT, AMOUNT, PAIR, RECEIVER, SENDER, TOTAL, TRANSFER_COLUMNS
@@ -62,9 +62,8 @@ def fans(transfers: DataFrame, least: int = 6) -> DataFrame:
         F.min("ts").alias("first"), shifted(F.max("ts"), DAY).alias("leaves")
     )
     last_left = F.lag("leaves").over(Window.partitionBy(*PAIR).orderBy("day"))
-    spans = materialize(
-        daily.select(*PAIR, F.greatest("first", last_left).alias("enters"), "leaves", last_left.isNull().alias("is_new"))
-    )
+    enters = F.greatest("first", last_left)
+    spans = materialize(daily.select(*PAIR, enters.alias("enters"), "leaves", last_left.isNull().alias("is_new")))
     key = (*ACCOUNT, "direction")
     entering = {"ts": "enters", "step": F.lit(1), "is_new": "is_new"}
     leaving = {"ts": "leaves", "step": F.lit(-1), "is_new": F.lit(False)}
@@ -122,7 +121,8 @@ def reactivations(transfers: DataFrame, quiet_days: int = 14, least: int = 3) ->
     waking = (*ACCOUNT, "wake_ts", "quiet_since")
     wakings = materialize(pauses.where(F.col("wake_ts") >= shifted("quiet_since", quiet_days * DAY)).select(*waking))
     activity = by_account(timed, *TRANSFER_COLUMNS).where(is_sent() | ~is_self_transfer())
-    first_day = activity.join(wakings, list(ACCOUNT)).where(F.col("ts").between(F.col("wake_ts"), shifted("wake_ts", DAY - 1)))
+    is_first_day = F.col("ts").between(F.col("wake_ts"), shifted("wake_ts", DAY - 1))
+    first_day = activity.join(wakings, list(ACCOUNT)).where(is_first_day)
     counted = first_day.distinct().groupBy(*waking).agg(
         F.count("*").alias("n_transfers"), F.count_if(is_sent()).alias("n_sent")
     )

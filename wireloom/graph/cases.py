@@ -10,11 +10,15 @@ from wireloom.schema import ACCOUNT
 
 
 def labelled_cases(transfers: DataFrame) -> DataFrame:
-    """One row per connected set of labelled transfers, with its size, its time span and the name of its shape."""
+    """One row per connected set of labelled transfers, with its size, its time extent and the name of its shape."""
     network = AccountNetwork(transfers.where(F.col("is_laundering") & joins_two_accounts()))
     links = network.links(first_ts=F.min("ts"), last_ts=F.max("ts"))
-    span = [F.sum("n_transfers").alias("n_transfers"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
-    sending = links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("links_out"), *span)
+    extent = [
+        F.sum("n_transfers").alias("n_transfers"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    ]
+    sending = links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("links_out"), *extent)
     receiving = links.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("links_in"))
     members = connected_components(network.vertices, links).join(sending, "id", "left").join(receiving, "id", "left")
 
@@ -36,6 +40,6 @@ def labelled_cases(transfers: DataFrame) -> DataFrame:
         root["account"].alias("root_account"),
         n_accounts.alias("n_accounts"),
         n_links.alias("n_links"),
-        *span,
+        *extent,
         shape.alias("shape"),
     ).drop("group")

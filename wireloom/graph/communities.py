@@ -7,7 +7,7 @@ always gives the same communities.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.accounts import joins_two_accounts
@@ -40,12 +40,12 @@ def _propagate_labels(members: DataFrame, neighbours: DataFrame, votes: int) ->
 
 def _merge_groups(members: DataFrame, neighbours: DataFrame, least_gain: float) -> DataFrame:
     """Merge groups on the ever smaller network between them. A step that lowers modularity is not kept."""
-    between = _contract(neighbours.withColumn("weight", F.lit(1)), members)
+    between = _collapse(neighbours.withColumn("weight", F.lit(1)), members)
     volumes, total, modularity = _measure(between)
     renamed = volumes.select("id", F.col("id").alias("group"))
     for step in count() if total else ():
         moves = materialize(_best_moves(between, volumes, total, step))
-        between = _contract(between, moves)
+        between = _collapse(between, moves)
         volumes, _, reached = _measure(between)
         if reached > modularity:
             renamed = _relabel(renamed, "group", moves)
@@ -58,7 +58,7 @@ def _merge_groups(members: DataFrame, neighbours: DataFrame, least_gain: float)
 def _best_moves(between: DataFrame, volumes: DataFrame, total: int, step: int) -> DataFrame:
     """A hashed coin keeps half of the groups in place; each of the others joins the one that gains it most."""
 
-    def stays(group: str):
+    def stays(group: str) -> Column:
         return F.xxhash64(group, F.lit(step)) >= 0
 
     offers = between.where(~stays("src") & stays("dst"))
@@ -69,7 +69,7 @@ def _best_moves(between: DataFrame, volumes: DataFrame, total: int, step: int) -
     return offers.where(gain > 0).groupBy(F.col("src").alias("id")).agg(best.alias("group"))
 
 
-def _contract(links: DataFrame, moves: DataFrame) -> DataFrame:
+def _collapse(links: DataFrame, moves: DataFrame) -> DataFrame:
     moved = _relabel(_relabel(links, "src", moves), "dst", moves)
     return materialize(moved.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 

@@ -1,13 +1,13 @@
 """Connected components, strongly connected components and the dense core. All run until they converge."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.logic import all_of, any_of, as_rows, or_zero
 from wireloom.graph.network import Adjacency, both_ways
-from wireloom.runtime.scratch import LoopState, materialize
+from wireloom.runtime.scratch import LoopState, materialize, no_rows
 
 SMALLEST_ID = -(2**63)
 
@@ -24,32 +24,15 @@ def strong_components(links: DataFrame) -> DataFrame:
     agree, it belongs to that id's component. Vertices that differ in either cannot share a component,
     so the links between them go, and the search is repeated on what is left.
     """
-    found = links.select(F.col("src").alias("id"), F.col("dst").alias("group")).limit(0)
-    while True:
-        looping = materialize(
-            both_ways(links)
-            .groupBy(F.col("src").alias("id"))
-            .agg(F.least(F.count_if("is_forward"), F.count_if(~F.col("is_forward"))).alias("degree"))
-            .where(F.col("degree") > 0)
-        )
-        hub = looping.orderBy(F.desc("degree"), "id").first()
-        if hub is None:
-            return found
-        # Flipping these bits gives the best connected vertex the least id, so its component goes first.
-        flip = F.lit(hub["id"] ^ SMALLEST_ID).bitwiseXOR
-        trimmed = links.join(looping.toDF("src", "_"), "src", "left_semi").join(looping.toDF("dst", "_"), "dst", "left_semi")
-        labels = _spread_least_ids(
-            looping.select(flip(F.col("id")).alias("id")),
-            trimmed.select(flip(F.col("src")).alias("src"), flip(F.col("dst")).alias("dst")),
-            {"upstream": F.col("is_forward"), "downstream": ~F.col("is_forward")},
-        )
-        labels = labels.select(*(flip(F.col(name)).alias(name) for name in labels.columns))
+    found = no_rows(links.sparkSession, "id bigint, group bigint")
+    while (labels := _least_ids_both_ways(links)) is not None:
         is_settled = F.col("upstream") == F.col("downstream")
         found = found.union(labels.where(is_settled).select("id", "upstream"))
         unsettled = labels.where(~is_settled)
-        sides = links.join(unsettled.withColumnRenamed("id", "src"), "src")
-        alike = sides.join(unsettled.withColumnRenamed("id", "dst"), ["dst", "upstream", "downstream"])
+        from_unsettled = links.join(unsettled.withColumnRenamed("id", "src"), "src")
+        alike = from_unsettled.join(unsettled.withColumnRenamed("id", "dst"), ["dst", "upstream", "downstream"])
         links = materialize(alike.select("src", "dst"))
+    return found
 
 
 def dense_core(neighbours: DataFrame, k: int = 5) -> DataFrame:
@@ -73,6 +56,24 @@ def dense_core(neighbours: DataFrame, k: int = 5) -> DataFrame:
     return state.rows
 
 
+def _least_ids_both_ways(links: DataFrame) -> DataFrame | None:
+    """``upstream`` and ``downstream`` labels of the vertices with links both in and out, if there are any."""
+    degree = F.least(F.count_if("is_forward"), F.count_if(~F.col("is_forward"))).alias("degree")
+    looping = materialize(both_ways(links).groupBy(F.col("src").alias("id")).agg(degree).where(F.col("degree") > 0))
+    hub = looping.orderBy(F.desc("degree"), "id").first()
+    if hub is None:
+        return None
+
+    def flipped(ids: DataFrame) -> DataFrame:
+        """A reversible renaming that gives the hub the least id, so that its component is found first."""
+        return ids.select(*(F.col(name).bitwiseXOR(hub["id"] ^ SMALLEST_ID).alias(name) for name in ids.columns))
+
+    for end in ("src", "dst"):
+        links = links.join(looping.withColumnRenamed("id", end), end, "left_semi")
+    channels = {"upstream": F.col("is_forward"), "downstream": ~F.col("is_forward")}
+    return flipped(_spread_least_ids(flipped(looping.select("id")), flipped(links.select("src", "dst")), channels))
+
+
 def _spread_least_ids(vertices: DataFrame, links: DataFrame, channels: Mapping[str, Column]) -> DataFrame:
     """For each channel, the least id that can get to a vertex along the directions that the channel allows.
 
@@ -80,33 +81,33 @@ def _spread_least_ids(vertices: DataFrame, links: DataFrame, channels: Mapping[s
     make a long chain take a number of passes near the logarithm of its length (Zhang et al.,
     "FastSV", 2020): a vertex adopts the label of its label, and passes news to its former label.
     """
-    names = list(channels)
-    was = {name: f"was_{name}" for name in names}
-    has_changed = any_of(~F.col(name).eqNullSafe(F.col(was[name])) for name in names)
-    # A vertex with one label on all channels reaches that vertex and is reached by it.
-    former_label = F.col(was[names[0]])
-    was_mutual = all_of(F.col(was[name]) == former_label for name in names)
-    by_channel = as_rows({"channel": F.lit(position), "label": name} for position, name in enumerate(names))
+    was = {name: f"was_{name}" for name in channels}
+    has_changed = any_of(~F.col(name).eqNullSafe(F.col(was[name])) for name in channels)
+    former_label, *other_former_labels = map(F.col, was.values())
+    # A vertex with one label on all channels both reaches that vertex and is reached by it.
+    was_mutual = all_of(label == former_label for label in other_former_labels)
+    carried = [F.when(is_allowed, F.col(name)).alias(name) for name, is_allowed in channels.items()]
+    least = [F.min(name).alias(name) for name in (*channels, *was.values())]
 
     state = LoopState(vertices.sparkSession)
-    labels = vertices.select(
-        "id", *(F.col("id").alias(name) for name in names), *(F.lit(None).cast("bigint").alias(was[name]) for name in names)
-    )
+    unset = F.lit(None).cast("bigint")
+    labels = vertices.withColumns({**dict.fromkeys(channels, F.col("id")), **dict.fromkeys(was.values(), unset)})
     with Adjacency(both_ways(links)) as adjacency:
         while True:
             changed = labels.where(has_changed)
-            along_links = adjacency.send(changed.select("id", *names)).select(
-                F.col("dst").alias("id"), *(F.when(allowed, F.col(name)).alias(name) for name, allowed in channels.items())
-            )
-            to_former = changed.where(was_mutual).select(former_label.alias("id"), *names)
-            pointers = labels.select("id", by_channel).where(F.col("label") != F.col("id"))
-            jumps = pointers.join(pointers.toDF("label", "channel", "further"), ["label", "channel"]).select(
-                "id", *(F.when(F.col("channel") == i, F.col("further")).alias(name) for i, name in enumerate(names))
-            )
-            own = labels.withColumns({was[name]: F.col(name) for name in names})
-            offers = own.unionByName(along_links.union(to_former).union(jumps), allowMissingColumns=True)
-            least = offers.groupBy("id").agg(*(F.min(name).alias(name) for name in (*names, *was.values())))
-            changes = state.save(least, F.count_if(has_changed))
+            along_links = adjacency.send(changed.select("id", *channels)).select(F.col("dst").alias("id"), *carried)
+            to_former = changed.where(was_mutual & former_label.isNotNull()).select(former_label, *channels)
+            offers = along_links.union(to_former).union(_labels_of_labels(labels, list(channels)))
+            own = labels.withColumns({was[name]: F.col(name) for name in channels})
+            best = own.unionByName(offers, allowMissingColumns=True).groupBy("id").agg(*least)
+            n_changed = state.save(best, F.count_if(has_changed))
             labels = state.rows
-            if not changes:
-                return labels.select("id", *names)
+            if not n_changed:
+                return labels.select("id", *channels)
+
+
+def _labels_of_labels(labels: DataFrame, channels: Sequence[str]) -> DataFrame:
+    by_channel = as_rows({"channel": F.lit(i), "label": name} for i, name in enumerate(channels))
+    pointers = labels.select("id", by_channel).where(F.col("label") != F.col("id"))
+    jumps = pointers.join(pointers.toDF("label", "channel", "further"), ["label", "channel"])
+    return jumps.select("id", *(F.when(F.col("channel") == i, F.col("further")) for i in range(len(channels))))

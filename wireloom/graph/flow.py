@@ -6,35 +6,38 @@ from pyspark.sql import functions as F
 from wireloom.functions.accounts import joins_two_accounts
 from wireloom.functions.logic import or_zero
 from wireloom.graph.network import AccountNetwork, Adjacency
+from wireloom.operators.skew import lookup
 from wireloom.runtime.scratch import LoopState, materialize
 from wireloom.schema import ACCOUNT, GRAND_TOTAL, PAIR, RECEIVER, SENDER
 
-# Passes that need no figure from the one before run as a single plan, up to this many at a time.
+# So many passes run as a single plan before the values are stored, which bounds what a lost executor costs.
 PASSES_PER_SAVE = 5
 
 
 def page_rank(transfers: DataFrame, damping: float = 0.85, passes: int = 20) -> DataFrame:
     """PageRank over links weighted by their number of transfers. The scores add up to 1.
 
-    The state holds only what flows in along links. What every account gets alike, from damping and
-    from accounts that send nothing, is one number that is measured while the state is written.
+    Accounts that send nothing share their score among all. One extra vertex stands for them together:
+    it gets a copy of every link into them, and links to every account (Ipsen and Selee, "PageRank
+    Computation, with Special Attention to Dangling Nodes", 2007). No pass then needs a global sum.
     """
     network = AccountNetwork(transfers.where(joins_two_accounts()))
-    state = LoopState(transfers.sparkSession)
-    size = state.save(network.activity.select("id", "n_sent", F.lit(0.0).alias("inflow")), F.count("*"))
-    score = F.lit(1 / max(size, 1))
-    with Adjacency(network.links()) as adjacency:
-        for _ in range(passes if size else 0):
-            senders = state.rows.where(F.col("n_sent") > 0).select("id", (score / F.col("n_sent")).alias("each"))
-            flows = adjacency.send(senders).select(
-                F.col("dst").alias("id"), (F.col("each") * F.col("n_transfers")).alias("inflow")
-            )
-            gathered = state.rows.drop("inflow").unionByName(flows, allowMissingColumns=True).groupBy("id").agg(
-                F.max("n_sent").alias("n_sent"), or_zero(F.sum("inflow")).alias("inflow")
-            )
-            along_links = state.save(gathered, F.sum("inflow"))
-            score = damping * F.col("inflow") + (1 - damping * along_links) / size
-    return network.named(state.rows.select("id", score.alias("score")))
+    is_silent = F.col("n_sent") == 0
+    size, n_silent, least_id = network.activity.agg(F.count("*"), F.count_if(is_silent), F.min("id")).first()
+    if not size:
+        return network.named(network.vertices.withColumn("score", F.lit(0.0)))
+    all_silent = F.lit(least_id - 1)
+
+    weighted = network.links().join(network.activity.withColumnRenamed("id", "src"), "src")
+    links = weighted.select("src", "dst", damping * F.col("n_transfers") / F.col("n_sent"), F.lit(0.0)).union(
+        network.vertices.select(all_silent, "id", F.lit(damping / size), F.lit((1 - damping) / size))
+    )
+    into_silent = links.join(network.activity.where(is_silent), F.col("dst") == F.col("id"), "left_semi")
+    links = links.union(into_silent.withColumn("dst", all_silent)).toDF("src", "dst", "weight", "constant")
+    start = network.vertices.withColumn("value", F.lit(1 / size)).union(
+        transfers.sparkSession.range(0, 1, 1, 1).select(all_silent, F.lit(n_silent / size))
+    )
+    return network.named(_relax(links, start, passes).toDF("id", "score"))
 
 
 def exposure(converted: DataFrame, passes: int = 10) -> DataFrame:
@@ -44,23 +47,20 @@ def exposure(converted: DataFrame, passes: int = 10) -> DataFrame:
     """
     eur = F.col("received_eur")
     network = AccountNetwork(converted.where(joins_two_accounts() & (eur > 0)))
-    links = network.links(received_eur=F.sum(eur), labelled_eur=or_zero(F.sum(F.when(F.col("is_laundering"), eur))))
-    weights = links.select("src", "dst", eur.cast("double").alias("all"), F.col("labelled_eur").cast("double").alias("labelled"))
-    tainted = F.col("labelled") + (F.col("all") - F.col("labelled")) * or_zero("exposure")
-
-    state = LoopState(converted.sparkSession)
-    shares = network.vertices.withColumn("exposure", F.lit(0.0)).limit(0)
-    with Adjacency(weights) as adjacency:
-        for done in range(1, passes + 1):
-            shares = adjacency.send(shares, "left").groupBy(F.col("dst").alias("id")).agg(
-                F.least(F.sum(tainted) / F.sum("all"), F.lit(1.0)).alias("exposure")
-            )
-            if done % PASSES_PER_SAVE == 0 or done == passes:
-                state.save(shares)
-                shares = state.rows
-    received = links.groupBy(F.col("dst").alias("id")).agg(F.sum(eur).alias("received_eur"))
-    return network.accounts.join(shares, "id", "left").join(received, "id", "left").select(
-        *ACCOUNT, or_zero("exposure").alias("exposure"), or_zero(eur).cast(GRAND_TOTAL).alias("received_eur")
+    pairs = network.links(eur=F.sum(eur), labelled=or_zero(F.sum(F.when(F.col("is_laundering"), eur))))
+    received = pairs.groupBy("dst").agg(F.sum("eur").alias("received_eur"))
+    links = lookup(pairs, received, ["dst"]).select(
+        "src",
+        "dst",
+        ((F.col("eur") - F.col("labelled")).cast("double") / eur).alias("weight"),
+        (F.col("labelled").cast("double") / eur).alias("constant"),
+    )
+    shares = _relax(links, network.vertices.withColumn("value", F.lit(0.0)), passes)
+    receivers = received.withColumnRenamed("dst", "id").join(shares, "id")
+    return network.accounts.join(receivers, "id", "left").select(
+        *ACCOUNT,
+        F.least(or_zero("value"), F.lit(1.0)).alias("exposure"),
+        or_zero(eur).cast(GRAND_TOTAL).alias("received_eur"),
     )
 
 
@@ -74,6 +74,7 @@ def trace_forward(transfers: DataFrame, max_hops: int = 5) -> DataFrame:
     receiver = [F.col(name).alias(alias) for name, alias in zip(RECEIVER, ACCOUNT)]
     arrival = F.col("first_reached_ts")
     has_improved = ~arrival.eqNullSafe(F.col("known_ts"))
+    best = [F.min(name).alias(name) for name in ("hops", "first_reached_ts", "known_ts")]
     state = LoopState(transfers.sparkSession)
     seeds = used.where("is_laundering").groupBy(*receiver).agg(
         F.lit(1).alias("hops"), F.min("ts").alias("first_reached_ts"), F.lit(None).cast("timestamp").alias("known_ts")
@@ -87,6 +88,18 @@ def trace_forward(transfers: DataFrame, max_hops: int = 5) -> DataFrame:
             onward = adjacency.send(frontier).where(F.col("ts") > arrival)
             arrivals = onward.select(*receiver, F.lit(hops).alias("hops"), F.col("ts").alias("first_reached_ts"))
             offers = state.rows.withColumn("known_ts", arrival).unionByName(arrivals, allowMissingColumns=True)
-            best = offers.groupBy(*ACCOUNT).agg(*(F.min(name).alias(name) for name in ("hops", "first_reached_ts", "known_ts")))
-            improved = state.save(best, F.count_if(has_improved))
+            improved = state.save(offers.groupBy(*ACCOUNT).agg(*best), F.count_if(has_improved))
     return state.rows.drop("known_ts")
+
+
+def _relax(links: DataFrame, values: DataFrame, passes: int) -> DataFrame:
+    """In each pass a vertex gets, from every link into it, ``constant`` plus ``weight`` times the source's value."""
+    state = LoopState(links.sparkSession)
+    incoming = F.sum(F.col("constant") + F.col("weight") * or_zero("value")).alias("value")
+    with Adjacency(materialize(links)) as adjacency:
+        for done in range(1, passes + 1):
+            values = adjacency.send(values, "left").groupBy(F.col("dst").alias("id")).agg(incoming)
+            if done % PASSES_PER_SAVE == 0 or done == passes:
+                state.save(values)
+                values = state.rows
+    return values

@@ -1,7 +1,7 @@
 """The account network, and its links laid out for algorithms that pass over them many times."""
 
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,33 +14,42 @@ from wireloom.runtime.scratch import materialize
 from wireloom.schema import ACCOUNT, RECEIVER, SENDER
 
 
-class AccountNetwork:
-    """The accounts of some transfers under unique 64-bit ids.
-
-    An id is a hash, so transfers get their ids without a join. Among billions of accounts a few
-    hashes will collide; those are found and hashed again, so no two accounts are ever confused.
+class UniqueIds:
+    """A 64-bit id for each row of a table of distinct keys, computed from the key alone and so without a join.
 
-    ``accounts`` maps ids to names, and ``activity`` to the numbers of transfers sent and received.
+    An id is a hash. Among billions of keys a few hashes will collide; those are found and hashed
+    again, so no two keys are ever confused.
     """
 
-    def __init__(self, transfers: DataFrame, hasher: Callable[..., Column] = F.xxhash64):
-        self._transfers = transfers
+    def __init__(self, keys: DataFrame, hasher: Callable[..., Column] = F.xxhash64):
         self._hasher = hasher
         self._collisions: list[list[int]] = []
-        known = materialize(by_account(transfers).groupBy(*ACCOUNT).agg(*side_counts()))
-        while shared := known.groupBy(self.id_of(ACCOUNT).alias("id")).count().where(F.col("count") > 1).collect():
+        while shared := keys.groupBy(self(keys.columns).alias("id")).count().where(F.col("count") > 1).collect():
             self._collisions.append([row["id"] for row in shared])
+
+    def __call__(self, key: Sequence[str]) -> Column:
+        unique = self._hasher(*key)
+        for attempt, shared in enumerate(self._collisions):
+            unique = F.when(unique.isin(shared), self._hasher(*key, F.lit(attempt))).otherwise(unique)
+        return unique
+
+
+class AccountNetwork:
+    """The accounts of some transfers as vertices.
+
+    ``id_of`` gives the id for a pair of bank and account columns. ``accounts`` maps ids to names, and
+    ``activity`` maps them to the numbers of transfers sent and received.
+    """
+
+    def __init__(self, transfers: DataFrame):
+        self._transfers = transfers
+        known = materialize(by_account(transfers).groupBy(*ACCOUNT).agg(*side_counts()))
+        self.id_of = UniqueIds(known.select(*ACCOUNT))
         known = known.withColumn("id", self.id_of(ACCOUNT))
         self.vertices = known.select("id")
         self.accounts = known.select("id", *ACCOUNT)
         self.activity = known.select("id", "n_sent", "n_received")
 
-    def id_of(self, key: Sequence[str]) -> Column:
-        account_id = self._hasher(*key)
-        for attempt, shared in enumerate(self._collisions):
-            account_id = F.when(account_id.isin(shared), self._hasher(*key, F.lit(attempt))).otherwise(account_id)
-        return account_id
-
     def links(self, **measures: Column) -> DataFrame:
         """One stored row per sender ``src`` and other account ``dst``, with ``n_transfers`` and any ``measures``."""
         pairs = self._transfers.where(joins_two_accounts()).groupBy(
@@ -71,7 +80,7 @@ class AccountNetwork:
         return lookup(named, groups, ["group"], "inner").drop("group")
 
 
-class Adjacency(AbstractContextManager):
+class Adjacency:
     """Links partitioned by their source once, so that each pass shuffles only what travels along them.
 
     The links of a hub are dealt out over all partitions, and its value is copied to each. The layout
@@ -85,7 +94,15 @@ class Adjacency(AbstractContextManager):
         dealt = F.pmod(F.hash(*links.columns), F.lit(self._shards))
         sharded = links.withColumn("_shard", F.when(self._busy.matches(*source), dealt).otherwise(0))
         self._key = [*source, "_shard"] if self._busy else self._source
-        self._links = sharded.repartition(self._shards, *self._key).sortWithinPartitions(*self._key).persist()
+        self._links = sharded.repartition(self._shards, *self._key).sortWithinPartitions(*self._key)
+
+    def __enter__(self) -> Self:
+        # Filled now, or a plan of several passes would start to fill the cache once for each of them.
+        self._links.persist().count()
+        return self
+
+    def __exit__(self, *exception) -> None:
+        self._links.unpersist()
 
     def send(self, values: DataFrame, how: str = "inner") -> DataFrame:
         """The links joined to the row of ``values`` for their source. Its leading columns must be the key."""
@@ -95,9 +112,6 @@ class Adjacency(AbstractContextManager):
             copies = copies.withColumn("_shard", F.explode(F.sequence(F.lit(0), last_shard)))
         return self._links.join(copies, self._key, how).drop("_shard")
 
-    def __exit__(self, *exception) -> None:
-        self._links.unpersist()
-
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Every link and its reverse, told apart by ``is_forward``."""

@@ -25,14 +25,14 @@ def similar_payers(transfers: DataFrame, threshold: Fraction = Fraction(1, 2), l
     lists = _payee_lists(network.links().select("src", "dst"), least_payees)
     candidates = _candidates(lists, threshold)
 
-    of_smaller = lookup(candidates, lists.select(F.col("src").alias("smaller"), "dst"), ["smaller"], "inner")
+    of_smaller = candidates.join(lists.select(F.col("src").alias("smaller"), "dst"), "smaller")
     common = of_smaller.join(lists.select(F.col("src").alias("larger"), "dst"), ["larger", "dst"])
     overlaps = common.groupBy("smaller", "larger", "both_sizes").agg(F.count("*").alias("n_shared"))
     either = F.col("both_sizes") - F.col("n_shared")
     pairs = overlaps.where(_at_least(F.col("n_shared"), threshold, either))
 
     for end in ("smaller", "larger"):
-        pairs = pairs.join(network.accounts.select(F.col("id").alias(end), F.struct(*ACCOUNT).alias(f"{end}_name")), end)
+        pairs = pairs.join(network.accounts.select("id", F.struct(*ACCOUNT)).toDF(end, f"{end}_name"), end)
     ordered = {"a": F.least("smaller_name", "larger_name"), "b": F.greatest("smaller_name", "larger_name")}
     names = [account[part].alias(f"{part}_{suffix}") for suffix, account in ordered.items() for part in ACCOUNT]
     return pairs.select(*names, "n_shared", (F.col("n_shared") / either).alias("similarity"))
@@ -59,8 +59,7 @@ def _candidates(lists: DataFrame, threshold: Fraction) -> DataFrame:
         (F.struct("a.size", "a.src") < F.struct("b.size", "b.src"))
         & _at_least(F.least("a.rest", "b.rest"), overlap_share, both_sizes)
     )
-    named = pairs.select(F.col("a.src").alias("smaller"), F.col("b.src").alias("larger"), both_sizes.alias("both_sizes"))
-    return named.distinct()
+    return pairs.select("a.src", "b.src", both_sizes).toDF("smaller", "larger", "both_sizes").distinct()
 
 
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:

@@ -20,6 +20,8 @@ from wireloom.runtime.scratch import materialize
 
 # A format's laundering rate is damped by this many average transfers, so that rare formats stay neutral.
 FORMAT_PRIOR = 50
+# Further digits of a weight would only reflect the order in which tasks happened to finish.
+DIGITS = 6
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,8 @@ class LaunderingModel:
             F.when(F.col("is_laundering"), (n - n_true) / n_true).otherwise(1.0).alias("weight"),
         )
         fitted = LogisticRegression(regParam=penalty, weightCol="weight", maxIter=30, tol=1e-4).fit(examples)
-        return cls(fitted.intercept, dict(zip(inputs, fitted.coefficients.toArray().tolist())), risks)
+        weights = {name: round(float(weight), DIGITS) for name, weight in zip(inputs, fitted.coefficients.toArray())}
+        return cls(round(fitted.intercept, DIGITS), weights, risks)
 
     def score(self, transfers: DataFrame, features: Mapping[str, Column]) -> DataFrame:
         """Add ``score``, from 0 to 1. It ranks transfers; because of the weighting it is not a probability."""

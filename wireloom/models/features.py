@@ -29,7 +29,8 @@ def graph_features(transfers: DataFrame) -> DataFrame:
 
     A port is a neighbour's place in the order in which the account first dealt with its neighbours.
     """
-    used = transfers.where(F.col("ts").isNotNull() & has_both_accounts()).select("ts", *PAIR, "amount_paid", "is_laundering")
+    used = transfers.where(F.col("ts").isNotNull() & has_both_accounts())
+    used = used.select("ts", *PAIR, "amount_paid", "is_laundering")
     ports = materialize(used.groupBy(*PAIR).agg(F.min("ts").alias("first_ts")))
     ports = materialize(running_totals(ports, SENDER, ["first_ts", *RECEIVER], out_port=F.lit(1)))
     ports = running_totals(ports, RECEIVER, ["first_ts", *SENDER], in_port=F.lit(1))
@@ -82,11 +83,12 @@ def own_features() -> dict[str, Column]:
 
 def habit_features() -> dict[str, Column]:
     """How a transfer compares with its sender's past, given ``with_past`` or ``with_stored_habits``."""
+    usual_size = F.try_divide("sent_size", "sent_count") / SIZE_STEPS
     return {
         "is_new_payee": or_zero("pair_count") == 0,
         "payee_familiarity": F.log1p(or_zero("pair_count")),
         "sender_experience": F.log1p(or_zero("sent_count")),
-        "size_for_sender": _clamped(or_zero(F.col("size") - F.try_divide("sent_size", "sent_count") / SIZE_STEPS), -3, 3),
+        "size_for_sender": _clamped(or_zero(F.col("size") - usual_size), -3, 3),
     }
 
 

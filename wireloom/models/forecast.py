@@ -1,6 +1,6 @@
 """The normal number of transfers for each currency and hour."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.logic import or_zero
@@ -28,12 +28,13 @@ def last_week_forecast(transfers: DataFrame, weeks: int = 3, prior: float = 100.
     placed = hourly.withColumns({"age": -F.floor(offset / WEEK_HOURS), "slot": F.pmod(offset, F.lit(WEEK_HOURS))})
     is_training = F.col("age").between(1, weeks)
 
-    def count_where(condition):
+    def count_where(condition: Column) -> Column:
         return or_zero(F.sum(F.when(condition, F.col("count"))))
 
     training = placed.where(is_training).withColumns(calendar)
     volume, weeks_seen = training.agg(F.sum("count"), F.count_distinct("age")).first()
-    currencies = placed.where(F.col("age") > 0).groupBy("payment_currency").agg(count_where(is_training).alias("volume"))
+    earlier = placed.where(F.col("age") > 0)
+    currencies = earlier.groupBy("payment_currency").agg(count_where(is_training).alias("volume"))
     grid = currencies.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1)))).withColumns(calendar)
     for part in calendar:
         # Seven weekdays, or twenty-four hours.

@@ -23,7 +23,7 @@ from wireloom.functions.logic import or_zero
 from wireloom.functions.times import DAY, HOUR, period
 from wireloom.models.features import log_amount, own_features
 from wireloom.operators.sides import by_side, sum_received, sum_sent
-from wireloom.operators.skew import lookup
+from wireloom.operators.skew import lookup, use_idle_cores
 from wireloom.runtime.scratch import LoopState, cached, materialize
 from wireloom.schema import ACCOUNT, PAIR, RECEIVER, SENDER, TRANSFER_COLUMNS
 
@@ -43,7 +43,8 @@ def score_edges(
     used = transfers.where(F.col("ts").isNotNull() & has_both_accounts()).withColumn("is_training", is_training)
     edges = LoopState(transfers.sparkSession)
     for layer in range(layers + 1):
-        with cached(_with_context(edges.rows, width + 1) if layer else _with_own_inputs(used)) as prepared:
+        prepared = _with_context(edges.rows, width + 1) if layer else _with_own_inputs(use_idle_cores(used, ["ts"]))
+        with cached(prepared):
             edges.save(prepared.withColumn("state", _train_layer(prepared, width, steps, seed)).drop("inputs"))
     return edges.rows.select(*TRANSFER_COLUMNS, "is_training", F.get("state", 0).cast("double").alias("score"))
 

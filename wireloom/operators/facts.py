@@ -40,6 +40,11 @@ def fact_expectations(facts: DataFrame, count: str = "count", min_count: int = M
     return [*(NotNull(name) for name in facts.columns), MinAtLeast(count, min_count)]
 
 
+def mark_untouched(counts: DataFrame) -> DataFrame:
+    """Counts in the shape that ``add_to_facts`` gives, with nothing added yet."""
+    return counts.withColumns({"added_count": F.lit(0).cast("bigint"), "outcome": F.lit("kept")})
+
+
 def add_to_facts(stored: DataFrame, added: DataFrame) -> DataFrame:
     """Raise the counts of ``stored`` by those of ``added``, and say what became of each fact."""
     both = stored.select(*FACT_KEY, F.col("count").alias("old")).unionByName(

@@ -55,6 +55,17 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def use_idle_cores(rows: DataFrame, key: Sequence[str], scan: DataFrame | None = None) -> DataFrame:
+    """Spread rows out ahead of costly per-row work, if their file scan would leave most cores idle.
+
+    Only a small input has so few splits, so a large one is never shuffled. For a stream, ``scan`` is
+    the batch view of the same files.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores, *key) if 0 < splits <= cores // 4 else rows
+
+
 def replicate(rows: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Repeat each row as often as its column ``copies`` says, spreading a large count over many tasks."""
     wanted = rows.where(F.col(copies) > 0)

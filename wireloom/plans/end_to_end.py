@@ -25,7 +25,9 @@ def csv_to_warehouse_end_to_end(spark: SparkSession, data_dir: str, output_dir:
     facts = warehouse.stream_load_hourly_facts(spark, out, out)
     totals.keyed_account_totals_out(spark, out, out)
     totals.keyed_account_totals_in(spark, out, out)
-    return _control_sheet(landed, facts, totals.bank_rollup_out(spark, out, out), totals.bank_rollup_in(spark, out, out))
+    paid = totals.bank_rollup_out(spark, out, out)
+    received = totals.bank_rollup_in(spark, out, out)
+    return _control_sheet(landed, facts, paid, received)
 
 
 def _control_sheet(landed: DataFrame, facts: DataFrame, paid: DataFrame, received: DataFrame) -> DataFrame:

@@ -39,9 +39,9 @@ def sort_csv_by_time(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = f"{output_dir or new_folder(spark)}/sorted_extracts"
     write_split_files(extracts.sorted_copy_lines(dataset.csv_lines(spark, data_dir)), folder, extracts.SORTED_ORDER)
     records = blank_to_null(extracts.text_records(read_split_files(spark, folder)))
-    return records.select(
-        extracts.source_name("file_name").alias("file_name"), (F.col("line_no") - 1).alias("position"), *TRANSFER_COLUMNS
-    ).withColumnRenamed("ts", "ts_text")
+    source = extracts.source_name("file_name").alias("file_name")
+    position = (F.col("line_no") - 1).alias("position")
+    return records.select(source, position, *TRANSFER_COLUMNS).withColumnRenamed("ts", "ts_text")
 
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

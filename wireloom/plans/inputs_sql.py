@@ -33,7 +33,8 @@ def typed(texts: str) -> str:
     ]
     return rf"""(
     select * replace (
-        case when regexp_full_match(ts, '\d{{4}}/\d\d/\d\d \d\d:\d\d') then try_strptime(ts, '%Y/%m/%d %H:%M') end as ts,
+        case when regexp_full_match(ts, '\d{{4}}/\d\d/\d\d \d\d:\d\d')
+            then try_strptime(ts, '%Y/%m/%d %H:%M') end as ts,
         {", ".join(banks + amounts)},
         case when lower(trim(is_laundering)) in ('1', 't', 'true', 'y', 'yes') then true
              when lower(trim(is_laundering)) in ('0', 'f', 'false', 'n', 'no') then false end as is_laundering)

@@ -35,7 +35,8 @@ having session_end <= (select max(ts) - interval 1 hour from sent)"""
 
 VELOCITY_ALERTS = f"""
 with sent as {_SENT},
-windows as (select *, time_bucket(interval 15 minutes, ts) - to_minutes(unnest([0, 15, 30, 45])) as window_start from sent)
+windows as (
+    select *, time_bucket(interval 15 minutes, ts) - to_minutes(unnest([0, 15, 30, 45])) as window_start from sent)
 select window_start, window_start + interval 1 hour as window_end, from_bank, from_account, count(*) as n_transfers,
     min(ts) as first_ts, max(ts) as last_ts
 from windows where window_start + interval 2 hours <= (select max(ts) from sent) group by all having count(*) >= 5"""
@@ -46,8 +47,8 @@ select o.msg_offset as out_offset, b.msg_offset as back_offset, o.ts as out_ts,
     o.from_bank, o.from_account, o.to_bank, o.to_account, o.amount_received, o.receiving_currency
 from used o join used b
     on b.from_bank = o.to_bank and b.from_account = o.to_account and b.to_bank = o.from_bank
-    and b.to_account = o.from_account and b.amount_paid = o.amount_received and b.payment_currency = o.receiving_currency
-    and b.ts > o.ts and b.ts <= o.ts + interval 2 hours"""
+    and b.to_account = o.from_account and b.amount_paid = o.amount_received
+    and b.payment_currency = o.receiving_currency and b.ts > o.ts and b.ts <= o.ts + interval 2 hours"""
 
 WATCHLIST_ALERTS = f"""
 with messages as {MESSAGES},

@@ -25,7 +25,8 @@ paired as (
 select from_bank, from_account, payment_currency, count(*) filter (is_inside) as peak_count, peak_end,
     (sum(amount_paid) filter (is_inside))::decimal(25,2) as peak_amount, count(*) as n_near_limit
 from paired group by from_bank, from_account, payment_currency, peak_end having peak_count >= 3
-qualify row_number() over (partition by from_bank, from_account, payment_currency order by peak_count desc, peak_end) = 1"""
+qualify row_number() over (
+    partition by from_bank, from_account, payment_currency order by peak_count desc, peak_end) = 1"""
 
 FANS = f"""
 with seen as (select bank, account, direction, ts, (other_bank, other_account) as other from {sides(TIMED_LINKS)}),
@@ -91,7 +92,8 @@ qualify row_number() over (partition by bank, account, start_ts order by hops, c
 
 RULE_BACKTEST = f"""
 with population as (
-    select bank, account, count(*) filter (is_laundering) > 0 as is_positive from {account_sides(HISTORY)} group by all),
+    select bank, account, count(*) filter (is_laundering) > 0 as is_positive
+    from {account_sides(HISTORY)} group by all),
 alerts as (
     select 'structuring_alerts' as rule_name, from_bank as bank, from_account as account from ({STRUCTURING})
     union select 'pass_through_transfers', from_bank, from_account from ({PASS_THROUGHS})

@@ -38,7 +38,8 @@ from (
 
 LARGEST_ACCOUNTS = f"""
 select direction, currency,
-    (row_number() over (partition by direction, currency order by sum(amount) desc, bank, account))::integer as position,
+    (row_number() over (partition by direction, currency order by sum(amount) desc, bank, account))::integer
+        as position,
     bank, account, sum(amount)::decimal(25,2) as total
 from {_VALUED} group by direction, currency, bank, account qualify position <= 20"""
 

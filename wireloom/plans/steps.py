@@ -11,8 +11,8 @@ from wireloom.operators import extracts, facts, messages, quality, totals
 from wireloom.operators.landing import parse_landing
 from wireloom.operators.sides import AMOUNTS, by_side
 from wireloom.plans import ingestion, warehouse
-from wireloom.runtime.scratch import new_folder
-from wireloom.schema import ACCOUNT, FACT_SCHEMA, INBOUND, PAIR
+from wireloom.runtime.scratch import new_folder, no_rows
+from wireloom.schema import ACCOUNT, FACT_SCHEMA, INBOUND, PAIR, TRANSFER_SCHEMA
 from wireloom.sinks.console import PREVIEW_ROWS
 from wireloom.sinks.jdbc import Database
 from wireloom.sinks.tables import AppendTable
@@ -180,7 +180,8 @@ def skip_empty_batch(
     log = AppendTable(spark, job.path(), "batch_id bigint, window_start timestamp, n_facts bigint")
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        log.append(facts.stamp_batch(batch.groupBy("window_start").agg(F.count("*").alias("n_facts")), batch_id), batch_id)
+        hours = batch.groupBy("window_start").agg(F.count("*").alias("n_facts"))
+        log.append(facts.stamp_batch(hours, batch_id), batch_id)
 
     job.for_each_batch(closed_hours(job.transfers(facts.FACT_INPUTS)), record)
     return log.read()
@@ -214,7 +215,7 @@ def checkpoint_resume(spark: SparkSession, data_dir: str, output_dir: str | None
     """Land the feed one day of arrivals at a time, restarting from the checkpoint for each."""
     output_dir = output_dir or new_folder(spark)
     inbox = FolderFeed(f"{output_dir}/deliveries")
-    landed = parse_transactions(spark, data_dir).drop("msg_offset", "broker_ts").limit(0)
+    landed = no_rows(spark, TRANSFER_SCHEMA)
     for _ in deliver_by_day(dataset.feed(data_dir).read(spark), inbox):
         landed = ingestion.stream_land_json(spark, data_dir, output_dir, Subscription(inbox))
     return landed

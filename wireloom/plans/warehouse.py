@@ -53,8 +53,8 @@ def stream_facts_with_restarts(spark: SparkSession, data_dir: str, output_dir: s
     job = StreamJob(spark, f"{FACT_TABLE}_by_delivery", data_dir, output_dir, Subscription(inbox))
     schema = f"{FACT_KEY_SCHEMA}, count bigint, batch_id bigint, closed_on date, soundness int"
     table = AppendTable(spark, job.path(), schema)
-    hours = closed_hours(job.transfers(facts.FACT_INPUTS))
     for day in deliver_by_day(dataset.feed(data_dir).read(spark), inbox):
+        hours = closed_hours(job.transfers(facts.FACT_INPUTS))
         job.for_each_batch(hours.withColumn("closed_on", F.lit(day)), fact_loader(table))
     return table.read().drop("batch_id")
 
@@ -101,7 +101,7 @@ def upsert_late_facts(spark: SparkSession, data_dir: str, output_dir: str | None
     table = DailyTable(spark, path, facts.MERGED_FACT_SCHEMA, day=utc_date("window_start"))
     if not table.commits():
         history = facts.pair_counts(blank_to_null(dataset.transfers(spark, data_dir)))
-        table.commit(_null_flagged(history.withColumns({"added_count": F.lit(0).cast("bigint"), "outcome": F.lit("kept")})))
+        table.commit(_null_flagged(facts.mark_untouched(history)))
     lines = table.unseen(dataset.landing_lines(spark, data_dir))
     if not lines.isEmpty():
         added = materialize(facts.pair_counts(blank_to_null(parse_landing(lines, facts.FACT_INPUTS))))

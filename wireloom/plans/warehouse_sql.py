@@ -4,7 +4,7 @@ from wireloom.plans.inputs_sql import COLUMNS, FACT_BATCHES, HISTORY, LANDED, ME
 
 HOUR = "date_trunc('hour', ts) as window_start, date_trunc('hour', ts) + interval 1 hour as window_end"
 BLANKS_AS_NULL = "* replace (nullif(from_account, '') as from_account, nullif(to_account, '') as to_account)"
-PAIR_IS_KNOWN = "(from_bank is not null and from_account is not null and to_bank is not null and to_account is not null)"
+PAIR_IS_KNOWN = "(" + " and ".join(f"{name} is not null" for name in PAIR.split(", ")) + ")"
 _BOTH = f"(select false as is_landed, {COLUMNS} from {HISTORY} union all select true, {COLUMNS} from {LANDED})"
 
 

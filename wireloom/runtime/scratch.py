@@ -9,14 +9,19 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from wireloom.runtime import folders
+from wireloom.runtime.session import is_single_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the session names. Only a single-machine session may go without one."""
@@ -24,7 +29,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wireloom-"))
     return context.getCheckpointDir()
@@ -36,14 +41,35 @@ def new_folder(spark: SparkSession) -> str:
     file_system, location = folders.resolve(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _made_in_scope.get([]).append(path)
     return path
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends, so that an endless stream leaves none."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            file_system, location = folders.resolve(spark, path)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return them without their lineage."""
     return _store(rows, f"{new_folder(rows.sparkSession)}/rows")
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. Unlike ``createDataFrame([])`` it starts no Python workers and has a known size."""
+    return spark.read.schema(schema).parquet()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. What an executor loses is computed again."""

@@ -129,10 +129,6 @@ class MergeTable(_Table):
     def read(self) -> DataFrame:
         return self._scan([f"{self._folder(number)}/rows" for number in self.commits()[-1:]])
 
-    def read_set_aside(self, name: str) -> DataFrame:
-        """A side table, over all commits."""
-        return self.spark.read.parquet(f"{self.path}/{COMMIT}=*/{name}", recursiveFileLookup=True)
-
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
 

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.functions.times import utc_date
+from wireloom.operators.skew import use_idle_cores
 from wireloom.schema import MESSAGE_SCHEMA
 from wireloom.sinks.tables import AppendTable
 
 EARLIEST = "earliest"
 LATEST = "latest"
+LINE_ORDER = ("file_name", "line_no")
 
 
 @dataclass(frozen=True)
@@ -29,7 +31,7 @@ class FolderFeed:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message published so far."""
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+        return use_idle_cores(self._scan(spark), ["msg_offset"])
 
     def subscribe(self, spark: SparkSession, checkpoint: str, start: str | int = EARLIEST) -> DataFrame:
         """Stream the messages from ``start``: ``"earliest"``, ``"latest"`` or the first offset wanted."""
@@ -37,7 +39,7 @@ class FolderFeed:
         # A file stream refuses the path of a single file, but takes a glob that matches it.
         glob = f"{parent}{slash}{{{name}}}"
         reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options)
-        messages = reader.parquet(glob, recursiveFileLookup=True)
+        messages = use_idle_cores(reader.parquet(glob, recursiveFileLookup=True), ["msg_offset"], self._scan(spark))
         if start == EARLIEST:
             return messages
         first = self._end_at_first_start(spark, checkpoint) if start == LATEST else int(start)
@@ -54,24 +56,31 @@ class FolderFeed:
         if table.commits():
             messages = messages.join(table.read().select("file_name").distinct(), "file_name", "left_anti")
             first_offset = _end_offset(table.read()).first()[0]
-        ordered = messages.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+        ordered = messages.repartitionByRange(*LINE_ORDER).sortWithinPartitions(*LINE_ORDER)
         stamps = {"msg_offset": F.monotonically_increasing_id() + first_offset, "broker_ts": F.current_timestamp()}
         table.append(ordered.withColumns(stamps))
 
+    def _scan(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+
     def _end_at_first_start(self, spark: SparkSession, checkpoint: str) -> int:
         """The feed's end is recorded once, so a restart does not skip what arrived in between."""
         recorded = AppendTable(spark, f"{checkpoint}/start", "end_offset bigint")
         if not recorded.commits():
-            recorded.append(_end_offset(self.read(spark)))
+            recorded.append(_end_offset(self._scan(spark)))
         return recorded.read().first()[0]
 
 
 @dataclass(frozen=True)
 class KafkaFeed:
-    """A feed in a Kafka topic. It needs Spark's ``spark-sql-kafka`` connector on the class path."""
+    """A feed in a Kafka topic. It needs Spark's ``spark-sql-kafka`` connector on the class path.
+
+    ``partitions`` is how many of the topic's partitions a producer writes to at the same time.
+    """
 
     servers: str
     topic: str
+    partitions: int = 1
     options: Mapping[str, str] = field(default_factory=dict)
 
     # Kafka counts offsets per partition. The partition goes above this many bits to make them unique.
@@ -85,9 +94,9 @@ class KafkaFeed:
         """Stream the topic. The connector itself records the starting point in the query's checkpoint."""
         return self.as_messages(spark.readStream.format("kafka").options(**self.consumer_options(start)).load())
 
-    def publish(self, messages: DataFrame, partitions: int = 1) -> None:
-        """Send unkeyed records to the topic's first ``partitions`` partitions, at least once each."""
-        writer = self.as_records(messages, partitions).write.format("kafka")
+    def publish(self, messages: DataFrame) -> None:
+        """Send unkeyed records, each at least once."""
+        writer = self.as_records(messages).write.format("kafka")
         writer.options(**self._connection(), topic=self.topic).save()
 
     def consumer_options(self, start: str | int) -> dict[str, str]:
@@ -103,15 +112,10 @@ class KafkaFeed:
             F.col("value").alias("msg_value"),
         )
 
-    @staticmethod
-    def as_records(messages: DataFrame, partitions: int) -> DataFrame:
-        """Kafka keeps order only from one producer to one partition, so each file gets one of each.
-
-        Extracts too large for that belong in a ``FolderFeed``, which keeps order and splits them.
-        """
-        ordered = messages.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-        partition = F.pmod(F.hash("file_name"), F.lit(partitions))
-        return ordered.select(partition.alias("partition"), F.col("msg_value").alias("value"))
+    def as_records(self, messages: DataFrame) -> DataFrame:
+        """Each partition gets one producer and one consecutive range of lines, so offsets rise in line order."""
+        ordered = messages.repartitionByRange(self.partitions, *LINE_ORDER).sortWithinPartitions(*LINE_ORDER)
+        return ordered.select(F.spark_partition_id().alias("partition"), F.col("msg_value").alias("value"))
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
@@ -131,8 +135,8 @@ def deliver_by_day(archive: DataFrame, inbox: FolderFeed) -> Iterator[date]:
     for day in days:
         if day.toordinal() >= last_delivered:
             midnight = datetime.combine(day, time(), UTC)
-            arrivals = archive.where((F.col("broker_ts") >= midnight) & (F.col("broker_ts") < midnight + timedelta(days=1)))
-            deliveries.append(arrivals, day.toordinal())
+            on_day = (F.col("broker_ts") >= midnight) & (F.col("broker_ts") < midnight + timedelta(days=1))
+            deliveries.append(archive.where(on_day), day.toordinal())
             yield day
 
 

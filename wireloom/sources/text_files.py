@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wireloom.runtime import folders
-from wireloom.runtime.scratch import materialize
+from wireloom.runtime.scratch import materialize, no_rows
 from wireloom.schema import LINE_SCHEMA
 
 BLOCK = ("part", "block_start")
@@ -27,7 +27,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_split_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that ``write_split_files`` stored, each numbered straight through its parts."""
     if not folders.children(spark, folder, "file_name="):
-        return spark.createDataFrame([], LINE_SCHEMA)
+        return no_rows(spark, LINE_SCHEMA)
     parts = spark.read.schema("value string, file_name string").text(folder, lineSep="\n")
     return _numbered(parts, F.col("file_name"))
 

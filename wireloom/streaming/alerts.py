@@ -21,7 +21,9 @@ from wireloom.streaming.event_time import CLOCK, in_true_time, with_watermark
 ROUND_TRIP_SLOT = 12 * HOUR
 
 
-def velocity_alerts(transfers: DataFrame, least: int = 5, window: str = "1 hour", step: str = "15 minutes") -> DataFrame:
+def velocity_alerts(
+    transfers: DataFrame, least: int = 5, window: str = "1 hour", step: str = "15 minutes"
+) -> DataFrame:
     """Senders with at least ``least`` transfers in a sliding window, reported when the window closes."""
     sent = with_watermark(transfers.where(is_account(*SENDER)))
     windows = sent.groupBy(F.window(CLOCK, window, step), *SENDER).agg(
@@ -144,7 +146,7 @@ class NewPayeeMonitor:
         """The large tables are first cut down to the batch's keys, so a small batch never shuffles them."""
         by_pair = transfers.where(joins_two_accounts()).groupBy(*PAIR)
         firsts = materialize(by_pair.agg(F.min(F.struct(*self.DETAILS)).alias("first")).select(*PAIR, "first.*"))
-        known = self._known.join(firsts, list(SENDER), "left_semi")
+        known = lookup(self._known, firsts.select(*SENDER).distinct(), SENDER, "left_semi")
         reported = self.alerts.read().select(*PAIR).join(firsts, list(PAIR), "left_semi")
         payees = known.groupBy(*SENDER).agg(F.count("*").alias("known_payees"))
         fresh = firsts.join(known.unionByName(reported), list(PAIR), "left_anti")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wireloom.operators.messages import parse_messages
-from wireloom.runtime.scratch import cached, new_folder
+from wireloom.runtime.scratch import cached, new_folder, short_lived_scratch
 from wireloom.schema import TRANSFER_COLUMNS
 from wireloom.sinks.tables import UpsertTable
 from wireloom.sources import dataset
@@ -89,7 +89,7 @@ def unless_empty(handle: BatchHandler) -> BatchHandler:
     """
 
     def guarded(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with short_lived_scratch(batch.sparkSession), cached(batch):
             if batch.count():
                 handle(batch, batch_id)
 
