@@ -11,7 +11,7 @@ from wireloom.graph import connectivity
 from wireloom.graph.network import UniqueIds
 from wireloom.plans import network, network_sql
 from wireloom.plans.inputs_sql import HISTORY, PAIR, TWO_ACCOUNTS, account_sides, in_euros
-from wireloom.runtime.scratch import LoopState
+from wireloom.runtime.scratch import ScratchTable
 
 pytestmark = pytest.mark.usefixtures("small_keys_are_busy")
 
@@ -81,8 +81,8 @@ def test_circular_flow_groups(spark, graph):
 
 @pytest.mark.parametrize("shape", ["chain", "ring", "two-way chain"])
 def test_long_paths_take_few_passes(spark, monkeypatch, shape):
-    length, passes, save = 2000, [], LoopState.save
-    monkeypatch.setattr(LoopState, "save", lambda *arguments: passes.append(1) or save(*arguments))
+    length, passes, save = 2000, [], ScratchTable.save
+    monkeypatch.setattr(ScratchTable, "save", lambda *arguments: passes.append(1) or save(*arguments))
     places = spark.range(length if shape == "ring" else length - 1)
     links = places.select(F.xxhash64("id").alias("src"), F.xxhash64((F.col("id") + 1) % length).alias("dst"))
     if shape == "chain":

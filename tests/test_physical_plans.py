@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.support import transfer
+from tests.support import rows, transfer
 from wireloom.plans import history, patterns, reports, steps, totals, warehouse
+from wireloom.runtime import scratch
 
 SHUFFLES = {
     totals.account_total_in: 1,
@@ -44,9 +45,14 @@ def test_a_feed_with_enough_splits_is_parsed_without_a_shuffle(spark, data):
     assert not re.search("Exchange|Python", plan_of(steps.parse_transactions(spark, data.path)))
 
 
-def test_conversion_does_not_shuffle_the_transfers(spark, sample_dir):
-    plan = plan_of(reports.convert_transfers_to_eur(spark, sample_dir))
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+@pytest.mark.usefixtures("no_broadcasts")
+def test_rates_are_broadcast_only_while_they_measure_small(spark, sample_dir, monkeypatch):
+    small = reports.convert_transfers_to_eur(spark, sample_dir)
+    assert not re.search(r"\bExchange ", plan_of(small))
+    monkeypatch.setattr(scratch, "BROADCAST_ROWS", 10)
+    large = reports.convert_transfers_to_eur(spark, sample_dir)
+    assert "Broadcast" not in plan_of(large)
+    assert rows(large) == rows(small)
 
 
 def test_a_filter_does_not_parse_a_message_again(spark, sample_dir):

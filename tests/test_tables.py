@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import DataFolder, at, landing_line, numbered, rows, settings, transfer
 from wireloom.plans import history, totals, warehouse
-from wireloom.runtime.scratch import CHECKPOINT_SETTING, LoopState, checkpoint_root, materialize, short_lived_scratch
+from wireloom.runtime.scratch import CHECKPOINT_SETTING, ScratchTable, checkpoint_root, materialize, short_lived_scratch
 from wireloom.sinks.jdbc import Database, JdbcTable
 from wireloom.sinks.tables import AppendTable, MergeTable, UpsertTable
 
@@ -87,7 +87,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_a_loop_keeps_only_its_newest_state(spark):
-    state = LoopState(spark)
+    state = ScratchTable(spark)
     state.save(spark.range(4))
     assert state.save(state.rows.where("id > 0"), F.sum("id")) == 6
     folder = Path(state.rows.inputFiles()[0].removeprefix("file:")).parent

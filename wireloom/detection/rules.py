@@ -10,7 +10,7 @@ from wireloom.functions.logic import as_rows
 from wireloom.functions.times import DAY, day_number, shifted
 from wireloom.operators.ordered import histogram_medians, with_median
 from wireloom.operators.sides import CURRENCIES, by_account, by_side, is_sent
-from wireloom.operators.skew import busy_keys
+from wireloom.operators.skew import busy_keys, lookup
 from wireloom.operators.timeline import greatest_earlier, over_time, total
 from wireloom.runtime.scratch import materialize
 from wireloom.schema import ACCOUNT, AMOUNT, PAIR, RECEIVER, SENDER, TOTAL, TRANSFER_COLUMNS
@@ -122,7 +122,7 @@ def reactivations(transfers: DataFrame, quiet_days: int = 14, least: int = 3) ->
     wakings = materialize(pauses.where(F.col("wake_ts") >= shifted("quiet_since", quiet_days * DAY)).select(*waking))
     activity = by_account(timed, *TRANSFER_COLUMNS).where(is_sent() | ~is_self_transfer())
     is_first_day = F.col("ts").between(F.col("wake_ts"), shifted("wake_ts", DAY - 1))
-    first_day = activity.join(wakings, list(ACCOUNT)).where(is_first_day)
+    first_day = lookup(activity, wakings, ACCOUNT, "inner").where(is_first_day)
     counted = first_day.distinct().groupBy(*waking).agg(
         F.count("*").alias("n_transfers"), F.count_if(is_sent()).alias("n_sent")
     )
@@ -158,7 +158,8 @@ def _with_large_group_medians(payments: DataFrame, least: int) -> DataFrame:
     enough = histogram.groupBy(*key).agg(F.sum("count").alias("size")).where(F.col("size") >= least)
     centres = histogram_medians(histogram, key, "amount_paid", "median_paid")
     spreads = histogram_medians(_with_deviation(histogram.join(centres, key)), key, "deviation", "median_deviation")
-    return payments.join(centres.join(enough, key, "left_semi"), key).join(spreads, key)
+    # One row per busy key.
+    return payments.join(F.broadcast(enough.select(*key).join(centres, key).join(spreads, key)), key)
 
 
 def _with_deviation(centred: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from wireloom.functions.accounts import joins_two_accounts
 from wireloom.functions.logic import or_zero
 from wireloom.graph.network import AccountNetwork, Adjacency
 from wireloom.operators.ordered import running_totals_in_ranges
-from wireloom.runtime.scratch import LoopState, materialize
+from wireloom.runtime.scratch import ScratchTable, materialize
 from wireloom.schema import ACCOUNT
 
 
@@ -84,6 +84,6 @@ def _measure(between: DataFrame) -> tuple[DataFrame, int, float]:
     inside = or_zero(F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight"))))
     volumes = between.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("volume"), inside.alias("inside"))
     volume = F.col("volume").cast("decimal(18,0)")
-    state = LoopState(between.sparkSession)
+    state = ScratchTable(between.sparkSession)
     total, within, squares = state.save(volumes, F.struct(F.sum("volume"), F.sum("inside"), F.sum(volume * volume)))
     return state.rows, total, within / total - int(squares) / total**2 if total else 0.0

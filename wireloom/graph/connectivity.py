@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.logic import all_of, any_of, as_rows, or_zero
 from wireloom.graph.network import Adjacency, both_ways
-from wireloom.runtime.scratch import LoopState, materialize, no_rows
+from wireloom.runtime.scratch import ScratchTable, materialize, no_rows
 
 SMALLEST_ID = -(2**63)
 
@@ -42,7 +42,7 @@ def dense_core(neighbours: DataFrame, k: int = 5) -> DataFrame:
     """
     is_loose = F.col("core_neighbours") < k
     degrees = neighbours.groupBy(F.col("src").alias("id")).count()
-    state = LoopState(neighbours.sparkSession)
+    state = ScratchTable(neighbours.sparkSession)
     loose = state.save(
         degrees.select("id", F.col("count").alias("core_neighbours"), F.col("count").alias("all_neighbours")),
         F.count_if(is_loose),
@@ -89,7 +89,7 @@ def _spread_least_ids(vertices: DataFrame, links: DataFrame, channels: Mapping[s
     carried = [F.when(is_allowed, F.col(name)).alias(name) for name, is_allowed in channels.items()]
     least = [F.min(name).alias(name) for name in (*channels, *was.values())]
 
-    state = LoopState(vertices.sparkSession)
+    state = ScratchTable(vertices.sparkSession)
     unset = F.lit(None).cast("bigint")
     labels = vertices.withColumns({**dict.fromkeys(channels, F.col("id")), **dict.fromkeys(was.values(), unset)})
     with Adjacency(both_ways(links)) as adjacency:

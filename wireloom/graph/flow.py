@@ -7,7 +7,7 @@ from wireloom.functions.accounts import joins_two_accounts
 from wireloom.functions.logic import or_zero
 from wireloom.graph.network import AccountNetwork, Adjacency
 from wireloom.operators.skew import lookup
-from wireloom.runtime.scratch import LoopState, materialize
+from wireloom.runtime.scratch import ScratchTable, materialize
 from wireloom.schema import ACCOUNT, GRAND_TOTAL, PAIR, RECEIVER, SENDER
 
 # So many passes run as a single plan before the values are stored, which bounds what a lost executor costs.
@@ -75,7 +75,7 @@ def trace_forward(transfers: DataFrame, max_hops: int = 5) -> DataFrame:
     arrival = F.col("first_reached_ts")
     has_improved = ~arrival.eqNullSafe(F.col("known_ts"))
     best = [F.min(name).alias(name) for name in ("hops", "first_reached_ts", "known_ts")]
-    state = LoopState(transfers.sparkSession)
+    state = ScratchTable(transfers.sparkSession)
     seeds = used.where("is_laundering").groupBy(*receiver).agg(
         F.lit(1).alias("hops"), F.min("ts").alias("first_reached_ts"), F.lit(None).cast("timestamp").alias("known_ts")
     )
@@ -94,7 +94,7 @@ def trace_forward(transfers: DataFrame, max_hops: int = 5) -> DataFrame:
 
 def _relax(links: DataFrame, values: DataFrame, passes: int) -> DataFrame:
     """In each pass a vertex gets, from every link into it, ``constant`` plus ``weight`` times the source's value."""
-    state = LoopState(links.sparkSession)
+    state = ScratchTable(links.sparkSession)
     incoming = F.sum(F.col("constant") + F.col("weight") * or_zero("value")).alias("value")
     with Adjacency(materialize(links)) as adjacency:
         for done in range(1, passes + 1):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wireloom.functions.logic import or_zero
 from wireloom.operators.skew import lookup
 from wireloom.runtime import folders
-from wireloom.runtime.scratch import materialize
+from wireloom.runtime.scratch import broadcast_if_small
 
 # A format's laundering rate is damped by this many average transfers, so that rare formats stay neutral.
 FORMAT_PRIOR = 50
@@ -42,7 +42,7 @@ class LaunderingModel:
         A missing feature counts as 0. Unless both labels occur there is nothing to learn, and all weights are 0.
         """
         labelled = transfers.dropna(subset=["is_laundering"])
-        counts = materialize(
+        counts = broadcast_if_small(
             labelled.groupBy("payment_format").agg(F.count("*").alias("n"), F.count_if("is_laundering").alias("n_true"))
         )
         n, n_true = counts.agg(or_zero(F.sum("n")), or_zero(F.sum("n_true"))).first()

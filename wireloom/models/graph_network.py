@@ -24,7 +24,7 @@ from wireloom.functions.times import DAY, HOUR, period
 from wireloom.models.features import log_amount, own_features
 from wireloom.operators.sides import by_side, sum_received, sum_sent
 from wireloom.operators.skew import lookup, use_idle_cores
-from wireloom.runtime.scratch import LoopState, cached, materialize
+from wireloom.runtime.scratch import ScratchTable, broadcast_if_small, cached
 from wireloom.schema import ACCOUNT, PAIR, RECEIVER, SENDER, TRANSFER_COLUMNS
 
 # An account pools the edges of one such slot together with those of the slots before and after it.
@@ -41,7 +41,7 @@ def score_edges(
     All edges pass messages, later ones to earlier ones too, so this is a tool for looking back.
     """
     used = transfers.where(F.col("ts").isNotNull() & has_both_accounts()).withColumn("is_training", is_training)
-    edges = LoopState(transfers.sparkSession)
+    edges = ScratchTable(transfers.sparkSession)
     for layer in range(layers + 1):
         prepared = _with_context(edges.rows, width + 1) if layer else _with_own_inputs(use_idle_cores(used, ["ts"]))
         with cached(prepared):
@@ -54,7 +54,7 @@ def _with_own_inputs(edges: DataFrame) -> DataFrame:
     by_frequency = edges.groupBy("payment_format").count().orderBy(F.desc("count"), "payment_format")
     formats = [row["payment_format"] for row in by_frequency.take(NAMED_FORMATS)]
     size = log_amount(F.col("amount_paid"))
-    usual = materialize(edges.groupBy("payment_currency").agg(F.avg(size).alias("usual_size")))
+    usual = broadcast_if_small(edges.groupBy("payment_currency").agg(F.avg(size).alias("usual_size")))
     days = (F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))) / DAY
     parallel = edges.groupBy(*PAIR).agg(F.count("*").alias("n_parallel"), days.alias("days"))
     joined = lookup(lookup(edges, usual, ["payment_currency"]), parallel, PAIR)

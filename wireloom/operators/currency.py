@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wireloom.functions.logic import or_zero
 from wireloom.functions.times import utc_date
 from wireloom.operators.sides import AMOUNTS, by_side, sum_received, sum_sent
+from wireloom.runtime.scratch import broadcast_if_small
 from wireloom.schema import ACCOUNT, GRAND_TOTAL, INBOUND, OUTBOUND, SIDES, TOTAL, Side
 
 EURO = "Euro"
@@ -37,9 +38,9 @@ def with_euros(transfers: DataFrame, rates: DataFrame, sides: tuple[Side, ...] =
     """Add ``paid_eur`` and ``received_eur``, rounded to cents and null without an amount or a rate.
 
     The calendar turns the as-of match into joins on equal keys. It grows with currencies and days,
-    not with transfers, so Spark's size check broadcasts it and the transfers are not shuffled.
+    not with transfers, so it passes the check for broadcast and the transfers are not shuffled.
     """
-    calendar = rate_calendar(rates).toDF("_currency", "_date", "_rate", "_is_last")
+    calendar = broadcast_if_small(rate_calendar(rates)).toDF("_currency", "_date", "_rate", "_is_last")
     daily = calendar.drop("_is_last")
     final = calendar.where("_is_last").select("_currency", "_date", F.col("_rate").alias("_final_rate"))
     day = utc_date("ts")

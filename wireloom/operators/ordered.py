@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.logic import or_zero
 from wireloom.operators.skew import busy_keys, lookup, shuffle_partitions
-from wireloom.runtime.scratch import materialize
+from wireloom.runtime.scratch import broadcast_if_small, materialize
 
 
 def top_k(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -37,7 +37,7 @@ def running_totals(rows: DataFrame, key: Sequence[str], order: Sequence[str], **
 
 
 def running_totals_in_ranges(rows: DataFrame, key: Sequence[str], order: Sequence[str], **values: Column) -> DataFrame:
-    """Running totals for a few large groups, or for the whole table if ``key`` is empty."""
+    """Running totals for the groups that ``busy_keys`` found, or for the whole table if ``key`` is empty."""
     return _scan(rows, key, order, values, F.sum, Window.currentRow, lambda near, far: near + or_zero(far))
 
 
@@ -55,11 +55,14 @@ def with_median(rows: DataFrame, key: Sequence[str], value: str, name: str) -> D
 
 
 def histogram_medians(histogram: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:
-    """The exact lower median of each of a few large groups, given as rows of a ``value`` and its ``count``."""
+    """The exact lower median of each busy group, given as rows of a ``value`` and its ``count``.
+
+    Busy groups are fewer than shuffle partitions, so a table with a row for each can be broadcast.
+    """
     reached = running_totals_in_ranges(histogram.select(*key, value, "count"), key, [value], reached=F.col("count"))
     middles = histogram.groupBy(*key).agg(_middle(F.sum("count")).alias("middle"))
-    upper_half = lookup(reached, middles, key).where(F.col("reached") >= F.col("middle"))
-    return materialize(upper_half.groupBy(*key).agg(F.min(value).alias(name)))
+    upper_half = lookup(reached, F.broadcast(middles), key).where(F.col("reached") >= F.col("middle"))
+    return broadcast_if_small(upper_half.groupBy(*key).agg(F.min(value).alias(name)))
 
 
 def _middle(size: Column) -> Column:
@@ -78,9 +81,11 @@ def _scan(
     """Cut the sorted rows into even ranges, scan each by itself, and carry one summary per range forward.
 
     The ranges are stored because Spark draws their bounds from a sample, and both uses must see the
-    same ones. A group has at most one summary per shuffle partition.
+    same ones. The summaries are broadcast: there are no more of them than ranges plus groups, and
+    both are bounded by the number of shuffle partitions, since only busy groups come here.
     """
-    by_range = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *key, *order)
+    n_ranges = shuffle_partitions(rows.sparkSession)
+    by_range = rows.repartitionByRange(n_ranges, *key, *order)
     group = F.struct(*key) if key else F.lit(0)
     ranges = materialize(by_range.withColumns({"_group": group, "_range": F.spark_partition_id()}))
     far = {name: f"_far_{name}" for name in values}
@@ -90,6 +95,8 @@ def _scan(
     carried = summaries.withColumns({name: aggregate(name).over(across) for name in far.values()})
 
     within = Window.partitionBy("_group", "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
-    near = ranges.withColumns({name: aggregate(value).over(within) for name, value in values.items()})
+    one_per_task = ranges.repartitionById(n_ranges, "_range")
+    near = one_per_task.withColumns({name: aggregate(value).over(within) for name, value in values.items()})
     merged = {name: merge(F.col(name), F.col(far[name])) for name in values}
-    return near.join(carried, ["_group", "_range"]).withColumns(merged).drop("_group", "_range", *far.values())
+    both = near.join(F.broadcast(carried), ["_group", "_range"])
+    return both.withColumns(merged).drop("_group", "_range", *far.values())

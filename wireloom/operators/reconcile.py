@@ -11,8 +11,12 @@ from wireloom.schema import TOTAL, TRANSFER_COLUMNS
 
 
 def missing_transfers(extracted: DataFrame, history: DataFrame) -> DataFrame:
-    """As many copies of each extracted transfer as the history is short of."""
-    copies = _copies(extracted, history)
+    """As many copies of each extracted transfer as the history is short of. All must have a time.
+
+    Only the stretch of history that the extracts cover is compared.
+    """
+    first, last = (extracted.agg(bound("ts")).scalar() for bound in (F.min, F.max))
+    copies = _copies(extracted, history.where(F.col("ts").between(first, last)))
     return replicate(copies.select(*TRANSFER_COLUMNS, (F.col("in_csv") - F.col("in_history")).alias("n")), "n")
 
 

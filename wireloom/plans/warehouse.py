@@ -1,7 +1,5 @@
 """Jobs that load and maintain the warehouse: the hourly fact table and the account dimension."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from wireloom.functions.times import utc_date
 from wireloom.operators import accounts, facts, quality
 from wireloom.operators.landing import parse_landing
 from wireloom.operators.quality import blank_to_null
-from wireloom.runtime.scratch import materialize, new_folder
+from wireloom.runtime.scratch import broadcast_if_small, materialize, new_folder
 from wireloom.schema import FACT_KEY_SCHEMA, FACT_SCHEMA
 from wireloom.sinks.jdbc import Database, JdbcTable
 from wireloom.sinks.tables import AppendTable, DailyTable, MergeTable
@@ -74,8 +72,9 @@ def fact_soundness_load(spark: SparkSession, data_dir: str, output_dir: str | No
     table = AppendTable(spark, f"{output_dir or new_folder(spark)}/{FACT_TABLE}_validated", FACT_SCHEMA)
     waiting = dataset.fact_batches(spark, data_dir).withColumnRenamed("transfer_count", "count")
     if table.commits():
-        waiting = waiting.join(table.read().select("batch_id").distinct(), "batch_id", "left_anti")
-    table.append(_validated(blank_to_null(waiting), ["batch_id"]))
+        waiting = waiting.join(broadcast_if_small(table.read().select("batch_id").distinct()), "batch_id", "left_anti")
+    batches = facts.presume_sound(blank_to_null(waiting))
+    table.append(quality.flag_unsound(batches, facts.fact_expectations(batches), ["batch_id"]))
     return table.read()
 
 
@@ -87,7 +86,7 @@ def backfill_hourly_facts(spark: SparkSession, data_dir: str, output_dir: str |
     path = f"{output_dir or new_folder(spark)}/{FACT_TABLE}_backfilled"
     table = DailyTable(spark, path, f"{FACT_KEY_SCHEMA}, count bigint, soundness int", day=utc_date("window_start"))
     counts = blank_to_null(facts.pair_counts(dataset.transfers(spark, data_dir)))
-    table.commit(_validated(counts, ["window_start"]))
+    table.commit(_validated(counts))
     return table.read()
 
 
@@ -101,11 +100,11 @@ def upsert_late_facts(spark: SparkSession, data_dir: str, output_dir: str | None
     table = DailyTable(spark, path, facts.MERGED_FACT_SCHEMA, day=utc_date("window_start"))
     if not table.commits():
         history = facts.pair_counts(blank_to_null(dataset.transfers(spark, data_dir)))
-        table.commit(_null_flagged(facts.mark_untouched(history)))
+        table.commit(_validated(facts.mark_untouched(history)))
     lines = table.unseen(dataset.landing_lines(spark, data_dir))
     if not lines.isEmpty():
         added = materialize(facts.pair_counts(blank_to_null(parse_landing(lines, facts.FACT_INPUTS))))
-        table.commit(_null_flagged(facts.add_to_facts(table.read(table.days_of(added)), added)), merged=lines)
+        table.commit(_validated(facts.add_to_facts(table.read(table.days_of(added)), added)), merged=lines)
     return table.read()
 
 
@@ -134,9 +133,6 @@ def account_dimension_upsert(spark: SparkSession, data_dir: str, output_dir: str
     return table.read()
 
 
-def _validated(counts: DataFrame, batch: Sequence[str]) -> DataFrame:
-    return quality.flag_unsound(facts.presume_sound(counts), facts.fact_expectations(counts), batch)
-
-
-def _null_flagged(counts: DataFrame) -> DataFrame:
+def _validated(counts: DataFrame) -> DataFrame:
+    """Counts that belong to no batch, each flagged by the fact checks that it breaks itself."""
     return quality.flag_rows(facts.presume_sound(counts), facts.fact_expectations(counts))

@@ -13,12 +13,15 @@ from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wireloom.runtime import folders
 from wireloom.runtime.session import is_single_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 16 * 2**20
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
@@ -65,6 +68,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, f"{new_folder(rows.sparkSession)}/rows")
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Store a table that is expected to stay small, and mark it for broadcast if it measures so.
+
+    A larger one is left to an ordinary join, whose skewed partitions Spark splits.
+    """
+    table = ScratchTable(rows.sparkSession)
+    n_rows = table.save(rows, F.count("*"))
+    return F.broadcast(table.rows) if n_rows <= BROADCAST_ROWS and table.size() <= BROADCAST_BYTES else table.rows
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table. Unlike ``createDataFrame([])`` it starts no Python workers and has a known size."""
     return spark.read.schema(schema).parquet()
@@ -79,8 +92,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-class LoopState:
-    """The table that an iterative algorithm rewrites on each pass; only the newest copy is kept."""
+class ScratchTable:
+    """A table that can be rewritten, as an iterative algorithm does on each pass. Only the newest copy is kept."""
 
     rows: DataFrame
 
@@ -90,7 +103,7 @@ class LoopState:
         self._saves = 0
 
     def save(self, rows: DataFrame, metric: Column | None = None) -> Any:
-        """Make ``rows`` the state, and return the aggregate ``metric`` as measured while writing them."""
+        """Make ``rows`` the table's content, and return the aggregate ``metric`` as measured while writing them."""
         observation = Observation()
         if metric is not None:
             rows = rows.observe(observation, metric.alias("metric"))
@@ -101,6 +114,11 @@ class LoopState:
         self._saves += 1
         return None if metric is None else observation.get["metric"]
 
+    def size(self) -> int:
+        """The bytes stored."""
+        file_system, location = folders.resolve(self._spark, self._folder)
+        return file_system.getContentSummary(location).getLength()
+
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)

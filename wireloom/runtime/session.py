@@ -25,6 +25,13 @@ CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk, Spark's default way of writing a checkpoint file starts several shell commands.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(
     name: str = "wireloom", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,9 +39,8 @@ def build_session(
     """Start or reuse a session. The jobs give the same results on any other; these settings help them scale."""
     builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if not is_single_machine(spark):
-        for key, value in CLUSTER_SETTINGS.items():
-            spark.conf.set(key, spark.conf.get(key, value))
+    for key, value in (SINGLE_MACHINE_SETTINGS if is_single_machine(spark) else CLUSTER_SETTINGS).items():
+        spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 

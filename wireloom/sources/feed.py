@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.functions.times import utc_date
-from wireloom.operators.skew import use_idle_cores
+from wireloom.operators.skew import lookup, use_idle_cores
 from wireloom.schema import MESSAGE_SCHEMA
 from wireloom.sinks.tables import AppendTable
 
@@ -54,7 +54,7 @@ class FolderFeed:
         table = AppendTable(messages.sparkSession, self.path, f"{MESSAGE_SCHEMA}, file_name string")
         first_offset = 0
         if table.commits():
-            messages = messages.join(table.read().select("file_name").distinct(), "file_name", "left_anti")
+            messages = lookup(messages, table.read().select("file_name").distinct(), ["file_name"], "left_anti")
             first_offset = _end_offset(table.read()).first()[0]
         ordered = messages.repartitionByRange(*LINE_ORDER).sortWithinPartitions(*LINE_ORDER)
         stamps = {"msg_offset": F.monotonically_increasing_id() + first_offset, "broker_ts": F.current_timestamp()}

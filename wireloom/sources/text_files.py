@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wireloom.runtime import folders
-from wireloom.runtime.scratch import materialize, no_rows
+from wireloom.runtime.scratch import broadcast_if_small, no_rows
 from wireloom.schema import LINE_SCHEMA
 
 BLOCK = ("part", "block_start")
@@ -51,6 +51,7 @@ def _numbered(text: DataFrame, file_name: Column) -> DataFrame:
     ).withColumn("row_id", F.monotonically_increasing_id())
     blocks = lines.groupBy("file_name", *BLOCK).agg(F.count("*").alias("size"), F.max("row_id").alias("last_id"))
     in_file = Window.partitionBy("file_name").orderBy(F.length("part"), *BLOCK)
-    shifts = materialize(blocks.select(*BLOCK, (F.sum("size").over(in_file) - F.col("last_id")).alias("shift")))
+    shift = F.sum("size").over(in_file) - F.col("last_id")
+    shifts = broadcast_if_small(blocks.select(*BLOCK, shift.alias("shift")))
     line_no = F.col("row_id") + F.col("shift")
     return lines.join(shifts, list(BLOCK)).select("file_name", line_no.alias("line_no"), "line_text")
