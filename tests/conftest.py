@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import fill
-from tests.support import DataFolder, settings
+from tests.support import DataFolder
 from wireloom.operators.skew import BUSY_FLOOR_SETTING
-from wireloom.runtime.session import build_session
+from wireloom.runtime.session import build_session, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -64,12 +64,12 @@ def out(tmp_path) -> str:
 @pytest.fixture
 def small_keys_are_busy(spark) -> Iterator[None]:
     """Let a key of any size count as busy, so that a few rows reach the code for very large groups."""
-    with settings(spark, {BUSY_FLOOR_SETTING: "0"}):
+    with changed_settings(spark, {BUSY_FLOOR_SETTING: "0"}):
         yield
 
 
 @pytest.fixture
 def no_broadcasts(spark) -> Iterator[None]:
     """Plan joins as Spark would for tables that are too large to broadcast."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

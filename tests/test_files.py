@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, in_order, landing_line, numbered, rows, settings, transfer
+from tests.support import at, in_order, landing_line, numbered, rows, transfer
 from wireloom.plans import end_to_end, files, totals, warehouse
+from wireloom.runtime.session import changed_settings
 from wireloom.sources import dataset
 from wireloom.sources.text_files import read_inferred_csv, read_numbered_lines
 
@@ -47,7 +48,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_path):
     texts = {"large 100%+.txt": [f"line {n}" if n % 7 else "" for n in range(3000)], "packed.txt.gz": ["a", "b"]}
     write(tmp_path, "large 100%+.txt", "\r\n".join(texts["large 100%+.txt"]))
     (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(b"a\nb\n"))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         lines = read_numbered_lines(spark, str(tmp_path))
         assert lines.rdd.getNumPartitions() > 10
         assert rows(lines) == in_order(numbered(texts))

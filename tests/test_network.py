@@ -41,7 +41,7 @@ def graph(tmp_path_factory) -> Graph:
     links += [(f"ring {n}", f"ring {(n + 1) % 17}") for n in range(17)] + [("pair a", "pair b"), ("pair b", "pair a")]
     links += [("alone", "alone"), ("half", None), ("", "half 2"), ("￥", "\U0001f4b6")]
     transfers = [
-        transfer(a, b, chance.choice([n, None]), chance.choice([5, 80, 0, None]), is_laundering=chance.random() < 0.05)
+        transfer(a, b, chance.choice([n, None]), chance.choice([5, 5, 80, 80, 0, -3, None]), is_laundering=chance.random() < 0.05)
         for n, (a, b) in enumerate(links)
     ]
     transfers += [transfer("HUB", "HUB", to_bank=-1), transfer("HUB", "1.1", from_bank=None)]
@@ -113,7 +113,7 @@ def test_rank(spark, graph):
 
 
 def test_exposure(spark, graph):
-    used = [row for row in graph.transfers if row[2]]
+    used = [row for row in graph.transfers if row[2] and row[2] > 0]
     shares = {account: 0.0 for row in used for account in row[:2]}
     received = {account: sum(eur for _, receiver, eur, _ in used if receiver == account) for account in shares}
     for _ in range(10):

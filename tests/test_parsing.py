@@ -10,11 +10,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import in_order, landing_line, message, rows, settings, transfer
+from tests.support import in_order, landing_line, message, rows, transfer
 from wireloom.functions import casts
 from wireloom.functions.text import csv_fields
 from wireloom.operators.landing import parse_landing
 from wireloom.operators.messages import parse_messages
+from wireloom.runtime.session import changed_settings
 from wireloom.schema import TRANSFER_COLUMNS
 
 NOTHING = (None,) * len(TRANSFER_COLUMNS)
@@ -54,7 +55,7 @@ CASTS = [
 @pytest.mark.parametrize(("cast", "fit", "unfit"), CASTS)
 def test_casts_give_a_value_or_null(spark, ansi, cast, fit, unfit):
     expected = fit | dict.fromkeys([*unfit, None])
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with changed_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         texts = spark.createDataFrame([(text,) for text in expected], "text string")
         assert dict(rows(texts.withColumn("value", cast(F.col("text"))))) == expected
 

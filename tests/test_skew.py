@@ -7,11 +7,12 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import in_order, rows, settings
+from tests.support import in_order, rows
 from wireloom.functions.times import DAY, HOUR
 from wireloom.operators import ordered
-from wireloom.operators.skew import busy_keys, lookup, replicate
+from wireloom.operators.skew import busy_keys, lookup, replicate, salted_lookup
 from wireloom.operators.timeline import JUST_BEFORE, greatest_earlier, over_time, total
+from wireloom.runtime.session import changed_settings
 
 pytestmark = pytest.mark.usefixtures("small_keys_are_busy")
 
@@ -104,7 +105,25 @@ def test_a_lookup_in_an_aggregate_lets_spark_split_the_busy_partition(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
-    with settings(spark, tiny_partitions):
+    with changed_settings(spark, tiny_partitions):
         joined = lookup(skewed, skewed.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 60_000
         assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(
+    "operation",
+    [
+        lambda flood: over_time(flood, "ts", n=total(F.lit(1), by=["key"])),
+        lambda flood: ordered.running_totals(flood, ["key"], ["id"], n=F.lit(1)),
+        lambda flood: salted_lookup(flood.drop("id"), flood.groupBy("key").count(), ["key"], busy_keys(flood, ["key"])),
+    ],
+    ids=["over_time", "running_totals", "salted_lookup"],
+)
+@pytest.mark.usefixtures("no_broadcasts")
+def test_half_of_all_rows_on_one_key_and_instant_do_not_meet_in_one_task(spark, operation):
+    key = F.when(F.col("id") % 2 == 0, F.col("id"))
+    flood = spark.range(0, 40_000, 1, 32).withColumns({"key": key, "ts": F.lit(EPOCH)})
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = Counter(rows(operation(flood).withColumn("task", F.spark_partition_id()), "task"))
+    assert tasks.total() == 40_000 and max(tasks.values()) < 10_000

@@ -7,9 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DataFolder, at, landing_line, numbered, rows, settings, transfer
+from tests.support import DataFolder, at, landing_line, numbered, rows, transfer
 from wireloom.plans import history, totals, warehouse
 from wireloom.runtime.scratch import CHECKPOINT_SETTING, ScratchTable, checkpoint_root, materialize, short_lived_scratch
+from wireloom.runtime.session import changed_settings
 from wireloom.sinks.jdbc import Database, JdbcTable
 from wireloom.sinks.tables import AppendTable, MergeTable, UpsertTable
 
@@ -75,8 +76,8 @@ def test_short_lived_scratch_removes_only_what_was_made_inside_it(spark):
 
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}):
+    with changed_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with changed_settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}):
             assert all(str(tmp_path) in path for path in materialize(spark.range(3)).inputFiles())
 
 

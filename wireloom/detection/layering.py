@@ -21,7 +21,7 @@ from wireloom.graph.connectivity import connected_components
 from wireloom.graph.network import UniqueIds
 from wireloom.operators.currency import EURO_VALUES, with_euros
 from wireloom.operators.sides import by_side, is_sent, side_counts, sum_received, sum_sent
-from wireloom.operators.skew import lookup
+from wireloom.operators.skew import busy_keys, salted_lookup
 from wireloom.runtime.scratch import materialize
 from wireloom.schema import ACCOUNT, GRAND_TOTAL, PAIR, RECEIVER, SENDER, TRANSFER_COLUMNS
 
@@ -102,7 +102,7 @@ def _one_off_transfers(transfers: DataFrame, rates: DataFrame, criteria: Layerin
     brief = spans.where(F.col("span") <= criteria.longest_relationship).select(*PAIR)
     sizeable = with_euros(links, rates).dropna(subset=list(EURO_VALUES))
     sizeable = sizeable.where(F.least(*EURO_VALUES) >= criteria.least_transfer_eur)
-    return materialize(lookup(sizeable, brief, PAIR, "left_semi").distinct())
+    return materialize(salted_lookup(sizeable, brief, PAIR, busy_keys(links, PAIR), "left_semi").distinct())
 
 
 def _between_bursts(moves: DataFrame, criteria: LayeringCriteria) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from wireloom.functions.accounts import joins_two_accounts
 from wireloom.functions.logic import as_rows
 from wireloom.operators.sides import by_account, side_counts
-from wireloom.operators.skew import busy_keys, lookup, shuffle_partitions
+from wireloom.operators.skew import busy_keys, lookup
 from wireloom.runtime.scratch import materialize
+from wireloom.runtime.session import shuffle_partitions
 from wireloom.schema import ACCOUNT, RECEIVER, SENDER
 
 
@@ -90,11 +91,10 @@ class Adjacency:
     def __init__(self, links: DataFrame, source: Sequence[str] = ("src",)):
         self._source = list(source)
         self._busy = busy_keys(links, source)
-        self._shards = shuffle_partitions(links.sparkSession)
-        dealt = F.pmod(F.hash(*links.columns), F.lit(self._shards))
-        sharded = links.withColumn("_shard", F.when(self._busy.matches(*source), dealt).otherwise(0))
-        self._key = [*source, "_shard"] if self._busy else self._source
-        self._links = sharded.repartition(self._shards, *self._key).sortWithinPartitions(*self._key)
+        self._key = [*source, "_salt"] if self._busy else self._source
+        salted = links.withColumn("_salt", self._busy.salt(source, F.hash(*links.columns)))
+        partitioned = salted.repartition(shuffle_partitions(links.sparkSession), *self._key)
+        self._links = partitioned.sortWithinPartitions(*self._key)
 
     def __enter__(self) -> Self:
         # Filled now, or a plan of several passes would start to fill the cache once for each of them.
@@ -108,9 +108,8 @@ class Adjacency:
         """The links joined to the row of ``values`` for their source. Its leading columns must be the key."""
         copies = values.toDF(*self._source, *values.columns[len(self._source) :])
         if self._busy:
-            last_shard = F.when(self._busy.matches(*self._source), self._shards - 1).otherwise(0)
-            copies = copies.withColumn("_shard", F.explode(F.sequence(F.lit(0), last_shard)))
-        return self._links.join(copies, self._key, how).drop("_shard")
+            copies = copies.withColumn("_salt", self._busy.every_salt(self._source))
+        return self._links.join(copies, self._key, how).drop("_salt")
 
 
 def both_ways(links: DataFrame) -> DataFrame:

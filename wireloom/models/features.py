@@ -11,7 +11,7 @@ from wireloom.functions.logic import or_zero
 from wireloom.functions.times import DAY, HOUR, SECOND, hour_of_day, period
 from wireloom.operators.currency import with_euros
 from wireloom.operators.ordered import running_totals
-from wireloom.operators.skew import lookup
+from wireloom.operators.skew import busy_keys, salted_lookup
 from wireloom.operators.timeline import JUST_BEFORE, Measure, greatest_earlier, over_time, total
 from wireloom.runtime.scratch import materialize
 from wireloom.schema import OUTBOUND, PAIR, RECEIVER, SENDER
@@ -44,7 +44,7 @@ def graph_features(transfers: DataFrame) -> DataFrame:
         last_received=greatest_earlier(now, by=RECEIVER),
         receiver_count_24h=total(one, by=RECEIVER, since=-DAY, until=JUST_BEFORE),
     )
-    return lookup(measured, ports, PAIR, "inner").select(
+    return salted_lookup(measured, ports, PAIR, busy_keys(used, PAIR)).select(
         *used.columns,
         "out_port",
         "in_port",
@@ -111,7 +111,8 @@ def with_stored_habits(transfers: DataFrame, history: DataFrame) -> DataFrame:
     for name, habit in _habits().items():
         sums[habit.key].append(F.sum(habit.value).alias(name))
     for key, aggregates in sums.items():
-        transfers = lookup(transfers, materialize(history.groupBy(*key).agg(*aggregates)), key)
+        habits = materialize(history.groupBy(*key).agg(*aggregates))
+        transfers = salted_lookup(transfers, habits, key, busy_keys(history, key))
     return transfers
 
 

@@ -23,7 +23,7 @@ from wireloom.functions.logic import or_zero
 from wireloom.functions.times import DAY, HOUR, period
 from wireloom.models.features import log_amount, own_features
 from wireloom.operators.sides import by_side, sum_received, sum_sent
-from wireloom.operators.skew import lookup, use_idle_cores
+from wireloom.operators.skew import busy_keys, lookup, salted_lookup, use_idle_cores
 from wireloom.runtime.scratch import ScratchTable, broadcast_if_small, cached
 from wireloom.schema import ACCOUNT, PAIR, RECEIVER, SENDER, TRANSFER_COLUMNS
 
@@ -57,7 +57,7 @@ def _with_own_inputs(edges: DataFrame) -> DataFrame:
     usual = broadcast_if_small(edges.groupBy("payment_currency").agg(F.avg(size).alias("usual_size")))
     days = (F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))) / DAY
     parallel = edges.groupBy(*PAIR).agg(F.count("*").alias("n_parallel"), days.alias("days"))
-    joined = lookup(lookup(edges, usual, ["payment_currency"]), parallel, PAIR)
+    joined = salted_lookup(lookup(edges, usual, ["payment_currency"]), parallel, PAIR, busy_keys(edges, PAIR))
     inputs = [
         *own_features().values(),
         1 / F.col("n_parallel"),

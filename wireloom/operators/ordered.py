@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wireloom.functions.logic import or_zero
-from wireloom.operators.skew import busy_keys, lookup, shuffle_partitions
+from wireloom.operators.skew import busy_keys, lookup
 from wireloom.runtime.scratch import broadcast_if_small, materialize
+from wireloom.runtime.session import shuffle_partitions
 
 
 def top_k(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

@@ -3,13 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.logic import all_of
+from wireloom.runtime.session import shuffle_partitions
 
 BUSY_FLOOR_SETTING = "spark.wireloom.busyKeyMinRows"
 DEFAULT_BUSY_FLOOR = 5_000
+# Salts are hashed to partitions, and with only one each many would land together.
+SALTS_PER_PARTITION = 4
 COPIES_PER_CHUNK = 10_000
 
 
@@ -18,6 +21,7 @@ class BusyKeys:
     """Keys too large for one task, known by their hashes. A collision merely treats one more key as busy."""
 
     hashes: tuple[int, ...]
+    n_salts: int
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -25,9 +29,13 @@ class BusyKeys:
     def matches(self, *key: str) -> Column:
         return F.xxhash64(*key).isin(*self.hashes) if self else F.lit(False)
 
+    def salt(self, key: Sequence[str], spread: Column) -> Column:
+        """For the large side of a join: a salt chosen by ``spread`` if the key is busy, and otherwise 0."""
+        return F.when(self.matches(*key), F.pmod(spread, F.lit(self.n_salts))).otherwise(0)
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    def every_salt(self, key: Sequence[str]) -> Column:
+        """For the other side: a copy of the row for each salt that its key can get."""
+        return F.explode(F.sequence(F.lit(0), F.when(self.matches(*key), self.n_salts - 1).otherwise(0)))
 
 
 def busy_keys(rows: DataFrame, key: Sequence[str]) -> BusyKeys:
@@ -38,9 +46,10 @@ def busy_keys(rows: DataFrame, key: Sequence[str]) -> BusyKeys:
     spark = rows.sparkSession
     floor = int(spark.conf.get(BUSY_FLOOR_SETTING, str(DEFAULT_BUSY_FLOOR)))
     sizes = rows.groupBy(F.xxhash64(*key).alias("hash")).count()
-    fair_share = sizes.agg(F.sum("count") / shuffle_partitions(spark)).scalar()
+    partitions = shuffle_partitions(spark)
+    fair_share = sizes.agg(F.sum("count") / partitions).scalar()
     busy = sizes.where((F.col("count") > floor) & (F.col("count") > fair_share))
-    return BusyKeys(tuple(sorted(row["hash"] for row in busy.collect())))
+    return BusyKeys(tuple(sorted(row["hash"] for row in busy.collect())), SALTS_PER_PARTITION * partitions)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -55,6 +64,19 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], busy: BusyKeys, how: str = "left"
+) -> DataFrame:
+    """A ``lookup`` in a table too large to broadcast that splits the ``busy`` keys itself.
+
+    Spark measures skew in compressed bytes, so it can overlook a flood of identical rows.
+    """
+    if not busy:
+        return lookup(rows, table, key, how)
+    salted = rows.withColumn("_salt", busy.salt(key, F.hash(*rows.columns, F.spark_partition_id())))
+    return lookup(salted, table.withColumn("_salt", busy.every_salt(key)), [*key, "_salt"], how).drop("_salt")
+
+
 def use_idle_cores(rows: DataFrame, key: Sequence[str], scan: DataFrame | None = None) -> DataFrame:
     """Spread rows out ahead of costly per-row work, if their file scan would leave most cores idle.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wireloom.operators.sides import AMOUNTS, CURRENCIES, by_account
-from wireloom.runtime.scratch import materialize
+from wireloom.runtime.scratch import broadcast_if_small
 from wireloom.schema import ACCOUNT, PAIR, SENDER
 from wireloom.sinks.tables import AppendTable
 from wireloom.sources import dataset
@@ -72,7 +72,7 @@ def stream_watchlist_alerts(
     The watchlist is drawn up once per start, so a restart picks up new labels.
     """
     job = StreamJob(spark, "watchlist_alerts", data_dir, output_dir, subscription)
-    watched = materialize(alerts.watchlist(dataset.transfers(spark, data_dir)))
+    watched = broadcast_if_small(alerts.watchlist(dataset.transfers(spark, data_dir)))
     return job.append(alerts.watchlist_alerts(job.transfers([*PAIR, *PAYMENT]), watched))
 
 

@@ -1,9 +1,12 @@
 """A Spark session with settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -46,3 +49,31 @@ def build_session(
 
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions for work that Spark cannot resize as it runs, such as stream state.
+
+    It is the session's setting. Where that is left unset, Spark's 200 is too many for one machine and
+    too few for a large cluster, so the number of cores decides.
+    """
+    partitions, cores = int(spark.conf.get(PARTITIONS_SETTING)), spark.sparkContext.defaultParallelism
+    if spark.conf.get(PARTITIONS_SETTING, None):
+        return partitions
+    return cores if is_single_machine(spark) else max(cores, partitions)
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

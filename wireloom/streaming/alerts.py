@@ -13,7 +13,7 @@ from wireloom.operators.facts import with_window_bounds
 from wireloom.operators.ordered import running_totals
 from wireloom.operators.sides import by_account, is_sent
 from wireloom.operators.skew import lookup
-from wireloom.runtime.scratch import materialize
+from wireloom.runtime.scratch import broadcast_if_small, materialize
 from wireloom.schema import ACCOUNT, AMOUNT, GRAND_TOTAL, OUTBOUND, PAIR, PAIR_SCHEMA, RECEIVER, SENDER
 from wireloom.sinks.tables import AppendTable, UpsertTable
 from wireloom.streaming.event_time import CLOCK, in_true_time, with_watermark
@@ -117,7 +117,7 @@ class DailyLimitMonitor:
         self._sums.upsert(sums, batch_id)
 
     def _crossings(self, payments: DataFrame, opening: DataFrame) -> DataFrame:
-        candidates = lookup(payments, opening, self.KEY, "inner")
+        candidates = lookup(payments, broadcast_if_small(opening), self.KEY, "inner")
         ordered = running_totals(candidates, self.KEY, ["msg_offset"], eur=F.col("paid_eur"), n=F.lit(1))
         reached = F.col("before_eur") + F.col("eur")
         crossings = ordered.where((reached >= self._limit) & (reached - F.col("paid_eur") < self._limit))
