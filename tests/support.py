@@ -113,7 +113,9 @@ class DataFolder:
             folder = self.root / f"{name}.parquet"
             folder.mkdir(parents=True, exist_ok=True)
             part = folder / f"part-{len(list(folder.iterdir())):03}.parquet"
-            pq.write_table(pa.Table.from_pylist(records, schema), part)
+            # A running stream must never see half a file.
+            pq.write_table(pa.Table.from_pylist(records, schema), folder / "_draft")
+            (folder / "_draft").rename(part)
         return self.path
 
     def send(self, *items: Mapping | bytes | None, arriving: float = 0) -> str:

@@ -40,8 +40,9 @@ def graph(tmp_path_factory) -> Graph:
     links += [("HUB", chance.choice([f"client {n}", f"{n % 4}.{n % 9}"])) for n in range(260)]
     links += [(f"ring {n}", f"ring {(n + 1) % 17}") for n in range(17)] + [("pair a", "pair b"), ("pair b", "pair a")]
     links += [("alone", "alone"), ("half", None), ("", "half 2"), ("￥", "\U0001f4b6")]
+    amounts = [5, 5, 80, 80, 0, -3, None]
     transfers = [
-        transfer(a, b, chance.choice([n, None]), chance.choice([5, 5, 80, 80, 0, -3, None]), is_laundering=chance.random() < 0.05)
+        transfer(a, b, chance.choice([n, None]), chance.choice(amounts), is_laundering=chance.random() < 0.05)
         for n, (a, b) in enumerate(links)
     ]
     transfers += [transfer("HUB", "HUB", to_bank=-1), transfer("HUB", "1.1", from_bank=None)]
@@ -101,6 +102,20 @@ def test_dense_core(spark, graph):
     assert expected and rows(network.dense_core_accounts(spark, graph.dir)) == expected
 
 
+def test_a_loop_survives_losing_everything_that_executors_hold(spark, graph, monkeypatch):
+    expected, save = rows(network.dense_core_accounts(spark, graph.dir)), ScratchTable.save
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def lose_executors_then_save(*arguments):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached, True)
+        return save(*arguments)
+
+    monkeypatch.setattr(ScratchTable, "save", lose_executors_then_save)
+    assert rows(network.dense_core_accounts(spark, graph.dir)) == expected
+
+
 def test_rank(spark, graph):
     size, sent = len(graph.neighbours), Counter(sender for sender, *_ in graph.transfers)
     scores = dict.fromkeys(graph.neighbours, 1 / size)

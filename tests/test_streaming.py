@@ -1,7 +1,9 @@
 """Streams over several batches: lateness, restarts and replays."""
 
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -172,6 +174,27 @@ def test_kafka_records_become_messages_with_unique_offsets(spark):
 def test_kafka_partitions_get_consecutive_ranges_of_lines(spark):
     lines = [(f"file {n % 2}", 99 - n, bytes([n % 2, 99 - n])) for n in range(60)]
     messages = spark.createDataFrame(lines, "file_name string, line_no int, msg_value binary")
-    sent = KafkaFeed("broker:9092", "transfers", partitions=3).as_records(messages).collect()
+    sent = KafkaFeed("broker:9092", "transfers", partitions=3).as_records(messages, lambda ordered: ordered).collect()
     assert sent == sorted(sent) and {record.partition for record in sent} == {0, 1, 2}
     assert [record.value for record in sent] == sorted(value for *_, value in lines)
+
+
+def test_a_running_stream_takes_new_messages_until_it_is_stopped(spark, data, out):
+    def wait_for_all_messages():
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        # The first wait can end on a look at the folder that began before the newest file was there.
+        for _ in range(2):
+            spark.streams.active[0].processAllAvailable()
+
+    data.send(transfer("A", "B"))
+    with ThreadPoolExecutor(1) as thread:
+        running = thread.submit(ingestion.stream_land_json, spark, data.path, out, Subscription(interval="1 second"))
+        try:
+            wait_for_all_messages()
+            data.send(transfer("C", "D"))
+            wait_for_all_messages()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows(running.result(), "from_account") == [("A",), ("C",)]

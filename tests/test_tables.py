@@ -146,6 +146,7 @@ def test_account_totals_take_in_each_landing_file_once(spark, data, out):
         data.add(landing_lines=landed(name, transfer("A", "B", amount=10)) if name else [])
         merged = totals.merge_account_totals(spark, data.path, out)
     assert rows(merged, "direction", "account_key", "new_total") == [("in", "1+B", Decimal("20.5")), ("out", "1+A", 20)]
+    assert rows(totals.bank_rollup_in(spark, out)) == [(1, Decimal("20.5"))]
 
 
 def test_extracts_fill_the_history_copy_for_copy_and_only_once(spark, data, out):

@@ -26,6 +26,10 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(tokens, _unquote)).otherwise(F.split(line, ","))
 
 
+def first_csv_field(line: Column) -> Column:
+    return F.when(line.startswith('"'), F.get(csv_fields(line), 0)).otherwise(F.substring_index(line, ",", 1))
+
+
 def _unquote(token: Column) -> Column:
     inner = F.replace(token.substr(F.lit(2), F.length(token) - 2), F.lit('""'), F.lit('"'))
     return F.when(token.rlike(rf"\A{QUOTED_FIELD}\z"), inner).otherwise(token)

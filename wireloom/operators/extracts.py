@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wireloom.functions.text import csv_fields, once
+from wireloom.functions.text import csv_fields, first_csv_field, once
 from wireloom.operators.messages import encode_messages, type_fields
 from wireloom.schema import FIELDS, TRANSFER_COLUMNS
 
@@ -52,7 +52,7 @@ def sorted_copy_lines(lines: DataFrame) -> DataFrame:
     """
     headers = lines.select("file_name").distinct().join(header_lines(lines), "file_name", "left")
     headers = headers.withColumn("section", F.lit(0)).fillna({"line_text": DEFAULT_HEADER})
-    body = data_lines(lines).withColumn("ts_text", F.get(csv_fields(F.col("line_text")), 0))
+    body = data_lines(lines).withColumn("ts_text", first_csv_field(F.col("line_text")))
     body = body.withColumn("section", F.when(F.col("ts_text") == "", 2).otherwise(1))
     copy_name = F.regexp_replace("file_name", rf"(?s)\A(.*?){EXTENSION}", f"$1{SORTED_MARK}$2")
     return body.unionByName(headers, allowMissingColumns=True).withColumn("file_name", copy_name)

@@ -25,7 +25,7 @@ def feed_csv_to_messages(
     eleven texts of every message in the feed.
     """
     feed = feed or dataset.feed(output_dir or new_folder(spark))
-    feed.publish(extracts.as_messages(dataset.csv_lines(spark, data_dir)))
+    feed.publish(dataset.csv_lines(spark, data_dir), extracts.as_messages)
     fields = messages.flatten_fields(messages.decode_fields(messages.decode_payload(feed.read(spark))))
     return messages.normalize_names(fields).select(*TRANSFER_COLUMNS).withColumnRenamed("ts", "ts_text")
 

@@ -1,12 +1,13 @@
 """Jobs that total money in and out by account and by bank, adding currencies together unconverted."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wireloom.operators import totals
 from wireloom.operators.landing import parse_landing
 from wireloom.operators.sides import AMOUNTS
 from wireloom.runtime.scratch import new_folder
-from wireloom.schema import INBOUND, OUTBOUND, PAIR, Side
+from wireloom.schema import INBOUND, OUTBOUND, PAIR, SIDES, Side
 from wireloom.sinks.console import print_preview
 from wireloom.sinks.tables import MergeTable
 from wireloom.sinks.text_files import store_keyed_totals
@@ -57,19 +58,23 @@ def merge_account_totals(spark: SparkSession, data_dir: str, output_dir: str | N
     """Add newly landed transfers to the stored account totals, without reading old transfers again.
 
     The first run starts from the data folder's keyed totals; later runs start from their predecessor
-    and take only new files. Returns every total before and after the latest merge.
+    and take only new files. The new totals are also written as keyed lines, for the bank roll-up.
+    Returns every total before and after the latest merge.
     """
-    table = MergeTable(spark, f"{output_dir or new_folder(spark)}/account_totals", totals.MERGED_TOTALS_SCHEMA)
+    output_dir = output_dir or new_folder(spark)
+    table = MergeTable(spark, f"{output_dir}/account_totals", totals.MERGED_TOTALS_SCHEMA)
     lines = table.unseen(dataset.landing_lines(spark, data_dir))
+    flows = totals.keyed_flows(parse_landing(lines, [*PAIR, *AMOUNTS]))
     if not table.commits():
         stored = totals.parse_stored_totals(dataset.account_total_lines(spark, data_dir))
-    elif lines.isEmpty():
-        return table.read()
-    else:
-        stored = table.read().withColumnRenamed("new_total", "total")
-    flows = totals.keyed_flows(parse_landing(lines, [*PAIR, *AMOUNTS]))
-    table.commit(totals.add_to_totals(stored, flows), merged=lines)
-    return table.read()
+        table.commit(totals.add_to_totals(stored, flows), merged=lines)
+    elif not lines.isEmpty():
+        table.commit(totals.add_to_totals(table.read().withColumnRenamed("new_total", "total"), flows), merged=lines)
+    merged = table.read()
+    for side in SIDES:
+        keyed = merged.where(F.col("direction") == side.direction).select("account_key", "new_total")
+        store_keyed_totals(keyed, f"{output_dir}/account_total_{side.direction}")
+    return merged
 
 
 def _landed(spark: SparkSession, data_dir: str, side: Side) -> DataFrame:

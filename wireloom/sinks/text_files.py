@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.runtime import folders
+from wireloom.runtime.session import shuffle_partitions
 
 
 def write_split_files(lines: DataFrame, folder: str, order: Sequence[str] = ("line_no",)) -> None:
@@ -14,7 +15,8 @@ def write_split_files(lines: DataFrame, folder: str, order: Sequence[str] = ("li
     Many tasks write a large file at once, each a consecutive range of its lines. Joining the parts
     in the order of their numbers gives the file, with its lines in ``order``.
     """
-    ordered = lines.repartitionByRange("file_name", *order).sortWithinPartitions("file_name", *order)
+    ranges = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), "file_name", *order)
+    ordered = ranges.sortWithinPartitions("file_name", *order)
     with folders.replacing(lines.sparkSession, folder) as draft:
         ordered.select("file_name", "line_text").write.partitionBy("file_name").text(draft)
 

@@ -1,11 +1,12 @@
 """The transfer feed, held by a Kafka topic or by a folder of Parquet files.
 
-Either way a consumer sees ``msg_offset``, ``broker_ts`` and ``msg_value``, and a producer hands over
-``file_name``, ``line_no`` and ``msg_value``.
+Either way a consumer sees ``msg_offset``, ``broker_ts`` and ``msg_value``. A producer hands over
+numbered lines and a function that adds their ``msg_value``. Lines are a third the size of messages, so
+they are put in order first and encoded afterwards.
 """
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, time, timedelta
 
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.times import utc_date
 from wireloom.operators.skew import lookup, use_idle_cores
+from wireloom.runtime.session import shuffle_partitions
 from wireloom.schema import MESSAGE_SCHEMA
 from wireloom.sinks.tables import AppendTable
 
 EARLIEST = "earliest"
 LATEST = "latest"
-LINE_ORDER = ("file_name", "line_no")
+
+Encoder = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -45,20 +48,20 @@ class FolderFeed:
         first = self._end_at_first_start(spark, checkpoint) if start == LATEST else int(start)
         return messages.where(F.col("msg_offset") >= first)
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, lines: DataFrame, encode: Encoder) -> None:
         """Append the messages of files not yet published, with offsets that rise in line order.
 
         The sort is by range, so a large file is spread over many tasks. Consumers see all of the new
         messages or none.
         """
-        table = AppendTable(messages.sparkSession, self.path, f"{MESSAGE_SCHEMA}, file_name string")
+        table = AppendTable(lines.sparkSession, self.path, f"{MESSAGE_SCHEMA}, file_name string")
         first_offset = 0
         if table.commits():
-            messages = lookup(messages, table.read().select("file_name").distinct(), ["file_name"], "left_anti")
+            lines = lookup(lines, table.read().select("file_name").distinct(), ["file_name"], "left_anti")
             first_offset = _end_offset(table.read()).first()[0]
-        ordered = messages.repartitionByRange(*LINE_ORDER).sortWithinPartitions(*LINE_ORDER)
+        messages = encode(_in_line_order(lines, shuffle_partitions(lines.sparkSession)))
         stamps = {"msg_offset": F.monotonically_increasing_id() + first_offset, "broker_ts": F.current_timestamp()}
-        table.append(ordered.withColumns(stamps))
+        table.append(messages.withColumns(stamps))
 
     def _scan(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
@@ -94,9 +97,9 @@ class KafkaFeed:
         """Stream the topic. The connector itself records the starting point in the query's checkpoint."""
         return self.as_messages(spark.readStream.format("kafka").options(**self.consumer_options(start)).load())
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, lines: DataFrame, encode: Encoder) -> None:
         """Send unkeyed records, each at least once."""
-        writer = self.as_records(messages).write.format("kafka")
+        writer = self.as_records(lines, encode).write.format("kafka")
         writer.options(**self._connection(), topic=self.topic).save()
 
     def consumer_options(self, start: str | int) -> dict[str, str]:
@@ -112,10 +115,10 @@ class KafkaFeed:
             F.col("value").alias("msg_value"),
         )
 
-    def as_records(self, messages: DataFrame) -> DataFrame:
+    def as_records(self, lines: DataFrame, encode: Encoder) -> DataFrame:
         """Each partition gets one producer and one consecutive range of lines, so offsets rise in line order."""
-        ordered = messages.repartitionByRange(self.partitions, *LINE_ORDER).sortWithinPartitions(*LINE_ORDER)
-        return ordered.select(F.spark_partition_id().alias("partition"), F.col("msg_value").alias("value"))
+        messages = encode(_in_line_order(lines, self.partitions))
+        return messages.select(F.spark_partition_id().alias("partition"), F.col("msg_value").alias("value"))
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
@@ -140,5 +143,9 @@ def deliver_by_day(archive: DataFrame, inbox: FolderFeed) -> Iterator[date]:
             yield day
 
 
+def _in_line_order(lines: DataFrame, ranges: int) -> DataFrame:
+    return lines.repartitionByRange(ranges, "file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+
+
 def _end_offset(messages: DataFrame) -> DataFrame:
     return messages.agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0)).alias("end_offset"))
