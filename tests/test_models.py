@@ -99,6 +99,32 @@ def test_the_graph_network_beats_the_format_baseline_on_held_out_labels(spark, l
     assert saved_quality(Path(out, "graph_network"))["roc_auc"] == pytest.approx(auc)
 
 
+@pytest.mark.usefixtures("small_keys_are_busy")
+def test_the_graph_network_learns_what_only_neighbours_reveal(spark, data):
+    """Relayed and lone transfers look exactly alike by themselves, and the held-out labels are hidden."""
+    transfers = []
+    for n in range(300):
+        is_relayed = n % 3 == 0
+        label = is_relayed if n < 240 else None
+        transfers.append(transfer(f"a{n}", f"b{n}", 60 * n, is_laundering=label))
+        transfers.append(transfer(f"b{n}" if is_relayed else f"c{n}", f"d{n}", 60 * n, is_laundering=label))
+    odd = [transfer("X", "X", 5, amount, payment_format=None, payment_currency=None) for amount in (None, -1, 10**12)]
+    data.add(transfers=[*transfers, *odd, transfer("X", ""), transfer("X", "Y", None)])
+    scored = rows(learning.laundering_graph_network(spark, data.path), "is_laundering", "to_account", "score")
+    assert len(scored) == 603 and all(0 <= score <= 1 for *_, score in scored)
+    truth, scores = zip(*((int(name[1:]) % 3 == 0, score) for label, name, score in scored if label is None))
+    assert roc_auc(truth, scores) > 0.95
+
+
+@pytest.mark.usefixtures("small_keys_are_busy")
+def test_live_scores_ignore_the_label_and_cope_with_odd_messages(spark, awkward_dir, data):
+    data.add(transfers=table(awkward_dir, "transfers"), fx_rates=table(awkward_dir, "fx_rates"))
+    alike = [transfer("HUB", "new", is_laundering=label) for label in (True, False, None)]
+    data.send(*alike, transfer(None, "", None, -5), transfer("HUB", "A", amount=10**12), b'{"To Bank": 1}', b"{")
+    *scores, unreadable = [row[-1] for row in rows(learning.stream_score_transfers(spark, data.path))]
+    assert len(set(scores[:3])) == 1 and all(0 <= score <= 1 for score in scores) and unreadable is None
+
+
 def test_segments_are_a_settled_clustering(spark, sample_dir):
     result = learning.account_segments(spark, sample_dir)
     assert_same_as_sql(result.drop("segment"), learning_sql.ACCOUNT_PROFILES, sample_dir)

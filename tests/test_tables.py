@@ -53,7 +53,7 @@ def test_upserts_stay_right_across_compactions(spark, out):
 
 def test_a_database_batch_is_stored_whole_and_once(spark, monkeypatch):
     schema = "batch_id bigint, bank int, account string"
-    table = JdbcTable(spark, Database.embedded(), "facts", schema, split_by="bank")
+    table = JdbcTable(spark, Database.embedded(spark), "facts", schema, split_by="bank")
     facts = [(3, None, "A"), (3, 1, None), (3, 1, None), (3, 900, "B")]
     batch, insert = spark.createDataFrame(facts, schema), table._insert
     with monkeypatch.context() as retried_task, pytest.raises(RuntimeError, match="twice"):

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from wireloom.functions.accounts import has_both_accounts
 from wireloom.functions.logic import or_zero
 from wireloom.functions.times import DAY, HOUR, period
+from wireloom.models.classifier import DIGITS
 from wireloom.models.features import log_amount, own_features
 from wireloom.operators.sides import by_side, sum_received, sum_sent
 from wireloom.operators.skew import busy_keys, lookup, salted_lookup, use_idle_cores
@@ -99,7 +100,7 @@ def _train_layer(edges: DataFrame, width: int, steps: int, seed: int) -> Column:
         examples.select(array_to_vector("inputs").alias("features"), F.col("is_laundering").cast("int").alias("label"))
     )
     sizes = [n_inputs * width, width, width * 2]
-    hidden, hidden_bias, head, head_bias = np.split(fitted.weights.toArray(), np.cumsum(sizes))
+    hidden, hidden_bias, head, head_bias = np.split(fitted.weights.toArray().round(DIGITS), np.cumsum(sizes))
 
     # Spark's model does not reveal its hidden units, so the forward pass is repeated here.
     @F.arrow_udf("array<float>")

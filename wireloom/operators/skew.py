@@ -1,6 +1,6 @@
 """Tools for data in which one key may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,31 +11,39 @@ from wireloom.runtime.session import shuffle_partitions
 
 BUSY_FLOOR_SETTING = "spark.wireloom.busyKeyMinRows"
 DEFAULT_BUSY_FLOOR = 5_000
-# Salts are hashed to partitions, and with only one each many would land together.
-SALTS_PER_PARTITION = 4
+# Pieces of a busy key are hashed to partitions, so they must be small enough for several to land together.
+PIECES_PER_PARTITION = 16
 COPIES_PER_CHUNK = 10_000
 
 
 @dataclass(frozen=True)
 class BusyKeys:
-    """Keys too large for one task, known by their hashes. A collision merely treats one more key as busy."""
+    """Keys too large for one task: the hash of each, and the number of pieces to cut it into.
 
-    hashes: tuple[int, ...]
-    n_salts: int
+    A collision of hashes merely treats one more key as busy.
+    """
+
+    pieces: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.pieces)
 
     def matches(self, *key: str) -> Column:
-        return F.xxhash64(*key).isin(*self.hashes) if self else F.lit(False)
+        return F.xxhash64(*key).isin(*self.pieces) if self else F.lit(False)
 
     def salt(self, key: Sequence[str], spread: Column) -> Column:
-        """For the large side of a join: a salt chosen by ``spread`` if the key is busy, and otherwise 0."""
-        return F.when(self.matches(*key), F.pmod(spread, F.lit(self.n_salts))).otherwise(0)
+        """For the large side of a join: the piece, chosen by ``spread``, that a row belongs to."""
+        return F.pmod(spread, self._n_pieces(key))
 
     def every_salt(self, key: Sequence[str]) -> Column:
-        """For the other side: a copy of the row for each salt that its key can get."""
-        return F.explode(F.sequence(F.lit(0), F.when(self.matches(*key), self.n_salts - 1).otherwise(0)))
+        """For the other side: a copy of the row for each piece of its key."""
+        return F.explode(F.sequence(F.lit(0), self._n_pieces(key) - 1))
+
+    def _n_pieces(self, key: Sequence[str]) -> Column:
+        if not self:
+            return F.lit(1)
+        by_hash = F.map_from_arrays(F.lit(list(self.pieces)).cast("array<bigint>"), F.lit(list(self.pieces.values())))
+        return F.when(self.matches(*key), by_hash[F.xxhash64(*key)]).otherwise(1)
 
 
 def busy_keys(rows: DataFrame, key: Sequence[str]) -> BusyKeys:
@@ -46,10 +54,9 @@ def busy_keys(rows: DataFrame, key: Sequence[str]) -> BusyKeys:
     spark = rows.sparkSession
     floor = int(spark.conf.get(BUSY_FLOOR_SETTING, str(DEFAULT_BUSY_FLOOR)))
     sizes = rows.groupBy(F.xxhash64(*key).alias("hash")).count()
-    partitions = shuffle_partitions(spark)
-    fair_share = sizes.agg(F.sum("count") / partitions).scalar()
-    busy = sizes.where((F.col("count") > floor) & (F.col("count") > fair_share))
-    return BusyKeys(tuple(sorted(row["hash"] for row in busy.collect())), SALTS_PER_PARTITION * partitions)
+    partitions_filled = F.col("count") / sizes.agg(F.sum("count") / shuffle_partitions(spark)).scalar()
+    busy = sizes.where((F.col("count") > floor) & (partitions_filled > 1))
+    return BusyKeys(dict(sorted(busy.select("hash", F.ceil(partitions_filled * PIECES_PER_PARTITION)).collect())))
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -91,5 +98,6 @@ def use_idle_cores(rows: DataFrame, key: Sequence[str], scan: DataFrame | None =
 def replicate(rows: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Repeat each row as often as its column ``copies`` says, spreading a large count over many tasks."""
     wanted = rows.where(F.col(copies) > 0)
-    chunks = wanted.withColumn(copies, F.explode(F.sequence(copies, F.lit(1), F.lit(-chunk)))).hint("rebalance")
+    chunks = wanted.withColumn(copies, F.explode(F.sequence(copies, F.lit(1), F.lit(-chunk))))
+    chunks = chunks.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
     return chunks.withColumn(copies, F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(chunk))))).drop(copies)

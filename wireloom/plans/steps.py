@@ -74,7 +74,9 @@ def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the history in time order, with the rows that have no time last."""
-    return dataset.transfers(spark, data_dir).orderBy(F.asc_nulls_last("ts"))
+    # Spark never splits equal sort keys over tasks, so a crowded instant needs a second key.
+    transfers = dataset.transfers(spark, data_dir).withColumn("split", F.spark_partition_id())
+    return transfers.orderBy(F.asc_nulls_last("ts"), "split").drop("split")
 
 
 def project_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +227,8 @@ def sink_jdbc_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: Database | None = None
 ) -> DataFrame:
     """Try the hourly fact load against a database; by default a throwaway one inside a ``local`` session."""
-    return warehouse.stream_load_hourly_facts(spark, data_dir, output_dir, database=database or Database.embedded())
+    database = database or Database.embedded(spark)
+    return warehouse.stream_load_hourly_facts(spark, data_dir, output_dir, database=database)
 
 
 def _before_and_after(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
