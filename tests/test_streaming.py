@@ -20,6 +20,7 @@ from wireloom.sources import dataset
 from wireloom.sources.feed import KafkaFeed
 from wireloom.streaming.facts import validate_batch
 from wireloom.streaming.job import Subscription
+from wireloom.streaming.static_tables import SMALL_BATCH_ROWS, relevant_to
 
 
 def lose_last_commit(out: str) -> None:
@@ -56,6 +57,12 @@ def test_batches_restarts_and_replays_change_nothing(spark, awkward_dir, data, o
     assert_same_as_sql(job(spark, data.path, out), sql, data.path)
 
 
+@pytest.mark.parametrize(("batch_size", "kept"), [(3, 3), (SMALL_BATCH_ROWS + 1, 10)])
+def test_only_a_small_batch_filters_a_stored_table(spark, batch_size, kept):
+    batch = spark.range(batch_size).withColumn("id", F.col("id") % 3)
+    assert relevant_to(batch, spark.range(10), ["id"]).count() == kept
+
+
 def test_an_hour_takes_late_messages_until_it_closes(spark, data, out):
     def load(*minutes):
         data.send(*(transfer("A", "B", minute) for minute in minutes))

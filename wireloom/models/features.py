@@ -82,7 +82,7 @@ def own_features() -> dict[str, Column]:
 
 
 def habit_features() -> dict[str, Column]:
-    """How a transfer compares with its sender's past, given ``with_past`` or ``with_stored_habits``."""
+    """How a transfer compares with its sender's past, given ``with_past`` or its rows of the ``habit_tables``."""
     usual_size = F.try_divide("sent_size", "sent_count") / SIZE_STEPS
     return {
         "is_new_payee": or_zero("pair_count") == 0,
@@ -105,15 +105,12 @@ def with_past(history: DataFrame) -> DataFrame:
     return over_time(history, "ts", **_habits(), last_sent=greatest_earlier(F.struct("ts", "size"), by=SENDER))
 
 
-def with_stored_habits(transfers: DataFrame, history: DataFrame) -> DataFrame:
-    """New transfers, in a batch or a stream, with their senders' habits over all of ``history``."""
+def habit_tables(history: DataFrame) -> dict[tuple[str, ...], DataFrame]:
+    """The habits over all of ``history``, by the key on which later transfers look them up."""
     sums = defaultdict(list)
     for name, habit in _habits().items():
         sums[habit.key].append(F.sum(habit.value).alias(name))
-    for key, aggregates in sums.items():
-        habits = materialize(history.groupBy(*key).agg(*aggregates))
-        transfers = salted_lookup(transfers, habits, key, busy_keys(history, key))
-    return transfers
+    return {key: history.groupBy(*key).agg(*aggregates) for key, aggregates in sums.items()}
 
 
 def _habits() -> dict[str, Measure]:

@@ -7,12 +7,12 @@ from wireloom.models import behaviour, features, forecast, graph_network
 from wireloom.models.classifier import LaunderingModel
 from wireloom.models.evaluation import quality_figures, training_cutoff
 from wireloom.operators.currency import with_euros
-from wireloom.operators.messages import is_unreadable
 from wireloom.runtime import folders
 from wireloom.runtime.scratch import materialize, new_folder
 from wireloom.schema import TRANSFER_COLUMNS
 from wireloom.sources import dataset
 from wireloom.streaming.job import BACKLOG, StreamJob, Subscription
+from wireloom.streaming.scoring import LiveScorer, train_live_model
 
 
 def transfer_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +47,12 @@ def stream_score_transfers(
     """
     job = StreamJob(spark, "scored_transfers", data_dir, output_dir, subscription)
     history = _sized_history(spark, data_dir)
-    inputs = {**features.own_features(), **features.habit_features()}
     model_path = job.path("live_model")
     if not folders.exists(spark, model_path):
-        LaunderingModel.train(materialize(features.with_past(history).drop("last_sent")), inputs).save(model_path)
-    live = features.with_stored_habits(features.with_size(job.transfers(), dataset.fx_rates(spark, data_dir)), history)
-    scored = LaunderingModel.load(spark, model_path).score(live, inputs)
-    score = F.when(~is_unreadable(), F.col("score"))
-    return job.append(scored.select("msg_offset", *TRANSFER_COLUMNS, score.alias("score")))
+        train_live_model(history).save(model_path)
+    scorer = LiveScorer(LaunderingModel.load(spark, model_path), history, job.path())
+    job.for_each_batch(features.with_size(job.transfers(), dataset.fx_rates(spark, data_dir)), scorer.take)
+    return scorer.scores.read()
 
 
 def laundering_graph_network(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from wireloom.runtime.scratch import broadcast_if_small, materialize
 from wireloom.schema import ACCOUNT, AMOUNT, GRAND_TOTAL, OUTBOUND, PAIR, PAIR_SCHEMA, RECEIVER, SENDER
 from wireloom.sinks.tables import AppendTable, UpsertTable
 from wireloom.streaming.event_time import CLOCK, in_true_time, with_watermark
+from wireloom.streaming.static_tables import relevant_to
 
 ROUND_TRIP_SLOT = 12 * HOUR
 
@@ -143,11 +144,10 @@ class NewPayeeMonitor:
         self.alerts = AppendTable(history.sparkSession, alerts_path, self.ALERT_SCHEMA)
 
     def take(self, transfers: DataFrame, batch_id: int) -> None:
-        """The large tables are first cut down to the batch's keys, so a small batch never shuffles them."""
         by_pair = transfers.where(joins_two_accounts()).groupBy(*PAIR)
         firsts = materialize(by_pair.agg(F.min(F.struct(*self.DETAILS)).alias("first")).select(*PAIR, "first.*"))
-        known = lookup(self._known, firsts.select(*SENDER).distinct(), SENDER, "left_semi")
-        reported = self.alerts.read().select(*PAIR).join(firsts, list(PAIR), "left_semi")
+        known = relevant_to(firsts, self._known, SENDER)
+        reported = relevant_to(firsts, self.alerts.read().select(*PAIR), PAIR)
         payees = known.groupBy(*SENDER).agg(F.count("*").alias("known_payees"))
         fresh = firsts.join(known.unionByName(reported), list(PAIR), "left_anti")
         self.alerts.append(lookup(fresh, payees, SENDER, "inner"), batch_id)
