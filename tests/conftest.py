@@ -7,12 +7,13 @@ from pyspark.sql import SparkSession
 from tests.awkward_data import fill
 from tests.support import DataFolder
 from wireloom.operators.skew import BUSY_FLOOR_SETTING
+from wireloom.runtime import scratch
 from wireloom.runtime.session import build_session, changed_settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    scratch = tmp_path_factory.mktemp("spark")
+    folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "wireloom tests",
         "local[*]",
@@ -21,12 +22,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             # A zone with a half-hour offset and daylight saving, since no result may depend on it.
             "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    session.sparkContext.setSystemProperty("derby.stream.error.file", str(scratch / "derby.log"))
+    session.sparkContext.setSystemProperty("derby.stream.error.file", str(folder / "derby.log"))
     yield session
     session.stop()
 
@@ -73,3 +74,9 @@ def no_broadcasts(spark) -> Iterator[None]:
     """Plan joins as Spark would for tables that are too large to broadcast."""
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def nothing_is_small(no_broadcasts, monkeypatch) -> None:
+    """Let no table pass the library's own check for broadcast either."""
+    monkeypatch.setattr(scratch, "BROADCAST_ROWS", 0)

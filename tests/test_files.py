@@ -54,6 +54,16 @@ def test_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_path):
         assert rows(lines) == in_order(numbered(texts))
 
 
+def test_line_numbers_hold_when_the_file_would_now_be_split_differently(spark, tmp_path):
+    """Spark sizes a scan's blocks by the cores that it has, and those change when an executor is lost."""
+    texts = {"a.txt": [f"line {n}" for n in range(3000)]}
+    write(tmp_path, "a.txt", "\n".join(texts["a.txt"]))
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        lines = read_numbered_lines(spark, str(tmp_path))
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        assert rows(lines) == numbered(texts)
+
+
 def test_types_of_an_unknown_csv_are_inferred(spark, tmp_path):
     write(tmp_path, "a.csv", 'n,share,note\n1,0.5,"a ""b"""\n2,1,c\n')
     table = read_inferred_csv(spark, str(tmp_path))

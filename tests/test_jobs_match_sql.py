@@ -67,6 +67,7 @@ JOBS = {
     history.transfer_column_profile: history_sql.COLUMN_PROFILE,
     reports.convert_transfers_to_eur: reports_sql.CONVERTED_TRANSFERS,
     reports.totals_in_eur: reports_sql.EURO_TOTALS,
+    reports.fx_rate_coverage: reports_sql.RATE_COVERAGE,
     reports.off_market_conversions: reports_sql.OFF_MARKET,
     reports.account_net_position: reports_sql.NET_POSITIONS,
     reports.account_ledger: reports_sql.LEDGER,
@@ -82,11 +83,13 @@ JOBS = {
     patterns.amount_outliers: patterns_sql.OUTSIZED_PAYMENTS,
     patterns.scatter_gather: patterns_sql.SCATTER_GATHERS,
     patterns.time_ordered_cycles: patterns_sql.CYCLES,
+    patterns.alert_review_queue: patterns_sql.REVIEW_QUEUE,
     patterns.alert_rule_backtest: patterns_sql.RULE_BACKTEST,
     monitoring.stream_running_totals: monitoring_sql.RUNNING_TOTALS,
     monitoring.stream_account_sessions: monitoring_sql.SESSIONS,
     monitoring.stream_velocity_alerts: monitoring_sql.VELOCITY_ALERTS,
     monitoring.stream_round_trips: monitoring_sql.ROUND_TRIPS,
+    monitoring.stream_pass_through_alerts: monitoring_sql.PASS_THROUGH_ALERTS,
     monitoring.stream_watchlist_alerts: monitoring_sql.WATCHLIST_ALERTS,
     monitoring.stream_daily_limit_alerts: monitoring_sql.DAILY_LIMIT_ALERTS,
     monitoring.stream_new_payee_alerts: monitoring_sql.NEW_PAYEE_ALERTS,

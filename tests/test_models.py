@@ -12,6 +12,7 @@ import pytest
 
 from tests.support import assert_same_as_sql, assert_same_rows, at, rows, run_sql, transfer
 from wireloom.models.classifier import LaunderingModel
+from wireloom.models.evaluation import threshold_figures
 from wireloom.plans import learning, learning_sql, reports
 from wireloom.plans.inputs_sql import COLUMNS, HAS_RECEIVER, HAS_SENDER, HISTORY, MESSAGES
 
@@ -73,6 +74,19 @@ def test_no_score_depends_on_held_out_labels_or_later_transfers(spark, awkward_d
     assert_same_rows(changed, original)
 
 
+def test_threshold_figures_count_what_each_threshold_would_alert_on(spark):
+    chance = random.Random(12)
+    scored = [(chance.choice([0.0, 0.1, 0.25, 0.8, 1.0]), chance.choice([True, False, None])) for _ in range(200)]
+    positives, expected = sum(label is True for _, label in scored), []
+    for threshold in (0.0, 0.25, 0.75, 1.0):
+        alerts = Counter(label for score, label in scored if score >= threshold)
+        precision, recall = alerts[True] / (alerts[True] + alerts[False]), alerts[True] / positives
+        counts = alerts.total(), alerts[True], alerts[False], positives - alerts[True]
+        expected.append((threshold, *counts, precision, recall, 2 * precision * recall / (precision + recall)))
+    frame = spark.createDataFrame([*scored, (None, True)], "score double, is_laundering boolean")
+    assert_same_rows(rows(threshold_figures(frame, steps=4)), expected)
+
+
 def test_live_scores_beat_the_baseline_and_ignore_batching(spark, larger_sample_dir, data, tmp_path, out):
     scored = learning.stream_score_transfers(spark, larger_sample_dir, out)
     assert_same_as_sql(scored.drop("score"), f"select msg_offset, {COLUMNS} from {MESSAGES}", larger_sample_dir)
@@ -207,6 +221,7 @@ def test_quantiles_are_amounts_close_to_their_exact_place(spark, data):
     "job",
     [
         learning.laundering_classifier,
+        learning.score_threshold_report,
         learning.stream_score_transfers,
         learning.laundering_graph_network,
         learning.account_segments,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import in_order, rows
 from wireloom.functions.times import DAY, HOUR
 from wireloom.operators import ordered
-from wireloom.operators.skew import busy_keys, lookup, replicate, salted_lookup
+from wireloom.operators.skew import busy_keys, lookup, replicate, salted_join, salted_lookup, sized_lookup
 from wireloom.operators.timeline import JUST_BEFORE, greatest_earlier, over_time, total
 from wireloom.runtime.session import changed_settings
 
@@ -91,6 +91,12 @@ def test_medians(frame, events):
     assert rows(ordered.histogram_medians(histogram, ["key"], "value", "median")) == expected
 
 
+def test_a_salted_join_gives_each_pair_once(frame, events):
+    left, right = frame.where("id < 300").select("key", "id"), frame.where("id >= 300").select("key", "value")
+    expected = ((a[1], a[0], b[3]) for a in events[:300] for b in events[300:] if a[1] and a[1] == b[1])
+    assert rows(salted_join(left, right, ["key"])) == in_order(expected)
+
+
 def test_replicate_gives_exact_counts_across_chunks(spark):
     counts = spark.range(-1, 12).withColumn("copies", F.col("id"))
     assert rows(replicate(counts, "copies", chunk=5)) == in_order((n,) for n in range(12) for _ in range(n))
@@ -117,10 +123,13 @@ def test_a_lookup_in_an_aggregate_lets_spark_split_the_busy_partition(spark):
         lambda flood: over_time(flood, "ts", n=total(F.lit(1), by=["key"])),
         lambda flood: ordered.running_totals(flood, ["key"], ["id"], n=F.lit(1)),
         lambda flood: salted_lookup(flood.drop("id"), flood.groupBy("key").count(), ["key"], busy_keys(flood, ["key"])),
+        lambda flood: sized_lookup(flood.drop("id"), flood.groupBy("key").count(), ["key"]),
+        lambda flood: salted_join(flood.fillna(-1), flood.select("key").distinct().fillna(-1), ["key"]),
+        lambda flood: salted_join(flood.select("key").distinct().fillna(-1), flood.fillna(-1), ["key"]),
     ],
-    ids=["over_time", "running_totals", "salted_lookup"],
+    ids=["over_time", "running_totals", "salted_lookup", "sized_lookup", "busy left side", "busy right side"],
 )
-@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.usefixtures("nothing_is_small")
 def test_half_of_all_rows_on_one_key_and_instant_do_not_meet_in_one_task(spark, operation):
     key = F.when(F.col("id") % 2 == 0, F.col("id"))
     flood = spark.range(0, 40_000, 1, 32).withColumns({"key": key, "ts": F.lit(EPOCH)})

@@ -4,7 +4,7 @@ import random
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_as_sql, at, rows, transfer
+from wireloom.functions.times import HOUR
 from wireloom.operators.facts import pair_counts
 from wireloom.plans import ingestion, ingestion_sql, monitoring, monitoring_sql, warehouse, warehouse_sql
 from wireloom.sinks.tables import AppendTable
@@ -20,6 +21,7 @@ from wireloom.sources import dataset
 from wireloom.sources.feed import KafkaFeed
 from wireloom.streaming.facts import validate_batch
 from wireloom.streaming.job import Subscription
+from wireloom.streaming.recent import RecentTransfers
 from wireloom.streaming.static_tables import SMALL_BATCH_ROWS, relevant_to
 
 
@@ -140,6 +142,40 @@ def test_round_trips_match_in_either_order_of_arrival(spark, data, out):
     assert rows(pairs, "out_offset", "back_offset") == [(2, 0), (2, 4), (2, 6)]
 
 
+@pytest.mark.usefixtures("nothing_is_small", "small_keys_are_busy")
+def test_round_trips_are_whole_when_either_leg_floods_the_feed(spark, data):
+    data.send(*[transfer("A", "B", 719)] * 300, transfer("B", "A", 721), transfer("B", "A", 719))
+    data.send(transfer("C", "D", 0), *[transfer("D", "C", 5)] * 300, *[transfer("E", "F", 9)] * 300)
+    data.send(transfer("G", "H", 0, None), transfer("H", "G", 1, None))
+    pairs = monitoring.stream_round_trips(spark, data.path).toArrow()
+    assert pairs.num_rows == 600
+    assert_same_as_sql(pairs, monitoring_sql.ROUND_TRIPS, data.path)
+
+
+def test_a_pass_through_waits_for_late_funding_and_is_reported_once(spark, data, out):
+    def alerts(*batch):
+        found = monitoring.stream_pass_through_alerts(spark, data.send(*batch), out)
+        return rows(found, "from_account", "ts", "funded_ts")
+
+    assert alerts(transfer("M", "Z", 30, 95), transfer("A", "N", 0), transfer("X", "Y", 70)) == []
+    on_time, too_late = transfer("A", "M", 10), transfer("A", "N", 9, 500)
+    assert alerts(on_time, too_late, transfer("N", "Z", 1440, 90)) == [("M", at(30), at(10))]
+    lose_last_commit(out)
+    assert alerts(transfer("X", "Y", 1501)) == [("M", at(30), at(10)), ("N", at(1440), at(0))]
+
+
+def test_recent_transfers_are_forgotten_once_out_of_reach(spark, out):
+    recent = RecentTransfers(spark, out, "ts timestamp", reach=2 * HOUR)
+
+    def earlier(batch_id, *minutes):
+        batch = spark.createDataFrame([(at(minute).replace(tzinfo=UTC),) for minute in minutes], "ts timestamp")
+        return recent.advance(batch, batch_id).earlier
+
+    assert rows(earlier(0, -1, 0, 180)) == []
+    assert rows(earlier(3, 361)) == rows(earlier(3, 361)) == [(at(0),), (at(180),)]
+    assert {Path(path).parent.name for path in earlier(4, 400).inputFiles()} == {"commit=3"}
+
+
 def test_heavy_accounts_are_found_with_bounded_state(spark, data, out):
     chance = random.Random(5)
     senders = ["HUB"] * 4000 + ["EDGE"] * 60 + ["LIGHT"] * 47 + [f"rare {n}" for n in range(7893)]

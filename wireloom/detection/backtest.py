@@ -15,12 +15,12 @@ ANY_RULE = "any"
 def confusion_by_rule(transfers: DataFrame, flagged: Mapping[str, DataFrame]) -> DataFrame:
     """Account-level precision and recall of each rule, and of all rules together.
 
-    ``flagged`` maps a rule's name to two columns, the bank and account that it flags. An account is
+    ``flagged`` maps a rule's name to the ``bank`` and ``account`` of each of its alerts. An account is
     positive if it takes part in a labelled transfer.
     """
     evidence = by_account(transfers, "is_laundering").drop("direction").withColumn("rule", F.lit(None))
     for name, accounts in flagged.items():
-        marked = accounts.toDF(*ACCOUNT).withColumn("rule", F.lit(name))
+        marked = accounts.select(*ACCOUNT).withColumn("rule", F.lit(name))
         evidence = evidence.unionByName(marked, allowMissingColumns=True)
     accounts = evidence.groupBy(*ACCOUNT).agg(
         (F.count_if("is_laundering") > 0).alias("is_positive"),

@@ -2,7 +2,8 @@
 
 One transfer follows another if it leaves the other's receiver strictly later, within 24 hours, in
 the same currency and with 90% to 100% of the amount. An account that both receives and sends a lot
-links a quadratic number of such pairs. Both searches here find every result without listing them.
+links a quadratic number of such pairs. Both searches here find every result without listing them,
+and start by setting aside the great majority of transfers, which cannot be part of any chain.
 
 A chain is described like a single transfer: the account, time, cents and currency with which it
 leaves its ``source`` and arrives at its ``target``, and the accounts that it goes ``via``.
@@ -17,9 +18,9 @@ from wireloom.detection.rules import HANDED_ON_SHARE, HANDED_ON_WITHIN, timed_li
 from wireloom.functions.times import period
 from wireloom.graph.network import AccountNetwork
 from wireloom.operators.ordered import top_k
-from wireloom.operators.skew import lookup
+from wireloom.operators.skew import lookup, sized_lookup
 from wireloom.runtime.scratch import materialize
-from wireloom.schema import RECEIVER, SENDER
+from wireloom.schema import PAIR, RECEIVER, SENDER
 
 DEPARTURE = ("source", "source_weight", "leaves", "paid", "payment_currency")
 ARRIVAL = ("target", "target_weight", "arrives", "received", "receiving_currency")
@@ -33,8 +34,7 @@ def scatter_gathers(transfers: DataFrame, least: int = 3) -> DataFrame:
     Such a pair must also be linked by a middle other than the source's ``least - 1`` busiest. So
     pairs are first found through the quieter middles, and the busiest are asked only about those.
     """
-    network = AccountNetwork(timed_links(transfers))
-    steps = materialize(_steps(transfers, network))
+    network, steps = _steps(transfers)
     links = materialize(steps.groupBy("source", "target").count())
     payers = network.activity.where(F.col("n_sent") > 0).select(F.col("id").alias("target"), "n_sent")
     leading = materialize(top_k(links.join(payers, "target"), ["source"], [F.desc("n_sent"), "target"], least))
@@ -64,9 +64,8 @@ def cycles(transfers: DataFrame, max_hops: int = 4) -> DataFrame:
     Every cycle is cut in two at its start and at the busiest of its other accounts. The halves grow
     outward from that account through quieter ones only, and are then matched on both ends at once.
     """
-    network = AccountNetwork(timed_links(transfers))
+    network, steps = _steps(transfers)
     relays = network.activity.where(F.least("n_sent", "n_received") > 0)
-    steps = _steps(transfers, network)
     for end in ("source", "target"):
         steps = steps.join(relays.select("id", F.col("n_sent") + F.col("n_received")).toDF(end, f"{end}_weight"), end)
     steps = materialize(steps)
@@ -93,18 +92,53 @@ def cycles(transfers: DataFrame, max_hops: int = 4) -> DataFrame:
     return network.named(starts, "source")
 
 
-def _steps(transfers: DataFrame, network: AccountNetwork) -> DataFrame:
-    """The distinct chains of one transfer."""
-    steps = timed_links(transfers).select(
-        network.id_of(SENDER).alias("source"),
-        network.id_of(RECEIVER).alias("target"),
+def _steps(transfers: DataFrame) -> tuple[AccountNetwork, DataFrame]:
+    """The distinct chains of one transfer that may be part of a longer one, and the network of their accounts."""
+    links = timed_links(transfers).select(
+        *PAIR,
         F.unix_micros("ts").alias("leaves"),
         (F.col("amount_paid") * 100).cast("bigint").alias("paid"),
         (F.col("amount_received") * 100).cast("bigint").alias("received"),
         "payment_currency",
         "receiving_currency",
     )
-    return steps.distinct().withColumns({"arrives": F.col("leaves"), "via": F.array().cast("array<bigint>")})
+    links = materialize(_chainable(links))
+    network = AccountNetwork(links)
+    ends = {"source": network.id_of(SENDER), "target": network.id_of(RECEIVER)}
+    steps = links.withColumns({**ends, "arrives": F.col("leaves"), "via": F.array().cast("array<bigint>")})
+    return network, steps.drop(*PAIR)
+
+
+def _chainable(links: DataFrame) -> DataFrame:
+    """The distinct links, less most of those that neither follow another nor are followed.
+
+    A cell is an account, a currency, a time slot and a band of amounts. A link leaves from one cell
+    and could be followed from up to four. Only the cells in which something leaves after something at
+    least as large has arrived can join two links. Cells that share a hash merely let more links stay.
+    """
+    time = F.col("leaves")
+    slot, band = period(time, SLOT), _band("received")
+    grid = {
+        "slot": slot,
+        "next_slot": F.nullif(period(time + HANDED_ON_WITHIN, SLOT), slot),
+        "band": band,
+        "lower_band": F.nullif(_band(_least_onward()), band),
+        "paid_band": _band("paid"),
+        "payer": F.xxhash64(*SENDER, "payment_currency"),
+        "payee": F.xxhash64(*RECEIVER, "receiving_currency"),
+    }
+
+    def cell(party: str, slot: str, band: str) -> Column:
+        return F.when(F.isnotnull(slot) & F.isnotnull(band), F.xxhash64(party, slot, band))
+
+    onward = (cell("payee", slot, band) for slot in ("slot", "next_slot") for band in ("band", "lower_band"))
+    cells = F.posexplode(F.array(cell("payer", "slot", "paid_band"), *onward)).alias("place", "cell")
+    placed = links.withColumns(grid).select(*links.columns, cells).where(F.isnotnull("cell"))
+    leaves = F.col("place") == 0
+    is_in_order = F.min(F.when(~leaves, time)) < F.max(F.when(leaves, time))
+    is_covered = F.min(F.when(leaves, F.col("paid"))) <= F.max(F.when(~leaves, F.col("received")))
+    joints = placed.groupBy("cell").agg((is_in_order & is_covered).alias("joins")).where("joins").select("cell")
+    return sized_lookup(placed, joints, ["cell"], "left_semi").select(*links.columns).distinct()
 
 
 def _chains_through(questions: DataFrame, steps: DataFrame) -> DataFrame:
@@ -130,11 +164,9 @@ def _extend(earlier: DataFrame, later: DataFrame, condition: Column) -> DataFram
     The keys include a time slot and a band of amounts, so only near matches are ever compared, and
     a busy account's transfers are spread over many tasks.
     """
-    part, whole = HANDED_ON_SHARE.as_integer_ratio()
-    least_onward = period(F.col("received") * part + (whole - 1), whole)
     slots = F.sequence(period(F.col("arrives"), SLOT), period(F.col("arrives") + HANDED_ON_WITHIN, SLOT))
     bands = F.sequence(_band("least_onward"), _band("received"))
-    a = earlier.where(F.col("received") > 0).withColumn("least_onward", least_onward)
+    a = earlier.where(F.col("received") > 0).withColumn("least_onward", _least_onward())
     a = a.withColumn("slot", F.explode(slots)).withColumn("band", F.explode(bands))
     b = later.where(F.col("paid") > 0).withColumns({"slot": period(F.col("leaves"), SLOT), "band": _band("paid")})
     follows = [
@@ -151,7 +183,14 @@ def _extend(earlier: DataFrame, later: DataFrame, condition: Column) -> DataFram
     return a.alias("a").join(b.alias("b"), [*follows, condition]).select(*ends, via.alias("via"))
 
 
-def _band(cents: str) -> Column:
+def _least_onward() -> Column:
+    """The fewest cents that still hand on what was received."""
+    part, whole = HANDED_ON_SHARE.as_integer_ratio()
+    return period(F.col("received") * part + (whole - 1), whole)
+
+
+def _band(cents: Column | str) -> Column:
+    """The power of two of a positive amount; null for any other."""
     return F.floor(F.log2(cents))
 
 

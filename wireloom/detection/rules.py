@@ -10,9 +10,9 @@ from wireloom.functions.logic import as_rows
 from wireloom.functions.times import DAY, day_number, shifted
 from wireloom.operators.ordered import histogram_medians, with_median
 from wireloom.operators.sides import CURRENCIES, by_account, by_side, is_sent
-from wireloom.operators.skew import busy_keys, lookup
+from wireloom.operators.skew import busy_keys, sized_lookup
 from wireloom.operators.timeline import greatest_earlier, over_time, total
-from wireloom.runtime.scratch import broadcast_if_small, materialize
+from wireloom.runtime.scratch import materialize
 from wireloom.schema import ACCOUNT, AMOUNT, PAIR, RECEIVER, SENDER, TOTAL, TRANSFER_COLUMNS
 
 SENDER_CURRENCY = (*SENDER, "payment_currency")
@@ -120,10 +120,10 @@ def reactivations(transfers: DataFrame, quiet_days: int = 14, least: int = 3) ->
     pauses = daily.withColumn("quiet_since", F.lag("last").over(Window.partitionBy(*ACCOUNT).orderBy("day")))
     waking = (*ACCOUNT, "wake_ts", "quiet_since")
     was_dormant = F.col("wake_ts") >= shifted("quiet_since", quiet_days * DAY)
-    wakings = broadcast_if_small(pauses.where(was_dormant).select(*waking))
+    wakings = pauses.where(was_dormant).select(*waking)
     activity = by_account(timed, *TRANSFER_COLUMNS).where(is_sent() | ~is_self_transfer())
     is_first_day = F.col("ts").between(F.col("wake_ts"), shifted("wake_ts", DAY - 1))
-    first_day = lookup(activity, wakings, ACCOUNT, "inner").where(is_first_day)
+    first_day = sized_lookup(activity, wakings, ACCOUNT, "inner").where(is_first_day)
     counted = first_day.distinct().groupBy(*waking).agg(
         F.count("*").alias("n_transfers"), F.count_if(is_sent()).alias("n_sent")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.accounts import joins_two_accounts
 from wireloom.functions.logic import or_zero
-from wireloom.graph.network import AccountNetwork, Adjacency
+from wireloom.graph.network import AccountNetwork, laid_out
 from wireloom.operators.ordered import running_totals_in_ranges
 from wireloom.runtime.scratch import ScratchTable, materialize
 from wireloom.schema import ACCOUNT
@@ -31,7 +31,7 @@ def communities(transfers: DataFrame, votes: int = 5, least_gain: float = 0.01)
 def _propagate_labels(members: DataFrame, neighbours: DataFrame, votes: int) -> DataFrame:
     """All vertices at once take the commonest group among themselves and their neighbours, the least on a tie."""
     voters = neighbours.union(members.select("id", "id"))
-    with Adjacency(voters) as adjacency:
+    with laid_out(voters) as adjacency:
         for _ in range(votes):
             tally = adjacency.send(members).groupBy(F.col("dst").alias("id"), "group").count()
             members = tally.groupBy("id").agg(F.min(F.struct(-F.col("count"), "group"))["group"].alias("group"))

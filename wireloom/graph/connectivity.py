@@ -1,20 +1,26 @@
 """Connected components, strongly connected components and the dense core. All run until they converge."""
 
 from collections.abc import Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wireloom.functions.logic import all_of, any_of, as_rows, or_zero
-from wireloom.graph.network import Adjacency, both_ways
+from wireloom.functions.logic import all_of, any_of, as_rows
+from wireloom.graph.network import both_ways, laid_out
 from wireloom.runtime.scratch import ScratchTable, materialize, no_rows
 
 SMALLEST_ID = -(2**63)
+# Most networks of accounts settle within so many passes, which makes shortcuts not worth their joins.
+PLAIN_PASSES = 10
 
 
-def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
-    """Each vertex ``id`` with a ``group`` that it shares with all it is linked to, in any direction."""
-    return _spread_least_ids(vertices, links, {"group": F.lit(True)})
+def connected_components(vertices: DataFrame, links: DataFrame, hub: int | None = None) -> DataFrame:
+    """Each vertex ``id`` with a ``group`` that it shares with all it is linked to, in any direction.
+
+    Naming a well-connected vertex as ``hub`` saves passes, since its group then grows from the middle.
+    """
+    return _spread_from(hub, vertices, links, {"group": F.lit(True)})
 
 
 def strong_components(links: DataFrame) -> DataFrame:
@@ -41,18 +47,18 @@ def dense_core(neighbours: DataFrame, k: int = 5) -> DataFrame:
     Vertices are peeled off in waves, and only the links of the latest wave are followed.
     """
     is_loose = F.col("core_neighbours") < k
+    sums = [F.sum(name).alias(name) for name in ("core_neighbours", "all_neighbours")]
     degrees = neighbours.groupBy(F.col("src").alias("id")).count()
     state = ScratchTable(neighbours.sparkSession)
     loose = state.save(
         degrees.select("id", F.col("count").alias("core_neighbours"), F.col("count").alias("all_neighbours")),
         F.count_if(is_loose),
     )
-    with Adjacency(neighbours) as adjacency:
+    with laid_out(neighbours) as adjacency:
         while loose:
-            losses = adjacency.send(state.rows.where(is_loose).select("id")).groupBy(F.col("dst").alias("id")).count()
-            remaining = state.rows.where(~is_loose).join(losses, "id", "left")
-            reduced = remaining.withColumn("core_neighbours", F.col("core_neighbours") - or_zero("count"))
-            loose = state.save(reduced.drop("count"), F.count_if(is_loose))
+            losses = adjacency.send(state.rows.where(is_loose).select("id")).select("dst", F.lit(-1), F.lit(0))
+            reduced = state.rows.where(~is_loose).union(losses).groupBy("id").agg(*sums)
+            loose = state.save(reduced.where(F.col("all_neighbours") > 0), F.count_if(is_loose))
     return state.rows
 
 
@@ -63,23 +69,28 @@ def _least_ids_both_ways(links: DataFrame) -> DataFrame | None:
     hub = looping.orderBy(F.desc("degree"), "id").first()
     if hub is None:
         return None
-
-    def flipped(ids: DataFrame) -> DataFrame:
-        """A reversible renaming that gives the hub the least id, so that its component is found first."""
-        return ids.select(*(F.col(name).bitwiseXOR(hub["id"] ^ SMALLEST_ID).alias(name) for name in ids.columns))
-
     for end in ("src", "dst"):
         links = links.join(looping.withColumnRenamed("id", end), end, "left_semi")
     channels = {"upstream": F.col("is_forward"), "downstream": ~F.col("is_forward")}
-    return flipped(_spread_least_ids(flipped(looping.select("id")), flipped(links.select("src", "dst")), channels))
+    return _spread_from(hub["id"], looping, materialize(links.select("src", "dst")), channels)
+
+
+def _spread_from(hub: int | None, vertices: DataFrame, links: DataFrame, channels: Mapping[str, Column]) -> DataFrame:
+    """Spread ids under a reversible renaming that makes the id of ``hub`` the least of all."""
+    mask = 0 if hub is None else hub ^ SMALLEST_ID
+
+    def flipped(ids: DataFrame) -> DataFrame:
+        return ids.select(*(F.col(name).bitwiseXOR(mask).alias(name) for name in ids.columns))
+
+    return flipped(_spread_least_ids(flipped(vertices.select("id")), flipped(links.select("src", "dst")), channels))
 
 
 def _spread_least_ids(vertices: DataFrame, links: DataFrame, channels: Mapping[str, Column]) -> DataFrame:
     """For each channel, the least id that can get to a vertex along the directions that the channel allows.
 
-    Labels move one link per pass, and only from vertices whose label has changed. Two shortcuts
-    make a long chain take a number of passes near the logarithm of its length (Zhang et al.,
-    "FastSV", 2020): a vertex adopts the label of its label, and passes news to its former label.
+    Labels move one link per pass, and only from vertices whose label has changed. If that drags on,
+    two shortcuts finish a long chain in a number of passes near the logarithm of its length (Zhang et
+    al., "FastSV", 2020): a vertex adopts the label of its label, and passes news to its former label.
     """
     was = {name: f"was_{name}" for name in channels}
     has_changed = any_of(~F.col(name).eqNullSafe(F.col(was[name])) for name in channels)
@@ -92,12 +103,13 @@ def _spread_least_ids(vertices: DataFrame, links: DataFrame, channels: Mapping[s
     state = ScratchTable(vertices.sparkSession)
     unset = F.lit(None).cast("bigint")
     labels = vertices.withColumns({**dict.fromkeys(channels, F.col("id")), **dict.fromkeys(was.values(), unset)})
-    with Adjacency(both_ways(links)) as adjacency:
-        while True:
+    with laid_out(both_ways(links)) as adjacency:
+        for done in count():
             changed = labels.where(has_changed)
-            along_links = adjacency.send(changed.select("id", *channels)).select(F.col("dst").alias("id"), *carried)
-            to_former = changed.where(was_mutual & former_label.isNotNull()).select(former_label, *channels)
-            offers = along_links.union(to_former).union(_labels_of_labels(labels, list(channels)))
+            offers = adjacency.send(changed.select("id", *channels)).select(F.col("dst").alias("id"), *carried)
+            if done >= PLAIN_PASSES:
+                to_former = changed.where(was_mutual).select(former_label, *channels)
+                offers = offers.union(to_former).union(_labels_of_labels(labels, list(channels)))
             own = labels.withColumns({was[name]: F.col(name) for name in channels})
             best = own.unionByName(offers, allowMissingColumns=True).groupBy("id").agg(*least)
             n_changed = state.save(best, F.count_if(has_changed))
@@ -109,5 +121,7 @@ def _spread_least_ids(vertices: DataFrame, links: DataFrame, channels: Mapping[s
 def _labels_of_labels(labels: DataFrame, channels: Sequence[str]) -> DataFrame:
     by_channel = as_rows({"channel": F.lit(i), "label": name} for i, name in enumerate(channels))
     pointers = labels.select("id", by_channel).where(F.col("label") != F.col("id"))
-    jumps = pointers.join(pointers.toDF("label", "channel", "further"), ["label", "channel"])
+    # The hub's label cannot be bettered, and it is the one that would crowd this join.
+    seeking = pointers.where(F.col("label") != SMALLEST_ID)
+    jumps = seeking.join(pointers.toDF("label", "channel", "further"), ["label", "channel"])
     return jumps.select("id", *(F.when(F.col("channel") == i, F.col("further")) for i in range(len(channels))))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.accounts import joins_two_accounts
 from wireloom.functions.logic import or_zero
-from wireloom.graph.network import AccountNetwork, Adjacency
+from wireloom.graph.network import AccountNetwork, laid_out
 from wireloom.operators.skew import lookup
 from wireloom.runtime.scratch import ScratchTable, materialize
 from wireloom.schema import ACCOUNT, GRAND_TOTAL, PAIR, RECEIVER, SENDER
@@ -80,7 +80,7 @@ def trace_forward(transfers: DataFrame, max_hops: int = 5) -> DataFrame:
         F.lit(1).alias("hops"), F.min("ts").alias("first_reached_ts"), F.lit(None).cast("timestamp").alias("known_ts")
     )
     improved = state.save(seeds, F.count("*"))
-    with Adjacency(materialize(used.select(*PAIR, "ts").distinct()), SENDER) as adjacency:
+    with laid_out(materialize(used.select(*PAIR, "ts").distinct()), SENDER) as adjacency:
         for hops in range(2, max_hops + 1):
             if not improved:
                 break
@@ -96,7 +96,7 @@ def _relax(links: DataFrame, values: DataFrame, passes: int) -> DataFrame:
     """In each pass a vertex gets, from every link into it, ``constant`` plus ``weight`` times the source's value."""
     state = ScratchTable(links.sparkSession)
     incoming = F.sum(F.col("constant") + F.col("weight") * or_zero("value")).alias("value")
-    with Adjacency(materialize(links)) as adjacency:
+    with laid_out(materialize(links)) as adjacency:
         for done in range(1, passes + 1):
             values = adjacency.send(values, "left").groupBy(F.col("dst").alias("id")).agg(incoming)
             if done % PASSES_PER_SAVE == 0 or done == passes:

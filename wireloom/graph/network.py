@@ -1,7 +1,8 @@
 """The account network, and its links laid out for algorithms that pass over them many times."""
 
-from collections.abc import Callable, Sequence
-from typing import Self
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from wireloom.functions.accounts import joins_two_accounts
 from wireloom.functions.logic import as_rows
 from wireloom.operators.sides import by_account, side_counts
-from wireloom.operators.skew import busy_keys, lookup
-from wireloom.runtime.scratch import materialize
+from wireloom.operators.skew import BusyKeys, busy_keys, sized_lookup
+from wireloom.runtime.scratch import cached, materialize
 from wireloom.runtime.session import shuffle_partitions
 from wireloom.schema import ACCOUNT, RECEIVER, SENDER
 
@@ -51,6 +52,11 @@ class AccountNetwork:
         self.accounts = known.select("id", *ACCOUNT)
         self.activity = known.select("id", "n_sent", "n_received")
 
+    def busiest(self) -> int | None:
+        """The id of the account with the most transfers, if there is any account."""
+        first = self.activity.orderBy(F.desc(F.col("n_sent") + F.col("n_received")), "id").first()
+        return first and first["id"]
+
     def links(self, **measures: Column) -> DataFrame:
         """One stored row per sender ``src`` and other account ``dst``, with ``n_transfers`` and any ``measures``."""
         pairs = self._transfers.where(joins_two_accounts()).groupBy(
@@ -78,38 +84,41 @@ class AccountNetwork:
         groups = named.groupBy("group").agg(
             root["bank"].alias("root_bank"), root["account"].alias("root_account"), F.count("*").alias(size)
         )
-        return lookup(named, groups, ["group"], "inner").drop("group")
+        return sized_lookup(named, groups, ["group"], "inner").drop("group")
 
 
+@dataclass(frozen=True)
 class Adjacency:
-    """Links partitioned by their source once, so that each pass shuffles only what travels along them.
+    """Links as ``laid_out`` arranges them: sorted, and partitioned by their ``source`` and the salt of a hub."""
 
-    The links of a hub are dealt out over all partitions, and its value is copied to each. The layout
-    is only cached: if an executor is lost, Spark rebuilds its share from ``links``.
-    """
+    links: DataFrame
+    source: Sequence[str]
+    hubs: BusyKeys
 
-    def __init__(self, links: DataFrame, source: Sequence[str] = ("src",)):
-        self._source = list(source)
-        self._busy = busy_keys(links, source)
-        self._key = [*source, "_salt"] if self._busy else self._source
-        salted = links.withColumn("_salt", self._busy.salt(source, F.hash(*links.columns)))
-        partitioned = salted.repartition(shuffle_partitions(links.sparkSession), *self._key)
-        self._links = partitioned.sortWithinPartitions(*self._key)
+    def send(self, values: DataFrame, how: str = "inner") -> DataFrame:
+        """The links joined to the row of ``values`` for their source. Its leading columns must be the key."""
+        key = list(self.source)
+        copies = values.toDF(*key, *values.columns[len(key) :])
+        if self.hubs:
+            copies, key = copies.withColumn("_salt", self.hubs.every_salt(key)), [*key, "_salt"]
+        return self.links.join(copies.hint("merge"), key, how).drop("_salt")
 
-    def __enter__(self) -> Self:
-        # Filled now, or a plan of several passes would start to fill the cache once for each of them.
-        self._links.persist().count()
-        return self
 
-    def __exit__(self, *exception) -> None:
-        self._links.unpersist()
+@contextmanager
+def laid_out(links: DataFrame, source: Sequence[str] = ("src",)) -> Iterator[Adjacency]:
+    """Partition links by their source once, so that each pass of a loop shuffles only what travels along them.
 
-    def send(self, values: DataFrame, how: str = "inner") -> DataFrame:
-        """The links joined to the row of ``values`` for their source. Its leading columns must be the key."""
-        copies = values.toDF(*self._source, *values.columns[len(self._source) :])
-        if self._busy:
-            copies = copies.withColumn("_salt", self._busy.every_salt(self._source))
-        return self._links.join(copies, self._key, how).drop("_salt")
+    The links of a hub are dealt out over all partitions, and its value is copied to each. The layout
+    is only cached: if an executor is lost, Spark rebuilds its share from ``links``.
+    """
+    hubs, key = busy_keys(links, source), list(source)
+    if hubs:
+        links, key = links.withColumn("_salt", hubs.salt(source, F.hash(*links.columns))), [*key, "_salt"]
+    partitioned = links.repartition(shuffle_partitions(links.sparkSession), *key).sortWithinPartitions(*key)
+    with cached(partitioned):
+        # Filled now, or a plan of several passes would start to fill the cache once for each of them.
+        partitioned.write.format("noop").mode("append").save()
+        yield Adjacency(partitioned, source, hubs)
 
 
 def both_ways(links: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wireloom.functions.logic import or_zero
@@ -32,3 +32,27 @@ def quality_figures(scored: DataFrame) -> DataFrame:
         F.try_divide(F.sum(false * (F.col("hits") - true / 2)), F.sum(true) * F.sum(false)).alias("roc_auc"),
         F.try_divide(F.sum(true * F.col("hits") / F.col("alarms")), F.sum(true)).alias("average_precision"),
     )
+
+
+def threshold_figures(scored: DataFrame, steps: int = 100) -> DataFrame:
+    """What alerting at or above each threshold would cost and catch. Unlabelled rows count only as alerts.
+
+    Thresholds are the multiples of ``1 / steps`` at which the alerts change, so the window has few rows.
+    """
+    label = F.col("is_laundering")
+    bins = scored.dropna(subset=["score"]).groupBy((F.floor(F.col("score") * steps) / steps).alias("threshold")).agg(
+        F.count("*").alias("n_alerts"),
+        F.count_if(label).alias("true_positives"),
+        F.count_if(~label).alias("false_positives"),
+    )
+    at_or_above = Window.orderBy(F.desc("threshold"))
+    below = at_or_above.rowsBetween(1, Window.unboundedFollowing)
+    counts = {name: F.sum(name).over(at_or_above) for name in ("n_alerts", "true_positives", "false_positives")}
+    hits, false_alarms, misses = map(F.col, ("true_positives", "false_positives", "false_negatives"))
+    return bins.withColumns({**counts, "false_negatives": or_zero(F.sum(hits).over(below))}).withColumns(
+        {
+            "alert_precision": F.try_divide(hits, hits + false_alarms),
+            "alert_recall": F.try_divide(hits, hits + misses),
+            "f1": F.try_divide(2 * hits, 2 * hits + false_alarms + misses),
+        }
+    )

@@ -12,7 +12,6 @@ therefore cross the cluster once per layer and not once per gradient step, and n
 from collections.abc import Iterable
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -46,7 +45,7 @@ def score_edges(
     for layer in range(layers + 1):
         prepared = _with_context(edges.rows, width + 1) if layer else _with_own_inputs(use_idle_cores(used, ["ts"]))
         with cached(prepared):
-            edges.save(prepared.withColumn("state", _train_layer(prepared, width, steps, seed)).drop("inputs"))
+            edges.save(_with_new_state(prepared, width, steps, seed).drop("inputs"))
     return edges.rows.select(*TRANSFER_COLUMNS, "is_training", F.get("state", 0).cast("double").alias("score"))
 
 
@@ -82,19 +81,19 @@ def _with_context(edges: DataFrame, size: int) -> DataFrame:
     per_slot = messages.groupBy(*ACCOUNT, "slot").agg(*(value.alias(name) for name, value in sums.items()))
     around = Window.partitionBy(*ACCOUNT).orderBy("slot").rangeBetween(-1, 1)
     pools = per_slot.select(*ACCOUNT, "slot", _floats(F.log1p(F.sum(name).over(around)) for name in sums))
-    for end, key in (("at_sender", SENDER), ("at_receiver", RECEIVER)):
-        edges = lookup(edges, pools.toDF(*key, "slot", end), [*key, "slot"])
-    return edges.withColumn("inputs", F.concat("own", "state", "at_sender", "at_receiver")).drop(
-        "state", "at_sender", "at_receiver"
-    )
+    ends = {"at_sender": (*SENDER, "slot"), "at_receiver": (*RECEIVER, "slot")}
+    joined = edges
+    for end, key in ends.items():
+        joined = salted_lookup(joined, pools.toDF(*key, end), key, busy_keys(edges, key))
+    return joined.withColumn("inputs", F.concat("own", "state", *ends)).drop("state", *ends)
 
 
-def _train_layer(edges: DataFrame, width: int, steps: int, seed: int) -> Column:
-    """Fit one layer, and return the expression for an edge's new state: its score, then its hidden units."""
+def _with_new_state(edges: DataFrame, width: int, steps: int, seed: int) -> DataFrame:
+    """Fit one layer on the ``inputs``, and add each edge's ``state``: its score, then its hidden units."""
     examples = edges.where(F.col("is_training") & F.col("is_laundering").isNotNull())
     n_inputs = examples.agg(F.max(F.size("inputs"))).first()[0]
     if n_inputs is None:
-        return _floats([F.lit(0)] * (width + 1))
+        return edges.withColumn("state", _floats([F.lit(0)] * (width + 1)))
     learner = MultilayerPerceptronClassifier(layers=[n_inputs, width, 2], maxIter=steps, blockSize=1024, seed=seed)
     fitted = learner.fit(
         examples.select(array_to_vector("inputs").alias("features"), F.col("is_laundering").cast("int").alias("label"))
@@ -103,17 +102,15 @@ def _train_layer(edges: DataFrame, width: int, steps: int, seed: int) -> Column:
     hidden, hidden_bias, head, head_bias = np.split(fitted.weights.toArray().round(DIGITS), np.cumsum(sizes))
 
     # Spark's model does not reveal its hidden units, so the forward pass is repeated here.
-    @F.arrow_udf("array<float>")
-    def new_state(inputs: pa.Array) -> pa.Array:
-        def sigmoid(x: np.ndarray) -> np.ndarray:
-            return 0.5 + 0.5 * np.tanh(x / 2)
+    units = [_neuron("inputs", weights, bias) for weights, bias in zip(hidden.reshape(-1, width).T, hidden_bias)]
+    score = _neuron("state", head[1::2] - head[::2], head_bias[1] - head_bias[0])
+    with_units = edges.withColumn("state", F.array(*units))
+    return with_units.withColumn("state", F.concat(F.array(score), "state").cast("array<float>"))
 
-        units = sigmoid(inputs.flatten().to_numpy().reshape(-1, n_inputs) @ hidden.reshape(-1, width) + hidden_bias)
-        logits = units @ head.reshape(width, 2) + head_bias
-        states = np.column_stack([sigmoid(logits[:, 1] - logits[:, 0]), units]).astype("float32")
-        return pa.ListArray.from_arrays(np.arange(0, states.size + 1, width + 1), states.ravel())
 
-    return new_state("inputs")
+def _neuron(inputs: str, weights: np.ndarray, bias: float) -> Column:
+    products = F.zip_with(inputs, F.lit(weights), lambda value, weight: value * weight)
+    return 1 / (1 + F.exp(-F.aggregate(products, F.lit(float(bias)), lambda total, product: total + product)))
 
 
 def _floats(values: Iterable[Column]) -> Column:

@@ -7,11 +7,13 @@ from wireloom.functions.accounts import joins_two_accounts
 from wireloom.functions.logic import or_zero
 from wireloom.operators.ordered import running_totals_in_ranges, top_k
 from wireloom.operators.sides import AMOUNTS, CURRENCIES, by_account, side_counts, sum_received, sum_sent
+from wireloom.operators.skew import lookup
 from wireloom.operators.timeline import over_time, total
 from wireloom.runtime.scratch import materialize
 from wireloom.schema import ACCOUNT, PAIR, RECEIVER, SENDER, TOTAL
 
 POSITION_KEY = (*ACCOUNT, "currency")
+PADDING = " \t\r\n\N{NO-BREAK SPACE}"
 DIMENSION_SCHEMA = (
     "account_id bigint, bank int, account string, first_seen timestamp, last_seen timestamp, "
     "n_sent bigint, n_received bigint, is_new boolean"
@@ -62,6 +64,18 @@ def favourite_payees(transfers: DataFrame, k: int = 3) -> DataFrame:
     return favourites.select(*SENDER, "position", *RECEIVER, "n_transfers", share.alias("share"), "last_ts")
 
 
+def spelling_variants(transfers: DataFrame) -> DataFrame:
+    """Accounts of one bank whose texts differ only in case, padding or Unicode form, with the commonest of them."""
+    spellings = materialize(by_account(transfers).groupBy(*ACCOUNT).agg(F.count("*").alias("n_uses")))
+    key = ("bank", "loose_account")
+    spellings = spellings.withColumn("loose_account", F.collate(F.btrim("account", F.lit(PADDING)), "UNICODE_CI"))
+    families = spellings.groupBy(*key).agg(
+        F.min(F.struct(-F.col("n_uses"), "account"))["account"].alias("usual_account"),
+        F.count("*").alias("n_spellings"),
+    )
+    return lookup(spellings, families.where(F.col("n_spellings") > 1), key, "inner").drop("loose_account")
+
+
 def add_to_dimension(dimension: DataFrame, transfers: DataFrame, mark_new: bool) -> DataFrame:
     """The account dimension after taking in more transfers.
 

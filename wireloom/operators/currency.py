@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.logic import or_zero
 from wireloom.functions.times import utc_date
-from wireloom.operators.sides import AMOUNTS, by_side, sum_received, sum_sent
+from wireloom.operators.sides import AMOUNTS, CURRENCIES, by_side, sum_received, sum_sent
 from wireloom.runtime.scratch import broadcast_if_small
 from wireloom.schema import ACCOUNT, GRAND_TOTAL, INBOUND, OUTBOUND, SIDES, TOTAL, Side
 
@@ -57,6 +57,24 @@ def with_euros(transfers: DataFrame, rates: DataFrame, sides: tuple[Side, ...] =
     return transfers
 
 
+def rate_coverage(transfers: DataFrame, rates: DataFrame, fresh_days: int = 3) -> DataFrame:
+    """For each foreign currency and day, how many amounts need a rate and how old the rate in force is.
+
+    A rate is ``current`` for ``fresh_days`` after its date, which covers a long weekend, and then ``stale``.
+    Amounts are counted first, so the window holds at most two rows per day of a currency.
+    """
+    sides = by_side(transfers, "ts", currency=CURRENCIES, amount=AMOUNTS)
+    foreign = sides.where(F.col("amount").isNotNull() & ~F.col("currency").eqNullSafe(EURO))
+    needs = foreign.groupBy("currency", utc_date("ts").alias("transfer_date")).agg(F.count("*").alias("n_amounts"))
+    quotes = rates.where(F.col("eur_per_unit") > 0).select("currency", "rate_date").distinct()
+    days = needs.unionByName(quotes.withColumn("transfer_date", F.col("rate_date")), allowMissingColumns=True)
+    in_force = F.max("rate_date").over(Window.partitionBy("currency").orderBy("transfer_date"))
+    age = F.datediff("transfer_date", "rate_date")
+    status = F.when(age <= fresh_days, "current").when(age > fresh_days, "stale").otherwise("missing")
+    covered = days.withColumn("rate_date", in_force).where(F.col("n_amounts").isNotNull())
+    return covered.withColumns({"rate_age_days": age, "status": status})
+
+
 def totals_by_level(converted: DataFrame) -> DataFrame:
     """Euros paid and received per account, per bank and overall, with the sides that had no rate."""
     sides = by_side(converted, amount=AMOUNTS, eur=EURO_VALUES)

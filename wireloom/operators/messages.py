@@ -67,3 +67,8 @@ def is_missing(name: str) -> Column:
 
 def is_incomplete() -> Column:
     return any_of(is_missing(name) for name in TRANSFER_COLUMNS)
+
+
+def missing_columns() -> Column:
+    """The names of a parsed transfer's null or empty columns, joined by commas."""
+    return F.concat_ws(",", *(F.when(is_missing(name), name) for name in TRANSFER_COLUMNS))

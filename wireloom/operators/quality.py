@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from wireloom.functions.logic import any_of, as_rows
-from wireloom.operators.skew import lookup
-from wireloom.runtime.scratch import broadcast_if_small
+from wireloom.operators.skew import sized_lookup
 
 SOUND = 1
 UNSOUND = 0
@@ -83,8 +82,8 @@ def flag_rows(rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame
 def flag_batches(rows: DataFrame, expectations: Sequence[Expectation], batch: Sequence[str]) -> DataFrame:
     """Lower ``soundness`` on every row of a batch that fails an expectation of the batch-wide kind."""
     offending = rows.where(any_of(e.is_broken() for e in expectations if e.spoils_batch))
-    spoiled = broadcast_if_small(offending.select(*batch).distinct()).withColumn("_spoiled", F.lit(True))
-    return _lowered(lookup(rows, spoiled, batch), F.col("_spoiled")).drop("_spoiled")
+    spoiled = offending.select(*batch).distinct().withColumn("_spoiled", F.lit(True))
+    return _lowered(sized_lookup(rows, spoiled, batch), F.col("_spoiled")).drop("_spoiled")
 
 
 def flag_unsound(rows: DataFrame, expectations: Sequence[Expectation], batch: Sequence[str]) -> DataFrame:

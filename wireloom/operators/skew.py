@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.logic import all_of
+from wireloom.runtime.scratch import measured
 from wireloom.runtime.session import shuffle_partitions
 
 BUSY_FLOOR_SETTING = "spark.wireloom.busyKeyMinRows"
@@ -84,6 +85,27 @@ def salted_lookup(
     return lookup(salted, table.withColumn("_salt", busy.every_salt(key)), [*key, "_salt"], how).drop("_salt")
 
 
+def sized_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """A ``lookup`` in a table of unknown size, which is broadcast if it measures small and salted if not."""
+    stored, is_small = measured(table)
+    if is_small:
+        return lookup(rows, F.broadcast(stored), key, how)
+    return salted_lookup(rows, stored, key, busy_keys(rows, key), how)
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be busy on either side. Each piece of one side meets each of the other."""
+    sides = {"_left_salt": left, "_right_salt": right}
+    salted = dict(sides)
+    for salt, rows in sides.items():
+        busy = busy_keys(rows, key)
+        piece = busy.salt(key, F.hash(*rows.columns, F.spark_partition_id()))
+        for side in sides:
+            salted[side] = salted[side].withColumn(salt, piece if side == salt else busy.every_salt(key))
+    left, right = salted.values()
+    return left.join(right, [*key, *sides]).drop(*sides)
+
+
 def use_idle_cores(rows: DataFrame, key: Sequence[str], scan: DataFrame | None = None) -> DataFrame:
     """Spread rows out ahead of costly per-row work, if their file scan would leave most cores idle.
 

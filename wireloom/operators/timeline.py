@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.logic import or_zero
 from wireloom.functions.times import DAY, period
-from wireloom.operators.skew import busy_keys, lookup
-from wireloom.runtime.scratch import broadcast_if_small
+from wireloom.operators.skew import busy_keys, sized_lookup
 
 JUST_BEFORE = -1
 
@@ -62,10 +61,10 @@ def _measure(rows: DataFrame, inputs: DataFrame, key: Sequence[str], measures: M
         return rows.withColumns(_windowed(key, measures))
     is_busy = busy.matches(*key)
     known = {name: f"_known_{name}" for name in measures}
-    answers = broadcast_if_small(_per_instant(inputs.where(is_busy), key, measures).withColumnsRenamed(known))
+    answers = _per_instant(inputs.where(is_busy), key, measures).withColumnsRenamed(known)
     # Busy rows have their answer and only ride through the window; the salt scatters even exact copies.
     salt = F.when(is_busy, F.xxhash64("_time", F.spark_partition_id()))
-    salted = lookup(rows, answers, [*key, "_time"]).withColumn("_salt", salt)
+    salted = sized_lookup(rows, answers, [*key, "_time"]).withColumn("_salt", salt)
     windowed = _windowed([*key, "_salt"], measures)
     chosen = {name: F.when(is_busy, F.col(known[name])).otherwise(windowed[name]) for name in measures}
     return salted.withColumns(chosen).drop("_salt", *known.values())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wireloom.operators import profiling, reconcile
+from wireloom.operators import accounts, profiling, reconcile
 from wireloom.operators.extracts import typed_records
 from wireloom.runtime import folders
 from wireloom.runtime.scratch import materialize, new_folder
@@ -43,6 +43,11 @@ def repeated_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.repeats(dataset.transfers(spark, data_dir))
 
 
+def account_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List accounts that are probably one account spelled in several ways, and so have their totals split."""
+    return accounts.spelling_variants(dataset.transfers(spark, data_dir))
+
+
 def transfer_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each column of the history for nulls, blanks, distinct values, skew and overlong text."""
     return profiling.column_profile(dataset.transfers(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wireloom.operators import landing, profiling
+from wireloom.operators import landing, profiling, repair
 from wireloom.operators.messages import parse_messages
 from wireloom.schema import TRANSFER_COLUMNS, TRANSFER_SCHEMA
 from wireloom.sinks.console import print_preview
@@ -27,7 +27,7 @@ def stream_parse_messages(
 
     def store_and_show(batch: DataFrame, batch_id: int) -> None:
         table.append(batch, batch_id)
-        print_preview(table.read_commit(batch_id), f"Batch {batch_id}")
+        print_preview(table.read_commits(batch_id), f"Batch {batch_id}")
 
     job.run(job.transfers().writeStream.foreachBatch(store_and_show))
     return table.read()
@@ -62,6 +62,15 @@ def quarantine_bad_messages(
     return quarantine.read()
 
 
+def repair_quarantined_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the quarantine up to date, and recover the values in it that were merely misspelled.
+
+    Keys in another case, times in another year-first format and amounts with commas are read again.
+    Returns one transfer per quarantined message; those with no ``bad_columns`` left are complete.
+    """
+    return repair.repair_messages(quarantine_bad_messages(spark, data_dir, output_dir))
+
+
 def stream_drop_redeliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, subscription: Subscription = BACKLOG
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wireloom.models import behaviour, features, forecast, graph_network
 from wireloom.models.classifier import LaunderingModel
-from wireloom.models.evaluation import quality_figures, training_cutoff
+from wireloom.models.evaluation import quality_figures, threshold_figures, training_cutoff
 from wireloom.operators.currency import with_euros
 from wireloom.runtime import folders
 from wireloom.runtime.scratch import materialize, new_folder
@@ -37,6 +37,11 @@ def laundering_classifier(spark: SparkSession, data_dir: str, output_dir: str |
     return held_out
 
 
+def score_threshold_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show the workload, precision and recall at each score of the classifier, for choosing where to alert."""
+    return threshold_figures(laundering_classifier(spark, data_dir, output_dir))
+
+
 def stream_score_transfers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, subscription: Subscription = BACKLOG
 ) -> DataFrame:

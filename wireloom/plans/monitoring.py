@@ -1,14 +1,18 @@
 """Jobs that follow accounts on the live feed and raise alerts. Each returns the table that it keeps."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wireloom.detection.rules import HANDED_ON_WITHIN, timed_links
 from wireloom.operators.sides import AMOUNTS, CURRENCIES, by_account
 from wireloom.runtime.scratch import broadcast_if_small
 from wireloom.schema import ACCOUNT, PAIR, SENDER
 from wireloom.sinks.tables import AppendTable
 from wireloom.sources import dataset
-from wireloom.streaming import activity, alerts
+from wireloom.streaming import activity, alerts, matching
 from wireloom.streaming.job import BACKLOG, StreamJob, Subscription
+from wireloom.streaming.recent import Arrivals, RecentTransfers
 
 PAYMENT = ("ts", "amount_paid", "payment_currency")
 
@@ -41,8 +45,8 @@ def stream_heavy_accounts(
     lists = AppendTable(spark, job.path(), activity.HEAVY_SCHEMA)
 
     def update(sides: DataFrame, batch_id: int) -> None:
-        summaries.append(activity.merge_summary(summaries.read_newest(), sides), batch_id)
-        lists.append(activity.heavy_accounts(summaries.read_commit(batch_id)), batch_id)
+        summaries.append(activity.merge_summary(summaries.read_newest(before=batch_id), sides), batch_id)
+        lists.append(activity.heavy_accounts(summaries.read_commits(batch_id)), batch_id)
 
     job.for_each_batch(by_account(job.transfers(PAIR)), update)
     return lists.read_newest()
@@ -61,7 +65,18 @@ def stream_round_trips(
 ) -> DataFrame:
     """Pair each transfer with those that send the same money straight back within two hours."""
     job = StreamJob(spark, "round_trips", data_dir, output_dir, subscription)
-    return job.append(alerts.round_trips(job.transfers(["ts", *PAIR, *AMOUNTS, *CURRENCIES])))
+    return _watch_recent(job, matching.round_trips, matching.ROUND_TRIP_WITHIN, matching.ROUND_TRIP_SCHEMA)
+
+
+def stream_pass_through_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, subscription: Subscription = BACKLOG
+) -> DataFrame:
+    """Alert on live payments that hand on 90% to 100% of what their sender last received, within 24 hours.
+
+    A payment is judged once it is more than an hour behind the feed, when no earlier receipt can still arrive.
+    """
+    job = StreamJob(spark, "pass_through_alerts", data_dir, output_dir, subscription)
+    return _watch_recent(job, matching.settled_pass_throughs, HANDED_ON_WITHIN, matching.PASS_THROUGH_SCHEMA)
 
 
 def stream_watchlist_alerts(
@@ -94,3 +109,12 @@ def stream_new_payee_alerts(
     monitor = alerts.NewPayeeMonitor(dataset.transfers(spark, data_dir), job.path())
     job.for_each_batch(job.transfers([*PAIR, *PAYMENT]), monitor.take)
     return monitor.alerts.read()
+
+
+def _watch_recent(job: StreamJob, rule: Callable[[Arrivals], DataFrame], reach: int, schema: str) -> DataFrame:
+    """Append what ``rule`` finds in each batch, given the transfers up to ``reach`` before it."""
+    links = timed_links(job.transfers(["ts", *PAIR, *AMOUNTS, *CURRENCIES])).drop("broker_ts")
+    recent = RecentTransfers(job.spark, job.path(f"{job.name}_recent"), links.schema, reach)
+    found = AppendTable(job.spark, job.path(), schema)
+    job.for_each_batch(links, lambda batch, batch_id: found.append(rule(recent.advance(batch, batch_id)), batch_id))
+    return found.read()

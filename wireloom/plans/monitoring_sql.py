@@ -11,6 +11,7 @@ from wireloom.plans.inputs_sql import (
     in_euros,
     sides,
 )
+from wireloom.plans.patterns_sql import pass_throughs
 
 _SENT = f"(select * from {MESSAGES} where ts is not null and {HAS_SENDER})"
 
@@ -50,6 +51,10 @@ from used o join used b
     and b.to_account = o.from_account and b.amount_paid = o.amount_received
     and b.payment_currency = o.receiving_currency and b.ts > o.ts and b.ts <= o.ts + interval 2 hours"""
 
+PASS_THROUGH_ALERTS = f"""
+with links as (select * from {MESSAGES} where ts is not null and {TWO_ACCOUNTS})
+select * from ({pass_throughs("links")}) where ts < (select max(ts) - interval 1 hour from links)"""
+
 WATCHLIST_ALERTS = f"""
 with messages as {MESSAGES},
 watched as (

@@ -13,7 +13,8 @@ from wireloom.sources import dataset
 def account_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group accounts into networks connected by transfers in any direction, each named by its smallest account."""
     network = AccountNetwork(dataset.transfers(spark, data_dir))
-    return network.named_groups(connectivity.connected_components(network.vertices, network.links()), "component_size")
+    members = connectivity.connected_components(network.vertices, network.links(), hub=network.busiest())
+    return network.named_groups(members, "component_size")
 
 
 def circular_flow_groups(spark: SparkSession, data_dir: str) -> DataFrame:

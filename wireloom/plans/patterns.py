@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wireloom.detection import backtest, chains, layering, rules
+from wireloom.detection import alerts, backtest, chains, layering, rules
 from wireloom.runtime.scratch import materialize, new_folder
-from wireloom.schema import ACCOUNT, SENDER
 from wireloom.sinks.tables import MergeTable
 from wireloom.sources import dataset
 
@@ -58,13 +57,12 @@ def layered_scheme_search(spark: SparkSession, data_dir: str, output_dir: str |
     return table.read()
 
 
+def alert_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bundle the alerts of four rules by account, so that those on which several agree can be reviewed first."""
+    return alerts.accounts_to_review(alerts.alerts_by_rule(dataset.transfers(spark, data_dir)))
+
+
 def alert_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the precision and recall of four alert rules against the labels, account by account."""
     transfers = dataset.transfers(spark, data_dir)
-    flagged = {
-        "structuring_alerts": rules.structuring(transfers).select(*SENDER),
-        "pass_through_transfers": rules.pass_throughs(transfers).select(*SENDER),
-        "fan_in_fan_out": rules.fans(transfers).select(*ACCOUNT),
-        "dormant_reactivation": rules.reactivations(transfers).select(*ACCOUNT),
-    }
-    return backtest.confusion_by_rule(transfers, flagged)
+    return backtest.confusion_by_rule(transfers, alerts.alerts_by_rule(transfers))

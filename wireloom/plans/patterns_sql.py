@@ -14,6 +14,18 @@ def _follows(a: str, b: str) -> str:
         and {b}.amount_paid between 0.9 * {a}.amount_received and {a}.amount_received"""
 
 
+def pass_throughs(links: str) -> str:
+    return f"""
+with receipts as (
+    select to_bank as bank, to_account as account, receiving_currency as currency, ts as funded_ts,
+        max(amount_received) as funded_amount
+    from {links} where amount_received > 0 group by all)
+select ts, {PAIR}, amount_paid, payment_currency, funded_ts, funded_amount
+from {links} asof join receipts
+    on from_bank = bank and from_account = account and payment_currency = currency and ts > funded_ts
+where ts <= funded_ts + interval 24 hours and amount_paid between 0.9 * funded_amount and funded_amount"""
+
+
 STRUCTURING = f"""
 with used as (
     select distinct * from {HISTORY} where ts is not null and {HAS_SENDER} and payment_currency is not null
@@ -40,15 +52,7 @@ select bank, account, direction, recent as peak_counterparties, ts as peak_end,
 from counted where recent >= 6
 qualify row_number() over (partition by bank, account, direction order by recent desc, ts) = 1"""
 
-PASS_THROUGHS = f"""
-with receipts as (
-    select to_bank as bank, to_account as account, receiving_currency as currency, ts as funded_ts,
-        max(amount_received) as funded_amount
-    from {TIMED_LINKS} where amount_received > 0 group by all)
-select ts, {PAIR}, amount_paid, payment_currency, funded_ts, funded_amount
-from {TIMED_LINKS} asof join receipts
-    on from_bank = bank and from_account = account and payment_currency = currency and ts > funded_ts
-where ts <= funded_ts + interval 24 hours and amount_paid between 0.9 * funded_amount and funded_amount"""
+PASS_THROUGHS = pass_throughs(TIMED_LINKS)
 
 REACTIVATIONS = f"""
 with activity as (
@@ -90,15 +94,24 @@ chains as (
 select bank, account, start_ts, len(senders)::integer as hops, ts as closed_ts from chains where receiver = senders[1]
 qualify row_number() over (partition by bank, account, start_ts order by hops, closed_ts) = 1"""
 
+_ALERTS = f"""(
+    select 'structuring_alerts' as rule_name, from_bank as bank, from_account as account, peak_end as ts
+    from ({STRUCTURING})
+    union all select 'pass_through_transfers', from_bank, from_account, ts from ({PASS_THROUGHS})
+    union all select 'fan_in_fan_out', bank, account, peak_end from ({FANS})
+    union all select 'dormant_reactivation', bank, account, wake_ts from ({REACTIVATIONS}))"""
+
+REVIEW_QUEUE = f"""
+select bank, account, count(distinct rule_name)::integer as n_rules,
+    string_agg(distinct rule_name, ',' order by rule_name) as rules, count(*) as n_alerts,
+    min(ts) as first_alert_ts, max(ts) as last_alert_ts
+from {_ALERTS} group by all"""
+
 RULE_BACKTEST = f"""
 with population as (
     select bank, account, count(*) filter (is_laundering) > 0 as is_positive
     from {account_sides(HISTORY)} group by all),
-alerts as (
-    select 'structuring_alerts' as rule_name, from_bank as bank, from_account as account from ({STRUCTURING})
-    union select 'pass_through_transfers', from_bank, from_account from ({PASS_THROUGHS})
-    union select 'fan_in_fan_out', bank, account from ({FANS})
-    union select 'dormant_reactivation', bank, account from ({REACTIVATIONS})),
+alerts as (select distinct rule_name, bank, account from {_ALERTS}),
 flagged as (from (from alerts union select 'any', bank, account from alerts) join population using (bank, account)),
 rules as (
     select unnest(['structuring_alerts', 'pass_through_transfers', 'fan_in_fan_out', 'dormant_reactivation', 'any'])

@@ -18,6 +18,11 @@ def totals_in_eur(spark: SparkSession, data_dir: str) -> DataFrame:
     return currency.totals_by_level(convert_transfers_to_eur(spark, data_dir))
 
 
+def fx_rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, per currency and day, how many amounts are converted at a current rate, a stale one or not at all."""
+    return currency.rate_coverage(dataset.transfers(spark, data_dir), dataset.fx_rates(spark, data_dir))
+
+
 def off_market_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find currency conversions that gained or lost more than 5% at the day's rates."""
     return currency.off_market(convert_transfers_to_eur(spark, data_dir))

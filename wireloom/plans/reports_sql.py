@@ -83,3 +83,16 @@ select b.from_bank, transfer_date, coalesce(n, 0) as n_transfers, mean as baseli
     (coalesce(n, 0) - mean) / nullif(deviation, 0) as z_score
 from baselines b left join daily d on d.from_bank = b.from_bank and d.day = transfer_date
 where transfer_date <= (select max(day) from daily)"""
+
+RATE_COVERAGE = f"""
+with needs as (
+    select currency, ts::date as transfer_date, count(*) as n_amounts from {sides(HISTORY)}
+    where amount is not null and currency is distinct from 'Euro' group by all),
+dated as (
+    select *, (
+        select max(rate_date) from fx_rates
+        where fx_rates.currency = needs.currency and rate_date <= transfer_date and eur_per_unit > 0) as rate_date
+    from needs)
+select *, (transfer_date - rate_date)::integer as rate_age_days,
+    case when rate_date is null then 'missing' when rate_age_days > 3 then 'stale' else 'current' end as status
+from dated"""

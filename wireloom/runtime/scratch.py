@@ -68,14 +68,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, f"{new_folder(rows.sparkSession)}/rows")
 
 
+def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Like ``materialize``, also telling whether the rows are few and small enough to broadcast."""
+    table = ScratchTable(rows.sparkSession)
+    n_rows = table.save(rows, F.count("*"))
+    return table.rows, n_rows <= BROADCAST_ROWS and table.size() <= BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Store a table that is expected to stay small, and mark it for broadcast if it measures so.
 
     A larger one is left to an ordinary join, whose skewed partitions Spark splits.
     """
-    table = ScratchTable(rows.sparkSession)
-    n_rows = table.save(rows, F.count("*"))
-    return F.broadcast(table.rows) if n_rows <= BROADCAST_ROWS and table.size() <= BROADCAST_BYTES else table.rows
+    stored, is_small = measured(rows)
+    return F.broadcast(stored) if is_small else stored
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

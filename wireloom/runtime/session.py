@@ -21,7 +21,7 @@ DEFAULT_SETTINGS = {
 }
 
 # Stream state on a cluster can outgrow the heap. On one machine the default store was about twice as fast.
-CLUSTER_SETTINGS = {
+CLUSTER_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -29,7 +29,7 @@ CLUSTER_SETTINGS = {
 }
 
 # On a local disk, Spark's default way of writing a checkpoint file starts several shell commands.
-SINGLE_MACHINE_SETTINGS = {
+SINGLE_MACHINE_STREAM_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -41,10 +41,7 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. The jobs give the same results on any other; these settings help them scale."""
     builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in (SINGLE_MACHINE_SETTINGS if is_single_machine(spark) else CLUSTER_SETTINGS).items():
-        spark.conf.set(key, spark.conf.get(key, value))
-    return spark
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -63,6 +60,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return cores if is_single_machine(spark) else max(cores, partitions)
 
 
+def stream_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings with which to start a stream. Whatever the session sets itself is kept."""
+    suggested = SINGLE_MACHINE_STREAM_SETTINGS if is_single_machine(spark) else CLUSTER_STREAM_SETTINGS
+    chosen = {key: spark.conf.get(key, value) for key, value in suggested.items()}
+    return {**chosen, PARTITIONS_SETTING: str(shuffle_partitions(spark))}
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

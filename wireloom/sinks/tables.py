@@ -6,6 +6,7 @@ and its file system must rename folders atomically, as streaming checkpoints als
 """
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,12 @@ class _Table:
     def has(self, number: int) -> bool:
         return folders.exists(self.spark, self._folder(number))
 
+    def _newest(self, before: int | None) -> list[int]:
+        """The last commit, if there is one. Counting back from ``before`` spares an old table its long listing."""
+        if before is None:
+            return self.commits()[-1:]
+        return list(islice(filter(self.has, reversed(range(before))), 1))
+
     def _folder(self, number: int | None) -> str:
         """The folder of a commit; by default, of the next one."""
         return f"{self.path}/{COMMIT}={max(self.commits(), default=-1) + 1 if number is None else number}"
@@ -52,12 +59,12 @@ class AppendTable(_Table):
     def read(self) -> DataFrame:
         return self._scan([self.path] if folders.exists(self.spark, self.path) else [])
 
-    def read_commit(self, number: int) -> DataFrame:
-        return self._scan([self._folder(number)])
+    def read_commits(self, *numbers: int) -> DataFrame:
+        return self._scan([self._folder(number) for number in numbers])
 
-    def read_newest(self) -> DataFrame:
-        """The last commit alone, for tables in which every commit is a full picture."""
-        return self._scan([self._folder(number) for number in self.commits()[-1:]])
+    def read_newest(self, before: int | None = None) -> DataFrame:
+        """The last commit, or the last ``before`` a batch, for tables in which every commit is a full picture."""
+        return self.read_commits(*self._newest(before))
 
 
 class UpsertTable(_Table):
@@ -78,15 +85,14 @@ class UpsertTable(_Table):
         """Insert or replace rows by key. A ``batch_id`` that is already stored is ignored."""
         if self.has(batch_id):
             return
-        live = self._live_commits()
-        if live and batch_id // self.compact_every != live[-1] // self.compact_every:
-            rows = rows.unionByName(lookup(self.read(), rows.select(*self.key), self.key, "left_anti"))
+        if any(last // self.compact_every != batch_id // self.compact_every for last in self._newest(batch_id)):
+            rows = rows.unionByName(lookup(self.read(before=batch_id), rows.select(*self.key), self.key, "left_anti"))
         with folders.publishing(self.spark, self._folder(batch_id)) as draft:
             rows.select(*self.schema.names).write.parquet(draft)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``keys``, only those keys are merged and returned."""
-        live = self._live_commits()
+    def read(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The rows as they are now, or were ``before`` a batch. With ``keys``, only those are merged and returned."""
+        live = self._live_commits(before)
         rows = self._scan([]).withColumn(COMMIT, F.lit(0))
         for number in live:
             rows = rows.union(self._scan([self._folder(number)]).withColumn(COMMIT, F.lit(number)))
@@ -97,9 +103,9 @@ class UpsertTable(_Table):
             rows = rows.groupBy(*self.key).agg(F.max_by(values, COMMIT).alias("row")).select(*self.key, "row.*")
         return rows.select(*self.schema.names)
 
-    def _live_commits(self) -> list[int]:
-        commits = self.commits()
-        return [number for number in commits if number // self.compact_every == commits[-1] // self.compact_every]
+    def _live_commits(self, before: int | None) -> list[int]:
+        runs = (range(last - last % self.compact_every, last + 1) for last in self._newest(before))
+        return [number for run in runs for number in run if self.has(number)]
 
 
 class MergeTable(_Table):

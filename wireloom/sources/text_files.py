@@ -1,14 +1,14 @@
 """Text files as rows of ``file_name``, ``line_no`` and ``line_text``.
 
-Large files are read in parallel blocks. Line numbers come from a first pass that counts the lines
-of each block, so no file has to pass through one task.
+Large files are read in parallel blocks. Line numbers come from counting the lines of each block,
+so no file has to pass through one task.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wireloom.runtime import folders
-from wireloom.runtime.scratch import broadcast_if_small, no_rows
+from wireloom.runtime.scratch import broadcast_if_small, materialize, no_rows
 from wireloom.schema import LINE_SCHEMA
 
 BLOCK = ("part", "block_start")
@@ -43,12 +43,14 @@ def _own_name() -> Column:
 
 
 def _numbered(text: DataFrame, file_name: Column) -> DataFrame:
-    lines = text.select(
+    """The lines are stored first. A second scan could cut other blocks, since their size depends on the cores."""
+    scanned = text.select(
         file_name.alias("file_name"),
         F.col("_metadata.file_path").alias("part"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),
-    ).withColumn("row_id", F.monotonically_increasing_id())
+    )
+    lines = materialize(scanned.withColumn("row_id", F.monotonically_increasing_id()))
     blocks = lines.groupBy("file_name", *BLOCK).agg(F.count("*").alias("size"), F.max("row_id").alias("last_id"))
     in_file = Window.partitionBy("file_name").orderBy(F.length("part"), *BLOCK)
     shift = F.sum("size").over(in_file) - F.col("last_id")

@@ -7,20 +7,18 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.accounts import is_account, is_self_transfer, joins_two_accounts
 from wireloom.functions.logic import or_zero
-from wireloom.functions.times import HOUR, period, utc_date
+from wireloom.functions.times import utc_date
 from wireloom.operators.currency import with_euros
 from wireloom.operators.facts import with_window_bounds
 from wireloom.operators.ordered import running_totals
 from wireloom.operators.sides import by_account, is_sent
-from wireloom.operators.skew import lookup
-from wireloom.runtime.scratch import broadcast_if_small, materialize
-from wireloom.schema import ACCOUNT, AMOUNT, GRAND_TOTAL, OUTBOUND, PAIR, PAIR_SCHEMA, RECEIVER, SENDER
+from wireloom.operators.skew import lookup, sized_lookup
+from wireloom.runtime.scratch import materialize
+from wireloom.schema import ACCOUNT, AMOUNT, GRAND_TOTAL, OUTBOUND, PAIR, PAIR_SCHEMA, SENDER
 from wireloom.sinks.tables import AppendTable, UpsertTable
 from wireloom.streaming.event_time import CLOCK, in_true_time, with_watermark
 from wireloom.streaming.static_tables import relevant_to
 
-ROUND_TRIP_SLOT = 12 * HOUR
-
 
 def velocity_alerts(
     transfers: DataFrame, least: int = 5, window: str = "1 hour", step: str = "15 minutes"
@@ -33,33 +31,6 @@ def velocity_alerts(
     return in_true_time(with_window_bounds(windows.where(F.col("n_transfers") >= least)), "window_start", "window_end")
 
 
-def round_trips(transfers: DataFrame, hours: int = 2) -> DataFrame:
-    """Pairs of a transfer and one that returns the same money within ``hours``.
-
-    The join key holds both accounts, the amount, the currency and a time slot, so a busy account
-    is spread widely and a message is compared with few others. The time condition bounds the state.
-    """
-    used = with_watermark(transfers.where(joins_two_accounts()))
-    time = F.unix_micros("ts")
-    slot, last_slot = (period(moment, ROUND_TRIP_SLOT) for moment in (time, time + hours * HOUR))
-    money = [*PAIR, "amount_received", "receiving_currency"]
-    money_back = [*RECEIVER, *SENDER, "amount_paid", "payment_currency"]
-    outward = used.select("msg_offset", "ts", CLOCK, *money, F.explode(F.sequence(slot, last_slot)).alias("slot"))
-    back = used.select("msg_offset", "ts", CLOCK, *money_back, slot.alias("slot"))
-    matches = [
-        *(F.col(f"out.{sent}") == F.col(f"back.{returned}") for sent, returned in zip(money, money_back)),
-        F.col("out.slot") == F.col("back.slot"),
-        F.col(f"back.{CLOCK}") > F.col(f"out.{CLOCK}"),
-        F.col(f"back.{CLOCK}") <= F.col(f"out.{CLOCK}") + F.expr(f"interval {hours} hours"),
-    ]
-    when = [
-        F.col(f"{leg}.{column}").alias(f"{leg}_{name}")
-        for column, name in (("msg_offset", "offset"), ("ts", "ts"))
-        for leg in ("out", "back")
-    ]
-    return outward.alias("out").join(back.alias("back"), matches).select(*when, *(f"out.{name}" for name in money))
-
-
 def watchlist(history: DataFrame) -> DataFrame:
     """The accounts on either side of a labelled laundering transfer, with how often and how lately."""
     labelled = history.where("is_laundering").withColumn("is_self", is_self_transfer())
@@ -106,7 +77,7 @@ class DailyLimitMonitor:
             return
         added = materialize(payments.groupBy(*self.KEY).agg(F.sum("paid_eur").alias("eur"), F.count("*").alias("n")))
         before_eur, before_n = or_zero("running_eur"), or_zero("n_transfers")
-        sums = added.join(self._sums.read(keys=added), list(self.KEY), "left").select(
+        sums = added.join(self._sums.read(keys=added, before=batch_id), list(self.KEY), "left").select(
             *self.KEY,
             before_eur.alias("before_eur"),
             before_n.alias("before_n"),
@@ -118,7 +89,7 @@ class DailyLimitMonitor:
         self._sums.upsert(sums, batch_id)
 
     def _crossings(self, payments: DataFrame, opening: DataFrame) -> DataFrame:
-        candidates = lookup(payments, broadcast_if_small(opening), self.KEY, "inner")
+        candidates = sized_lookup(payments, opening, self.KEY, "inner")
         ordered = running_totals(candidates, self.KEY, ["msg_offset"], eur=F.col("paid_eur"), n=F.lit(1))
         reached = F.col("before_eur") + F.col("eur")
         crossings = ordered.where((reached >= self._limit) & (reached - F.col("paid_eur") < self._limit))

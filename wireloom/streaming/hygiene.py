@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.times import HOUR, hour_start, shifted
-from wireloom.operators.messages import is_incomplete, is_missing, is_unreadable, parse_messages
+from wireloom.operators.messages import is_incomplete, is_unreadable, missing_columns, parse_messages
 from wireloom.schema import MESSAGE_SCHEMA, TRANSFER_COLUMNS, TRANSFER_SCHEMA
 from wireloom.streaming.event_time import ALLOWED_LATENESS, CLOCK, with_watermark
 
@@ -19,7 +19,7 @@ def diagnose(messages: DataFrame) -> DataFrame:
     return parsed.withColumns(
         {
             "reason": F.when(is_unreadable(), "unreadable").when(is_incomplete(), "bad_fields"),
-            "bad_columns": F.concat_ws(",", *(F.when(is_missing(name), name) for name in TRANSFER_COLUMNS)),
+            "bad_columns": missing_columns(),
         }
     ).withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("original"))).drop("original")
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wireloom.operators.messages import parse_messages
 from wireloom.runtime.scratch import cached, new_folder, short_lived_scratch
-from wireloom.runtime.session import PARTITIONS_SETTING, changed_settings, shuffle_partitions
+from wireloom.runtime.session import changed_settings, stream_settings
 from wireloom.schema import TRANSFER_COLUMNS
 from wireloom.sinks.tables import UpsertTable
 from wireloom.sources import dataset
@@ -76,7 +76,7 @@ class StreamJob:
         interval = self._subscription.interval
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         # A query copies the session's settings when it starts.
-        with changed_settings(self.spark, {PARTITIONS_SETTING: str(shuffle_partitions(self.spark))}):
+        with changed_settings(self.spark, stream_settings(self.spark)):
             query = writer.option("checkpointLocation", self._checkpoint).start()
         try:
             query.awaitTermination()
