@@ -1,12 +1,15 @@
 """Volumes by bank, day, currency and payment format."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.accounts import is_account
-from wireloom.functions.logic import or_zero
+from wireloom.functions.logic import as_rows, or_zero
 from wireloom.functions.times import utc_date
-from wireloom.schema import SENDER
+from wireloom.schema import SENDER, TOTAL
+
+# The dimensions of the cube, and what each adds to ``rolled_up`` when it is summed over.
+CUBE_BITS = {"transfer_date": 4, "payment_currency": 2, "payment_format": 1}
 
 
 def net_settlement(transfers: DataFrame) -> DataFrame:
@@ -37,22 +40,30 @@ def cube(transfers: DataFrame) -> DataFrame:
 
     ``rolled_up`` has a bit for each of the three that is summed over. Amounts in different
     currencies do not add up, so those subtotals have no ``total_paid``.
+
+    Spark's ``cube`` would shuffle eight copies of every row for the distinct count. Bringing each
+    sender's cells together first lets the copies be made, and thinned out again, within a task.
     """
-    rows = transfers.withColumns(
-        {"transfer_date": utc_date("ts"), "from_account": F.when(is_account(*SENDER), F.col("from_account"))}
-    )
-    dimensions = ("transfer_date", "payment_currency", "payment_format")
+    rows = transfers.withColumn("transfer_date", utc_date("ts"))
     figures = {
         "n_transfers": F.count("*"),
-        "n_senders": F.count_distinct(*SENDER),
-        "total_paid": F.when(F.grouping("payment_currency") == 0, F.sum("amount_paid")),
+        "total_paid": F.sum("amount_paid"),
         "n_laundering": F.count_if("is_laundering"),
-        "laundering_share": F.try_divide(F.count_if("is_laundering"), F.count("is_laundering")),
+        "n_labelled": F.count("is_laundering"),
     }
-    groups = rows.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"), *(value.alias(name) for name, value in figures.items())
+    volumes = rows.groupBy(*CUBE_BITS).agg(*(value.alias(name) for name, value in figures.items()))
+    active = rows.where(is_account(*SENDER)).select(*SENDER, *CUBE_BITS).distinct()
+    cell = ("rolled_up", *CUBE_BITS)
+    senders = active.repartition(*SENDER).select(*SENDER, _subtotal_cells()).distinct().groupBy(*cell).count()
+    both = volumes.select(_subtotal_cells(), *figures).unionByName(senders, allowMissingColumns=True)
+    is_one_currency = F.col("rolled_up").bitwiseAND(CUBE_BITS["payment_currency"]) == 0
+    return both.groupBy(*cell).agg(
+        F.sum("n_transfers").alias("n_transfers"),
+        or_zero(F.sum("count")).alias("n_senders"),
+        F.when(is_one_currency, F.sum("total_paid").cast(TOTAL)).alias("total_paid"),
+        F.sum("n_laundering").alias("n_laundering"),
+        F.try_divide(F.sum("n_laundering"), F.sum("n_labelled")).alias("laundering_share"),
     )
-    return groups.select("rolled_up", *dimensions, *figures)
 
 
 def daily_z_scores(transfers: DataFrame, baseline_days: int = 7) -> DataFrame:
@@ -83,3 +94,11 @@ def daily_z_scores(transfers: DataFrame, baseline_days: int = 7) -> DataFrame:
         deviation.alias("baseline_stddev"),
         F.try_divide(F.col("n_transfers") - mean, deviation).alias("z_score"),
     )
+
+
+def _subtotal_cells() -> Column:
+    """A row's cell of the cube under each subset of the dimensions."""
+    return as_rows(
+        {"rolled_up": F.lit(bits), **{name: F.lit(None) if bits & bit else name for name, bit in CUBE_BITS.items()}}
+        for bits in range(2 ** len(CUBE_BITS))
+    )

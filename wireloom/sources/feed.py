@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.functions.times import utc_date
-from wireloom.operators.skew import lookup, use_idle_cores
+from wireloom.operators.skew import sized_lookup, use_idle_cores
 from wireloom.runtime.session import shuffle_partitions
 from wireloom.schema import MESSAGE_SCHEMA
 from wireloom.sinks.tables import AppendTable
@@ -57,7 +57,7 @@ class FolderFeed:
         table = AppendTable(lines.sparkSession, self.path, f"{MESSAGE_SCHEMA}, file_name string")
         first_offset = 0
         if table.commits():
-            lines = lookup(lines, table.read().select("file_name").distinct(), ["file_name"], "left_anti")
+            lines = sized_lookup(lines, table.read().select("file_name").distinct(), ["file_name"], "left_anti")
             first_offset = _end_offset(table.read()).first()[0]
         messages = encode(_in_line_order(lines, shuffle_partitions(lines.sparkSession)))
         stamps = {"msg_offset": F.monotonically_increasing_id() + first_offset, "broker_ts": F.current_timestamp()}

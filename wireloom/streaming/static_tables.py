@@ -5,17 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wireloom.operators.skew import lookup
-
 SMALL_BATCH_ROWS = 200_000
 
 
 def relevant_to(batch: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """At least those rows of ``table`` whose key occurs in a cached or stored batch.
 
-    Joining a batch to the whole table would shuffle the table every time. The keys of a batch that
-    counts as small are therefore broadcast to filter its scan. A backlog gets the whole table.
+    Joining a batch to the whole table would shuffle the table every time. A small batch therefore
+    broadcasts hashes of its keys, eight bytes each, to filter the scan. A backlog gets the whole table.
     """
     if batch.count() > SMALL_BATCH_ROWS:
         return table
-    return lookup(table, F.broadcast(batch.select(*key)), key, "left_semi")
+    hashes = batch.select(F.xxhash64(*key).alias("_hash"))
+    return table.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_hash"), "left_semi")
