@@ -81,6 +81,13 @@ def test_layered_schemes_come_out_as_separate_cases(spark, data, out):
     assert [round(layers) for _, layers in rows(cases, "origin_account", "layers")] == [3, 2]
 
 
+def test_stray_transfers_hide_no_relay_and_money_that_leaves_first_makes_none(spark, data):
+    strays = [transfer("b", "shop", -30, 150), transfer("friend", "c", 90, 150)]
+    data.add(transfers=[*chain("abcd", amount=20_000), *strays, *chain("mnop", step=-10), *chain("uvwx", step=0)])
+    cases = patterns.layered_scheme_search(spark, data.path)
+    assert rows(cases, "n_relays", "n_transfers", "entered_eur") == [(2, 5, 20_150)]
+
+
 def test_layered_schemes_are_rich_in_labelled_laundering(spark, larger_sample_dir, out):
     """The sample holds about as many unlabelled schemes as labelled ones of the same shapes, and both must be found."""
 

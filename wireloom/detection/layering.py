@@ -4,7 +4,7 @@ The search uses no labels and no catalogue of shapes.
 
 1. It looks at transfers between accounts that have no lasting relationship.
 2. It cuts each account's share of them into bursts. A burst is a relay if about as many euros leave
-   as came in, and they leave afterwards.
+   as came in, and the average euro leaves later than it came.
 3. It joins relays that pay each other, and the bursts that do little else than feed or drain them,
    into cases. A busy honest account is therefore never the bridge between two cases.
 """
@@ -117,11 +117,13 @@ def _between_bursts(moves: DataFrame, criteria: LayeringCriteria) -> DataFrame:
 
 def _bursts_by_slot(slotted: DataFrame, criteria: LayeringCriteria) -> DataFrame:
     """No pause that ends a burst fits inside a slot, so the windows need just one row per account and slot."""
-    slots = by_side(slotted, "slot", "ts", eur=EURO_VALUES).groupBy(*ACCOUNT, "slot").agg(
+    sides = by_side(slotted, "slot", "ts", eur=EURO_VALUES)
+    timed = sides.withColumn("eur_seconds", F.col("eur").cast("double") * F.unix_seconds("ts"))
+    slots = timed.groupBy(*ACCOUNT, "slot").agg(
         F.min("ts").alias("first"),
         F.max("ts").alias("last"),
-        F.min(F.when(is_sent(), F.col("ts"))).alias("first_out"),
-        F.max(F.when(~is_sent(), F.col("ts"))).alias("last_in"),
+        sum_sent("eur_seconds").alias("eur_seconds_out"),
+        sum_received("eur_seconds").alias("eur_seconds_in"),
         or_zero(sum_sent("eur")).cast("double").alias("eur_out"),
         or_zero(sum_received("eur")).cast("double").alias("eur_in"),
     )
@@ -132,11 +134,10 @@ def _bursts_by_slot(slotted: DataFrame, criteria: LayeringCriteria) -> DataFrame
 
     burst = Window.partitionBy(*BURST)
     eur_in, eur_out = F.sum("eur_in").over(burst), F.sum("eur_out").over(burst)
-    relays = (
-        eur_out.between(eur_in * criteria.least_relayed_share, eur_in * criteria.greatest_relayed_share)
-        & (F.min("first_out").over(burst) > F.col("start"))
-        & (F.max("last_in").over(burst) < F.max("last").over(burst))
-    )
+    mean_arrival = F.try_divide(F.sum("eur_seconds_in").over(burst), eur_in)
+    mean_departure = F.try_divide(F.sum("eur_seconds_out").over(burst), eur_out)
+    is_balanced = eur_out.between(eur_in * criteria.least_relayed_share, eur_in * criteria.greatest_relayed_share)
+    relays = is_balanced & (F.round(mean_departure - mean_arrival) > 0)
     turnover = (eur_in + eur_out).alias("turnover")
     return started.select(*ACCOUNT, "slot", "start", turnover, F.coalesce(relays, F.lit(False)).alias("relays"))
 
