@@ -5,23 +5,27 @@ size, so Spark broadcasts it only when it is in fact small. Scratch folders have
 and are removed when the application ends.
 """
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from wireloom.runtime import folders
-from wireloom.runtime.session import is_single_machine
+from wireloom.runtime.session import changed_settings, is_single_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 1_000_000
-BROADCAST_BYTES = 16 * 2**20
+BROADCAST_BYTES = 32 * 2**20
+FIELD_BYTES = 8
+# Once a table is written, nothing reads the shuffles that led to it again.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
@@ -68,11 +72,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, f"{new_folder(rows.sparkSession)}/rows")
 
 
+def materialize_parts(spark: SparkSession, n_parts: int, part: Callable[[int], DataFrame]) -> DataFrame:
+    """Compute one or more parts of a table in turn. What a part needs is let go before the next one starts."""
+    path = f"{new_folder(spark)}/rows"
+    for number in range(n_parts):
+        with short_lived_scratch(spark):
+            rows = _store(part(number), path, "append")
+    return rows
+
+
+def self_cleaning(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on a DataFrame store its result, and remove the scratch tables that led to it."""
+
+    @functools.wraps(operator)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        return materialize_parts(rows.sparkSession, 1, lambda _: operator(rows, *args, **kwargs))
+
+    return run
+
+
 def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Like ``materialize``, also telling whether the rows are few and small enough to broadcast."""
+    """Like ``materialize``, also telling whether the rows are few and small enough to broadcast.
+
+    Their size is that in memory. On disk, a long text that repeats takes almost no room.
+    """
     table = ScratchTable(rows.sparkSession)
-    n_rows = table.save(rows, F.count("*"))
-    return table.rows, n_rows <= BROADCAST_ROWS and table.size() <= BROADCAST_BYTES
+    row_bytes = sum(_bytes_of(rows[i], field.dataType) for i, field in enumerate(rows.schema))
+    is_small = (F.count("*") <= BROADCAST_ROWS) & (F.coalesce(F.sum(row_bytes), F.lit(0)) <= BROADCAST_BYTES)
+    fits = table.save(rows, is_small)
+    return table.rows, fits
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -120,12 +148,24 @@ class ScratchTable:
         self._saves += 1
         return None if metric is None else observation.get["metric"]
 
-    def size(self) -> int:
-        """The bytes stored."""
-        file_system, location = folders.resolve(self._spark, self._folder)
-        return file_system.getContentSummary(location).getLength()
-
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _store(rows: DataFrame, path: str, mode: str = "error") -> DataFrame:
+    with changed_settings(rows.sparkSession, FREE_SHUFFLES):
+        rows.write.mode(mode).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case ArrayType():
+            content = F.aggregate(value, F.lit(0.0), lambda total, item: total + _bytes_of(item, kind.elementType))
+        case MapType():
+            keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+            content = _bytes_of(F.map_keys(value), keys) + _bytes_of(F.map_values(value), values)
+        case StructType():
+            content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(0))
+        case _:
+            return F.lit(float(FIELD_BYTES))
+    return F.coalesce(content, F.lit(0.0)) + FIELD_BYTES
