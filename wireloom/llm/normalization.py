@@ -34,8 +34,6 @@ class CharacterMap:
         The trie is walked from all starts at once, a byte at a time.
         """
         taken, place, length = np.zeros((3, len(starts)), np.int64)
-        if not self:
-            return taken, place, length
         walkers, node, depth = np.arange(len(starts)), np.zeros(len(starts), np.int64), 0
         while walkers.size:
             byte = text.take(starts[walkers] + depth, mode="clip")
@@ -60,11 +58,11 @@ class Normalizer:
 
     def __call__(self, source: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised form of valid UTF-8, and the source offset of each of its bytes and of its end."""
-        text, origin = self._rewritten(source)
+        text, origin, first_deleted = self._rewritten(source)
         start, end = 0, len(source)
         if self.squeezes_spaces:
             text, origin = _squeezed(text, origin)
-            start = origin[0] if origin.size else 0
+            start = origin.min(initial=first_deleted)
         if SPACE_MARK in text.tobytes():
             marks = np.array([match.start() for match in re.finditer(SPACE_MARK, text.tobytes())])
             text = text.copy()
@@ -77,14 +75,18 @@ class Normalizer:
             normalized = normalized.rstrip(b" ")
         return normalized, np.append(origin, end)[: len(normalized) + 1]
 
-    def _rewritten(self, source: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Apply the longest rule at the front, again and again. A character without a rule is copied."""
+    def _rewritten(self, source: bytes) -> tuple[np.ndarray, np.ndarray, int]:
+        """Apply the longest rule at the front, again and again. A character without a rule is copied.
+
+        Returns the bytes written, their source offsets, and the offset of the first rule that wrote nothing.
+        """
         text = np.frombuffer(source, np.uint8)
-        starts = np.flatnonzero(text & 0xC0 != 0x80)
+        opens_character = text & 0xC0 != 0x80
+        if not self.rules:
+            return text, np.maximum.accumulate(np.arange(len(text)) * opens_character), len(text)
+        starts = np.flatnonzero(opens_character)
         widths = np.diff(starts, append=len(text))
         taken, place, length = self.rules.longest_rules(text, starts)
-        if not taken.any():
-            return text, np.repeat(starts, widths)
         place += len(text)
         for string in sorted(self.protected, key=len):
             for match in re.finditer(b"(?=%b)" % re.escape(string), source):
@@ -96,8 +98,8 @@ class Normalizer:
                 resume = np.searchsorted(starts, starts[at] + taken[at])
                 is_reached[at + 1 : resume] = False
         place, length = np.where(taken, place, starts)[is_reached], np.where(taken, length, widths)[is_reached]
-        pool = np.concatenate([text, self.rules.replacements])
-        return pool[ranges(place, length)], np.repeat(starts[is_reached], length)
+        pool, starts = np.concatenate([text, self.rules.replacements]), starts[is_reached]
+        return pool[ranges(place, length)], np.repeat(starts, length), starts[length == 0].min(initial=len(text))
 
 
 def _squeezed(text: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

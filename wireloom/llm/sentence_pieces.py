@@ -6,9 +6,7 @@ the alignment. The ids are the ones that the library gives for the whole text.
 """
 
 import io
-import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -18,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from wireloom.llm.arrays import as_lists, bounds_of
-from wireloom.llm.normalization import SPACE_MARK, CharacterMap, Normalizer
+from wireloom.llm.arrays import as_lists, bounds_of, runs
+from wireloom.llm.normalization import SPACE, SPACE_MARK, CharacterMap, Normalizer
 from wireloom.llm.workers import map_bytes, prepare
 
 # Field numbers and piece types of the model file, which is a protocol buffer.
@@ -31,8 +29,8 @@ USER_DEFINED, BYTE = 4, 6
 # Later fields override earlier ones, so appending these to a model turns its own normalisation off.
 NO_NORMALIZATION = bytes([NORMALIZER << 3 | 2, 6, CHARACTER_MAP << 3 | 2, 0, ADD_SPACE << 3, 0, SQUEEZE_SPACES << 3, 0])
 
-WORD = re.compile(rb" *[^ ]+| +")
-REMEMBERED_WORDS, LONGEST_REMEMBERED = 400_000, 40
+# The larger a block, the more of its words repeat.
+BLOCK_BYTES = 2**22
 
 TOKENIZED = "ids array<int>, offsets array<int>, decoded string"
 
@@ -48,12 +46,12 @@ def tokenize(documents: DataFrame, model_path: str) -> DataFrame:
 
     def round_trip(texts: list[bytes]) -> pa.Array:
         codec = _codec(model)
-        ids, offsets = zip(*map(codec.encode, texts))
+        ids, offsets = zip(*codec.encode(texts))
         lists = [as_lists(np.concatenate(arrays, dtype=np.int32), list(map(len, arrays))) for arrays in (ids, offsets)]
         decoded = pa.array([codec.decode(row.tolist()) for row in ids], pa.string())
         return pa.StructArray.from_arrays([*lists, decoded], ["ids", "offsets", "decoded"])
 
-    tokens = map_bytes("text", round_trip, TOKENIZED)
+    tokens = map_bytes("text", round_trip, TOKENIZED, BLOCK_BYTES)
     return documents.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
 
 
@@ -90,36 +88,32 @@ class PieceCodec:
         )
         spellings = [piece[PIECE_TEXT].replace(SPACE_MARK, b" ") for piece in pieces]
         self._lengths = np.where([piece.get(PIECE_TYPE) == BYTE for piece in pieces], 1, list(map(len, spellings)))
-        # If no piece reaches into a second word, words can be cut one by one, and most have been seen before.
         self._is_by_word = not any(b" " in spelling.lstrip(b" ") for spelling in spellings)
         self._cutter = SentencePieceProcessor(model_proto=model + NO_NORMALIZATION)
-        self._known = _KnownWords(self._cutter)
         self.decode = SentencePieceProcessor(model_proto=model).decode
 
-    def encode(self, source: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a text's pieces, and the source offsets at which each begins and the last one ends."""
-        normalized, origin = self.normalize(source.decode(errors="replace").encode())
-        words = WORD.findall(normalized) if self._is_by_word else [normalized]
-        ids = np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.int32)
-        lengths = self._lengths[ids]
-        if (unknown := np.flatnonzero(ids == self._cutter.unk_id())).size:
-            spellings = self._cutter.encode(normalized.decode(), out_type=str)
-            lengths[unknown] = [len(spellings[i].encode().replace(SPACE_MARK, b" ")) for i in unknown]
-        return ids, origin[bounds_of(lengths)]
-
-
-class _KnownWords(dict):
-    """The packed ids of the first words met. Common words turn up early, so there is no need to evict any."""
-
-    def __init__(self, cutter: SentencePieceProcessor):
-        super().__init__()
-        self._cut = cutter.encode
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = array("i", self._cut(word)).tobytes()
-        if len(word) <= LONGEST_REMEMBERED and len(self) < REMEMBERED_WORDS:
-            self[word] = ids
-        return ids
+    def encode(self, sources: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, the ids of its pieces, and the source offsets at which each begins and the last one ends."""
+        texts, origins = zip(*(self.normalize(source.decode(errors="replace").encode()) for source in sources))
+        for text, origin, ids in zip(texts, origins, self._cut(texts)):
+            lengths = self._lengths.take(ids)
+            if (unknown := np.flatnonzero(ids == self._cutter.unk_id())).size:
+                spellings = self._cutter.encode(text.decode(), out_type=str)
+                lengths[unknown] = [len(spellings[i].encode().replace(SPACE_MARK, b" ")) for i in unknown]
+            yield ids, origin[bounds_of(lengths)]
+
+    def _cut(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The ids of normalised texts. If no piece reaches into a second word, each distinct word is cut once."""
+        joined, bounds = b"".join(texts), bounds_of(list(map(len, texts)))
+        opens_word = np.zeros(len(joined) + 1, bool)
+        opens_word[runs(np.frombuffer(joined, np.uint8) == SPACE)[0]] = self._is_by_word
+        opens_word[bounds] = True
+        edges = np.flatnonzero(opens_word)
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(joined)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        pieces = pa.array(self._cutter.encode(distinct, num_threads=1), pa.list_(pa.int32())).take(words.indices)
+        return np.split(pieces.flatten().to_numpy(), pieces.offsets.to_numpy()[np.searchsorted(edges, bounds[1:-1])])
 
 
 @lru_cache(maxsize=1)
