@@ -33,10 +33,10 @@ class MaskedModel:
     def fit(
         cls,
         documents: DataFrame,
-        vocabulary_size: int = 8192,
+        vocabulary_size: int = 4096,
         radius: int = 2,
-        width: int = 12,
-        hidden: int = 24,
+        width: int = 8,
+        hidden: int = 16,
         epochs: int = 1,
         merges: int = 3,
         shard_tokens: int = 2_000_000,

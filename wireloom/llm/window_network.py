@@ -2,7 +2,7 @@
 
 The embeddings of the neighbours feed one tanh layer. The output is a softmax in two steps, first over
 classes of similar frequency and then within the class (Mikolov et al., 2011), which is exact at a
-hundredth of the cost of a flat one. A token outside the vocabulary is predicted as "unknown" and then
+small part of the cost of a flat one. A token outside the vocabulary is predicted as "unknown" and then
 spelled out character by character, so that gibberish does not pass for a common word.
 """
 
@@ -16,7 +16,7 @@ from wireloom.llm.vocabulary import Vocabulary
 
 UNKNOWN = 0
 CLASSES = 32
-BATCH_TOKENS = 4096
+BATCH_TOKENS = 8192
 # A small corpus is taken in smaller batches, so that it still gives about so many steps.
 MIN_STEPS = 100
 RATE = 0.1
@@ -96,7 +96,8 @@ class WindowNetwork:
     ) -> np.ndarray:
         """Those of the tokens at some places. ``gradient``, if given, is set to that of their negated sum."""
         layers, order = self._layers(weights), np.argsort(sequence[places])
-        targets, context = sequence[places[order]], sequence[places[order, None] + self._neighbours]
+        targets = sequence.take(places[order])
+        context = sequence.take(places[order, None] + self._neighbours).astype(np.int64)
         inputs = layers["embedding"].take(context, axis=0).reshape(len(places), len(layers["hidden"]))
         state = np.tanh(inputs @ layers["hidden"] + layers["hidden_bias"])
         scores, state_slope = np.zeros(len(places), np.float32), np.zeros_like(state)
@@ -128,9 +129,9 @@ class WindowNetwork:
         if gradient is not None:
             state_slope *= 1 - state * state
             slopes["hidden"][:], slopes["hidden_bias"][:] = inputs.T @ state_slope, state_slope.sum(axis=0)
-            width = layers["embedding"].shape[1]
-            cells = context.reshape(-1, 1).astype(np.int64) * width + np.arange(width)
-            np.add.at(slopes["embedding"].reshape(-1), cells.ravel(), (state_slope @ layers["hidden"].T).ravel())
+            neighbours, input_slope = context.ravel(), (state_slope @ layers["hidden"].T).reshape(context.size, -1)
+            for component, slope in zip(slopes["embedding"].T, input_slope.T):
+                component[:] = np.bincount(neighbours, slope, len(component))
         in_place_order = np.empty_like(scores)
         in_place_order[order] = scores
         return in_place_order
