@@ -135,12 +135,13 @@ def _lattice(codes: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """The symbol and the channel's cost of each arc at each character. An arc that is absent costs infinity."""
     look_alikes = _LOOKS_LIKE.take(codes, axis=1, mode="clip").astype(np.int64)
     symbols = np.column_stack([_symbols(codes, kinds), *look_alikes, np.full(len(codes), BREAK)])
-    opens_run = is_new(np.where(look_alikes[0], look_alikes[0] - LETTER_A + ord("a"), codes))
-    run = np.cumsum(opens_run) - 1
-    # A stretched letter costs the same however long it is, so its repeats share the cost.
-    repeat_cost = STRETCH_COST / np.maximum(np.bincount(run)[run] - 1, 1)
     is_separator = (kinds < DIGIT) & (kinds != NEWLINE)
-    left_out = np.minimum(np.where(opens_run, np.inf, repeat_cost), np.where(is_separator, SEPARATOR_COST, np.inf))
+    left_out = np.where(is_separator, SEPARATOR_COST, np.inf)
+    glyphs = np.flatnonzero(~is_separator | (look_alikes[0] > 0))
+    opens_run = is_new(np.where(look_alikes[0], look_alikes[0] - LETTER_A + ord("a"), codes)[glyphs])
+    repeats, run = glyphs[~opens_run], np.cumsum(opens_run)[~opens_run]
+    # A stretched letter costs the same however long it is, so its repeats share the cost.
+    left_out[repeats] = np.minimum(left_out[repeats], STRETCH_COST / np.bincount(run)[run])
     costs = np.column_stack([np.zeros(len(codes)), *np.where(look_alikes, LOOK_ALIKE_COST, np.inf), left_out])
     return symbols, costs.astype(np.float32)
 

@@ -140,7 +140,8 @@ def _rare_shingle_pairs(texts: DataFrame, likeness: Likeness) -> DataFrame:
     camps = rare.groupBy("shingle", "camp").count().groupBy("shingle").agg(largest)
     seekers = materialize(lookup(rare, camps, ["shingle"], "inner").where(F.col("camp") != F.col("largest")))
     entry = F.struct("id", "camp", "rank", "needed")
-    met = salted_join(seekers.select("shingle", entry.alias("a")), rare.select("shingle", entry.alias("b")), ["shingle"])
+    sides = seekers.select("shingle", entry.alias("a")), rare.select("shingle", entry.alias("b"))
+    met = salted_join(*sides, ["shingle"])
     may_align = F.least("a.rank", "b.rank") >= F.greatest("a.needed", "b.needed")
     pairs = met.where((F.col("a.camp") != F.col("b.camp")) & may_align)
     return pairs.select(F.least("a.id", "b.id").alias("src"), F.greatest("a.id", "b.id").alias("dst")).distinct()
