@@ -40,8 +40,9 @@ CASTS = [
     (
         casts.amount,
         {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "0.004": Decimal(0), "\t2.5e3 ": Decimal(2500)},
-        ["1,000", "", "10000000000000", "9999999999999.995", "NaN", "1e-99999999", "５"],
+        ["1,000", "", "10000000000000", "9999999999999.995", "NaN", "1e99999999", "５"],
     ),
+    (casts.amount, dict.fromkeys(["1e-10000", "-7.5E-99999999", "0e50", ".0e99999999"], Decimal(0)), ["e-99999", "0e"]),
     (
         casts.stored_total,
         {"14872.499999999998": Decimal("14872.50"), "1.25e+16": Decimal(125 * 10**14)},
@@ -70,6 +71,7 @@ def test_anything_but_one_json_object_is_an_all_null_row(spark):
     broken = [None, b"", b"foo", b"null", sound[:-1], sound + b" x", sound + sound, sound + b"," + sound, sound + b"]"]
     broken += [b"[" + sound + b"]", sound.replace(b'"', b"'"), sound.replace(b'"A"', b'"\xff"')]
     broken += [sound.replace(b'"100"', b"NaN"), sound.replace(b'"A"', b'"\\q"')]
+    broken += [sound + b",null] junk", sound + b",{}]", sound.replace(b'"100"', b"01.5"), b"{1.5: 2}"]
     assert parse(spark, *broken) == [NOTHING] * len(broken)
 
 
@@ -82,6 +84,35 @@ def test_a_bad_value_nulls_only_its_own_column(spark):
     assert parse(spark, b" " + json.dumps(fields).encode() + b"\n") == [tuple(expected.values())]
 
 
+def test_a_bare_number_counts_as_its_own_text(spark):
+    bare = b'{"From Account":80012E345, "To\\u0020Account" : 12345678.5,"Payment Format":1.50,"Payment Currency":-0,'
+    bare += b'"Amount Paid":1234567890123.00499,"Receiving Currency":"a,\\"To Account\\":1.50"}'
+    (found,) = parse(spark, bare)
+    assert {name: value for name, value in zip(TRANSFER_COLUMNS, found) if value} == {
+        "from_account": "80012E345",
+        "to_account": "12345678.5",
+        "payment_format": "1.50",
+        "payment_currency": "-0",
+        "amount_paid": Decimal("1234567890123.00"),
+        "receiving_currency": 'a,"To Account":1.50',
+    }
+
+
+def test_a_landed_amount_must_be_a_number_and_stays_exact(spark):
+    expected = {
+        '{"Amount_Received":"12,50","To_Account":"A"}': (None, "A"),
+        '{"Amount\\u005FReceived" : "12.50","To_Account":"B"}': (None, "B"),
+        '{"Amount_Received":1234567890123.00499,"To_Account":1.50}': (Decimal("1234567890123.00"), "1.50"),
+        '{"Amount_Received": 1.005e0,"To_Account":80012E345}': (Decimal("1.01"), "80012E345"),
+        '{"Amount_Received":1e-99999999}': (Decimal(0), None),
+        '{"Amount_Received":1e99999999,"To_Account":"C"}': (None, "C"),
+        '{"To_Bank":4,"Amount_Received":5},null] junk': (None, None),
+    }
+    lines = spark.createDataFrame([(text,) for text in expected], "line_text string")
+    found = rows(parse_landing(lines), "line_text", "amount_received", "to_account")
+    assert {row[0]: row[1:] for row in found} == expected
+
+
 def test_landed_lines_keep_every_cent_and_tell_empty_objects_from_broken_lines(spark):
     row = transfer("A", "", 5, "9999999999999.99")
     texts = [landing_line(row), landing_line(row | {"to_bank": 2**31}), "{}", landing_line(row)[:-1], " ", "7"]

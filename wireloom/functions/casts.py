@@ -12,8 +12,10 @@ ISO_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]"
 INTEGER = r"[+-]?[0-9]++"
 MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 NUMBER = rf"{MANTISSA}(?:[eE]{INTEGER})?"
-# Rounding a number like 1e-99999999 would occupy a task for minutes, so money has short exponents.
+# Rounding a number like 1e-99999999 would occupy a task for minutes. So only short exponents are
+# worked out, and a number with a longer one either overflows or is plainly zero.
 MONEY = rf"{MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?"
+VANISHING = rf"(?:[+-]?(?:0++\.?0*+|\.0++)[eE]{INTEGER}|{MANTISSA}[eE]-0*+[0-9]{{5,}}+)"
 
 
 def is_exactly(text: Column, pattern: str, padding: str = " ") -> Column:
@@ -39,12 +41,12 @@ def bank_id(text: Column) -> Column:
 
 def amount(text: Column) -> Column:
     """An amount of up to 13 whole digits, rounded half away from zero to cents."""
-    return F.when(is_exactly(text, MONEY, padding=r"\s"), text.try_cast(AMOUNT))
+    return _money(text, AMOUNT, padding=r"\s")
 
 
 def stored_total(text: Column) -> Column:
     """A total that was stored as floating-point text, rounded to cents; ``nan`` and ``inf`` are null."""
-    return F.when(is_exactly(text, MONEY), text.try_cast(TOTAL))
+    return _money(text, TOTAL, padding=" ")
 
 
 def label(text: Column) -> Column:
@@ -56,3 +58,8 @@ def from_feed_text(text: Column, sql_type: str) -> Column:
     """A feed field as its column's type. Text fields pass unchanged."""
     parsers = {"timestamp": feed_time, "int": bank_id, AMOUNT: amount, "boolean": label}
     return text if sql_type == "string" else parsers[sql_type](text)
+
+
+def _money(text: Column, sql_type: str, padding: str) -> Column:
+    rounded = F.when(is_exactly(text, MONEY, padding), text.try_cast(sql_type))
+    return F.coalesce(rounded, F.when(is_exactly(text, VANISHING, padding), F.lit(0).cast(sql_type)))

@@ -1,10 +1,18 @@
 """Splitting CSV records and decoding JSON objects held in a text column."""
 
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# The start of a number that Spark spells differently when it is asked for its text.
+RESPELLED_NUMBER = r"\s*+(?:-0|-?[0-9]++[.eE])"
+# A key that no input can know.
+END_KEY = f"end{uuid.uuid4().hex}"
 
 
 def once(value: Column) -> Column:
@@ -35,13 +43,37 @@ def _unquote(token: Column) -> Column:
     return F.when(token.rlike(rf"\A{QUOTED_FIELD}\z"), inner).otherwise(token)
 
 
+def numbers_as_text(json: Column, keys: Iterable[str]) -> Column:
+    """Quote the bare numbers under ``keys``. Spark would pass them through a double, and read 80012E345 as infinity."""
+    return F.regexp_replace(json, rf"({_member_of(keys)})({JSON_NUMBER})", '$1"$2"')
+
+
+def numbers_only(json: Column, keys: Iterable[str]) -> Column:
+    """Make the values under ``keys`` safe to decode as decimals.
+
+    Strings are spoiled, since Spark would read "12,50" as 1250. Huge exponents are shortened, which
+    leaves the outcome as it is and spares minutes of rounding.
+    """
+    member = _member_of(keys)
+    spoiled = F.regexp_replace(json, f'{member}"', "$0?")
+    return F.regexp_replace(spoiled, rf"(?<kept>{member}-?[0-9.]++[eE][+-]?)0*+[0-9]{{5,}}+", "${kept}9999")
+
+
+def _member_of(keys: Iterable[str]) -> str:
+    """A pattern for any of some keys up to its value. JSON allows each character of a key to be escaped."""
+    spellings = ("".join(rf"(?:\Q{sign}\E|\\u(?i:{ord(sign):04x}))" for sign in key) for key in keys)
+    return rf'[{{,]\s*+"(?:{"|".join(spellings)})"\s*+:\s*+'
+
+
 def with_json_object(rows: DataFrame, name: str, text: Column, object_type: str) -> DataFrame:
     """Add ``text`` decoded as a struct or map; it is null unless the text is exactly one JSON object.
 
     ``from_json`` stops reading after the first value, and gives the same struct for broken text as
-    for ``{}``. Decoding ``[text,null]`` exposes both, since the final null is reached only if the
-    text is sound. A value of the wrong type still nulls just its own field.
+    for ``{}``. Decoding an array of the text and a marker exposes both, since the marker is reached
+    only if the text is sound. A value of the wrong type still nulls just its own field.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    decoded = rows.withColumn(name, once(F.from_json(wrapped, f"array<{object_type}>", STRICT_JSON)))
-    return decoded.withColumn(name, F.when((F.size(name) == 2) & F.get(name, 1).isNull(), F.get(name, 0)))
+    marked_type = object_type.replace("struct<", f"struct<{END_KEY}: string, ", 1)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{END_KEY}":""}}]'))
+    decoded = rows.withColumn(name, once(F.from_json(wrapped, f"array<{marked_type}>", STRICT_JSON)))
+    value = F.get(name, 0) if marked_type == object_type else F.get(name, 0).dropFields(END_KEY)
+    return decoded.withColumn(name, F.when(F.get(name, 1)[END_KEY].isNotNull(), value))

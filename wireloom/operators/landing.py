@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.casts import iso_time
-from wireloom.functions.text import with_json_object
-from wireloom.schema import FIELDS, TRANSFER_COLUMNS
+from wireloom.functions.text import RESPELLED_NUMBER, numbers_as_text, numbers_only, with_json_object
+from wireloom.schema import AMOUNT, FIELDS, TRANSFER_COLUMNS
 
 WRITE_OPTIONS = {"timeZone": "UTC", "ignoreNullFields": "true"}
+AMOUNT_KEYS = [field.landing_key for field in FIELDS if field.sql_type == AMOUNT]
+TEXT_KEYS = [field.landing_key for field in FIELDS if field.sql_type == "string"]
 
 
 def with_landing_names(transfers: DataFrame) -> DataFrame:
@@ -20,14 +22,22 @@ def with_landing_names(transfers: DataFrame) -> DataFrame:
 def parse_landing(lines: DataFrame, columns: Sequence[str] = TRANSFER_COLUMNS) -> DataFrame:
     """Add the transfer ``columns`` and the flag ``is_broken`` to every line that is not blank.
 
-    The schema is fixed, because inference would cost a pass and turn amounts into floats. A broken
-    line, one that is not a JSON object, has nulls in all transfer columns.
+    The schema is fixed, because inference would cost a pass and turn amounts into floats. An amount
+    must be a JSON number. A broken line, one that is not a JSON object, has nulls in all transfer columns.
     """
     fields = [field for field in FIELDS if field.column in columns]
     members = ", ".join(f"{f.landing_key}: {'string' if f.column == 'ts' else f.sql_type}" for f in fields)
     text = F.col("line_text")
-    decoded = with_json_object(lines.where(text.rlike(r"\S")), "fields", text, f"struct<{members}>")
+    decoded = with_json_object(lines.where(text.rlike(r"\S")), "fields", _exact(text), f"struct<{members}>")
     values = {field.column: F.col("fields")[field.landing_key] for field in fields}
     if "ts" in values:
         values["ts"] = iso_time(values["ts"])
     return decoded.withColumns({**values, "is_broken": F.col("fields").isNull()}).drop("fields")
+
+
+def _exact(line: Column) -> Column:
+    """Rewrite the rare line that Spark would misread. As a rule, the amounts alone are fractions, and plain ones."""
+    amount = rf'(?:{"|".join(AMOUNT_KEYS)})":'
+    odd_member = rf":(?:(?<=\s:)|(?={RESPELLED_NUMBER})(?<!{amount})|(?<={amount})(?!-?[0-9.]++[,}}]))"
+    is_odd = line.contains("\\u") | line.rlike(odd_member)
+    return F.when(is_odd, numbers_only(numbers_as_text(line, TEXT_KEYS), AMOUNT_KEYS)).otherwise(line)

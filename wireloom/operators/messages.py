@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.casts import from_feed_text
 from wireloom.functions.logic import all_of, any_of
-from wireloom.functions.text import with_json_object
+from wireloom.functions.text import RESPELLED_NUMBER, numbers_as_text, with_json_object
 from wireloom.schema import FIELDS, TEXT_COLUMNS, TRANSFER_COLUMNS
 
 
@@ -27,8 +27,10 @@ def decode_payload(messages: DataFrame) -> DataFrame:
 
 def decode_fields(payloads: DataFrame, columns: Sequence[str] = TRANSFER_COLUMNS) -> DataFrame:
     """Replace ``payload`` with ``fields``, a struct of text under the feed's keys. Other keys are ignored."""
-    wanted = ", ".join(f"`{field.message_key}`: string" for field in FIELDS if field.column in columns)
-    return with_json_object(payloads, "fields", F.col("payload"), f"struct<{wanted}>").drop("payload")
+    keys, payload = [field.message_key for field in FIELDS if field.column in columns], F.col("payload")
+    exact = F.when(payload.rlike(f":{RESPELLED_NUMBER}"), numbers_as_text(payload, keys)).otherwise(payload)
+    wanted = ", ".join(f"`{key}`: string" for key in keys)
+    return with_json_object(payloads, "fields", exact, f"struct<{wanted}>").drop("payload")
 
 
 def flatten_fields(decoded: DataFrame) -> DataFrame:
