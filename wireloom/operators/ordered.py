@@ -24,22 +24,18 @@ def top_k(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], k:
 
 
 def running_totals(rows: DataFrame, key: Sequence[str], order: Sequence[str], **values: Column) -> DataFrame:
-    """Add the sum of each value up to and including the row; summing 1 numbers the rows.
+    """Add the sum of each value up to and including the row; summing 1 numbers the rows."""
+    return _running(rows, key, order, values, F.sum, _plus)
 
-    Small groups take a plain window, and busy ones ``running_totals_in_ranges``.
-    """
-    busy = busy_keys(rows, key)
-    so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {name: F.sum(value).over(so_far) for name, value in values.items()}
-    small = rows.where(~busy.matches(*key)).withColumns(sums)
-    if not busy:
-        return small
-    return small.unionByName(running_totals_in_ranges(rows.where(busy.matches(*key)), key, order, **values))
+
+def running_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str], **values: Column) -> DataFrame:
+    """Add the greatest of each value up to and including the row."""
+    return _running(rows, key, order, values, F.max, F.greatest)
 
 
 def running_totals_in_ranges(rows: DataFrame, key: Sequence[str], order: Sequence[str], **values: Column) -> DataFrame:
     """Running totals for the groups that ``busy_keys`` found, or for the whole table if ``key`` is empty."""
-    return _scan(rows, key, order, values, F.sum, Window.currentRow, lambda near, far: near + or_zero(far))
+    return _scan(rows, key, order, values, F.sum, Window.currentRow, _plus)
 
 
 def greatest_before(rows: DataFrame, order: Sequence[str], **values: Column) -> DataFrame:
@@ -70,6 +66,28 @@ def _middle(size: Column) -> Column:
     return F.shiftright(size + 1, 1)
 
 
+def _plus(near: Column, far: Column) -> Column:
+    return near + or_zero(far)
+
+
+def _running(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    values: Mapping[str, Column],
+    aggregate: Callable[[Column | str], Column],
+    merge: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Small groups take a plain window, and busy ones are scanned in ranges."""
+    busy = busy_keys(rows, key)
+    so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    small = rows.where(~busy.matches(*key)).withColumns({name: aggregate(values[name]).over(so_far) for name in values})
+    if not busy:
+        return small
+    large = _scan(rows.where(busy.matches(*key)), key, order, values, aggregate, Window.currentRow, merge)
+    return small.unionByName(large)
+
+
 def _scan(
     rows: DataFrame,
     key: Sequence[str],

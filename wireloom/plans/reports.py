@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wireloom.operators import accounts, currency, sketches, volumes
+from wireloom.operators import accounts, allocation, currency, sketches, volumes
 from wireloom.runtime.scratch import new_folder
 from wireloom.sinks.tables import MergeTable
 from wireloom.sources import dataset
@@ -38,6 +38,11 @@ def account_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.ledger(dataset.transfers(spark, data_dir))
 
 
+def allocate_payments_to_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute each payment to the receipts that funded it, oldest first, to show whose money went where."""
+    return allocation.oldest_first(dataset.transfers(spark, data_dir))
+
+
 def top_accounts_by_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 20 accounts with the greatest totals for each direction and currency."""
     return accounts.largest_accounts(dataset.transfers(spark, data_dir))
