@@ -44,7 +44,7 @@ def job_options(arguments: argparse.Namespace) -> dict[str, Any]:
     feed = None
     if given.get("kafka"):
         feed = KafkaFeed(*arguments.kafka, given.get("kafka_partitions", 1), dict(arguments.kafka_option))
-    options = {"output_dir": given.get("output"), "feed": feed}
+    options = {"output_dir": given.get("output"), "feed": feed, "file_name": given.get("file")}
     if "start" in given:
         start = int(arguments.start) if arguments.start.isdigit() else arguments.start
         options["subscription"] = Subscription(feed, start, arguments.every)
@@ -65,6 +65,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--conf", help="a Spark setting", **settings)
     if "output_dir" in accepted:
         command.add_argument("--output", help="keep tables and progress in this folder; reuse it to resume")
+    if "file_name" in accepted:
+        command.add_argument("--file", help="give this one extract as a table with its own columns")
     if "subscription" in accepted or "feed" in accepted:
         command.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="use a Kafka topic as the feed")
         command.add_argument("--kafka-option", help="an option of Spark's Kafka connector", **settings)

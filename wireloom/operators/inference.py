@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.casts import INTEGER, NUMBER, is_exactly
 from wireloom.functions.logic import or_zero
-from wireloom.functions.text import csv_fields, with_json_object
+from wireloom.functions.text import csv_fields, once, with_json_object
 from wireloom.operators.extracts import data_lines, header_lines
+from wireloom.operators.skew import sized_lookup
 from wireloom.runtime.scratch import materialize
 
 CSV_KINDS = ("integer", "float", "text")
+# The column in which a value of each type is shown.
+VALUE_COLUMNS = {"bigint": "integer_value", "double": "float_value", "string": "text_value"}
 
 
 def csv_column_types(lines: DataFrame) -> DataFrame:
@@ -37,6 +40,25 @@ def csv_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def csv_cells(lines: DataFrame) -> DataFrame:
+    """Every value of every file under its own header and type, as one row per data line and header field."""
+    split = data_lines(lines).select("file_name", "line_no", once(csv_fields(F.col("line_text"))).alias("fields"))
+    cells = sized_lookup(split, _csv_layouts(lines), ["file_name"], "inner").select(*split.columns, F.inline("layout"))
+    text = F.get("fields", F.col("position") - 1)
+    values = {name: F.when(F.col("inferred_type") == kind, _typed(text, kind)) for kind, name in VALUE_COLUMNS.items()}
+    return cells.withColumns(values).drop("fields")
+
+
+def csv_table(lines: DataFrame, file_name: str) -> DataFrame:
+    """The data lines of one file, with the columns that its header names and the types that its values need."""
+    own = lines.where(F.col("file_name") == file_name)
+    found = _csv_layouts(own).first()
+    if found is None:
+        raise ValueError(f"there is no extract {file_name!r} with a header")
+    split = data_lines(own).select(once(csv_fields(F.col("line_text"))).alias("fields"))
+    return split.select(*(_typed(F.get("fields", at - 1), kind).alias(name) for at, name, kind in found["layout"]))
+
+
 def json_field_types(lines: DataFrame) -> DataFrame:
     """For each top-level key of the lines that are JSON objects, its type and how often it has no value."""
     decoded = with_json_object(lines, "object", F.col("line_text"), "map<string, variant>")
@@ -69,6 +91,30 @@ def json_field_types(lines: DataFrame) -> DataFrame:
     return fields.where(F.col("field_name").isNotNull()).withColumn("n_missing", n_missing).drop("n_first")
 
 
+def _csv_layouts(lines: DataFrame) -> DataFrame:
+    """Each file's ``layout``: the position, name and type of its columns.
+
+    An empty name becomes ``Unnamed: N``. Repeats get the next of ``.1``, ``.2`` and so on that the header lacks.
+    """
+    written = F.nvl(F.nullif("header_name", F.lit("")), F.format_string("Unnamed: %d", F.col("position") - 1))
+    columns = F.sort_array(F.collect_list(F.struct("position", written.alias("column_name"), "inferred_type")))
+    layouts = csv_column_types(lines).groupBy("file_name").agg(columns.alias("layout"))
+    names = F.col("layout.column_name")
+
+    def renamed(column: Column, index: Column) -> Column:
+        name = column["column_name"]
+        n_earlier = F.size(F.filter(F.slice(names, 1, index), lambda other: other == name))
+        numbered = F.transform(names, lambda _, n: F.format_string("%s.%d", name, n + 1))
+        unique = F.when(n_earlier == 0, name).otherwise(F.get(F.array_except(numbered, names), n_earlier - 1))
+        return column.withField("column_name", unique)
+
+    return layouts.withColumn("layout", F.transform("layout", renamed))
+
+
+def _typed(text: Column, sql_type: str) -> Column:
+    return F.nullif(text, F.lit("")).try_cast(sql_type)
+
+
 def _csv_kind(value: Column) -> Column:
     return (
         F.when(F.trim(value) == "", "missing")

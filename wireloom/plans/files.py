@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wireloom.functions.times import utc_date
 from wireloom.operators import extracts, inference, messages
 from wireloom.operators.landing import parse_landing
+from wireloom.operators.ordered import running_totals
 from wireloom.operators.quality import blank_to_null
 from wireloom.runtime.scratch import materialize, new_folder
 from wireloom.schema import TRANSFER_COLUMNS, TRANSFER_SCHEMA
@@ -13,7 +14,7 @@ from wireloom.sinks.tables import DailyTable
 from wireloom.sinks.text_files import write_split_files
 from wireloom.sources import dataset
 from wireloom.sources.feed import Feed
-from wireloom.sources.text_files import read_split_files
+from wireloom.sources.text_files import read_numbered_lines, with_line_numbers
 
 
 def feed_csv_to_messages(
@@ -24,8 +25,9 @@ def feed_csv_to_messages(
     Values are sent as the text they are, so that consumers alone decide what is valid. Returns the
     eleven texts of every message in the feed.
     """
-    feed = feed or dataset.feed(output_dir or new_folder(spark))
-    feed.publish(dataset.csv_lines(spark, data_dir), extracts.as_messages)
+    output_dir = output_dir or new_folder(spark)
+    feed = feed or dataset.feed(output_dir)
+    feed.publish(dataset.csv_lines(spark, data_dir), extracts.as_messages, f"{output_dir}/published_files")
     fields = messages.flatten_fields(messages.decode_fields(messages.decode_payload(feed.read(spark))))
     return messages.normalize_names(fields).select(*TRANSFER_COLUMNS).withColumnRenamed("ts", "ts_text")
 
@@ -36,14 +38,36 @@ def sort_csv_by_time(spark: SparkSession, data_dir: str, output_dir: str | None
     Extracts are days out of order while the fact load waits only an hour, so feeding them as they
     are would lose transfers. Returns the rows of the written copies with their ``position``.
     """
-    folder = f"{output_dir or new_folder(spark)}/sorted_extracts"
-    write_split_files(extracts.sorted_copy_lines(dataset.csv_lines(spark, data_dir)), folder, extracts.SORTED_ORDER)
-    records = blank_to_null(extracts.text_records(read_split_files(spark, folder)))
+    records = blank_to_null(extracts.text_records(_sorted_copies(spark, data_dir, output_dir or new_folder(spark))))
     source = extracts.source_name("file_name").alias("file_name")
     position = (F.col("line_no") - 1).alias("position")
     return records.select(source, position, *TRANSFER_COLUMNS).withColumnRenamed("ts", "ts_text")
 
 
+def sort_and_feed_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a time-ordered copy of each CSV extract and publish the copies, so that no transfer arrives late.
+
+    Returns the transfer in each published message, with its extract and its ``position`` among that
+    extract's messages.
+    """
+    output_dir = output_dir or new_folder(spark)
+    feed = dataset.feed(output_dir)
+    feed.publish(_sorted_copies(spark, data_dir, output_dir), extracts.as_messages)
+    received = running_totals(feed.published(spark).read(), ["file_name"], ["msg_offset"], position=F.lit(1))
+    source = extracts.source_name("file_name").alias("file_name")
+    return blank_to_null(messages.parse_messages(received)).select(source, "position", *TRANSFER_COLUMNS)
+
+
+def load_csv_by_header(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
+    """Load CSV extracts without a schema, each under its own header and with the types that all its values need.
+
+    With ``file_name``, returns that extract as a table. Files may differ in layout, so otherwise it
+    returns one row for each value of each file.
+    """
+    lines = dataset.csv_lines(spark, data_dir)
+    return inference.csv_cells(lines) if file_name is None else inference.csv_table(lines, file_name)
+
+
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of each column of each CSV extract, with counts of the values that decide it."""
     return inference.csv_column_types(dataset.csv_lines(spark, data_dir))
@@ -67,13 +91,23 @@ def compact_landing_zone(spark: SparkSession, data_dir: str, output_dir: str | N
         day=F.col("transfer_date"),
         additive=True,
     )
-    lines = store.unseen(dataset.landing_lines(spark, data_dir, numbered=True))
+    lines = dataset.landing_lines(spark, data_dir, store.unseen)
     if not lines.isEmpty():
-        is_broken = F.col("is_broken")
-        parsed = materialize(parse_landing(lines).withColumn("line_text", F.when(is_broken, F.col("line_text"))))
+        # Blank lines are carried along as empty objects, because they count when the broken ones are numbered.
+        is_blank, is_broken = ~F.col("line_text").rlike(r"\S"), F.col("is_broken")
+        filled = lines.withColumns({"is_blank": is_blank, "line_text": F.nvl(F.when(is_blank, "{}"), "line_text")})
+        parsed = materialize(parse_landing(filled).withColumn("line_text", F.when(is_broken, F.col("line_text"))))
+        numbered = parsed if "line_no" in parsed.columns else with_line_numbers(parsed)
         store.commit(
-            parsed.where(~is_broken).withColumn("transfer_date", utc_date("ts")),
-            merged=lines,
-            quarantine=parsed.where(is_broken).select("file_name", "line_no", "line_text"),
+            parsed.where(~is_broken & ~F.col("is_blank")).withColumn("transfer_date", utc_date("ts")),
+            merged=parsed,
+            quarantine=numbered.where(is_broken).select("file_name", "line_no", "line_text"),
         )
     return store.read()
+
+
+def _sorted_copies(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write the sorted copies, and read their lines back as those of any extracts."""
+    folder = f"{output_dir}/{dataset.SORTED_EXTRACTS}"
+    write_split_files(extracts.sorted_copy_lines(dataset.csv_lines(spark, data_dir)), folder, extracts.SORTED_ORDER)
+    return read_numbered_lines(spark, folder)

@@ -1,6 +1,6 @@
 """What the jobs in ``files`` return, in DuckDB SQL."""
 
-from wireloom.plans.inputs_sql import COLUMNS, CSV_FIELDS, CSV_TEXTS, LANDED, LANDING_OBJECTS, NUMBER
+from wireloom.plans.inputs_sql import COLUMNS, CSV_FIELDS, CSV_TEXTS, LANDED, LANDING_OBJECTS, NUMBER, typed
 from wireloom.schema import TRANSFER_COLUMNS
 
 PUBLISHED_TEXTS = f"select ts as ts_text, {', '.join(TRANSFER_COLUMNS[1:])} from {CSV_TEXTS}"
@@ -10,6 +10,8 @@ select file_name, row_number() over (partition by file_name order by nullif(ts,
     nullif(ts, '') as ts_text, {", ".join(f"nullif({name}, '') as {name}" for name in TRANSFER_COLUMNS[1:])}
 from {CSV_TEXTS}"""
 
+FED_IN_ORDER = f"select * from {typed(f'(select * rename (ts_text as ts) from ({SORTED_COPIES}))')}"
+
 CSV_COLUMN_TYPES = rf"""
 with lines as {CSV_FIELDS},
 headers as (
@@ -35,6 +37,24 @@ select file_name, position, header_name,
     n_missing, n_integer, n_float, n_text
 from counts"""
 
+CSV_CELLS = f"""
+with written as (
+    select *, coalesce(nullif(header_name, ''), 'Unnamed: ' || (position - 1)) as name from ({CSV_COLUMN_TYPES})),
+copies as (
+    select *, row_number() over (partition by file_name, name order by position) - 1 as n_earlier,
+        list(name) over (partition by file_name) as names
+    from written),
+named as (
+    select *, if(n_earlier = 0, name, list_filter(
+        list_transform(range(len(names)), lambda n: name || '.' || (n + 1)),
+        lambda other: not list_contains(names, other))[n_earlier]) as column_name
+    from copies)
+select file_name, line_no, position, column_name, inferred_type,
+    if(inferred_type = 'bigint', try_cast(fields[position] as bigint), null) as integer_value,
+    if(inferred_type = 'double', try_cast(fields[position] as double), null) as float_value,
+    if(inferred_type = 'string', nullif(fields[position], ''), null) as text_value
+from {CSV_FIELDS} join named using (file_name) where line_no <> 1"""
+
 LANDING_FIELD_TYPES = f"""
 with objects as (select doc from {LANDING_OBJECTS} where doc is not null),
 members as (select m.key as field_name, nullif(m.type, 'NULL') as kind, m.value from objects, json_each(doc) m)

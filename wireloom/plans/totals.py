@@ -63,7 +63,7 @@ def merge_account_totals(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     output_dir = output_dir or new_folder(spark)
     table = MergeTable(spark, f"{output_dir}/account_totals", totals.MERGED_TOTALS_SCHEMA)
-    lines = table.unseen(dataset.landing_lines(spark, data_dir))
+    lines = dataset.landing_lines(spark, data_dir, table.unseen)
     flows = totals.keyed_flows(parse_landing(lines, [*PAIR, *AMOUNTS]))
     if not table.commits():
         stored = totals.parse_stored_totals(dataset.account_total_lines(spark, data_dir))

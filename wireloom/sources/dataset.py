@@ -1,11 +1,11 @@
 """The inputs of a data folder.
 
 Every input may be a Parquet table ``<name>.parquet``. The three text inputs may instead be the plain
-files themselves: CSV extracts in ``extracts/``, JSON lines in ``landing/``, and keyed totals in
-``account_total_in/`` and ``account_total_out/``.
+files themselves: CSV extracts in ``extracts/`` or else ``sorted_extracts/``, JSON lines in ``landing/``,
+and keyed totals in ``account_total_in/`` and ``account_total_out/``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from wireloom import schema
 from wireloom.runtime import folders
 from wireloom.sources.feed import FolderFeed
-from wireloom.sources.text_files import read_lines, read_numbered_lines
+from wireloom.sources.text_files import chosen_files, read_lines, read_numbered_lines, read_placed_lines
+
+SORTED_EXTRACTS = "sorted_extracts"
 
 
 def transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,15 +44,23 @@ def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{data_dir}/csv_lines.parquet"
     if folders.exists(spark, table):
         return spark.read.schema(schema.LINE_SCHEMA).parquet(table)
-    return read_numbered_lines(spark, f"{data_dir}/extracts")
+    extracts, copies = f"{data_dir}/extracts", f"{data_dir}/{SORTED_EXTRACTS}"
+    has_only_copies = folders.exists(spark, copies) and not folders.exists(spark, extracts)
+    return read_numbered_lines(spark, copies if has_only_copies else extracts)
+
 
+def landing_lines(
+    spark: SparkSession, data_dir: str, choose: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The lines of the landing folder. Those of plain files have no ``line_no`` yet.
 
-def landing_lines(spark: SparkSession, data_dir: str, numbered: bool = False) -> DataFrame:
-    """The lines of the landing folder. Numbering plain files takes a second pass, so it is optional."""
-    table = f"{data_dir}/landing_lines.parquet"
+    ``choose`` filters rows by their ``file_name``. Plain files that it rejects are never opened.
+    """
+    table, folder = f"{data_dir}/landing_lines.parquet", f"{data_dir}/landing"
     if folders.exists(spark, table):
-        return spark.read.schema(schema.LINE_SCHEMA).parquet(table)
-    return (read_numbered_lines if numbered else read_lines)(spark, f"{data_dir}/landing")
+        lines = spark.read.schema(schema.LINE_SCHEMA).parquet(table)
+        return choose(lines) if choose else lines
+    return read_placed_lines(spark, chosen_files(spark, folder, choose)) if choose else read_lines(spark, folder)
 
 
 def account_total_lines(spark: SparkSession, data_dir: str, sides: Sequence[schema.Side] = schema.SIDES) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.times import utc_date
 from wireloom.operators.skew import sized_lookup, use_idle_cores
+from wireloom.runtime.scratch import materialize
 from wireloom.runtime.session import shuffle_partitions
 from wireloom.schema import MESSAGE_SCHEMA
 from wireloom.sinks.tables import AppendTable
@@ -32,6 +33,8 @@ class FolderFeed:
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    ARRIVAL_ORDER = ("msg_offset",)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message published so far."""
         return use_idle_cores(self._scan(spark), ["msg_offset"])
@@ -48,13 +51,13 @@ class FolderFeed:
         first = self._end_at_first_start(spark, checkpoint) if start == LATEST else int(start)
         return messages.where(F.col("msg_offset") >= first)
 
-    def publish(self, lines: DataFrame, encode: Encoder) -> None:
+    def publish(self, lines: DataFrame, encode: Encoder, ledger: str | None = None) -> None:
         """Append the messages of files not yet published, with offsets that rise in line order.
 
         The sort is by range, so a large file is spread over many tasks. Consumers see all of the new
-        messages or none.
+        messages or none. Each is stored with its file's name, so no ``ledger`` is needed.
         """
-        table = AppendTable(lines.sparkSession, self.path, f"{MESSAGE_SCHEMA}, file_name string")
+        table = self.published(lines.sparkSession)
         first_offset = 0
         if table.commits():
             lines = sized_lookup(lines, table.read().select("file_name").distinct(), ["file_name"], "left_anti")
@@ -63,6 +66,10 @@ class FolderFeed:
         stamps = {"msg_offset": F.monotonically_increasing_id() + first_offset, "broker_ts": F.current_timestamp()}
         table.append(messages.withColumns(stamps))
 
+    def published(self, spark: SparkSession) -> AppendTable:
+        """The published messages, each with the ``file_name`` that it came from."""
+        return AppendTable(spark, self.path, f"{MESSAGE_SCHEMA}, file_name string")
+
     def _scan(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
@@ -78,7 +85,7 @@ class FolderFeed:
 class KafkaFeed:
     """A feed in a Kafka topic. It needs Spark's ``spark-sql-kafka`` connector on the class path.
 
-    ``partitions`` is how many of the topic's partitions a producer writes to at the same time.
+    ``partitions`` is how many of the topic's partitions the published files are spread over.
     """
 
     servers: str
@@ -88,6 +95,8 @@ class KafkaFeed:
 
     # Kafka counts offsets per partition. The partition goes above this many bits to make them unique.
     OFFSET_BITS = 48
+    # Offsets therefore order the messages of one partition only.
+    ARRIVAL_ORDER = ("broker_ts", "msg_offset")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message that the topic retains."""
@@ -97,10 +106,18 @@ class KafkaFeed:
         """Stream the topic. The connector itself records the starting point in the query's checkpoint."""
         return self.as_messages(spark.readStream.format("kafka").options(**self.consumer_options(start)).load())
 
-    def publish(self, lines: DataFrame, encode: Encoder) -> None:
-        """Send unkeyed records, each at least once."""
-        writer = self.as_records(lines, encode).write.format("kafka")
-        writer.options(**self._connection(), topic=self.topic).save()
+    def publish(self, lines: DataFrame, encode: Encoder, ledger: str) -> None:
+        """Send the files that the table at ``ledger`` does not name yet, and then name them there.
+
+        A rerun sends nothing twice. Only a run that fails while sending does, as Spark cannot take records back.
+        """
+        sent = AppendTable(lines.sparkSession, ledger, "file_name string")
+        new_files = materialize(lines.select("file_name").distinct().join(sent.read(), "file_name", "left_anti"))
+        self.send(self.as_records(sized_lookup(lines, new_files, ["file_name"], "left_semi"), encode))
+        sent.append(new_files)
+
+    def send(self, records: DataFrame) -> None:
+        records.write.format("kafka").options(**self._connection(), topic=self.topic).save()
 
     def consumer_options(self, start: str | int) -> dict[str, str]:
         """``start`` is any ``startingOffsets`` text, or a number for a topic with one partition."""
@@ -116,9 +133,11 @@ class KafkaFeed:
         )
 
     def as_records(self, lines: DataFrame, encode: Encoder) -> DataFrame:
-        """Each partition gets one producer and one consecutive range of lines, so offsets rise in line order."""
-        messages = encode(_in_line_order(lines, self.partitions))
-        return messages.select(F.spark_partition_id().alias("partition"), F.col("msg_value").alias("value"))
+        """Unkeyed records. Files are sent side by side, each by one task to one partition, which keeps its order."""
+        by_file = lines.repartition(shuffle_partitions(lines.sparkSession), "file_name")
+        messages = encode(by_file.sortWithinPartitions("file_name", "line_no"))
+        partition = F.pmod(F.hash("file_name"), F.lit(self.partitions))
+        return messages.select(partition.alias("partition"), F.col("msg_value").alias("value"))
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}

@@ -4,56 +4,77 @@ Large files are read in parallel blocks. Line numbers come from counting the lin
 so no file has to pass through one task.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wireloom.runtime import folders
-from wireloom.runtime.scratch import broadcast_if_small, materialize, no_rows
-from wireloom.schema import LINE_SCHEMA
+from wireloom.runtime.scratch import broadcast_if_small, materialize
 
 BLOCK = ("part", "block_start")
+SPLIT_PREFIX = "file_name="
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file or a folder, without line numbers, in one pass."""
-    return spark.read.text(path).select(_own_name().alias("file_name"), F.col("value").alias("line_text"))
-
+    return read_placed_lines(spark, path).select("file_name", "line_text")
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file or a folder, numbered from 1 within each file."""
-    return _numbered(spark.read.text(path), _own_name())
 
+def read_placed_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines in one pass, with the columns from which ``with_line_numbers`` can number them later."""
+    return _placed(spark.read.text(paths), _decoded(F.col("_metadata.file_name")))
 
-def read_split_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that ``write_split_files`` stored, each numbered straight through its parts."""
-    if not folders.children(spark, folder, "file_name="):
-        return no_rows(spark, LINE_SCHEMA)
-    parts = spark.read.schema("value string, file_name string").text(folder, lineSep="\n")
-    return _numbered(parts, F.col("file_name"))
 
-
-def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files of unknown layout, with columns named by their header and typed by a pass over all values."""
-    return spark.read.csv(path, header=True, inferSchema=True, escape='"')
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a file or a folder, numbered from 1 within each file.
+
+    A subfolder that ``write_split_files`` stored counts as one file, numbered straight through its parts.
+    """
+    names = [name for name in folders.children(spark, path) if not name.startswith(("_", "."))]
+    split = [name for name in names if name.startswith(SPLIT_PREFIX)]
+    if not split:
+        return with_line_numbers(materialize(read_placed_lines(spark, path)))
+    parent = F.regexp_extract("_metadata.file_path", rf"/{SPLIT_PREFIX}([^/]*)/[^/]*\z", 1)
+    parts = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(parent != "")
+    # The name was escaped once to make the folder, and again to report its path.
+    lines = _placed(parts, _decoded(_decoded(parent)))
+    if len(split) < len(names):
+        whole = spark.read.text(path, recursiveFileLookup=True).where(parent == "")
+        lines = lines.union(_placed(whole, _decoded(F.col("_metadata.file_name"))))
+    return with_line_numbers(materialize(lines))
+
+
+def with_line_numbers(stored: DataFrame) -> DataFrame:
+    """Number placed lines. They must be stored, as a second scan could cut other blocks if the cores change."""
+    blocks = stored.groupBy("file_name", *BLOCK).agg(F.count("*").alias("size"), F.max("row_id").alias("last_id"))
+    in_file = Window.partitionBy("file_name").orderBy(F.length("part"), *BLOCK)
+    shift = F.sum("size").over(in_file) - F.col("last_id")
+    shifts = broadcast_if_small(blocks.select(*BLOCK, shift.alias("shift")))
+    others = stored.drop("file_name", "row_id", *BLOCK).columns
+    line_no = F.col("row_id") + F.col("shift")
+    return stored.join(shifts, list(BLOCK)).select("file_name", line_no.alias("line_no"), *others)
 
 
-def _own_name() -> Column:
-    # Spark reports the name percent-encoded, but leaves a plus sign as it is.
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+def chosen_files(spark: SparkSession, folder: str, choose: Callable[[DataFrame], DataFrame]) -> list[str]:
+    """The paths of those files of a folder that ``choose`` keeps, going by ``file_name``. None is opened."""
+    listing = spark.createDataFrame([(uri,) for uri in spark.read.text(folder).inputFiles()], "uri string")
+    named = listing.select(_decoded(F.col("uri")).alias("path"))
+    chosen = choose(named.withColumn("file_name", F.substring_index("path", "/", -1)))
+    # Spark takes each path as a pattern.
+    return [path for (path,) in chosen.select(F.regexp_replace("path", r"[*?\[\]{}\\]", r"\\$0")).collect()]
 
 
-def _numbered(text: DataFrame, file_name: Column) -> DataFrame:
-    """The lines are stored first. A second scan could cut other blocks, since their size depends on the cores."""
-    scanned = text.select(
+def _placed(text: DataFrame, file_name: Column) -> DataFrame:
+    return text.select(
         file_name.alias("file_name"),
+        F.col("value").alias("line_text"),
         F.col("_metadata.file_path").alias("part"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line_text"),
+        F.monotonically_increasing_id().alias("row_id"),
     )
-    lines = materialize(scanned.withColumn("row_id", F.monotonically_increasing_id()))
-    blocks = lines.groupBy("file_name", *BLOCK).agg(F.count("*").alias("size"), F.max("row_id").alias("last_id"))
-    in_file = Window.partitionBy("file_name").orderBy(F.length("part"), *BLOCK)
-    shift = F.sum("size").over(in_file) - F.col("last_id")
-    shifts = broadcast_if_small(blocks.select(*BLOCK, shift.alias("shift")))
-    line_no = F.col("row_id") + F.col("shift")
-    return lines.join(shifts, list(BLOCK)).select("file_name", line_no.alias("line_no"), "line_text")
+
+
+def _decoded(name: Column) -> Column:
+    # Spark reports paths percent-encoded, but leaves a plus sign as it is.
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
