@@ -11,7 +11,7 @@ from tests.support import at, in_order, landing_line, numbered, rows, transfer
 from wireloom.plans import end_to_end, files, totals, warehouse
 from wireloom.runtime.session import changed_settings
 from wireloom.sources import dataset
-from wireloom.sources.text_files import read_inferred_csv, read_numbered_lines
+from wireloom.sources.text_files import read_numbered_lines
 
 # Made up for the tests. The header names both accounts alike, and the last three lines are faulty.
 EXTRACT = """\
@@ -64,11 +64,29 @@ def test_line_numbers_hold_when_the_file_would_now_be_split_differently(spark, t
         assert rows(lines) == numbered(texts)
 
 
-def test_types_of_an_unknown_csv_are_inferred(spark, tmp_path):
-    write(tmp_path, "a.csv", 'n,share,note\n1,0.5,"a ""b"""\n2,1,c\n')
-    table = read_inferred_csv(spark, str(tmp_path))
-    assert table.dtypes == [("n", "int"), ("share", "double"), ("note", "string")]
-    assert rows(table) == [(1, 0.5, 'a "b"'), (2, 1.0, "c")]
+def test_each_extract_is_typed_under_its_own_header(spark, tmp_path):
+    write(tmp_path / "extracts", "march.csv", EXTRACT)
+    data_dir = write(tmp_path / "extracts", "other.csv", 'n,n,,n.1,n\n 010 ,0.5,"a ""b""", ,1,surplus\n2,1e1, \n')
+    march = dict(files.load_csv_by_header(spark, data_dir, "march.csv").dtypes)
+    assert list(march)[:5] == ["Timestamp", "From Bank", "Account", "To Bank", "Account.1"]
+    assert [march[name] for name in ("From Bank", "To Bank", "Amount Paid")] == ["string", "bigint", "double"]
+    other = files.load_csv_by_header(spark, data_dir, "other.csv")
+    assert other.columns == ["n", "n.2", "Unnamed: 2", "n.1", "n.3"]
+    assert [kind for _, kind in other.dtypes] == ["bigint", "double", "string", "string", "bigint"]
+    assert rows(other) == [(2, 10.0, " ", None, None), (10, 0.5, 'a "b"', " ", 1)]
+
+
+def test_sorted_copies_in_several_parts_are_fed_whole_and_in_order(spark, data, tmp_path, out):
+    name = "100% a+b: c=d.csv"
+    data.add(csv_lines=numbered({name: ["header", *(f"{n * 7 % 500:03},{n * 7 % 500}" for n in range(500))]}))
+    files.sort_csv_by_time(spark, data.path, out)
+    assert len(list(Path(out).glob("sorted_extracts/*/part-*"))) > 1
+    write(Path(out, "sorted_extracts"), "plain.csv", "header\n,500\n")
+    assert set(rows(dataset.csv_lines(spark, out), "file_name")) == {("100% a+b: c=d-SORTED.csv",), ("plain.csv",)}
+    files.feed_csv_to_messages(spark, out, out)
+    bank = F.get_json_object(F.col("msg_value").cast("string"), "$['From Bank']")
+    published = rows(dataset.feed(out).read(spark).select("msg_offset", bank))
+    assert [int(number) for _, number in published] == list(range(501))
 
 
 def test_sorted_copy_holds_the_header_and_the_unchanged_lines(spark, tmp_path, out):
@@ -102,6 +120,16 @@ def test_compaction_takes_each_file_once_and_sets_broken_lines_aside(spark, tmp_
     assert len(list(Path(out).glob("transfer_store/*/rows/*/*.parquet"))) == 4
 
 
+def test_a_second_compaction_opens_only_new_files(spark, tmp_path, out):
+    line = landing_line(transfer("A", "B"))
+    data_dir = write(tmp_path / "landing", "a.json", line)
+    (tmp_path / "landing" / "b.json.gz").write_bytes(gzip.compress(line.encode()))
+    files.compact_landing_zone(spark, data_dir, out)
+    write(tmp_path / "landing", "b.json.gz", "reading this would fail")
+    write(tmp_path / "landing", "c [1]+ 5%.json", line)
+    assert files.compact_landing_zone(spark, data_dir, out).count() == 3
+
+
 def test_a_rerun_replaces_the_keyed_totals(spark, tmp_path, out):
     for receiver in ("old", 'tab\t "new"+'):
         data_dir = write(tmp_path / "landing", "a.json", landing_line(transfer("A", receiver, amount="0.1")))
@@ -119,7 +147,15 @@ def test_totals_can_print_a_preview_of_twenty_rows(spark, sample_dir, capsys):
 def test_the_whole_chain_finishes_after_a_stop_and_repeats_nothing(spark, tmp_path, out, monkeypatch):
     data_dir = write(tmp_path / "extracts", "march.csv", EXTRACT)
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
-        broken.setattr(warehouse, "stream_load_hourly_facts", lambda *arguments: 1 / 0)
+        broken.setattr(warehouse, "stream_merge_hourly_facts", lambda *arguments: 1 / 0)
         end_to_end.csv_to_warehouse_end_to_end(spark, data_dir, out)
     for _ in range(2):
         assert rows(end_to_end.csv_to_warehouse_end_to_end(spark, data_dir, out)) == CONTROL_SHEET
+
+
+def test_extracts_added_in_a_later_run_count_in_full(spark, tmp_path, out):
+    header, *body = EXTRACT.splitlines(keepends=True)
+    for name, lines in {"newer.csv": body[1:3], "older.csv": body[:1] + body[3:]}.items():
+        data_dir = write(tmp_path / "extracts", name, "".join([header, *lines]))
+        sheet = end_to_end.csv_to_warehouse_end_to_end(spark, data_dir, out)
+    assert rows(sheet) == CONTROL_SHEET

@@ -34,6 +34,8 @@ JOBS = {
     end_to_end.csv_to_warehouse_end_to_end: end_to_end_sql.CONTROL_SHEET,
     files.feed_csv_to_messages: files_sql.PUBLISHED_TEXTS,
     files.sort_csv_by_time: files_sql.SORTED_COPIES,
+    files.sort_and_feed_extracts: files_sql.FED_IN_ORDER,
+    files.load_csv_by_header: files_sql.CSV_CELLS,
     files.infer_csv_column_types: files_sql.CSV_COLUMN_TYPES,
     files.infer_landing_schema: files_sql.LANDING_FIELD_TYPES,
     files.compact_landing_zone: files_sql.COMPACTED_TRANSFERS,
@@ -44,6 +46,8 @@ JOBS = {
     ingestion.stream_feed_health: ingestion_sql.FEED_HEALTH,
     ingestion.message_lateness_profile: ingestion_sql.LATENESS_PROFILE,
     ingestion.live_feed_drift: ingestion_sql.FEED_DRIFT,
+    warehouse.maintain_one_fact_table: warehouse_sql.MAINTAINED_FACTS,
+    warehouse.stream_merge_hourly_facts: warehouse_sql.STREAMED_FACTS,
     warehouse.stream_load_hourly_facts: warehouse_sql.LOADED_FACTS,
     warehouse.stream_facts_with_restarts: warehouse_sql.FACTS_BY_DELIVERY,
     warehouse.fact_validation_report: warehouse_sql.VALIDATION_REPORT,
@@ -154,3 +158,8 @@ def test_on_awkward_rows(spark, awkward_dir, job, sql):
 @each(JOBS)
 def test_on_empty_tables(spark, empty_dir, job, sql):
     assert_same_as_sql(job(spark, empty_dir), sql, empty_dir)
+
+
+def test_the_sorted_history_comes_out_in_time_order(spark, awkward_dir):
+    times = steps.sort_by_event_time(spark, awkward_dir).toArrow()["ts"].to_pylist()
+    assert times == sorted(filter(None, times)) + [None] * times.count(None)

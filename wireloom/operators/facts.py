@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.logic import or_zero
-from wireloom.operators.quality import SOUND, Expectation, MinAtLeast, NotNull
+from wireloom.operators.quality import SOUND, Expectation, MinAtLeast, NotNull, flag_rows
 from wireloom.schema import FACT_KEY, FACT_KEY_SCHEMA, PAIR
 
 # The length of a fact's window, and the least count that a sound batch may hold.
@@ -40,6 +40,11 @@ def fact_expectations(facts: DataFrame, count: str = "count", min_count: int = M
     return [*(NotNull(name) for name in facts.columns), MinAtLeast(count, min_count)]
 
 
+def validated(counts: DataFrame) -> DataFrame:
+    """Counts that belong to no batch, each flagged by the fact checks that it breaks itself."""
+    return flag_rows(presume_sound(counts), fact_expectations(counts))
+
+
 def mark_untouched(counts: DataFrame) -> DataFrame:
     """Counts in the shape that ``add_to_facts`` gives, with nothing added yet."""
     return counts.withColumns({"added_count": F.lit(0).cast("bigint"), "outcome": F.lit("kept")})

@@ -17,12 +17,13 @@ def csv_to_warehouse_end_to_end(spark: SparkSession, data_dir: str, output_dir:
     """Publish the CSV extracts, land the messages, load the hourly facts and store all totals.
 
     Each step reads what an earlier one wrote to ``output_dir`` and can be repeated safely, so a
-    second run finishes an interrupted one. Returns a control sheet per bank, drawn from the outputs.
+    second run finishes an interrupted one. Extracts that are added later count in full, however old
+    their transfers. Returns a control sheet per bank, drawn from the outputs.
     """
     out = output_dir or new_folder(spark)
     files.feed_csv_to_messages(spark, data_dir, out)
     landed = ingestion.stream_land_json(spark, out, out)
-    facts = warehouse.stream_load_hourly_facts(spark, out, out)
+    facts = warehouse.stream_merge_hourly_facts(spark, out, out)
     totals.keyed_account_totals_out(spark, out, out)
     totals.keyed_account_totals_in(spark, out, out)
     paid = totals.bank_rollup_out(spark, out, out)

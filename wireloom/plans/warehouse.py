@@ -9,14 +9,45 @@ from wireloom.operators.landing import parse_landing
 from wireloom.operators.quality import blank_to_null
 from wireloom.runtime.scratch import broadcast_if_small, materialize, new_folder
 from wireloom.schema import FACT_KEY_SCHEMA, FACT_SCHEMA
+from wireloom.sinks.fact_table import FactTable
 from wireloom.sinks.jdbc import Database, JdbcTable
 from wireloom.sinks.tables import AppendTable, DailyTable, MergeTable
 from wireloom.sources import dataset
 from wireloom.sources.feed import FolderFeed, deliver_by_day
-from wireloom.streaming.facts import closed_hours, fact_loader
+from wireloom.streaming.facts import closed_hours, fact_loader, fact_merger
 from wireloom.streaming.job import BACKLOG, StreamJob, Subscription
 
 FACT_TABLE = "fact_transaction"
+MAINTAINED_TABLE = f"warehouse/{FACT_TABLE}"
+
+
+def maintain_one_fact_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, subscription: Subscription = BACKLOG
+) -> DataFrame:
+    """Keep one hourly fact table through batch load, repair, backfill, the live feed and late landing files.
+
+    Each step takes only what the table has not seen, so running this again finishes an interrupted run
+    or brings the table up to date. Returns the table, with one row per hour and account pair.
+    """
+    output_dir = output_dir or new_folder(spark)
+    table = FactTable(spark, f"{output_dir}/{MAINTAINED_TABLE}")
+    batches = dataset.fact_batches(spark, data_dir).withColumnRenamed("transfer_count", "count")
+    table.load(batches)
+    table.repair(batches)
+    table.backfill(dataset.transfers(spark, data_dir))
+    stream_merge_hourly_facts(spark, data_dir, output_dir, subscription)
+    table.add_landed(dataset.landing_lines(spark, data_dir))
+    return table.read()
+
+
+def stream_merge_hourly_facts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, subscription: Subscription = BACKLOG
+) -> DataFrame:
+    """Add the feed's closed hours to the maintained fact table, raising their counts when messages come late."""
+    job = StreamJob(spark, "open_hours", data_dir, output_dir, subscription)
+    table = FactTable(spark, job.path(MAINTAINED_TABLE))
+    job.for_each_batch(job.transfers(facts.FACT_INPUTS), fact_merger(table, job.path()))
+    return table.read()
 
 
 def stream_load_hourly_facts(
@@ -86,7 +117,7 @@ def backfill_hourly_facts(spark: SparkSession, data_dir: str, output_dir: str |
     path = f"{output_dir or new_folder(spark)}/{FACT_TABLE}_backfilled"
     table = DailyTable(spark, path, f"{FACT_KEY_SCHEMA}, count bigint, soundness int", day=utc_date("window_start"))
     counts = blank_to_null(facts.pair_counts(dataset.transfers(spark, data_dir)))
-    table.commit(_validated(counts))
+    table.commit(facts.validated(counts))
     return table.read()
 
 
@@ -100,11 +131,11 @@ def upsert_late_facts(spark: SparkSession, data_dir: str, output_dir: str | None
     table = DailyTable(spark, path, facts.MERGED_FACT_SCHEMA, day=utc_date("window_start"))
     if not table.commits():
         history = facts.pair_counts(blank_to_null(dataset.transfers(spark, data_dir)))
-        table.commit(_validated(facts.mark_untouched(history)))
-    lines = table.unseen(dataset.landing_lines(spark, data_dir))
+        table.commit(facts.validated(facts.mark_untouched(history)))
+    lines = dataset.landing_lines(spark, data_dir, table.unseen)
     if not lines.isEmpty():
         added = materialize(facts.pair_counts(blank_to_null(parse_landing(lines, facts.FACT_INPUTS))))
-        table.commit(_validated(facts.add_to_facts(table.read(table.days_of(added)), added)), merged=lines)
+        table.commit(facts.validated(facts.add_to_facts(table.read(table.days_of(added)), added)), merged=lines)
     return table.read()
 
 
@@ -126,13 +157,8 @@ def account_dimension_upsert(spark: SparkSession, data_dir: str, output_dir: str
     table = MergeTable(spark, f"{output_dir or new_folder(spark)}/dim_account", accounts.DIMENSION_SCHEMA)
     if not table.commits():
         table.commit(accounts.add_to_dimension(table.read(), dataset.transfers(spark, data_dir), mark_new=False))
-    lines = table.unseen(dataset.landing_lines(spark, data_dir))
+    lines = dataset.landing_lines(spark, data_dir, table.unseen)
     if not lines.isEmpty():
         landed = parse_landing(lines, facts.FACT_INPUTS)
         table.commit(accounts.add_to_dimension(table.read(), landed, mark_new=True), merged=lines)
     return table.read()
-
-
-def _validated(counts: DataFrame) -> DataFrame:
-    """Counts that belong to no batch, each flagged by the fact checks that it breaks itself."""
-    return quality.flag_rows(facts.presume_sound(counts), facts.fact_expectations(counts))

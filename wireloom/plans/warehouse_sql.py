@@ -78,6 +78,33 @@ qualify row_number() over (
     partition by window_start, {PAIR}
     order by batch_id desc, transfer_count desc nulls last, window_end desc nulls last) = 1"""
 
+STREAMED_FACTS = f"""
+select window_start, window_end, {PAIR}, sum(count)::bigint as count, soundness, 'stream' as last_step
+from ({LOADED_FACTS}) group by all"""
+
+
+def _step_facts(rows: str, step: str) -> str:
+    return f"""
+    select *, {PAIR_IS_KNOWN}::integer as soundness, '{step}' as last_step
+    from {hourly_counts(f"(select {BLANKS_AS_NULL} from {rows})")}"""
+
+
+MAINTAINED_FACTS = f"""
+with repaired as (
+    select * exclude (batch_id), 'load' as last_step from ({FLAGGED_FACTS}) where window_start is not null
+    qualify row_number() over (
+        partition by window_start, {PAIR}
+        order by batch_id desc, count desc nulls last, window_end desc nulls last) = 1),
+steps as (
+    select *, 1 as step from repaired
+    where window_start::date not in (select ts::date from {HISTORY} where ts is not null)
+    union all select *, 2 from ({_step_facts(HISTORY, "backfill")})
+    union all select *, 3 from ({STREAMED_FACTS})
+    union all select *, 4 from ({_step_facts(LANDED, "late")}))
+select window_start, first(window_end order by step) as window_end, {PAIR}, sum(count)::bigint as count,
+    first(soundness order by step) as soundness, last(last_step order by step) as last_step
+from steps group by window_start, {PAIR}"""
+
 ACCOUNT_DIMENSION = f"""
 select row_number() over (order by is_new, bank, account) as account_id, * from (
     select bank, account, min(ts) as first_seen, max(ts) as last_seen, count(*) filter (direction = 'out') as n_sent,
