@@ -16,13 +16,16 @@ from tests.support import assert_same_as_sql, at, rows, transfer
 from wireloom.functions.times import HOUR
 from wireloom.operators.facts import pair_counts
 from wireloom.plans import ingestion, ingestion_sql, monitoring, monitoring_sql, warehouse, warehouse_sql
+from wireloom.sinks.fact_table import FactTable
+from wireloom.sinks.sliced import SlicedTable
 from wireloom.sinks.tables import AppendTable
 from wireloom.sources import dataset
-from wireloom.sources.feed import KafkaFeed
+from wireloom.sources.feed import FolderFeed, KafkaFeed
+from wireloom.streaming import static_tables
 from wireloom.streaming.facts import validate_batch
 from wireloom.streaming.job import Subscription
 from wireloom.streaming.recent import RecentTransfers
-from wireloom.streaming.static_tables import SMALL_BATCH_ROWS, relevant_to
+from wireloom.streaming.static_tables import SMALL_BATCH_ROWS, StaticTable, relevant_to
 
 
 def lose_last_commit(out: str) -> None:
@@ -39,6 +42,8 @@ def lose_last_commit(out: str) -> None:
         (ingestion.stream_parse_messages, ingestion_sql.PARSED_MESSAGES),
         (ingestion.stream_land_json, ingestion_sql.PARSED_MESSAGES),
         (ingestion.quarantine_bad_messages, ingestion_sql.QUARANTINE),
+        (ingestion.stream_drop_redeliveries, ingestion_sql.DISTINCT_TRANSFERS),
+        (warehouse.stream_merge_hourly_facts, warehouse_sql.STREAMED_FACTS),
         (ingestion.stream_feed_health, ingestion_sql.FEED_HEALTH),
         (monitoring.stream_running_totals, monitoring_sql.RUNNING_TOTALS),
         (monitoring.stream_watchlist_alerts, monitoring_sql.WATCHLIST_ALERTS),
@@ -65,6 +70,45 @@ def test_only_a_small_batch_filters_a_stored_table(spark, batch_size, kept):
     assert relevant_to(batch, spark.range(10), ["id"]).count() == kept
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_small_batch_opens_only_its_own_buckets_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(static_tables, "ROWS_PER_BUCKET", 100)
+    table = StaticTable(spark.range(1000).withColumn("double", F.col("id") * 2), ["id"])
+    assert len(table.relevant_to(spark.range(7, 8)).inputFiles()) == 1
+    assert rows(table.lookup(spark.range(998, 1001))) == [(998, 1996), (999, 1998), (1000, None)]
+
+
+def test_a_sliced_table_ignores_replays_and_reads_only_what_is_asked(spark, out):
+    table = SlicedTable(spark, out, "id bigint", slice_of=F.col("id") % 3)
+    for batch_id, ids in [(0, (0, 2)), (0, (0, 3)), (1, (3, 6))]:
+        table.append(spark.range(*ids), batch_id)
+    assert rows(table.read()) == [(n,) for n in range(6)]
+    assert rows(table.read_slices_of(spark.range(1), before=1)) == [(0,)]
+    assert {Path(path).parents[1].name for path in table.read_slices_of(spark.range(1)).inputFiles()} == {"slice=0"}
+
+
+def test_daily_sums_of_other_dates_are_not_opened(spark, data, out):
+    monitoring.stream_daily_limit_alerts(spark, data.send(transfer("A", "B", 0, 9000)), out)
+    for path in Path(out, "daily_sums").rglob("*.parquet"):
+        path.write_text("reading this would fail")
+    data.send(*[transfer("A", "B", 1440, 6000)] * 2)
+    assert rows(monitoring.stream_daily_limit_alerts(spark, data.path, out), "msg_offset") == [(2,)]
+
+
+def test_the_one_fact_table_survives_a_stop_and_a_rerun(spark, awkward_dir, out, monkeypatch):
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(FactTable, "add_landed", lambda *arguments: 1 / 0)
+        warehouse.maintain_one_fact_table(spark, awkward_dir, out)
+    lose_last_commit(out)
+    before = set(Path(out, warehouse.MAINTAINED_TABLE).glob("commit=*"))
+    for _ in range(2):
+        table = warehouse.maintain_one_fact_table(spark, awkward_dir, out)
+    assert_same_as_sql(table, warehouse_sql.MAINTAINED_FACTS, awkward_dir)
+    assert len(set(Path(out, warehouse.MAINTAINED_TABLE).glob("commit=*")) - before) == 1
+    unplaced = dataset.fact_batches(spark, awkward_dir).where("window_start is null")
+    assert spark.read.parquet(f"{out}/{warehouse.MAINTAINED_TABLE}/*/unplaced").count() == unplaced.count()
+
+
 def test_an_hour_takes_late_messages_until_it_closes(spark, data, out):
     def load(*minutes):
         data.send(*(transfer("A", "B", minute) for minute in minutes))
@@ -104,14 +148,16 @@ def test_a_null_spoils_its_row_and_a_low_count_its_batch(spark, data, caplog, mi
     assert "not_null on to_account" in caplog.text
 
 
-def test_redeliveries_are_recognised_across_restarts_and_then_forgotten(spark, data, out):
+def test_redeliveries_are_recognised_across_restarts_however_late(spark, data, out):
     epoch = transfer("A", "B", ts=datetime(1970, 1, 1))
     earlier, later = transfer("A", "B", 0), transfer("A", "B", 60)
     for batch in ([epoch, epoch, earlier, later], [later, earlier]):
         ingestion.stream_drop_redeliveries(spark, data.send(*batch), out)
     passed = ingestion.stream_drop_redeliveries(spark, data.send(transfer("A", "C", 0), transfer("A", "B", 500)), out)
     assert rows(passed, "ts") == [(epoch["ts"],), (at(0),), (at(0),), (at(60),), (at(500),)]
-    assert spark.read.format("statestore").load(f"{out}/checkpoints/distinct_transfers").count() == 1
+    passed = ingestion.stream_drop_redeliveries(spark, data.send(epoch, earlier, transfer("A", "late", 0)), out)
+    assert Counter(name for (name,) in rows(passed, "to_account")) == {"B": 4, "C": 1, "late": 1}
+    assert not Path(out, "checkpoints/distinct_transfers/state").exists()
 
 
 def test_an_open_session_survives_a_restart(spark, data, out):
@@ -214,12 +260,24 @@ def test_kafka_records_become_messages_with_unique_offsets(spark):
     assert options["startingOffsets"] == '{"transfers": {"0": 7}}'
 
 
-def test_kafka_partitions_get_consecutive_ranges_of_lines(spark):
-    lines = [(f"file {n % 2}", 99 - n, bytes([n % 2, 99 - n])) for n in range(60)]
+def test_kafka_gets_files_side_by_side_in_line_order_and_once(spark, out, monkeypatch):
+    sent, sender = [], F.spark_partition_id()
+    monkeypatch.setattr(KafkaFeed, "send", lambda _, records: sent.extend(records.select("*", sender).collect()))
+    lines = [(f"file {n % 6}", 99 - n, bytes([n % 6, 99 - n])) for n in range(60)]
     messages = spark.createDataFrame(lines, "file_name string, line_no int, msg_value binary")
-    sent = KafkaFeed("broker:9092", "transfers", partitions=3).as_records(messages, lambda ordered: ordered).collect()
-    assert sent == sorted(sent) and {record.partition for record in sent} == {0, 1, 2}
-    assert [record.value for record in sent] == sorted(value for *_, value in lines)
+    for given in (messages.where("file_name != 'file 3'"), messages, messages):
+        KafkaFeed("broker:9092", "transfers").publish(given, lambda ordered: ordered, out)
+    assert sorted((value for _, value, _ in sent), key=lambda value: value[0]) == sorted(value for *_, value in lines)
+    assert len({(value[0], task) for _, value, task in sent}) == 6 and len({task for *_, task in sent}) > 1
+
+
+@pytest.mark.parametrize("job", [monitoring.stream_daily_limit_alerts, monitoring.stream_new_payee_alerts])
+def test_alerts_go_by_broker_time_where_offsets_do_not_tell_the_order(spark, data, monkeypatch, job):
+    monkeypatch.setattr(FolderFeed, "ARRIVAL_ORDER", KafkaFeed.ARRIVAL_ORDER)
+    data.add(transfers=[transfer("A", "known")])
+    for arriving in (9, 3):
+        data.send(transfer("A", "new", 0, 20_000), arriving=arriving)
+    assert rows(job(spark, data.path), "msg_offset") == [(1,)]
 
 
 def test_a_running_stream_takes_new_messages_until_it_is_stopped(spark, data, out):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import DataFolder, at, landing_line, numbered, rows, transfer
 from wireloom.plans import history, totals, warehouse
+from wireloom.runtime import scratch
 from wireloom.runtime.scratch import CHECKPOINT_SETTING, ScratchTable, checkpoint_root, materialize, short_lived_scratch
 from wireloom.runtime.session import changed_settings
 from wireloom.sinks.jdbc import Database, JdbcTable
@@ -75,6 +76,21 @@ def test_short_lived_scratch_removes_only_what_was_made_inside_it(spark):
     assert lasting.count() == 3
 
 
+def test_a_self_cleaning_operator_leaves_only_its_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "checkpoint_root", lambda _: str(tmp_path))
+    operator = scratch.self_cleaning(lambda numbers: materialize(materialize(numbers).where("id > 0")))
+    assert rows(operator(spark.range(3))) == [(1,), (2,)]
+    assert len(list(tmp_path.iterdir())) == 1
+
+
+@pytest.mark.parametrize("shape", ["text", "array(struct(text))", "map(id, text)"])
+def test_long_text_that_repeats_is_too_large_to_broadcast(spark, shape):
+    def is_small(length):
+        return scratch.measured(spark.range(10_000).withColumn("text", F.lit("x" * length)).selectExpr(f"{shape} v"))[1]
+
+    assert is_small(5) and not is_small(5000)
+
+
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
     with changed_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with changed_settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}):

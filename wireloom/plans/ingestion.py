@@ -76,7 +76,9 @@ def stream_drop_redeliveries(
 ) -> DataFrame:
     """Pass on each timed transfer of the feed once, however often and in whatever spelling it was sent."""
     job = StreamJob(spark, "distinct_transfers", data_dir, output_dir, subscription)
-    return job.append(hygiene.first_deliveries(job.transfers()))
+    deliveries = hygiene.FirstDeliveries(spark, job.path())
+    job.for_each_batch(job.transfers(), deliveries.take)
+    return deliveries.passed.read()
 
 
 def stream_feed_health(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wireloom.detection.rules import HANDED_ON_WITHIN, timed_links
 from wireloom.operators.sides import AMOUNTS, CURRENCIES, by_account
-from wireloom.runtime.scratch import broadcast_if_small
 from wireloom.schema import ACCOUNT, PAIR, SENDER
 from wireloom.sinks.tables import AppendTable
 from wireloom.sources import dataset
@@ -87,8 +86,9 @@ def stream_watchlist_alerts(
     The watchlist is drawn up once per start, so a restart picks up new labels.
     """
     job = StreamJob(spark, "watchlist_alerts", data_dir, output_dir, subscription)
-    watched = broadcast_if_small(alerts.watchlist(dataset.transfers(spark, data_dir)))
-    return job.append(alerts.watchlist_alerts(job.transfers([*PAIR, *PAYMENT]), watched))
+    monitor = alerts.WatchlistMonitor(dataset.transfers(spark, data_dir), job.path())
+    job.for_each_batch(job.transfers([*PAIR, *PAYMENT]), monitor.take)
+    return monitor.alerts.read()
 
 
 def stream_daily_limit_alerts(
@@ -96,7 +96,8 @@ def stream_daily_limit_alerts(
 ) -> DataFrame:
     """Alert once per sender and day, on the message that takes the day's payments to 10,000 euros."""
     job = StreamJob(spark, "daily_limit_alerts", data_dir, output_dir, subscription)
-    monitor = alerts.DailyLimitMonitor(dataset.fx_rates(spark, data_dir), job.path(), job.path("daily_sums"))
+    rates = dataset.fx_rates(spark, data_dir)
+    monitor = alerts.DailyLimitMonitor(rates, job.path(), job.path("daily_sums"), job.arrival_order)
     job.for_each_batch(monitor.payments(job.transfers([*SENDER, *PAYMENT])), monitor.take)
     return monitor.alerts.read()
 
@@ -106,7 +107,7 @@ def stream_new_payee_alerts(
 ) -> DataFrame:
     """Alert the first time that a sender known from the history pays an account it has never paid."""
     job = StreamJob(spark, "new_payee_alerts", data_dir, output_dir, subscription)
-    monitor = alerts.NewPayeeMonitor(dataset.transfers(spark, data_dir), job.path())
+    monitor = alerts.NewPayeeMonitor(dataset.transfers(spark, data_dir), job.path(), job.arrival_order)
     job.for_each_batch(job.transfers([*PAIR, *PAYMENT]), monitor.take)
     return monitor.alerts.read()
 

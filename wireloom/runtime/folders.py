@@ -32,7 +32,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden folder to fill, which becomes ``path`` in one rename if the block succeeds."""
     draft = _hidden_sibling(path, "draft")
     yield draft
-    _rename(spark, draft, path)
+    move(spark, draft, path)
 
 
 @contextmanager
@@ -41,7 +41,7 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     with publishing(spark, path) as draft:
         yield draft
         if exists(spark, path):
-            _rename(spark, path, _hidden_sibling(path, "previous"))
+            move(spark, path, _hidden_sibling(path, "previous"))
 
 
 def _hidden_sibling(path: str, role: str) -> str:
@@ -50,9 +50,11 @@ def _hidden_sibling(path: str, role: str) -> str:
     return f"{parent}{slash}_{role}-{name.replace('=', '-')}-{uuid.uuid4().hex[:12]}"
 
 
-def _rename(spark: SparkSession, source: str, target: str) -> None:
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that is not taken."""
     file_system, destination = resolve(spark, target)
     if file_system.exists(destination):
         raise FileExistsError(f"{target} already exists; is another writer running?")
+    file_system.mkdirs(destination.getParent())
     if not file_system.rename(resolve(spark, source)[1], destination):
         raise OSError(f"could not rename {source} to {target}")

@@ -1,5 +1,6 @@
 """Alert rules for the live feed."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -15,9 +16,10 @@ from wireloom.operators.sides import by_account, is_sent
 from wireloom.operators.skew import lookup, sized_lookup
 from wireloom.runtime.scratch import materialize
 from wireloom.schema import ACCOUNT, AMOUNT, GRAND_TOTAL, OUTBOUND, PAIR, PAIR_SCHEMA, SENDER
-from wireloom.sinks.tables import AppendTable, UpsertTable
+from wireloom.sinks.sliced import SlicedTable
+from wireloom.sinks.tables import AppendTable
 from wireloom.streaming.event_time import CLOCK, in_true_time, with_watermark
-from wireloom.streaming.static_tables import relevant_to
+from wireloom.streaming.static_tables import StaticTable, relevant_to
 
 
 def velocity_alerts(
@@ -38,30 +40,50 @@ def watchlist(history: DataFrame) -> DataFrame:
     return involved.groupBy(*ACCOUNT).agg(F.count("*").alias("n_labelled"), F.max("ts").alias("last_labelled_ts"))
 
 
-def watchlist_alerts(transfers: DataFrame, watched: DataFrame) -> DataFrame:
-    """One alert for each side of a message whose account is watched."""
-    details = ("ts", "amount_paid", "payment_currency")
-    sides = by_account(transfers, "msg_offset", *details, side=(F.lit("sender"), F.lit("receiver")))
-    hits = sides.join(watched, list(ACCOUNT))
-    return hits.select("msg_offset", "side", *ACCOUNT, *details, "n_labelled", "last_labelled_ts")
+class WatchlistMonitor:
+    """Raises one alert for each side of a message whose account is on the history's ``watchlist``."""
+
+    ALERT_SCHEMA = (
+        f"msg_offset bigint, side string, bank int, account string, ts timestamp, amount_paid {AMOUNT}, "
+        "payment_currency string, n_labelled bigint, last_labelled_ts timestamp"
+    )
+
+    def __init__(self, history: DataFrame, alerts_path: str):
+        self._watched = StaticTable(watchlist(history), ACCOUNT)
+        self.alerts = AppendTable(history.sparkSession, alerts_path, self.ALERT_SCHEMA)
+
+    def take(self, transfers: DataFrame, batch_id: int) -> None:
+        details = ("msg_offset", "ts", "amount_paid", "payment_currency")
+        sides = by_account(transfers, *details, side=(F.lit("sender"), F.lit("receiver")))
+        self.alerts.append(self._watched.lookup(sides, "inner"), batch_id)
 
 
 class DailyLimitMonitor:
     """Raises one alert per sender and day, on the message that takes the day's payments to a limit.
 
     The sums live in a table and not in per-key stream state, which would pass all messages of the
-    busiest sender through one task. Only the senders who cross the limit in a batch are put in order.
+    busiest sender through one task. A batch reads only its own dates, and only the senders who cross
+    the limit in it are put in ``arrival_order``.
     """
 
     KEY = (*SENDER, "transfer_date")
     KEY_SCHEMA = "from_bank int, from_account string, transfer_date date"
     SUM_SCHEMA = f"running_eur {GRAND_TOTAL}, n_transfers bigint"
 
-    def __init__(self, rates: DataFrame, alerts_path: str, sums_path: str, limit: Decimal = Decimal(10_000)):
+    def __init__(
+        self,
+        rates: DataFrame,
+        alerts_path: str,
+        sums_path: str,
+        arrival_order: Sequence[str],
+        limit: Decimal = Decimal(10_000),
+    ):
         spark = rates.sparkSession
         self._rates = rates
+        self._arrival_order = arrival_order
         self._limit = limit
-        self._sums = UpsertTable(spark, sums_path, f"{self.KEY_SCHEMA}, {self.SUM_SCHEMA}", self.KEY)
+        added_schema = f"{self.KEY_SCHEMA}, eur {GRAND_TOTAL}, n bigint"
+        self._added = SlicedTable(spark, sums_path, added_schema, slice_of=F.unix_date("transfer_date"))
         alert_schema = f"{self.KEY_SCHEMA}, msg_offset bigint, ts timestamp, {self.SUM_SCHEMA}"
         self.alerts = AppendTable(spark, alerts_path, alert_schema)
 
@@ -69,28 +91,21 @@ class DailyLimitMonitor:
         """The stream whose batches ``take`` expects."""
         sent = with_euros(transfers.where(is_account(*SENDER)).dropna(subset=["ts"]), self._rates, (OUTBOUND,))
         positive = sent.where(F.col("paid_eur") > 0).withColumn("transfer_date", utc_date("ts"))
-        return positive.select(*self.KEY, "msg_offset", "ts", "paid_eur")
+        return positive.select(*self.KEY, *self._arrival_order, "ts", "paid_eur")
 
     def take(self, payments: DataFrame, batch_id: int) -> None:
-        """The sums are committed last, so a replayed batch starts from the same sums as its first try."""
-        if self._sums.has(batch_id):
-            return
+        """Only what earlier batches added counts, so a replayed batch starts from the same sums as its first try."""
         added = materialize(payments.groupBy(*self.KEY).agg(F.sum("paid_eur").alias("eur"), F.count("*").alias("n")))
-        before_eur, before_n = or_zero("running_eur"), or_zero("n_transfers")
-        sums = added.join(self._sums.read(keys=added, before=batch_id), list(self.KEY), "left").select(
-            *self.KEY,
-            before_eur.alias("before_eur"),
-            before_n.alias("before_n"),
-            (before_eur + F.col("eur")).cast(GRAND_TOTAL).alias("running_eur"),
-            (before_n + F.col("n")).alias("n_transfers"),
-        )
-        crossing = sums.where((F.col("before_eur") < self._limit) & (F.col("running_eur") >= self._limit))
-        self.alerts.append(self._crossings(payments, crossing.drop("running_eur", "n_transfers")), batch_id)
-        self._sums.upsert(sums, batch_id)
+        earlier = relevant_to(added, self._added.read_slices_of(added, before=batch_id), self.KEY)
+        before = earlier.groupBy(*self.KEY).agg(F.sum("eur").alias("before_eur"), F.sum("n").alias("before_n"))
+        sums, before_eur = added.join(before, list(self.KEY), "left").fillna(0), F.col("before_eur")
+        crossing = sums.where((before_eur < self._limit) & (before_eur + F.col("eur") >= self._limit))
+        self.alerts.append(self._crossings(payments, crossing.drop("eur", "n")), batch_id)
+        self._added.append(added, batch_id)
 
     def _crossings(self, payments: DataFrame, opening: DataFrame) -> DataFrame:
         candidates = sized_lookup(payments, opening, self.KEY, "inner")
-        ordered = running_totals(candidates, self.KEY, ["msg_offset"], eur=F.col("paid_eur"), n=F.lit(1))
+        ordered = running_totals(candidates, self.KEY, self._arrival_order, eur=F.col("paid_eur"), n=F.lit(1))
         reached = F.col("before_eur") + F.col("eur")
         crossings = ordered.where((reached >= self._limit) & (reached - F.col("paid_eur") < self._limit))
         return crossings.withColumns(
@@ -101,24 +116,28 @@ class DailyLimitMonitor:
 class NewPayeeMonitor:
     """Raises an alert when a sender known from the history first pays an account it has never paid.
 
-    The alert table doubles as the memory of the pairs already reported.
+    The alert table doubles as the memory of the pairs already reported. Like the known pairs, it is kept
+    in buckets of senders, and a batch opens only its own.
     """
 
-    DETAILS = ("msg_offset", "ts", "amount_paid", "payment_currency")
+    ALERT_BUCKETS = 16
+    DETAILS = ("ts", "amount_paid", "payment_currency")
     ALERT_SCHEMA = (
         f"{PAIR_SCHEMA}, msg_offset bigint, ts timestamp, amount_paid {AMOUNT}, payment_currency string, "
         "known_payees bigint"
     )
 
-    def __init__(self, history: DataFrame, alerts_path: str):
-        self._known = materialize(history.where(joins_two_accounts()).select(*PAIR).distinct())
-        self.alerts = AppendTable(history.sparkSession, alerts_path, self.ALERT_SCHEMA)
+    def __init__(self, history: DataFrame, alerts_path: str, arrival_order: Sequence[str]):
+        self._known = StaticTable(history.where(joins_two_accounts()).select(*PAIR).distinct(), SENDER)
+        self._first = F.min(F.struct(*arrival_order, *self.DETAILS)).alias("first")
+        bucket = F.pmod(F.xxhash64(*SENDER), F.lit(self.ALERT_BUCKETS))
+        self.alerts = SlicedTable(history.sparkSession, alerts_path, self.ALERT_SCHEMA, bucket)
 
     def take(self, transfers: DataFrame, batch_id: int) -> None:
         by_pair = transfers.where(joins_two_accounts()).groupBy(*PAIR)
-        firsts = materialize(by_pair.agg(F.min(F.struct(*self.DETAILS)).alias("first")).select(*PAIR, "first.*"))
-        known = relevant_to(firsts, self._known, SENDER)
-        reported = relevant_to(firsts, self.alerts.read().select(*PAIR), PAIR)
+        firsts = materialize(by_pair.agg(self._first).select(*PAIR, "first.*"))
+        known = self._known.relevant_to(firsts)
+        reported = relevant_to(firsts, self.alerts.read_slices_of(firsts, before=batch_id).select(*PAIR), PAIR)
         payees = known.groupBy(*SENDER).agg(F.count("*").alias("known_payees"))
         fresh = firsts.join(known.unionByName(reported), list(PAIR), "left_anti")
         self.alerts.append(lookup(fresh, payees, SENDER, "inner"), batch_id)

@@ -1,16 +1,17 @@
 """Keeping the feed clean: faulty messages, redeliveries and health figures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wireloom.functions.times import HOUR, hour_start, shifted
+from wireloom.functions.times import HOUR, hour_number, hour_start, shifted
 from wireloom.operators.messages import is_incomplete, is_unreadable, missing_columns, parse_messages
+from wireloom.operators.skew import lookup
 from wireloom.schema import MESSAGE_SCHEMA, TRANSFER_COLUMNS, TRANSFER_SCHEMA
-from wireloom.streaming.event_time import ALLOWED_LATENESS, CLOCK, with_watermark
+from wireloom.sinks.sliced import SlicedTable
+from wireloom.streaming.static_tables import relevant_to
 
 CLEAN_SCHEMA = f"msg_offset bigint, broker_ts timestamp, {TRANSFER_SCHEMA}"
 QUARANTINE_SCHEMA = f"{MESSAGE_SCHEMA}, reason string, bad_columns string"
-REDELIVERY_SALTS = 256
 
 
 def diagnose(messages: DataFrame) -> DataFrame:
@@ -24,17 +25,20 @@ def diagnose(messages: DataFrame) -> DataFrame:
     ).withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("original"))).drop("original")
 
 
-def first_deliveries(transfers: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    """Each transfer on first sight only, remembered until it is more than ``lateness`` behind.
+class FirstDeliveries:
+    """Appends each timed transfer on first sight only.
 
-    A producer stuck in a retry loop can flood the feed with one message. A first, salted pass thins
-    such a flood across many tasks, so that only a few copies meet in the second.
+    No state is kept: a batch is checked against the stored output of its own hours. So a transfer that
+    comes days late is still passed on if it is new, and still held back if it is not.
     """
-    # The watermark itself counts as late, so it is held back by its smallest step.
-    timed = with_watermark(transfers, f"{lateness} 1 millisecond")
-    salt = F.pmod(F.xxhash64("msg_offset"), F.lit(REDELIVERY_SALTS))
-    thinned = timed.select(*TRANSFER_COLUMNS, CLOCK, salt.alias("salt")).dropDuplicates()
-    return thinned.drop("salt").dropDuplicates().drop(CLOCK)
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.passed = SlicedTable(spark, path, TRANSFER_SCHEMA, slice_of=hour_number("ts"))
+
+    def take(self, transfers: DataFrame, batch_id: int) -> None:
+        timed = transfers.select(*TRANSFER_COLUMNS).dropna(subset="ts")
+        seen = relevant_to(timed, self.passed.read_slices_of(timed, before=batch_id), TRANSFER_COLUMNS)
+        self.passed.append(lookup(timed.distinct(), seen, TRANSFER_COLUMNS, "left_anti"), batch_id)
 
 
 def hourly_health(transfers: DataFrame) -> DataFrame:

@@ -46,6 +46,7 @@ class StreamJob:
         self._checkpoint = self.path(f"checkpoints/{name}")
         self._feed = subscription.feed or dataset.feed(data_dir)
         self._subscription = subscription
+        self.arrival_order = self._feed.ARRIVAL_ORDER
 
     def path(self, name: str | None = None) -> str:
         """A folder of the output; by default the one named after the job."""

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from wireloom.models.classifier import LaunderingModel
 from wireloom.models.features import habit_features, habit_tables, own_features, with_past
 from wireloom.operators.messages import is_unreadable
-from wireloom.operators.skew import busy_keys, salted_lookup
 from wireloom.runtime.scratch import materialize
 from wireloom.schema import TRANSFER_SCHEMA
 from wireloom.sinks.tables import AppendTable
-from wireloom.streaming.static_tables import relevant_to
+from wireloom.streaming.static_tables import StaticTable
 
 
 def train_live_model(history: DataFrame) -> LaunderingModel:
@@ -23,14 +22,14 @@ class LiveScorer:
 
     def __init__(self, model: LaunderingModel, history: DataFrame, scores_path: str):
         self._model = model
-        self._habits = {key: materialize(table) for key, table in habit_tables(history).items()}
+        self._habits = [StaticTable(table, key) for key, table in habit_tables(history).items()]
         schema = f"msg_offset bigint, {TRANSFER_SCHEMA}, score double"
         self.scores = AppendTable(history.sparkSession, scores_path, schema)
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         described = batch
-        for key, habits in self._habits.items():
-            described = salted_lookup(described, relevant_to(batch, habits, key), key, busy_keys(batch, key))
+        for habits in self._habits:
+            described = habits.lookup(described)
         scored = self._model.score(described, _live_features())
         self.scores.append(scored.withColumn("score", F.when(~is_unreadable(), F.col("score"))), batch_id)
 

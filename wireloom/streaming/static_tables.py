@@ -1,11 +1,42 @@
 """Consulting a large stored table from a stream."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wireloom.operators.skew import busy_keys, lookup, salted_lookup
+from wireloom.runtime.scratch import measured, new_folder
+from wireloom.sinks.sliced import SlicedTable
+
 SMALL_BATCH_ROWS = 200_000
+ROWS_PER_BUCKET = 1_000_000
+
+
+class StaticTable:
+    """A table that is stored once and consulted by every batch.
+
+    A small one is broadcast. A large one is stored in buckets of its ``key``, and a batch opens only its own.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str]):
+        self._key = key
+        self._rows, self._is_small = measured(rows)
+        if not self._is_small:
+            bucket = F.pmod(F.xxhash64(*key), F.lit(math.ceil(self._rows.count() / ROWS_PER_BUCKET)))
+            self._buckets = SlicedTable(rows.sparkSession, new_folder(rows.sparkSession), rows.schema, bucket)
+            self._buckets.append(self._rows, 0)
+
+    def relevant_to(self, batch: DataFrame) -> DataFrame:
+        """At least the rows whose key occurs in a cached or stored batch."""
+        return self._rows if self._is_small else relevant_to(batch, self._buckets.read_slices_of(batch), self._key)
+
+    def lookup(self, batch: DataFrame, how: str = "left") -> DataFrame:
+        """Join a cached or stored batch to the table, which must have one row per key."""
+        if self._is_small:
+            return lookup(batch, F.broadcast(self._rows), self._key, how)
+        return salted_lookup(batch, self.relevant_to(batch), self._key, busy_keys(batch, self._key), how)
 
 
 def relevant_to(batch: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
