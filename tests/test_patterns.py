@@ -5,6 +5,8 @@ import random
 import pytest
 
 from tests.support import assert_same_as_sql, at, rows, transfer
+from wireloom.detection import following
+from wireloom.detection.layering import LayeringCriteria
 from wireloom.plans import patterns, patterns_sql
 from wireloom.sources import dataset
 
@@ -46,7 +48,9 @@ def test_cycles_are_short_simple_and_in_time_order(spark, data):
     ids=["cycles", "scatter_gather"],
 )
 @pytest.mark.usefixtures("no_broadcasts", "small_keys_are_busy")
-def test_chain_searches_miss_nothing_around_several_hubs(spark, data, job, sql):
+@pytest.mark.parametrize("crowded_lane", [following.CROWDED_LANE, 2])
+def test_chain_searches_miss_nothing_around_several_hubs(spark, data, monkeypatch, job, sql, crowded_lane):
+    monkeypatch.setattr(following, "CROWDED_LANE", crowded_lane)
     chance = random.Random(7)
     accounts = [f"hub {n}" for n in range(4)] * 5 + [f"small {n}" for n in range(60)]
     amounts = [100, 100, 95, 90, "0.01", 0]
@@ -66,6 +70,39 @@ def test_a_hub_does_not_pair_up_its_receipts_and_payments(spark, data):
     assert rows(patterns.scatter_gather(spark, data.path)) == [(1, "s", 1, "t", 3, at(0), at(10))]
 
 
+def test_two_accounts_that_pay_each_other_all_day_are_not_compared_pair_by_pair(spark, data, monkeypatch):
+    chance, compared, join = random.Random(9), [], following._joined
+    amounts = [chance.randrange(80_000, 140_000) for _ in range(3000)]
+    payments = [(*chance.sample("AB", 2), chance.randrange(2 * DAY), cents) for cents in amounts]
+    data.add(transfers=[transfer(a, b, minute, cents / 100) for a, b, minute, cents in payments])
+    monkeypatch.setattr(following, "_joined", lambda *sides: compared.append(join(*sides).count()) or join(*sides))
+    closed = {}
+    for a, _, minute, cents in payments:
+        for _, to, back, returned in payments:
+            if to == a and 0 < back - minute <= DAY and 9 * cents <= 10 * returned <= 10 * cents:
+                closed[a, minute] = min(back, closed.get((a, minute), back))
+    expected = sorted((1, a, at(minute), 2, at(back)) for (a, minute), back in closed.items())
+    assert rows(patterns.time_ordered_cycles(spark, data.path)) == expected
+    assert sum(compared) == 0
+
+
+def test_a_scheme_is_found_without_a_rate_when_repeated_and_after_token_payments(spark, data):
+    def scheme(name: str, start: int = 0, scale: float = 1, **changes) -> list[dict]:
+        legs = [(name, f"{name} {n}", n, 3000) for n in range(3)] + [(f"{name} 3", f"{name} 4", 200, 8600)]
+        legs += [(f"{name} {n}", f"{name} 3", 60 + n, 2900) for n in range(3)]
+        return [transfer(a, b, start + minute, round(amount * scale), **changes) for a, b, minute, amount in legs]
+
+    primers = [transfer(f"primed {n}", "primed 3", -3 * DAY, 1) for n in range(3)]
+    data.add(transfers=scheme("unrated", payment_currency="Dinar", receiving_currency="Dinar"))
+    data.add(transfers=[*scheme("twice"), *scheme("twice", 3 * DAY), *scheme("primed"), *primers])
+    data.add(transfers=scheme("small", scale=0.01) + [row for n in range(4) for row in scheme("weekly", 7 * DAY * n)])
+    cases = patterns.layered_scheme_search(spark, data.path, criteria=LayeringCriteria(least_novelty=0))
+    usual = [("primed", 7, 0, 1.0), ("small", 7, 0, 1.0), *[("twice", 7, 0, 0.5)] * 2, ("unrated", 7, 7, 1.0)]
+    found = rows(cases, "origin_account", "n_transfers", "n_unrated", "novelty")
+    assert found == usual + [("weekly", 7, 0, 0.25)] * 4
+    assert [case for case in found if case[-1] >= LayeringCriteria().least_novelty] == usual
+
+
 def test_layered_schemes_come_out_as_separate_cases(spark, data, out):
     split = [transfer("source", f"mule {n}", n, 3000) for n in range(3)]
     merge = [transfer(f"mule {n}", "collector", 60 + n, 2900) for n in range(3)]

@@ -1,12 +1,8 @@
 """Chains of transfers in which each hands on the money of the one before.
 
-One transfer follows another if it leaves the other's receiver strictly later, within 24 hours, in
-the same currency and with 90% to 100% of the amount. An account that both receives and sends a lot
-links a quadratic number of such pairs. Both searches here find every result without listing them,
-and start by setting aside the great majority of transfers, which cannot be part of any chain.
-
-A chain is described like a single transfer: the account, time, cents and currency with which it
-leaves its ``source`` and arrives at its ``target``, and the accounts that it goes ``via``.
+An account that both receives and sends a lot links a quadratic number of transfers that follow each
+other. Both searches here find every result without listing those, and start by setting aside the
+great majority of transfers, which cannot be part of any chain.
 """
 
 from functools import reduce
@@ -14,20 +10,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wireloom.detection.rules import HANDED_ON_SHARE, HANDED_ON_WITHIN, timed_links
+from wireloom.detection.following import ENDS, SLOT, band, extend, finish, least_onward
+from wireloom.detection.rules import HANDED_ON_WITHIN, timed_links
 from wireloom.functions.times import period
 from wireloom.graph.network import AccountNetwork
 from wireloom.operators.ordered import top_k
 from wireloom.operators.skew import lookup, sized_lookup
-from wireloom.runtime.scratch import materialize
+from wireloom.runtime.scratch import materialize, self_cleaning
 from wireloom.schema import PAIR, RECEIVER, SENDER
 
-DEPARTURE = ("source", "source_weight", "leaves", "paid", "payment_currency")
-ARRIVAL = ("target", "target_weight", "arrives", "received", "receiving_currency")
-# Chains are matched within time slots of this length, and within amounts of the same power of two.
-SLOT = 4 * HANDED_ON_WITHIN
-
 
+@self_cleaning
 def scatter_gathers(transfers: DataFrame, least: int = 3) -> DataFrame:
     """Sources whose money reaches one target through ``least`` or more different middle accounts.
 
@@ -42,7 +35,7 @@ def scatter_gathers(transfers: DataFrame, least: int = 3) -> DataFrame:
     busiest = leading.where(F.col("position") < least).select(*links.columns)
 
     via_quiet = steps.join(scatterers, "source").join(busiest, ["source", "target"], "left_anti")
-    quiet_routes = materialize(_routes(_extend(via_quiet, steps, F.col("a.source") != F.col("b.target"))))
+    quiet_routes = materialize(_routes(finish(via_quiet, steps, F.col("a.source") != F.col("b.target"), latest=True)))
 
     candidates = quiet_routes.select("source", "target").distinct().toDF("origin", "goal")
     questions = candidates.join(busiest.toDF("origin", "middle", "n_first"), "origin")
@@ -58,6 +51,7 @@ def scatter_gathers(transfers: DataFrame, least: int = 3) -> DataFrame:
     return network.named(gathered, "source", ("source_bank", "source_account"))
 
 
+@self_cleaning
 def cycles(transfers: DataFrame, max_hops: int = 4) -> DataFrame:
     """For each account and starting time, the shortest chain that brings its money back, and when.
 
@@ -76,15 +70,18 @@ def cycles(transfers: DataFrame, max_hops: int = 4) -> DataFrame:
     descends = F.col("target_weight") <= F.col("source_weight")
     outward, homeward = [steps], [steps]
     for _ in range(max_hops - 2):
-        outward.append(materialize(_extend(steps, outward[-1].where(ascends), is_simple).distinct()))
-        homeward.append(materialize(_extend(homeward[-1].where(descends), steps, is_simple).distinct()))
+        outward.append(materialize(extend(steps, outward[-1].where(ascends), is_simple).distinct()))
+        homeward.append(materialize(extend(homeward[-1].where(descends), steps, is_simple).distinct()))
 
     closes = (
         (F.col("a.source") == F.col("b.target"))
         & (F.size("a.via") + F.size("b.via") + 2 <= max_hops)
         & ~F.arrays_overlap("a.via", "b.via")
     )
-    closed = _extend(reduce(DataFrame.unionByName, outward), reduce(DataFrame.unionByName, homeward), closes)
+    way_out = reduce(DataFrame.unionByName, outward)
+    closed = finish(way_out, steps, closes, latest=False)
+    if longer_ways_home := homeward[1:]:
+        closed = closed.union(extend(way_out, reduce(DataFrame.unionByName, longer_ways_home), closes).select(*ENDS))
     shortest = F.min(F.struct((F.size("via") + 1).alias("hops"), "arrives"))
     starts = closed.groupBy("source", F.timestamp_micros("leaves").alias("start_ts")).agg(
         shortest["hops"].alias("hops"), F.timestamp_micros(shortest["arrives"]).alias("closed_ts")
@@ -117,21 +114,21 @@ def _chainable(links: DataFrame) -> DataFrame:
     least as large has arrived can join two links. Cells that share a hash merely let more links stay.
     """
     time = F.col("leaves")
-    slot, band = period(time, SLOT), _band("received")
+    slot = period(time, SLOT)
     grid = {
         "slot": slot,
         "next_slot": F.nullif(period(time + HANDED_ON_WITHIN, SLOT), slot),
-        "band": band,
-        "lower_band": F.nullif(_band(_least_onward()), band),
-        "paid_band": _band("paid"),
+        "band": band("received"),
+        "lower_band": F.nullif(band(least_onward()), band("received")),
+        "paid_band": band("paid"),
         "payer": F.xxhash64(*SENDER, "payment_currency"),
         "payee": F.xxhash64(*RECEIVER, "receiving_currency"),
     }
 
-    def cell(party: str, slot: str, band: str) -> Column:
-        return F.when(F.isnotnull(slot) & F.isnotnull(band), F.xxhash64(party, slot, band))
+    def cell(party: str, when: str, size: str) -> Column:
+        return F.when(F.isnotnull(when) & F.isnotnull(size), F.xxhash64(party, when, size))
 
-    onward = (cell("payee", slot, band) for slot in ("slot", "next_slot") for band in ("band", "lower_band"))
+    onward = (cell("payee", when, size) for when in ("slot", "next_slot") for size in ("band", "lower_band"))
     cells = F.posexplode(F.array(cell("payer", "slot", "paid_band"), *onward)).alias("place", "cell")
     placed = links.withColumns(grid).select(*links.columns, cells).where(F.isnotnull("cell"))
     leaves = F.col("place") == 0
@@ -154,44 +151,8 @@ def _chains_through(questions: DataFrame, steps: DataFrame) -> DataFrame:
     first_is_rarer = F.col("n_first") <= F.col("n_second")
     firsts = legs.join(questions.where(first_is_rarer).withColumnsRenamed(first_leg), link)
     seconds = legs.join(questions.where(~first_is_rarer).withColumnsRenamed(second_leg), link)
-    forward = _extend(firsts, legs, F.col("a.goal") == F.col("b.target"))
-    return forward.unionByName(_extend(legs, seconds, F.col("a.source") == F.col("b.origin")))
-
-
-def _extend(earlier: DataFrame, later: DataFrame, condition: Column) -> DataFrame:
-    """Join chains ``a`` to the chains ``b`` that follow them and meet ``condition``.
-
-    The keys include a time slot and a band of amounts, so only near matches are ever compared, and
-    a busy account's transfers are spread over many tasks.
-    """
-    slots = F.sequence(period(F.col("arrives"), SLOT), period(F.col("arrives") + HANDED_ON_WITHIN, SLOT))
-    bands = F.sequence(_band("least_onward"), _band("received"))
-    a = earlier.where(F.col("received") > 0).withColumn("least_onward", _least_onward())
-    a = a.withColumn("slot", F.explode(slots)).withColumn("band", F.explode(bands))
-    b = later.where(F.col("paid") > 0).withColumns({"slot": period(F.col("leaves"), SLOT), "band": _band("paid")})
-    follows = [
-        F.col("a.target") == F.col("b.source"),
-        F.col("a.slot") == F.col("b.slot"),
-        F.col("a.band") == F.col("b.band"),
-        F.col("a.receiving_currency") == F.col("b.payment_currency"),
-        (F.col("b.leaves") - F.col("a.arrives")).between(1, HANDED_ON_WITHIN),
-        F.col("b.paid").between(F.col("a.least_onward"), F.col("a.received")),
-    ]
-    ends = [f"a.{name}" for name in a.columns if name in DEPARTURE]
-    ends += [f"b.{name}" for name in b.columns if name in ARRIVAL]
-    via = F.concat("a.via", F.array("a.target"), "b.via")
-    return a.alias("a").join(b.alias("b"), [*follows, condition]).select(*ends, via.alias("via"))
-
-
-def _least_onward() -> Column:
-    """The fewest cents that still hand on what was received."""
-    part, whole = HANDED_ON_SHARE.as_integer_ratio()
-    return period(F.col("received") * part + (whole - 1), whole)
-
-
-def _band(cents: Column | str) -> Column:
-    """The power of two of a positive amount; null for any other."""
-    return F.floor(F.log2(cents))
+    forward = finish(firsts, legs, F.col("a.goal") == F.col("b.target"), latest=True)
+    return forward.union(finish(legs, seconds, F.col("a.source") == F.col("b.origin"), latest=True))
 
 
 def _routes(chains: DataFrame) -> DataFrame:

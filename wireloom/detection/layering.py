@@ -2,55 +2,65 @@
 
 The search uses no labels and no catalogue of shapes.
 
-1. It looks at transfers between accounts that have no lasting relationship.
-2. It cuts each account's share of them into bursts. A burst is a relay if about as many euros leave
-   as came in, and the average euro leaves later than it came.
+1. Every transfer gets a value, in euros or else in its own currency, and a novelty, which falls with
+   each other day on which the same two accounts moved a comparable sum.
+2. It cuts each account's transfers into bursts. A burst is a relay if about as much leaves as came in,
+   and on average later. That is tried with plain values and with values weighted by novelty, so an
+   account's routine payments cannot hide a relay.
 3. It joins relays that pay each other, and the bursts that do little else than feed or drain them,
    into cases. A busy honest account is therefore never the bridge between two cases.
+4. A case is scored by the novelty of its money. Nothing is set aside before that.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wireloom.detection.rules import timed_links
 from wireloom.functions.logic import or_zero
-from wireloom.functions.times import DAY, HOUR, period, shifted
+from wireloom.functions.times import HOUR, day_number, period, shifted
 from wireloom.graph.connectivity import connected_components
 from wireloom.graph.network import UniqueIds
-from wireloom.operators.currency import EURO_VALUES, with_euros
+from wireloom.operators.currency import EURO, EURO_COLUMNS, EURO_VALUES, with_euros
 from wireloom.operators.sides import by_side, is_sent, side_counts, sum_received, sum_sent
 from wireloom.operators.skew import busy_keys, salted_lookup
-from wireloom.runtime.scratch import materialize
-from wireloom.schema import ACCOUNT, GRAND_TOTAL, PAIR, RECEIVER, SENDER, TRANSFER_COLUMNS
+from wireloom.runtime.scratch import materialize, self_cleaning
+from wireloom.schema import ACCOUNT, GRAND_TOTAL, PAIR, RECEIVER, SENDER, SIDES, TOTAL, TRANSFER_COLUMNS
 
-BURST = (*ACCOUNT, "start")
+PURSE = (*ACCOUNT, "unit")
+BURST = (*PURSE, "start")
 ENDS = {"src": SENDER, "dst": RECEIVER}
 
 
 @dataclass(frozen=True)
 class LayeringCriteria:
-    """What counts as layering. Durations are in microseconds."""
+    """What counts as layering. Durations are in microseconds.
 
-    longest_relationship: int = 2 * DAY
+    A transfer is made familiar by those of at least ``comparable_share`` of its value that lie more than
+    ``episode_days`` away. Money that takes the same path twice has a novelty of 1/2, and weekly less.
+    """
+
+    episode_days: int = 1
+    comparable_share: float = 0.25
+    least_novelty: float = 0.45
     longest_pause: int = 12 * HOUR
-    least_transfer_eur: int = 100
     least_relayed_share: float = 0.8
     greatest_relayed_share: float = 1.05
     least_dedicated_share: float = 0.5
     least_transfers: int = 3
 
 
+@self_cleaning
 def scheme_transfers(transfers: DataFrame, rates: DataFrame, criteria: LayeringCriteria) -> DataFrame:
     """The transfers into and out of relays, each with its ``case_id`` and which of its ends are relays."""
-    moves = _between_bursts(_one_off_transfers(transfers, rates, criteria), criteria)
+    moves = _between_bursts(_with_novelty(_valued(transfers, rates), criteria), criteria)
     relayed = materialize(moves.where(F.col("src_relays") | F.col("dst_relays")))
 
-    ends = by_side(relayed, eur=EURO_VALUES, start=_at_both_ends("start"), turnover=_at_both_ends("turnover"))
-    bursts = materialize(ends.groupBy(*BURST).agg((F.sum("eur") / F.max("turnover")).alias("share")))
+    ends = by_side(relayed, **{name: _at_both_ends(name) for name in ("unit", "value", "start", "turnover")})
+    bursts = materialize(ends.groupBy(*BURST).agg(F.try_divide(F.sum("value"), F.max("turnover")).alias("share")))
     id_of = UniqueIds(bursts.select(*BURST))
-    relayed = relayed.withColumns({end: id_of([*key, f"{end}_start"]) for end, key in ENDS.items()})
+    relayed = relayed.withColumns({end: id_of([*key, f"{end}_unit", f"{end}_start"]) for end, key in ENDS.items()})
     members = bursts.where(F.col("share") >= criteria.least_dedicated_share).select(id_of(BURST).alias("id"))
     inner = relayed.join(members.toDF("src"), "src").join(members.toDF("dst"), "dst")
     cases = connected_components(members, materialize(inner.select(*ENDS).distinct()))
@@ -58,24 +68,30 @@ def scheme_transfers(transfers: DataFrame, rates: DataFrame, criteria: LayeringC
     for end in ENDS:
         relayed = relayed.join(cases.toDF(end, f"{end}_case"), end, "left")
     case_id = F.coalesce(*_at_both_ends("case")).alias("case_id")
-    return relayed.select(case_id, *TRANSFER_COLUMNS, *EURO_VALUES, *_at_both_ends("relays"))
+    details = *EURO_VALUES, "novelty", *_at_both_ends("value"), *_at_both_ends("relays")
+    return relayed.select(case_id, *TRANSFER_COLUMNS, *details)
 
 
 def summarize_schemes(members: DataFrame, criteria: LayeringCriteria) -> DataFrame:
     """One row per case with enough transfers, named by the sender of its first.
 
     ``layers`` is the number of relays that an average euro passes through. ``n_splits`` and
-    ``n_merges`` count the accounts that send, and that receive, more than one of its transfers.
+    ``n_merges`` count the accounts that send, and that receive, more than one of its transfers. The
+    sums in euros leave out the ``n_unrated`` transfers, which have no rate.
     """
-    sides = by_side(members, "case_id", "ts", eur=EURO_VALUES, relays=_at_both_ends("relays"))
-    accounts = sides.withColumn("outside_eur", F.when(~F.col("relays"), F.col("eur"))).groupBy("case_id", *ACCOUNT).agg(
+    paired = {"eur": EURO_VALUES, "value": _at_both_ends("value"), "relays": _at_both_ends("relays")}
+    outside = {f"outside_{name}": F.when(~F.col("relays"), F.col(name)) for name in ("eur", "value")}
+    sides = by_side(members, "case_id", "ts", "novelty", **paired).withColumns(outside)
+    accounts = sides.withColumn("novel", F.col("value") * F.col("novelty")).groupBy("case_id", *ACCOUNT).agg(
         *side_counts(),
         F.max("relays").alias("relays"),
         F.min(F.when(is_sent(), F.col("ts"))).alias("first_sent"),
         F.max("ts").alias("last_ts"),
         sum_sent("outside_eur").alias("entered"),
         sum_received("outside_eur").alias("left"),
-        F.sum(F.when(F.col("relays") & ~is_sent(), F.col("eur"))).alias("relayed"),
+        F.sum(F.when(F.col("relays") & ~is_sent(), F.col("value"))).alias("relayed"),
+        *(sum_sent(name).alias(name) for name in ("outside_value", "value", "novel")),
+        F.count_if(is_sent() & F.isnull("eur")).alias("n_unrated"),
     )
     opening = F.min(F.when(F.col("n_sent") > 0, F.struct("first_sent", *ACCOUNT)))
     cases = accounts.groupBy("case_id").agg(
@@ -88,58 +104,86 @@ def summarize_schemes(members: DataFrame, criteria: LayeringCriteria) -> DataFra
         F.sum("n_sent").alias("n_transfers"),
         F.count_if(F.col("n_sent") > 1).alias("n_splits"),
         F.count_if(F.col("n_received") > 1).alias("n_merges"),
-        F.try_divide(F.sum("relayed").cast("double"), F.sum("entered")).alias("layers"),
+        F.try_divide(F.sum("relayed").cast("double"), F.sum("outside_value")).alias("layers"),
+        F.round(F.try_divide(F.sum("novel"), F.sum("value")), 6).alias("novelty"),
+        F.sum("n_unrated").alias("n_unrated"),
         or_zero(F.sum("entered")).cast(GRAND_TOTAL).alias("entered_eur"),
         or_zero(F.sum("left")).cast(GRAND_TOTAL).alias("left_eur"),
     )
     is_layered = (F.col("n_relays") > 1) | ((F.col("n_splits") > 0) & (F.col("n_merges") > 0))
-    return cases.where(is_layered & (F.col("n_transfers") >= criteria.least_transfers))
+    is_novel = F.col("novelty") >= criteria.least_novelty
+    is_large = F.col("n_transfers") >= criteria.least_transfers
+    return cases.where(F.isnotnull("case_id") & is_layered & is_novel & is_large)
+
+
+def _valued(transfers: DataFrame, rates: DataFrame) -> DataFrame:
+    """Distinct transfers with a ``value`` and its ``unit`` at both ends: euros if either end has a rate."""
+    links = with_euros(timed_links(transfers).select(*TRANSFER_COLUMNS).distinct(), rates)
+    for end, side in zip(ENDS, SIDES):
+        euros = F.coalesce(EURO_COLUMNS[side], *EURO_VALUES)
+        unit = F.when(euros.isNotNull(), EURO).otherwise(F.nvl(side.currency, F.lit("")))
+        value = F.greatest(F.nvl(euros, side.amount), F.lit(0)).cast(TOTAL)
+        links = links.withColumns({f"{end}_value": value, f"{end}_unit": unit})
+    return materialize(links)
+
 
+def _with_novelty(links: DataFrame, criteria: LayeringCriteria) -> DataFrame:
+    """A pair of accounts is reduced to its largest transfer of each day, however many it makes."""
+    dated, value = links.withColumn("day", day_number("ts")), F.col("src_value")
+    daily = dated.groupBy(*PAIR, "day").agg(F.max(value).alias("largest"))
+    habits = daily.groupBy(*PAIR).agg(F.collect_list(F.struct("day", "largest")).alias("days"))
 
-def _one_off_transfers(transfers: DataFrame, rates: DataFrame, criteria: LayeringCriteria) -> DataFrame:
-    links = timed_links(transfers).select(*TRANSFER_COLUMNS)
-    spans = links.groupBy(*PAIR).agg((F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))).alias("span"))
-    brief = spans.where(F.col("span") <= criteria.longest_relationship).select(*PAIR)
-    sizeable = with_euros(links, rates).dropna(subset=list(EURO_VALUES))
-    sizeable = sizeable.where(F.least(*EURO_VALUES) >= criteria.least_transfer_eur)
-    return materialize(salted_lookup(sizeable, brief, PAIR, busy_keys(links, PAIR), "left_semi").distinct())
+    def is_precedent(other: Column) -> Column:
+        is_apart = F.abs(other["day"] - F.col("day")) > criteria.episode_days
+        return is_apart & (other["largest"] >= value * criteria.comparable_share)
+
+    novelty = (1 / (1 + F.size(F.filter("days", is_precedent)))).alias("novelty")
+    return materialize(salted_lookup(dated, habits, PAIR, busy_keys(links, PAIR)).select(*links.columns, novelty))
 
 
 def _between_bursts(moves: DataFrame, criteria: LayeringCriteria) -> DataFrame:
-    """Transfers with the start, turnover and role of the bursts at their two ends."""
+    """Transfers with the start, turnover and role of the bursts at their two ends.
+
+    A transfer that is far more familiar than a relay's money is not part of what the relay hands on.
+    """
     slotted = moves.withColumn("slot", period(F.unix_micros("ts"), criteria.longest_pause))
     bursts = materialize(_bursts_by_slot(slotted, criteria))
     for end, key in ENDS.items():
-        described = f"{end}_start", f"{end}_turnover", f"{end}_relays"
-        slotted = slotted.join(bursts.toDF(*key, "slot", *described), [*key, "slot"])
+        place = [*key, f"{end}_unit", "slot"]
+        described = (f"{end}_{name}" for name in ("start", "turnover", "novelty", "relays"))
+        takes_part = F.col(f"{end}_relays") & (2 * F.col("novelty") > F.col(f"{end}_novelty"))
+        slotted = slotted.join(bursts.toDF(*place, *described), place).withColumn(f"{end}_relays", takes_part)
     return slotted
 
 
 def _bursts_by_slot(slotted: DataFrame, criteria: LayeringCriteria) -> DataFrame:
     """No pause that ends a burst fits inside a slot, so the windows need just one row per account and slot."""
-    sides = by_side(slotted, "slot", "ts", eur=EURO_VALUES)
-    timed = sides.withColumn("eur_seconds", F.col("eur").cast("double") * F.unix_seconds("ts"))
-    slots = timed.groupBy(*ACCOUNT, "slot").agg(
-        F.min("ts").alias("first"),
-        F.max("ts").alias("last"),
-        sum_sent("eur_seconds").alias("eur_seconds_out"),
-        sum_received("eur_seconds").alias("eur_seconds_in"),
-        or_zero(sum_sent("eur")).cast("double").alias("eur_out"),
-        or_zero(sum_received("eur")).cast("double").alias("eur_in"),
+    sides = by_side(slotted, "slot", "ts", "novelty", unit=_at_both_ends("unit"), value=_at_both_ends("value"))
+    sums = {}
+    for name, weight in {"plain": F.lit(1.0), "novel": F.col("novelty")}.items():
+        for direction, is_there in {"in": ~is_sent(), "out": is_sent()}.items():
+            money = F.when(is_there, F.col("value") * weight).otherwise(0)
+            sums |= {f"{name}_{direction}": money, f"{name}_{direction}_seconds": money * F.unix_seconds("ts")}
+    slots = sides.groupBy(*PURSE, "slot").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), *(F.sum(sums[name]).alias(name) for name in sums)
     )
-    in_order = Window.partitionBy(*ACCOUNT).orderBy("slot")
+    in_order = Window.partitionBy(*PURSE).orderBy("slot")
     continues = F.col("first") <= shifted(F.lag("last").over(in_order), criteria.longest_pause)
     starts = slots.withColumn("start", F.when(continues, None).otherwise(F.col("first")))
     started = starts.withColumn("start", F.max("start").over(in_order))
-
-    burst = Window.partitionBy(*BURST)
-    eur_in, eur_out = F.sum("eur_in").over(burst), F.sum("eur_out").over(burst)
-    mean_arrival = F.try_divide(F.sum("eur_seconds_in").over(burst), eur_in)
-    mean_departure = F.try_divide(F.sum("eur_seconds_out").over(burst), eur_out)
-    is_balanced = eur_out.between(eur_in * criteria.least_relayed_share, eur_in * criteria.greatest_relayed_share)
-    relays = is_balanced & (F.round(mean_departure - mean_arrival) > 0)
-    turnover = (eur_in + eur_out).alias("turnover")
-    return started.select(*ACCOUNT, "slot", "start", turnover, F.coalesce(relays, F.lit(False)).alias("relays"))
+    bursts = started.withColumns({name: F.sum(name).over(Window.partitionBy(*BURST)) for name in sums})
+
+    def relays(name: str) -> Column:
+        came, went = F.col(f"{name}_in"), F.col(f"{name}_out")
+        stay = F.try_divide(f"{name}_out_seconds", went) - F.try_divide(f"{name}_in_seconds", came)
+        is_balanced = went.between(came * criteria.least_relayed_share, came * criteria.greatest_relayed_share)
+        return F.nvl(is_balanced & (F.round(stay) > 0), F.lit(False))
+
+    turnover = F.col("plain_in") + F.col("plain_out")
+    novelty = or_zero(F.round(F.try_divide(F.col("novel_in") + F.col("novel_out"), turnover), 6))
+    return bursts.select(*PURSE, "slot", "start", turnover, novelty, relays("plain") | relays("novel")).toDF(
+        *PURSE, "slot", "start", "turnover", "novelty", "relays"
+    )
 
 
 def _at_both_ends(name: str) -> tuple[str, str]:

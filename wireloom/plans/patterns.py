@@ -43,14 +43,18 @@ def time_ordered_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.cycles(dataset.transfers(spark, data_dir))
 
 
-def layered_scheme_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def layered_scheme_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    criteria: layering.LayeringCriteria = layering.LayeringCriteria(),
+) -> DataFrame:
     """Find schemes in which money is split, merged and relayed through layers of accounts, without labels.
 
     Returns one row per case. The transfers behind the cases are stored beside them as ``evidence``.
     """
-    criteria = layering.LayeringCriteria()
     transfers, rates = dataset.transfers(spark, data_dir), dataset.fx_rates(spark, data_dir)
-    members = materialize(layering.scheme_transfers(transfers, rates, criteria))
+    members = layering.scheme_transfers(transfers, rates, criteria)
     cases = materialize(layering.summarize_schemes(members, criteria))
     table = MergeTable(spark, f"{output_dir or new_folder(spark)}/layered_schemes", cases.schema)
     table.commit(cases, evidence=members.join(cases, "case_id", "left_semi"))
