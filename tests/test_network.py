@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import DataFolder, assert_same_as_sql, assert_same_rows, at, rows, run_sql, transfer
-from wireloom.graph import connectivity
+from wireloom.graph import connectivity, similarity
 from wireloom.graph.network import UniqueIds
 from wireloom.plans import network, network_sql
 from wireloom.plans.inputs_sql import HISTORY, PAIR, TWO_ACCOUNTS, account_sides, in_euros
@@ -183,6 +184,14 @@ def test_similar_payers_miss_no_pair_among_popular_payees(spark, data):
     assert_same_as_sql(network.similar_payer_accounts(spark, data.path), network_sql.SIMILAR_PAYERS, data.path)
 
 
+def test_payers_of_popular_payees_only_are_rarely_compared(spark):
+    """Filed under single payees, these payers would make 670,000 candidates."""
+    chance = random.Random(5)
+    links = [(payer, payee) for payer in range(4000) for payee in chance.sample(range(200), 8)]
+    lists = similarity._payee_lists(spark.createDataFrame(links, "src bigint, dst bigint"), 5)
+    assert similarity._candidates(lists, Fraction(1, 2), 5).count() < 400
+
+
 def test_keys_whose_hashes_collide_still_get_ids_of_their_own(spark):
     def crowded(*key):
         return F.pmod(F.xxhash64(*key), F.lit(3000))

@@ -1,5 +1,6 @@
 """Accounts that pay largely the same payees."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -8,22 +9,28 @@ from pyspark.sql import functions as F
 from wireloom.functions.accounts import joins_two_accounts
 from wireloom.graph.network import AccountNetwork
 from wireloom.operators.ordered import running_totals
-from wireloom.operators.skew import lookup
-from wireloom.runtime.scratch import materialize
+from wireloom.operators.skew import lookup, salted_join
+from wireloom.runtime.scratch import materialize, self_cleaning
 from wireloom.schema import ACCOUNT
 
+# A payee with more payers than this says little by itself, so short lists are filed under several payees at once.
+POPULAR = 32
+SHORT_LIST = 10
+KEY_PAYEES = 4
 
+
+@self_cleaning
 def similar_payers(transfers: DataFrame, threshold: Fraction = Fraction(1, 2), least_payees: int = 5) -> DataFrame:
     """Every two accounts whose sets of payees have a Jaccard similarity of at least ``threshold``.
 
     The search is exact. With each account's payees listed from rarest to most popular, two similar
     lists must share a payee near the start of both (Xiao et al., "Efficient Similarity Joins for Near
     Duplicate Detection", 2008). A popular payee thus counts in full, but pairs up its payers only
-    when little else is on their lists.
+    when little else is on their lists, and then only those that share several more.
     """
     network = AccountNetwork(transfers.where(joins_two_accounts()))
     lists = _payee_lists(network.links().select("src", "dst"), least_payees)
-    candidates = _candidates(lists, threshold)
+    candidates = _candidates(lists, threshold, least_payees)
 
     of_smaller = candidates.join(lists.select(F.col("src").alias("smaller"), "dst"), "smaller")
     common = of_smaller.join(lists.select(F.col("src").alias("larger"), "dst"), ["larger", "dst"])
@@ -46,21 +53,41 @@ def _payee_lists(links: DataFrame, least_payees: int) -> DataFrame:
     sizes = links.groupBy("src").agg(F.count("*").alias("size")).where(F.col("size") >= least_payees)
     payers = links.groupBy("dst").agg((-F.count("*")).alias("rarity")).where(F.col("rarity") < -1)
     shared = materialize(lookup(lookup(links, sizes, ["src"], "inner"), payers, ["dst"], "inner"))
-    return materialize(running_totals(shared, ["src"], ["rarity", "dst"], rest=F.lit(1)).drop("rarity"))
+    placed = running_totals(shared, ["src"], ["rarity", "dst"], rest=F.lit(1))
+    return materialize(placed.withColumn("is_popular", F.col("rarity") < -POPULAR).drop("rarity"))
 
 
-def _candidates(lists: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs that share a payee with enough of both lists left to reach the threshold."""
+def _candidates(lists: DataFrame, threshold: Fraction, least_payees: int) -> DataFrame:
+    """Pairs that share a key with enough of both lists left to reach the threshold. ``a`` has the shorter list."""
     overlap_share = threshold / (1 + threshold)
-    a = lists.where(_at_least(F.col("rest"), 2 * overlap_share, F.col("size"))).alias("a")
-    b = lists.where(_at_least(F.col("rest"), threshold, F.col("size"))).alias("b")
+    depth = min(KEY_PAYEES, math.ceil(2 * least_payees * overlap_share))
+    is_filed_alone = ~F.col("is_popular") | (F.col("size") > SHORT_LIST)
+
+    def keys(share: Fraction, longest: int) -> DataFrame:
+        alone = lists.where(is_filed_alone & _at_least(F.col("rest"), share, F.col("size")))
+        combined = _combinations(lists.where(F.col("is_popular") & (F.col("size") <= longest)), share, depth)
+        return materialize(combined.union(alone.select("src", "size", "rest", "dst")))
+
+    a, b = keys(2 * overlap_share, SHORT_LIST).alias("a"), keys(threshold, int(SHORT_LIST / threshold)).alias("b")
     both_sizes = F.col("a.size") + F.col("b.size")
-    pairs = a.join(b, "dst").where(
+    pairs = salted_join(a, b, ["key"]).where(
         (F.struct("a.size", "a.src") < F.struct("b.size", "b.src"))
         & _at_least(F.least("a.rest", "b.rest"), overlap_share, both_sizes)
     )
     return pairs.select("a.src", "b.src", both_sizes).toDF("smaller", "larger", "both_sizes").distinct()
 
 
+def _combinations(tails: DataFrame, share: Fraction, depth: int) -> DataFrame:
+    """A ``key`` for each ``depth`` payees of a list's tail that could be the first it shares with a similar list."""
+    in_order = F.sort_array(F.collect_list(F.struct("rest", "dst")))["dst"]
+    chosen, last = tails.groupBy("src", "size").agg(in_order.alias("payees")), F.size("payees")
+    for n in range(depth):
+        place = F.col(f"place_{n}")
+        chosen = chosen.where(last > 0).withColumn(f"place_{n}", F.explode(F.sequence(F.lit(1), last)))
+        chosen, last = chosen.where(_at_least(place + n, share, F.col("size"))), place - 1
+    key = F.xxhash64(*(F.element_at("payees", F.col(f"place_{n}")) for n in range(depth)))
+    return chosen.select("src", "size", F.col("place_0").alias("rest"), key.alias("key"))
+
+
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
     return part * share.denominator >= whole * share.numerator
