@@ -3,18 +3,22 @@
 import json
 import random
 from collections import Counter, defaultdict
+from datetime import UTC
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_as_sql, assert_same_rows, at, rows, run_sql, transfer
 from wireloom.models.classifier import LaunderingModel
 from wireloom.models.evaluation import threshold_figures
+from wireloom.models.graph_network import CAUSAL, score_edges
 from wireloom.plans import learning, learning_sql, reports
 from wireloom.plans.inputs_sql import COLUMNS, HAS_RECEIVER, HAS_SENDER, HISTORY, MESSAGES
+from wireloom.sources import dataset
 
 CUTOFF = f"(select quantile_disc(ts, 0.8) from {HISTORY})"
 
@@ -139,6 +143,40 @@ def test_live_scores_ignore_the_label_and_cope_with_odd_messages(spark, awkward_
     assert len(set(scores[:3])) == 1 and all(0 <= score <= 1 for score in scores) and unreadable is None
 
 
+def test_every_payment_format_counts_in_the_graph_network(spark, data):
+    formats = [f"format {n}" for n in range(8) for _ in range(60 - n)]
+    lone = [transfer(f"a{n}", f"b{n}", n * 7 % 50, payment_format=name) for n, name in enumerate(formats)]
+    data.add(transfers=[row | {"is_laundering": row["payment_format"] == "format 6"} for row in lone])
+    scored = rows(learning.laundering_graph_network(spark, data.path), "is_laundering", "score")
+    assert roc_auc(*zip(*scored)) > 0.99
+
+
+def test_a_causal_graph_score_ignores_later_transfers(spark, awkward_dir):
+    history = dataset.transfers(spark, awkward_dir)
+    trained_until, now = (F.lit(at(hours * 60).replace(tzinfo=UTC)) for hours in (60, 90))
+    whole, cut = (
+        rows(score_edges(given, F.col("ts") <= trained_until, CAUSAL, layers=1, steps=5).where(F.col("ts") <= now))
+        for given in (history, history.where(F.col("ts") <= now))
+    )
+    assert [row[-1] for row in cut] == pytest.approx([row[-1] for row in whole], rel=1e-3)
+
+
+@pytest.mark.usefixtures("small_keys_are_busy")
+def test_the_live_model_learns_from_transfers_without_a_time(spark, data):
+    untimed = [transfer("A", f"b{n}", None, payment_format=f"{n % 2}", is_laundering=n % 2 == 1) for n in range(100)]
+    data.add(transfers=untimed)
+    data.send(*(transfer("A", "new", payment_format=name) for name in "01"))
+    safe, risky = (score for _, score in rows(learning.stream_score_transfers(spark, data.path), "msg_offset", "score"))
+    assert safe < 0.5 < risky
+
+
+def test_the_threshold_report_starts_by_alerting_on_every_held_out_transfer(spark, sample_dir):
+    report = rows(learning.score_threshold_report(spark, sample_dir))
+    held_out = f"select count(*), count(*) filter (is_laundering) from {HISTORY} where ts > {CUTOFF}"
+    assert [report[0][1:3]] == rows(run_sql(held_out, sample_dir))
+    assert len(report) > 5 and all(lower[1] > higher[1] for lower, higher in zip(report, report[1:]))
+
+
 def test_segments_are_a_settled_clustering(spark, sample_dir):
     result = learning.account_segments(spark, sample_dir)
     assert_same_as_sql(result.drop("segment"), learning_sql.ACCOUNT_PROFILES, sample_dir)
@@ -186,6 +224,13 @@ def test_the_forecast_covers_the_last_week_and_does_not_look_at_it(spark, data):
     assert_same_rows(after, [row[:2] + row[3:] for row in before])
 
 
+def test_every_earlier_week_counts_in_the_forecast_and_older_ones_less(spark, data):
+    weeks = {"Euro": 0, "Yen": 4, "Rand": 9}
+    data.add(transfers=[transfer("A", "B", -age * 7 * 24 * 60, payment_currency=name) for name, age in weeks.items()])
+    totals = dict(rows(learning.hourly_volume_forecast(spark, data.path).groupBy("payment_currency").sum("forecast")))
+    assert 0 < totals["Rand"] < totals["Yen"]
+
+
 def test_active_account_estimates_are_close(spark, data, out):
     chance = random.Random(8)
     many = [transfer(f"s{chance.randrange(20_000)}", f"r{n % 50}", n / 7, from_bank=n % 3 // 2) for n in range(30_000)]

@@ -42,14 +42,9 @@ class LaunderingModel:
         A missing feature counts as 0. Unless both labels occur there is nothing to learn, and all weights are 0.
         """
         labelled = transfers.dropna(subset=["is_laundering"])
-        counts = broadcast_if_small(
-            labelled.groupBy("payment_format").agg(F.count("*").alias("n"), F.count_if("is_laundering").alias("n_true"))
-        )
-        n, n_true = counts.agg(or_zero(F.sum("n")), or_zero(F.sum("n_true"))).first()
+        risks, n, n_true = format_risks(labelled)
         if not 0 < n_true < n:
-            return cls(0.0, {"format_risk": 0.0}, counts.select("payment_format", F.lit(0.0).alias("format_risk")))
-        lift = (F.col("n_true") * (n / n_true) + FORMAT_PRIOR) / (F.col("n") + FORMAT_PRIOR)
-        risks = counts.select("payment_format", F.log(lift).alias("format_risk"))
+            return cls(0.0, {"format_risk": 0.0}, risks)
 
         inputs = _inputs(features)
         examples = lookup(labelled, risks, ["payment_format"]).select(
@@ -83,6 +78,16 @@ class LaunderingModel:
         return cls(record["intercept"], record["weights"], risks)
 
 
+def format_risks(labelled: DataFrame) -> tuple[DataFrame, int, int]:
+    """Each format's ``format_risk``, the logarithm of its lift; and the numbers of labels and of true ones."""
+    counts = broadcast_if_small(
+        labelled.groupBy("payment_format").agg(F.count("*").alias("n"), F.count_if("is_laundering").alias("n_true"))
+    )
+    n, n_true = counts.agg(or_zero(F.sum("n")), or_zero(F.sum("n_true"))).first()
+    lift = (F.col("n_true") * (n / n_true) + FORMAT_PRIOR) / (F.col("n") + FORMAT_PRIOR) if n_true else F.lit(1)
+    return counts.select("payment_format", F.log(lift).alias("format_risk")), n, n_true
+
+
 def _inputs(features: Mapping[str, Column]) -> dict[str, Column]:
     with_format = {**features, "format_risk": F.col("format_risk")}
     return {name: or_zero(value.cast("double")) for name, value in with_format.items()}

@@ -19,7 +19,9 @@ from wireloom.schema import OUTBOUND, PAIR, RECEIVER, SENDER
 # Habits are learnt from transfers at least this old, as they must be for a feed scored against stored history.
 HABIT_AGE = DAY
 BURST_FADE = 4 * HOUR
-LARGEST_AMOUNT = 1e7
+LARGE_SIZE = math.log1p(1e7)
+# A time later than any transfer's, in microseconds.
+AFTER_ALL = 2**60
 # Sizes are added up in whole steps, so that sums do not depend on the order of addition.
 SIZE_STEPS = 1000
 
@@ -63,8 +65,9 @@ def with_size(transfers: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def log_amount(amount: Column) -> Column:
-    """The logarithm of an amount, within bounds that keep negative and absurd ones from swaying a model."""
-    return F.log1p(_clamped(amount.cast("double"), 0.0, LARGEST_AMOUNT))
+    """The logarithm of a positive amount, or 0. It rises more slowly still for absurd ones, lest they sway a model."""
+    size = F.log1p(F.greatest(amount.cast("double"), F.lit(0.0)))
+    return F.when(size > LARGE_SIZE, LARGE_SIZE + F.log1p(size - LARGE_SIZE)).otherwise(size)
 
 
 def own_features() -> dict[str, Column]:
@@ -101,8 +104,13 @@ def burst_features() -> dict[str, Column]:
 
 
 def with_past(history: DataFrame) -> DataFrame:
-    """Timed transfers with their sender's previous payment, and its habits as they stood ``HABIT_AGE`` earlier."""
-    return over_time(history, "ts", **_habits(), last_sent=greatest_earlier(F.struct("ts", "size"), by=SENDER))
+    """Transfers with their sender's previous payment, and its habits as they stood ``HABIT_AGE`` earlier.
+
+    A transfer without a time is compared with all timed ones, as a message of the live feed is.
+    """
+    placed = history.withColumn("moment", F.nvl("ts", F.timestamp_micros(F.lit(AFTER_ALL))))
+    last_sent = greatest_earlier(F.struct("ts", "size"), by=SENDER)
+    return over_time(placed, "moment", **_habits(), last_sent=last_sent).drop("moment")
 
 
 def habit_tables(history: DataFrame) -> dict[tuple[str, ...], DataFrame]:

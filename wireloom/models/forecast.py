@@ -11,8 +11,10 @@ DAY_HOURS = 24
 WEEK_HOURS = 7 * DAY_HOURS
 
 
-def last_week_forecast(transfers: DataFrame, weeks: int = 3, prior: float = 100.0) -> DataFrame:
-    """Forecast the history's last seven dates from the ``weeks`` before them, beside what really happened.
+def last_week_forecast(transfers: DataFrame, decay: float = 0.85, prior: float = 100.0) -> DataFrame:
+    """Forecast the history's last seven dates from all weeks before them, beside what really happened.
+
+    Each week weighs ``decay`` times as much as the one after it.
 
     The starting point is the currency's weekly volume, shared out by the weekday and the hour-of-day
     patterns of all currencies together. A currency's own count for that hour of the week corrects
@@ -26,15 +28,15 @@ def last_week_forecast(transfers: DataFrame, weeks: int = 3, prior: float = 100.
     slot = F.col("slot")
     calendar = {"weekday": F.floor(slot / DAY_HOURS), "hour_of_day": slot % DAY_HOURS}
     placed = hourly.withColumns({"age": -F.floor(offset / WEEK_HOURS), "slot": F.pmod(offset, F.lit(WEEK_HOURS))})
-    is_training = F.col("age").between(1, weeks)
+    earlier = placed.where(F.col("age") > 0)
+    weight = F.pow(decay, F.col("age") - earlier.agg(or_zero(F.min("age"))).first()[0])
 
-    def count_where(condition: Column) -> Column:
-        return or_zero(F.sum(F.when(condition, F.col("count"))))
+    def count_where(condition: Column, factor: Column | int = 1) -> Column:
+        return or_zero(F.sum(F.when(condition, F.col("count") * factor)))
 
-    training = placed.where(is_training).withColumns(calendar)
-    volume, weeks_seen = training.agg(F.sum("count"), F.count_distinct("age")).first()
-    earlier = placed.where(F.col("age") > 0)
-    currencies = earlier.groupBy("payment_currency").agg(count_where(is_training).alias("volume"))
+    training = earlier.withColumns({**calendar, "count": F.col("count") * weight})
+    volume, weeks_seen = training.agg(F.sum("count"), F.sum_distinct(weight)).first()
+    currencies = training.groupBy("payment_currency").agg(F.sum("count").alias("volume"))
     grid = currencies.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1)))).withColumns(calendar)
     for part in calendar:
         # Seven weekdays, or twenty-four hours.
@@ -43,10 +45,10 @@ def last_week_forecast(transfers: DataFrame, weeks: int = 3, prior: float = 100.
     observed = placed.groupBy("payment_currency", "slot").agg(
         count_where(F.col("age") == 0).alias("actual"),
         count_where(F.col("age") == 1).alias("week_ago"),
-        count_where(is_training).alias("seen"),
+        count_where(F.col("age") > 0, weight).alias("seen"),
     )
     expected = F.col("volume") * or_zero("weekday_share") * or_zero("hour_of_day_share")
-    forecast = expected / max(weeks_seen, 1) * (or_zero("seen") + prior) / (expected + prior)
+    forecast = expected / (weeks_seen or 1) * (or_zero("seen") + prior) / (expected + prior)
     return grid.join(observed, ["payment_currency", "slot"], "left").select(
         "payment_currency",
         F.timestamp_micros((slot.cast("bigint") + start) * HOUR).alias("hour_start"),

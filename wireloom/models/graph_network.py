@@ -7,9 +7,11 @@ its score reflects the transfers up to ``n`` steps upstream and downstream of it
 
 Layers are trained one after another, each against the labels (You et al., "L2-GCN", 2020). Messages
 therefore cross the cluster once per layer and not once per gradient step, and no neighbour is sampled.
+They carry numbers only; a transfer's own columns wait in a table until it has its score.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,86 +21,101 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wireloom.functions.accounts import has_both_accounts
-from wireloom.functions.logic import or_zero
+from wireloom.functions.logic import as_rows, or_zero
 from wireloom.functions.times import DAY, HOUR, period
-from wireloom.models.classifier import DIGITS
+from wireloom.models.classifier import DIGITS, format_risks
 from wireloom.models.features import log_amount, own_features
-from wireloom.operators.sides import by_side, sum_received, sum_sent
-from wireloom.operators.skew import busy_keys, lookup, salted_lookup, use_idle_cores
-from wireloom.runtime.scratch import ScratchTable, broadcast_if_small, cached
-from wireloom.schema import ACCOUNT, PAIR, RECEIVER, SENDER, TRANSFER_COLUMNS
+from wireloom.operators.skew import BusyKeys, busy_keys, lookup, salted_lookup, use_idle_cores
+from wireloom.runtime.scratch import ScratchTable, broadcast_if_small, materialize, self_cleaning
+from wireloom.schema import RECEIVER, SENDER, TRANSFER_COLUMNS
 
-# An account pools the edges of one such slot together with those of the slots before and after it.
-SLOT = 6 * HOUR
-# The commonest payment formats get an input each; all others share the state in which none is set.
-NAMED_FORMATS = 6
+ENDS = {"src": SENDER, "dst": RECEIVER}
 
 
+@dataclass(frozen=True)
+class View:
+    """What an edge hears of: the time slots, of length ``slot``, from ``first`` to ``last`` counted from its own."""
+
+    slot: int
+    first: int
+    last: int
+
+
+HINDSIGHT = View(6 * HOUR, -1, 1)
+CAUSAL = View(HOUR, -12, -1)
+
+
+@self_cleaning
 def score_edges(
-    transfers: DataFrame, is_training: Column, layers: int = 2, width: int = 4, steps: int = 25, seed: int = 7
+    transfers: DataFrame,
+    is_training: Column,
+    view: View = HINDSIGHT,
+    layers: int = 2,
+    width: int = 4,
+    steps: int = 25,
+    seed: int = 7,
 ) -> DataFrame:
-    """Score every timed transfer between accounts, learning only from the labels where ``is_training`` holds.
+    """Score every timed transfer between accounts, learning only from the labels where ``is_training`` holds."""
+    used = use_idle_cores(transfers.where(F.col("ts").isNotNull() & has_both_accounts()), ["ts"])
+    payload = materialize(used.withColumns({"is_training": is_training, "edge": F.monotonically_increasing_id()}))
+    risks, n_labels, _ = format_risks(payload.where("is_training").dropna(subset="is_laundering"))
+    if not n_labels:
+        return payload.select(*TRANSFER_COLUMNS, "is_training", F.lit(0.0).alias("score"))
 
-    All edges pass messages, later ones to earlier ones too, so this is a tool for looking back.
-    """
-    used = transfers.where(F.col("ts").isNotNull() & has_both_accounts()).withColumn("is_training", is_training)
     edges = ScratchTable(transfers.sparkSession)
-    for layer in range(layers + 1):
-        prepared = _with_context(edges.rows, width + 1) if layer else _with_own_inputs(use_idle_cores(used, ["ts"]))
-        with cached(prepared):
-            edges.save(prepared.withColumn("state", _train_layer(prepared, width, steps, seed)).drop("inputs"))
-    return edges.rows.select(*TRANSFER_COLUMNS, "is_training", F.get("state", 0).cast("double").alias("score"))
-
-
-def _with_own_inputs(edges: DataFrame) -> DataFrame:
-    """Add ``own``, the inputs that need no neighbour. Sizes are relative to what is usual in the currency."""
-    by_frequency = edges.groupBy("payment_format").count().orderBy(F.desc("count"), "payment_format")
-    formats = [row["payment_format"] for row in by_frequency.take(NAMED_FORMATS)]
-    size = log_amount(F.col("amount_paid"))
-    usual = broadcast_if_small(edges.groupBy("payment_currency").agg(F.avg(size).alias("usual_size")))
-    days = (F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))) / DAY
-    parallel = edges.groupBy(*PAIR).agg(F.count("*").alias("n_parallel"), days.alias("days"))
-    joined = salted_lookup(lookup(edges, usual, ["payment_currency"]), parallel, PAIR, busy_keys(edges, PAIR))
-    inputs = [
-        *own_features().values(),
-        1 / F.col("n_parallel"),
-        F.log1p("days"),
-        *(F.col("payment_format").eqNullSafe(name) for name in formats),
-    ]
-    described = joined.withColumn("size", size - F.col("usual_size")).select(
-        *TRANSFER_COLUMNS, "is_training", period(F.unix_micros("ts"), SLOT).alias("slot"), _floats(inputs).alias("own")
+    n_inputs = edges.save(_with_own_inputs(payload, risks, view), F.max(F.size("inputs")))
+    busy = {end: busy_keys(edges.rows, [end, "slot"]) for end in ENDS}
+    for _ in range(layers):
+        state = _train_layer(edges.rows, n_inputs, width, steps, seed)
+        edges.save(edges.rows.withColumn("state", state).drop("inputs"))
+        n_inputs = edges.save(_with_context(edges.rows, width + 1, view, busy), F.max(F.size("inputs")))
+    score = F.get(_train_layer(edges.rows, n_inputs, width, steps, seed), 0).cast("double").alias("score")
+    return payload.join(edges.rows.select("edge", score), "edge").select(*TRANSFER_COLUMNS, "is_training", "score")
+
+
+def _with_own_inputs(payload: DataFrame, risks: DataFrame, view: View) -> DataFrame:
+    """Edges with ``own``, the inputs that need no neighbour. Sizes are relative to what is usual in the currency."""
+    size, slot = log_amount(F.col("amount_paid")), F.col("slot")
+    usual = payload.where("is_training").groupBy("payment_currency").agg(F.avg(size).alias("usual_size"))
+    rated = lookup(lookup(payload, broadcast_if_small(usual), ["payment_currency"]), risks, ["payment_format"])
+    edges = rated.withColumn("size", size - F.col("usual_size")).select(
+        "edge",
+        *(F.xxhash64(*account).alias(end) for end, account in ENDS.items()),
+        period(F.unix_micros("ts"), view.slot).alias("slot"),
+        F.when(F.col("is_training"), F.col("is_laundering").cast("int")).alias("label"),
+        _floats([*own_features().values(), F.col("format_risk")]).alias("own"),
     )
-    return described.withColumn("inputs", F.col("own"))
-
-
-def _with_context(edges: DataFrame, size: int) -> DataFrame:
+    last = view.last if view.last < 0 else Window.unboundedFollowing
+    known = Window.partitionBy(*ENDS).orderBy("slot").rangeBetween(Window.unboundedPreceding, last)
+    days = (F.max(slot).over(known) - F.min(slot).over(known)) * view.slot / DAY
+    acquaintance = _floats([1 / (or_zero(F.sum("count").over(known)) + int(view.last < 0)), F.log1p(days)])
+    key = [*ENDS, "slot"]
+    parallel = edges.groupBy(*key).count().select(*key, acquaintance.alias("acquaintance"))
+    own = F.concat("own", "acquaintance")
+    joined = salted_lookup(edges, parallel, key, busy_keys(edges, key))
+    return joined.withColumns({"own": own, "inputs": own}).drop("acquaintance")
+
+
+def _with_context(edges: DataFrame, size: int, view: View, busy: Mapping[str, BusyKeys]) -> DataFrame:
     """Add ``inputs``: an edge's own inputs, its state, and the pools at both of its ends.
 
     Pools are sums, which every task starts by itself, so a hub ends up as one row per slot.
     """
-    units = {f"unit_{i}": F.get("state", i) for i in range(size)}
-    sums = {f"{side}_{unit}": add(unit) for side, add in (("out", sum_sent), ("in", sum_received)) for unit in units}
-    messages = by_side(edges.withColumns(units), "slot", *units)
-    per_slot = messages.groupBy(*ACCOUNT, "slot").agg(*(value.alias(name) for name, value in sums.items()))
-    around = Window.partitionBy(*ACCOUNT).orderBy("slot").rangeBetween(-1, 1)
-    pools = per_slot.select(*ACCOUNT, "slot", _floats(F.log1p(F.sum(name).over(around)) for name in sums))
-    ends = {"at_sender": (*SENDER, "slot"), "at_receiver": (*RECEIVER, "slot")}
-    joined = edges
-    for end, key in ends.items():
-        joined = salted_lookup(joined, pools.toDF(*key, end), key, busy_keys(edges, key))
-    return joined.withColumn("inputs", F.concat("own", "state", *ends)).drop("state", *ends)
-
-
-def _train_layer(edges: DataFrame, width: int, steps: int, seed: int) -> Column:
+    messages = edges.select("slot", "state", as_rows({"account": end, "end": F.lit(end)} for end in ENDS))
+    sums = {f"{end}_{i}": F.sum(F.when(F.col("end") == end, F.get("state", i))) for end in ENDS for i in range(size)}
+    per_slot = messages.groupBy("account", "slot").agg(*(value.alias(name) for name, value in sums.items()))
+    around = Window.partitionBy("account").orderBy("slot").rangeBetween(view.first, view.last)
+    pools = per_slot.select("account", "slot", _floats(F.log1p(F.sum(name).over(around)) for name in sums))
+    for end in ENDS:
+        edges = salted_lookup(edges, pools.toDF(end, "slot", f"at_{end}"), [end, "slot"], busy[end])
+    heard = ["state", *(f"at_{end}" for end in ENDS)]
+    return edges.withColumn("inputs", F.concat("own", *heard)).drop(*heard)
+
+
+def _train_layer(edges: DataFrame, n_inputs: int, width: int, steps: int, seed: int) -> Column:
     """Fit one layer, and return the expression for an edge's new state: its score, then its hidden units."""
-    examples = edges.where(F.col("is_training") & F.col("is_laundering").isNotNull())
-    n_inputs = examples.agg(F.max(F.size("inputs"))).first()[0]
-    if n_inputs is None:
-        return _floats([F.lit(0)] * (width + 1))
     learner = MultilayerPerceptronClassifier(layers=[n_inputs, width, 2], maxIter=steps, blockSize=1024, seed=seed)
-    fitted = learner.fit(
-        examples.select(array_to_vector("inputs").alias("features"), F.col("is_laundering").cast("int").alias("label"))
-    )
+    fitted = learner.fit(edges.dropna(subset="label").select(array_to_vector("inputs").alias("features"), "label"))
     sizes = [n_inputs * width, width, width * 2]
     hidden, hidden_bias, head, head_bias = np.split(fitted.weights.toArray().round(DIGITS), np.cumsum(sizes))
 

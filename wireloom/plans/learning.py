@@ -28,7 +28,7 @@ def laundering_classifier(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = f"{output_dir or new_folder(spark)}/classifier"
     inputs = {**features.own_features(), **features.habit_features(), **features.burst_features()}
-    examples = materialize(features.with_past(_sized_history(spark, data_dir)))
+    examples = materialize(features.with_past(_sized_history(spark, data_dir).dropna(subset="ts")))
     cutoff = training_cutoff(examples)
     model = LaunderingModel.train(examples.where(F.col("ts") <= cutoff), inputs)
     model.save(f"{folder}/model")
@@ -60,14 +60,18 @@ def stream_score_transfers(
     return scorer.scores.read()
 
 
-def laundering_graph_network(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def laundering_graph_network(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, is_causal: bool = False
+) -> DataFrame:
     """Score transfers with a neural network that passes messages over the multigraph of accounts.
 
     It learns from the labels of the first 80% of the history, the rows marked ``is_training``. How
-    well it does on the others is saved as ``graph_network/quality``.
+    well it does on the others is saved as ``graph_network/quality``. It looks back over the whole
+    history; if ``is_causal``, a score draws on earlier transfers only, as it would have to in live use.
     """
     transfers = dataset.transfers(spark, data_dir)
-    scored = graph_network.score_edges(transfers, F.col("ts") <= training_cutoff(transfers))
+    view = graph_network.CAUSAL if is_causal else graph_network.HINDSIGHT
+    scored = graph_network.score_edges(transfers, F.col("ts") <= training_cutoff(transfers), view)
     _write_quality(scored.where(~F.col("is_training")), f"{output_dir or new_folder(spark)}/graph_network/quality")
     return scored
 
@@ -88,8 +92,7 @@ def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sized_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    timed = dataset.transfers(spark, data_dir).where(F.col("ts").isNotNull())
-    return features.with_size(timed, dataset.fx_rates(spark, data_dir))
+    return features.with_size(dataset.transfers(spark, data_dir), dataset.fx_rates(spark, data_dir))
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
