@@ -23,6 +23,14 @@ def packed(documents: DataFrame) -> DataFrame:
     return documents.select(document_key(), F.struct("*").alias("row"))
 
 
+def with_findings(texts: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a corpus to what was found for each ``doc``.
+
+    Findings grow with the corpus and compress very well, so their size on disk must not get them broadcast.
+    """
+    return texts.join(findings.hint("merge"), "doc", how)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once. Inside an array function it would be computed per element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.logic import all_of
-from wireloom.llm.documents import document_key, let, packed, spans_between
+from wireloom.llm.documents import document_key, let, packed, spans_between, with_findings
 from wireloom.runtime.scratch import materialize, self_cleaning
 
 PLACE = ["doc", "span"]
@@ -34,7 +34,7 @@ def remove_repeated_chunks(
     """
     if window < 1 or min_lines < 2:
         raise ValueError("the window needs a line, and a chunk needs two")
-    edited = packed(documents).join(_later_copies(documents, window, min_lines), "doc", "left")
+    edited = with_findings(packed(documents), _later_copies(documents, window, min_lines), "left")
     remaining = let(_lines(F.col("row.text")), lambda lines: _without(lines, F.col("spans")))
     row = F.col("row").withField("text", F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(remaining))
     if count_as:
@@ -74,7 +74,7 @@ def _later_copies(documents: DataFrame, window: int, min_lines: int) -> DataFram
     chunks = materialize(texts.select("doc", F.inline(let(_lines(F.col("text")), hashed))))
     sizes = chunks.groupBy("hash").agg(F.count("*").alias("copies"), F.min(F.struct(*PLACE)).alias("place"))
     suspects = _by_document(chunks.join(sizes.where(F.col("copies") == 1).select("place.*"), PLACE, "left_anti"))
-    fetched = texts.join(suspects, "doc").select("doc", F.inline(let(_lines(F.col("text")), spelled)))
+    fetched = with_findings(texts, suspects).select("doc", F.inline(let(_lines(F.col("text")), spelled)))
     compared = materialize(fetched.where(F.col("chunk").rlike(r"\S")))
     firsts = compared.groupBy(F.col("chunk").cast("binary")).agg(F.min(F.struct(*PLACE)).alias("place"))
     return _by_document(compared.join(firsts.select("place.*"), PLACE, "left_anti"))
