@@ -91,7 +91,7 @@ def test_odd_rows_get_scores(spark, model):
     scored = rows(documents(spark, odd_records()).select("doc_id", model.score()))
     assert [row[:1] for row in scored] == in_order(row[:1] for row in odd_records())
     assert all(0 <= score < 0.5 for _, score in scored)
-    assert dict(scored)[9000] == dict(scored)[9001] == pytest.approx(model.background)
+    assert dict(scored)[9000] == dict(scored)[9001] == pytest.approx(1 - np.exp(-model.background))
 
 
 def test_empty_tables(spark):

@@ -1,11 +1,12 @@
 """A toxicity classifier that restores disguised words before it scores a text.
 
 The score is a noisy-or over cues, which are words and their stems: each cue in a text has its own
-chance of making the text toxic, and one is enough. So an insult counts as much in a book as in a
-sentence, and harmless words add nothing however many there are. The cues are learned from labels
-on whole documents; there is no word list.
+chance of making the text toxic, and one is enough. A cue counts by being present, which no amount of
+harmless text can dilute, and by its density, which suits words that also have an innocent use. Cues
+and weights are learned from labels on whole documents; there is no word list.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wireloom.llm.arrays import HashIndex, as_lists, bounds_of, is_new, ranges, scrambled
+from wireloom.llm.arrays import HashIndex, as_lists, bounds_of, ranges, scrambled
 from wireloom.llm.deobfuscation import BLOCK_BYTES, Deobfuscator
 from wireloom.llm.documents import labelled_sample
 from wireloom.llm.text import TextBlock
@@ -21,80 +22,121 @@ from wireloom.llm.workers import map_texts
 from wireloom.runtime.scratch import ScratchTable, short_lived_scratch
 
 STEM_LENGTHS = range(3, 9)
-EM_STEPS = 200
-# The evidence that a cue must have before it gets any weight, and the clean texts that it is assumed to be in.
-DISCOUNT, CLEAN_PRIOR = 0.5, 0.1
+# Density is counted per so many words.
+DENSITY_WORDS = 50
+# A cue must be this many nats likelier to fall in toxic texts at this rate than to fall anywhere.
+LEAST_EVIDENCE, CUE_PURITY = 8.0, 0.9
+# Each cue is assumed to occur in so many more clean texts, which keeps its weights finite.
+CLEAN_PRIOR = 0.3
+EM_STEPS = 100
 MIN_SCORE = 0.5
 
+HELD_CUES = "array<struct<cue: bigint, n_words: bigint, density: double>>"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``chances`` belong to ``cues``, and ``background`` is the chance of a text that has none of them."""
+    """A text is clean with a chance of e to the minus its hazard.
+
+    That is ``background`` plus, for each of the ``cues``, its ``weights`` for presence and for density.
+    """
 
     deobfuscator: Deobfuscator
     cues: HashIndex
-    chances: np.ndarray
+    weights: np.ndarray
     background: float
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, labels: DataFrame, max_training_rows: int = 12_000, n_cues: int = 2_000
+        cls, documents: DataFrame, labels: DataFrame, max_training_rows: int = 12_000, n_cues: int = 5_000
     ) -> "ToxicityModel":
-        """Learn spelling from all documents, and cues from at most ``max_training_rows`` labelled ones.
+        """Learn spelling from all documents, and up to ``n_cues`` from at most ``max_training_rows`` labelled ones.
 
         ``labels`` has a ``label`` of 1 if toxic. Null labels are ignored, and copies of a text count once.
         Without any toxic example, every text scores 0.1 or less.
         """
         spark, deobfuscator = documents.sparkSession, Deobfuscator.fit(documents)
-        sample = labelled_sample(documents, labels, max_training_rows)
+        sample, size = labelled_sample(documents, labels, max_training_rows), F.octet_length("text")
         with short_lived_scratch(spark):
             examples = ScratchTable(spark)
-            restored = sample.select("label", deobfuscator.restored().alias("text")).distinct()
-            n_toxic, n_examples = examples.save(restored, F.struct(F.count_if(F.col("label") == 1), F.count("*")))
-            telling = _telling_cues(examples.rows, (n_toxic + 1) / (n_examples + 2)).limit(n_cues).toArrow()
+            n_examples, toxic_share = examples.save(
+                sample.select("label", deobfuscator.restored().alias("text")).distinct(),
+                F.struct(F.count("*"), (F.sum(size * F.col("label")) + 1) / (F.sum(size) + 2)),
+            )
+            telling = _telling_cues(examples.rows, toxic_share or 0.5).limit(n_cues).toArrow()
             cues = HashIndex(telling["cue"].to_numpy().view(np.uint64))
-
-            def cue_lists(block: TextBlock) -> pa.Array:
-                owners, found = _cues_present(block, cues)
-                return as_lists(found, block.total(owners))
-
-            toxic = examples.rows.where(F.col("label") == 1).select(map_texts("text", cue_lists, "array<bigint>"))
-            held = toxic.toDF("cues").orderBy("cues").limit(max_training_rows).toArrow()["cues"].combine_chunks()
-        return cls(deobfuscator, cues, *_noisy_or(held, telling["n_texts"].to_numpy(), n_examples))
+            cue_lists = map_texts("text", lambda block: _held_cues(block, cues), HELD_CUES).alias("cues")
+            toxic = examples.rows.where(F.col("label") == 1).select(cue_lists).orderBy("cues").limit(max_training_rows)
+            held = toxic.toArrow()["cues"].combine_chunks()
+        exposure = np.array([telling["n_texts"], telling["density"]], float)
+        return cls(deobfuscator, cues, *_noisy_or(held, exposure, n_examples))
 
     def score(self, text: Column | str = "text") -> Column:
         """The chance that a text is toxic. It depends on the text alone; a null or empty one gets the background."""
         return map_texts(text, lambda block: pa.array(self.probability(block)), "double", BLOCK_BYTES)
 
     def probability(self, block: TextBlock) -> np.ndarray:
-        owners, found = _cues_present(self.deobfuscator.restore(block), self.cues)
-        return 1 - (1 - self.background) * np.exp(block.total(owners, np.log1p(-self.chances[found])))
+        return _chances(_held_cues(self.deobfuscator.restore(block), self.cues), self.weights, self.background)
 
 
 def _telling_cues(examples: DataFrame, toxic_share: float) -> DataFrame:
-    """The cues that toxic texts have more than their share of, by falling likelihood ratio."""
-    held = examples.select("label", F.explode(map_texts("text", _all_cues, "array<bigint>")).alias("cue"))
-    counts = held.groupBy("cue").agg(F.sum("label").alias("n_toxic"), F.count("*").alias("n_texts"))
-    n_toxic, n_texts = F.col("n_toxic"), F.col("n_texts")
-    share = (n_toxic + toxic_share) / (n_texts + 1)
-    ratio = n_toxic * F.log(share / toxic_share) + (n_texts - n_toxic) * F.log((1 - share) / (1 - toxic_share))
-    return counts.where((n_toxic > 1) & (share > toxic_share)).orderBy(ratio.desc(), "cue")
+    """The cues that crowd into toxic texts, best first, with their presence and density summed over all texts."""
+    held = examples.select("label", F.inline(map_texts("text", _held_cues, HELD_CUES)))
+    is_toxic, purity = F.col("label") == 1, max(CUE_PURITY, (1 + toxic_share) / 2)
+    n_toxic, n_clean = (F.sum(F.when(where, F.col("n_words")).otherwise(0)) for where in (is_toxic, ~is_toxic))
+    evidence = n_toxic * math.log(purity / toxic_share) + n_clean * math.log((1 - purity) / (1 - toxic_share))
+    sums = held.groupBy("cue").agg(
+        F.when(F.count_if(is_toxic) > 1, evidence).alias("evidence"),
+        F.count("*").alias("n_texts"),
+        F.sum("density").cast("float").alias("density"),
+    )
+    return sums.where(F.col("evidence") > LEAST_EVIDENCE).orderBy(F.desc("evidence"), "cue")
+
+
+def _noisy_or(held: pa.ListArray, exposure: np.ndarray, n_examples: int) -> tuple[np.ndarray, float]:
+    """Expectation-maximisation: the blame for each toxic text is shared among the cues that it holds.
+
+    A cue that only ever occurs beside better ones is left with none, and so drops out.
+    """
+    owners, cues, density = _unpacked(held)
+    weights, background = np.full(exposure.shape, 0.05), 0.02
+    for _ in range(EM_STEPS):
+        surprise = 1 / _chances(held, weights, background)
+        blame = [np.bincount(cues, surprise[owners] * part, weights.shape[1]) for part in (1, density)]
+        weights = weights * blame / (exposure + CLEAN_PRIOR)
+        background = (background * surprise.sum() + 0.1) / (n_examples + 1)
+    return weights, float(background)
+
+
+def _chances(held: pa.ListArray, weights: np.ndarray, background: float) -> np.ndarray:
+    owners, cues, density = _unpacked(held)
+    return -np.expm1(-background - np.bincount(owners, weights[0, cues] + weights[1, cues] * density, len(held)))
+
 
+def _unpacked(held: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    entries = held.flatten()
+    return held.value_parent_indices().to_numpy(), entries.field("cue").to_numpy(), entries.field("density").to_numpy()
 
-def _noisy_or(held: pa.ListArray, n_texts: np.ndarray, n_examples: int) -> tuple[np.ndarray, float]:
-    """Expectation-maximisation: share the blame for each toxic text among the cues that it holds.
 
-    A cue that only ever occurs beside better ones is left with no blame, and so drops out.
+def _held_cues(block: TextBlock, wanted: HashIndex | None = None) -> pa.ListArray:
+    """Each text's cues, with how many of its distinct words have each and how dense they are.
+
+    A cue is given as its hash, or as its place among the ``wanted`` ones, which leaves out all others.
     """
-    owners, found = held.value_parent_indices().to_numpy(), held.flatten().to_numpy()
-    chances, background = np.bincount(found, minlength=len(n_texts)) / (n_texts + 10), 0.01
-    for step in range(EM_STEPS):
-        explained = 1 - (1 - background) * np.exp(np.bincount(owners, np.log1p(-chances[found]), len(held)))
-        blame = chances * np.bincount(found, 1 / explained[owners], len(chances))
-        discount = DISCOUNT * (step >= EM_STEPS // 2)
-        chances = np.maximum(blame - discount, 0) / (n_texts - discount + CLEAN_PRIOR)
-        background = (background * (1 / explained).sum() + 0.1) / (n_examples + 1)
-    return chances, float(background)
+    words = block.words
+    word_of, holders, cues = _word_cues(block)
+    if wanted is not None:
+        places = wanted.find(cues).astype(np.int64)
+        holders, cues = holders[places >= 0], places[places >= 0]
+    names, cues = np.unique(cues.view(np.int64), return_inverse=True)
+    n_cues = np.bincount(holders, minlength=len(word_of))
+    uses, n_uses = np.unique((words.owners << 32 | word_of)[n_cues[word_of] > 0], return_counts=True)
+    owners, word = uses >> 32, uses & 0xFFFFFFFF
+    pairs = np.repeat(owners, n_cues[word]) << 32 | cues[ranges(bounds_of(n_cues)[word], n_cues[word])]
+    pairs, pair_of, n_words = np.unique(pairs, return_inverse=True, return_counts=True)
+    density = np.bincount(pair_of, np.repeat(n_uses, n_cues[word])) * DENSITY_WORDS / words.counts[pairs >> 32]
+    entries = pa.record_batch({"cue": names[pairs & 0xFFFFFFFF], "n_words": n_words, "density": density})
+    return as_lists(entries.to_struct_array(), block.total(pairs >> 32))
 
 
 def _word_cues(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -109,24 +151,3 @@ def _word_cues(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     stems = block.hashes(begins[holders], begins[holders] + stem_lengths)
     # The whole word takes the place before its shortest stem, under a hash that no stem has.
     return word_of, holders, np.where(stem_lengths < STEM_LENGTHS.start, scrambled(hashes)[holders], stems)
-
-
-def _by_text(block: TextBlock, word_of: np.ndarray, holders: np.ndarray, cues: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct pairs of a text and a cue number, given the cue numbers that each distinct word has."""
-    per_word = np.bincount(holders, minlength=len(word_of))
-    counts = per_word[word_of]
-    pairs = np.sort(np.repeat(block.words.owners, counts) << 32 | cues[ranges(bounds_of(per_word)[word_of], counts)])
-    return np.divmod(pairs[is_new(pairs)], 2**32)
-
-
-def _cues_present(block: TextBlock, cues: HashIndex) -> tuple[np.ndarray, ...]:
-    word_of, holders, hashes = _word_cues(block)
-    found = cues.find(hashes)
-    return _by_text(block, word_of, holders[found >= 0], found[found >= 0])
-
-
-def _all_cues(block: TextBlock) -> pa.Array:
-    word_of, holders, hashes = _word_cues(block)
-    distinct, numbers = np.unique(hashes, return_inverse=True)
-    owners, found = _by_text(block, word_of, holders, numbers)
-    return as_lists(distinct[found].view(np.int64), block.total(owners))
