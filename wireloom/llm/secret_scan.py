@@ -43,7 +43,7 @@ CODE_WORDS = """
 
 CONTEXT_CHARACTERS = 32
 CONTEXT_FIELDS = ("path", "before", "after")
-CONTEXT_WORDS = 32
+CONTEXT_WORDS = 24
 WORD_LENGTHS = range(3, 13)
 SCORED_AT_ONCE = 4096
 MIN_SCORE = 0.5
@@ -124,8 +124,9 @@ class SecretModel:
         labelled = findings.select("value", *CONTEXT_FIELDS, F.col("is_secret").cast("int")).dropna(subset="is_secret")
         examples = bounded_sample(labelled, max_training_rows).toArrow()
         words = np.union1d(Vocabulary.of(corpus, dictionary_size).hashes, TextBlock.of([CODE_WORDS]).words.hashes)
-        describe = Describer(HashIndex(words), {field: _commonest_words(examples[field]) for field in CONTEXT_FIELDS})
         labels = examples["is_secret"].to_numpy()
+        context_words = {field: _telling_words(examples[field], labels) for field in CONTEXT_FIELDS}
+        describe = Describer(HashIndex(words), context_words)
         return cls(describe, RandomForest.fit(describe(examples), labels, n_trees, depth, seed))
 
     def scan(self, documents: DataFrame, path: Column | str, min_score: float = MIN_SCORE) -> DataFrame:
@@ -182,6 +183,9 @@ def _transitions(values: TextBlock) -> np.ndarray:
     return np.column_stack([pairs, pairs.sum(axis=1) - pairs[:, ::5].sum(axis=1)])
 
 
-def _commonest_words(texts: pa.ChunkedArray) -> HashIndex:
-    words, counts = np.unique(TextBlock.of(texts.to_pylist()).words.hashes, return_counts=True)
-    return HashIndex(words[np.argsort(-counts, kind="stable")[:CONTEXT_WORDS]])
+def _telling_words(texts: pa.ChunkedArray, labels: np.ndarray) -> HashIndex:
+    """The words whose findings stray furthest from the overall share of secrets, in standard errors."""
+    words = TextBlock.of(texts.to_pylist()).words
+    distinct, word_of, counts = np.unique(words.hashes, return_inverse=True, return_counts=True)
+    surplus = np.bincount(word_of, labels[words.owners]) - counts * labels.sum() / max(len(labels), 1)
+    return HashIndex(distinct[np.argsort(-np.abs(surplus) / np.sqrt(counts), kind="stable")[:CONTEXT_WORDS]])

@@ -71,8 +71,8 @@ class RandomForest:
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, n_trees: int, depth: int, seed: int) -> "RandomForest":
-        """Each tree sees a bootstrap sample, and each node a random part of the features."""
-        grower = _Grower(features, depth, feature_share=features.shape[1] ** -0.5, smoothing=1e-9, seed=seed)
+        """Each tree sees a bootstrap sample, and each node a random third of the features."""
+        grower = _Grower(features, depth, feature_share=1 / 3, smoothing=1e-9, seed=seed)
         draws = (grower.random.poisson(1.0, len(labels)) for _ in range(n_trees))
         return cls(Trees.joined([grower.grow(copies * labels, copies) for copies in draws]))
 
