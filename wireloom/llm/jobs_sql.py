@@ -2,15 +2,15 @@
 
 NEAREST_EMBEDDINGS = """
 with vectors as (
-    select vec_id, list_transform(embedding, x -> floor(1024 * x::double)::bigint) as vector
+    select vec_id, list_transform(embedding, lambda x: floor(1024 * x::double)::bigint) as vector
     from (
         select * from embeddings
-        where len(list_filter(embedding, x -> x is null or not isfinite(x))) = 0
+        where len(list_filter(embedding, lambda x: x is null or not isfinite(x))) = 0
         offset 0
     )
 ), scores as (
     select q.vec_id as query_id, c.vec_id,
-        coalesce(list_sum(list_transform(list_zip(q.vector, c.vector), p -> p[1] * p[2])), 0)::bigint as score
+        coalesce(list_sum(list_transform(list_zip(q.vector, c.vector), lambda p: p[1] * p[2])), 0)::bigint as score
     from vectors q join vectors c on q.vec_id % 100 = 0 and q.vec_id <> c.vec_id
 )
 select query_id, row_number() over (partition by query_id order by score desc, vec_id)::int as rank, vec_id, score
@@ -22,7 +22,7 @@ REPEATED_SPAN_REPORT = """
 with texts as (
     select doc_id, encode(coalesce(text, '')) as bytes from documents
 ), places as (
-    select doc_id, unnest(list_transform(range(1, octet_length(bytes) + 1), i -> {
+    select doc_id, unnest(list_transform(range(1, octet_length(bytes) + 1), lambda i: {
         'place': i, 'byte': hex(bytes[i:i]), 'ahead': if(i + 199 <= octet_length(bytes), bytes[i:i + 199], null)
     }), recursive := true)
     from texts
