@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wireloom.graph.connectivity import connected_components
-from wireloom.llm.documents import document_key, packed, text_bytes
+from wireloom.llm.documents import document_key, packed, text_bytes, with_findings
 from wireloom.llm.order_sketches import Likeness, hash_arrays, hash_lists, labelled
 from wireloom.llm.workers import map_texts
 from wireloom.operators.skew import busy_keys, lookup, salted_join, salted_lookup
@@ -37,7 +37,7 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each class of ``near_duplicate_classes``: that with the smallest id, or any one that ties."""
     firsts = _classified(documents, likeness).where("is_first").select("doc")
-    return packed(documents).join(firsts, "doc", "left_semi").dropDuplicates(["doc"]).select("row.*")
+    return with_findings(packed(documents), firsts, "left_semi").dropDuplicates(["doc"]).select("row.*")
 
 
 @self_cleaning
@@ -89,7 +89,7 @@ def _followers(texts: DataFrame) -> DataFrame:
 
 def _profiles(texts: DataFrame, documents: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``sketch`` and the ``shingles`` of each text ``id``."""
-    fetched = documents.select(document_key(), "text").join(texts.select("doc", "id", "sketch"), "doc")
+    fetched = with_findings(documents.select(document_key(), "text"), texts.select("doc", "id", "sketch"))
     shingles = map_texts("text", lambda block: hash_lists(likeness.shingles(block)), HASHES)
     return fetched.distinct().select("id", "sketch", shingles.alias("shingles"))
 
@@ -103,7 +103,7 @@ def _aligned(pairs: DataFrame, profiles: DataFrame, likeness: Likeness) -> DataF
 
     joined = pairs
     for end in ("src", "dst"):
-        side = profiles.toDF(end, f"{end}_sketch", f"{end}_shingles")
+        side = profiles.toDF(end, f"{end}_sketch", f"{end}_shingles").hint("merge")
         joined = salted_lookup(joined, side, [end], busy_keys(pairs, [end]), "inner")
     candidates = joined.where(F.arrays_overlap("src_sketch", "dst_sketch"))
     return candidates.where(are_alike("src_shingles", "dst_shingles")).select(*pairs.columns)
