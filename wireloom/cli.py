@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from wireloom.catalog import JOBS
@@ -17,28 +17,28 @@ from wireloom.streaming.job import Subscription
 DATABASE_VARIABLES = {"user": "WIRELOOM_JDBC_USER", "password": "WIRELOOM_JDBC_PASSWORD"}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, then save its result or print a preview of it."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     spark = build_session(f"wireloom {arguments.job}", arguments.master, dict(arguments.conf))
-    result = JOBS[arguments.job](spark, arguments.data, **job_options(arguments))
+    result = jobs[arguments.job](spark, arguments.data, **job_options(arguments, jobs))
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
         print_preview(result, arguments.job, arguments.rows)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wireloom", description="Run a job on a folder of bank-transfer data.")
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="wireloom", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def job_options(arguments: argparse.Namespace) -> dict[str, Any]:
+def job_options(arguments: argparse.Namespace, jobs: Mapping[str, Callable] = JOBS) -> dict[str, Any]:
     """The keyword arguments for the chosen job."""
     given = vars(arguments)
     feed = None
@@ -51,7 +51,7 @@ def job_options(arguments: argparse.Namespace) -> dict[str, Any]:
     if given.get("jdbc_url"):
         credentials = {key: os.environ[name] for key, name in DATABASE_VARIABLES.items() if name in os.environ}
         options["database"] = Database(arguments.jdbc_url, options={**credentials, **dict(arguments.jdbc_option)})
-    accepted = inspect.signature(JOBS[arguments.job]).parameters
+    accepted = inspect.signature(jobs[arguments.job]).parameters
     return {name: value for name, value in options.items() if name in accepted}
 
 
