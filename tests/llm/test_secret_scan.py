@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_records, prose
 from tests.support import rows
+from wireloom import cli
+from wireloom.llm.jobs import JOBS
 from wireloom.llm.secret_scan import SecretModel, find_candidates
 
 KINDS = 8
@@ -69,6 +71,16 @@ def test_odd_rows_are_scanned_to_their_end_and_no_secret_is_repeated(spark, mode
     assert rows(model.scan(odd.where("doc_id = 9009"), "path", min_score=0), "begin", "end") == [(0, 300_000)]
 
 
+def test_the_command_line_learns_from_the_findings_of_a_folder(spark, tmp_path, out, monkeypatch):
+    given = corpus(spark, range(400)).select("doc_id", "text", F.col("file").alias("source"))
+    given.write.parquet(f"{tmp_path}/documents.parquet")
+    findings = find_candidates(given, "source").withColumn("is_secret", F.col("doc_id") % 2 == 0)
+    findings.write.parquet(f"{tmp_path}/findings.parquet")
+    monkeypatch.setattr(cli, "build_session", lambda *arguments: spark)
+    cli.main(["secret_findings", "--data", str(tmp_path), "--save", out], JOBS)
+    assert rows(spark.read.parquet(out), "doc_id") == [(n,) for n in range(0, 400, 2)]
+
+
 def test_empty_tables(spark, model):
     nothing = corpus(spark, [])
     assert rows(model.scan(nothing, "file")) == []

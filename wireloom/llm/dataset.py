@@ -19,6 +19,11 @@ def labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col(name).alias("label"))
 
 
+def findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates of the secret scan, each labelled with whether it ``is_secret``."""
+    return spark.read.parquet(f"{data_dir}/findings.parquet")
+
+
 def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """``item_id`` and ``text`` of the evaluation items that must stay out of training data."""
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")

@@ -9,6 +9,7 @@ from wireloom.llm.line_chunks import remove_repeated_chunks
 from wireloom.llm.near_duplicates import near_duplicate_classes
 from wireloom.llm.pseudo_likelihood import MaskedModel
 from wireloom.llm.repeated_spans import remove_repeated_spans
+from wireloom.llm.secret_scan import SecretModel
 from wireloom.llm.sentence_pieces import tokenize
 from wireloom.llm.top_k import quantized, top_inner_products
 
@@ -45,6 +46,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return MaskedModel.fit(documents).score(documents)
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate the credentials in all documents, with a forest trained on the folder's labelled findings."""
+    documents = dataset.documents(spark, data_dir)
+    return SecretModel.fit(dataset.findings(spark, data_dir), documents).scan(documents, "source")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the benchmark items that each document holds, word for word or lightly edited, and where."""
     return find_leaks(dataset.documents(spark, data_dir), dataset.benchmark(spark, data_dir))
@@ -91,3 +98,20 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, query_every: int = 10
 def _predictions(documents: DataFrame, label: str, score: Column, min_score: float) -> DataFrame:
     scored = documents.select("doc_id", is_held_out(label).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_scores,
+        toxicity_scores,
+        language_model_scores,
+        secret_findings,
+        benchmark_leaks,
+        deduplicated_lines,
+        near_duplicates,
+        repeated_span_report,
+        token_digests,
+        nearest_embeddings,
+    )
+}

@@ -1,6 +1,7 @@
 """Running NumPy code on the executors, a bounded block of texts at a time."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -81,7 +82,7 @@ def _ship_library(context: SparkContext) -> None:
         for name, source in _modules(resources.files("wireloom"), "wireloom"):
             sources.writestr(name, source)
     spark = SparkSession.active()
-    file_system, location = folders.resolve(spark, f"{checkpoint_root(spark)}/wireloom-{context.applicationId}.zip")
+    file_system, location = folders.resolve(spark, f"{checkpoint_root(spark)}/wireloom-{uuid.uuid4().hex}.zip")
     stream = file_system.create(location, False)
     stream.write(archive.getvalue())
     stream.close()
