@@ -8,7 +8,8 @@ import pytest
 
 from tests.llm.corpus import documents, labels, odd_records, prose
 from tests.support import in_order, rows
-from wireloom.llm.deobfuscation import BREAK, LEFT_OUT, N_STATES, N_SYMBOLS
+from wireloom.llm import dataset
+from wireloom.llm.deobfuscation import BREAK, LEFT_OUT, N_STATES, N_SYMBOLS, Deobfuscator
 from wireloom.llm.text import TextBlock
 from wireloom.llm.toxicity import ToxicityModel
 
@@ -52,6 +53,12 @@ def test_ordinary_text_is_left_alone(spark, model):
     assert rows(restored) == list(enumerate([*texts, ""]))
 
 
+def test_spaced_out_words_stay_whole_although_their_parts_are_common_words(spark, larger_sample_dir):
+    deobfuscator = Deobfuscator.fit(dataset.documents(spark, larger_sample_dir))
+    words = ["loser", "pathetic", "disgusting"]
+    assert deobfuscator.restore(TextBlock.of(list(map(" ".join, words)))).texts() == words
+
+
 def test_the_search_finds_the_cheapest_of_all_paths(model):
     chance, bounds = np.random.default_rng(4), np.cumsum([0, 2, 6, 1, 4, 5, 3])
     symbols = chance.integers(0, 6, (bounds[-1], 4))

@@ -31,6 +31,8 @@ LOOK_ALIKES = {
 }
 # The channel, as negated log odds: of a look-alike, of a separator inside a word, and of stretching a letter.
 LOOK_ALIKE_COST, SEPARATOR_COST, STRETCH_COST = (-math.log(odds) for odds in (0.2, 0.1, 0.001))
+# Among this many single letters, a separator is expected, and it is a real break that has a cost.
+SPACED_LETTERS, SPACED_BREAK_COST = 4, -math.log(0.01)
 # The arcs of a lattice position. Between these two are the look-alikes.
 AS_WRITTEN, LEFT_OUT = 0, 3
 
@@ -68,7 +70,8 @@ class Deobfuscator:
         return map_texts(text, lambda block: pa.array(self.restore(block).texts(), pa.string()), "string", BLOCK_BYTES)
 
     def restore(self, block: TextBlock) -> TextBlock:
-        begins, lengths = _doubtful_words(block)
+        is_gap, is_spacing = _gaps(block)
+        begins, lengths = _doubtful_words(block, is_gap)
         _, distinct, copy_of = np.unique(block.hashes(begins, begins + lengths), return_index=True, return_inverse=True)
         # Each word takes one more position, for the break that ends it.
         bounds = bounds_of(lengths[distinct] + 1)
@@ -76,6 +79,8 @@ class Deobfuscator:
         codes, kinds = block.lowered[written], block.kinds[written]
         codes[bounds[1:] - 1], kinds[bounds[1:] - 1] = ord("\n"), NEWLINE
         symbols, arc_costs = _lattice(codes, kinds)
+        spacing = np.flatnonzero(is_spacing[written] & (kinds != NEWLINE))
+        arc_costs[spacing, AS_WRITTEN], arc_costs[spacing, LEFT_OUT] = SPACED_BREAK_COST, 0
         arcs = self.best_arcs(symbols, arc_costs, bounds)
 
         places, positions = ranges(begins, lengths), ranges(bounds[copy_of], lengths)
@@ -113,15 +118,26 @@ class Deobfuscator:
         return arcs
 
 
-def _doubtful_words(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+def _gaps(block: TextBlock) -> np.ndarray:
+    """Whether each character lies between two single letters, and whether those are part of a spaced-out word."""
+    is_plain, is_glyph = block.kinds >= DIGIT, (block.kinds >= LOWER) | _is_look_alike(block)
+    lone = np.flatnonzero(is_glyph & ~shifted(is_plain, 1) & ~shifted(is_plain, -1))
+    widths, masks = np.diff(lone) - 1, np.zeros((2, len(is_plain)), bool)
+    firsts, ends = runs(widths <= LONGEST_GAP)
+    for mask, n_letters in zip(masks, (2, SPACED_LETTERS)):
+        gaps = ranges(firsts, np.where(ends - firsts + 1 >= n_letters, ends - firsts, 0))
+        mask[ranges(lone[gaps] + 1, widths[gaps])] = True
+    return masks
+
+
+def _is_look_alike(block: TextBlock) -> np.ndarray:
+    return _LOOKS_LIKE[0].take(block.codes, mode="clip") > 0
+
+
+def _doubtful_words(block: TextBlock, is_gap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The beginning and length of each stretch that has a letter and more than one reading."""
-    is_plain, is_letter = block.kinds >= DIGIT, block.kinds >= LOWER
-    is_look_alike = _LOOKS_LIKE[0].take(block.codes, mode="clip") > 0
-    lone = np.flatnonzero((is_letter | is_look_alike) & ~shifted(is_plain, 1) & ~shifted(is_plain, -1))
-    gaps = np.diff(lone) - 1
-    is_inside = block.kinds >= SYMBOL
-    is_inside[ranges(lone[:-1] + 1, np.where(gaps <= LONGEST_GAP, gaps, 0))] = True
-    is_inside &= block.kinds != NEWLINE
+    is_plain, is_letter, is_look_alike = block.kinds >= DIGIT, block.kinds >= LOWER, _is_look_alike(block)
+    is_inside = (block.kinds >= SYMBOL) | is_gap & (block.kinds != NEWLINE)
     is_doubtful = is_look_alike | is_letter & ~is_new(block.lowered) | is_inside & ~is_plain & shifted(is_plain, -1)
     begins, ends = runs(is_inside)
     words = np.searchsorted(ends, np.flatnonzero(is_doubtful), "right")
