@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from wireloom.functions.accounts import joins_two_accounts
 from wireloom.graph.connectivity import connected_components
 from wireloom.graph.network import AccountNetwork
+from wireloom.runtime.scratch import self_cleaning
 from wireloom.schema import ACCOUNT
 
 
+@self_cleaning
 def labelled_cases(transfers: DataFrame) -> DataFrame:
     """One row per connected set of labelled transfers, with its size, its time extent and the name of its shape."""
     network = AccountNetwork(transfers.where(F.col("is_laundering") & joins_two_accounts()))

@@ -14,10 +14,11 @@ from wireloom.functions.accounts import joins_two_accounts
 from wireloom.functions.logic import or_zero
 from wireloom.graph.network import AccountNetwork, laid_out
 from wireloom.operators.ordered import running_totals_in_ranges
-from wireloom.runtime.scratch import ScratchTable, materialize
+from wireloom.runtime.scratch import ScratchTable, materialize, self_cleaning
 from wireloom.schema import ACCOUNT
 
 
+@self_cleaning
 def communities(transfers: DataFrame, votes: int = 5, least_gain: float = 0.01) -> DataFrame:
     """Each account that has a neighbour, with its community's smallest account and size."""
     network = AccountNetwork(transfers.where(joins_two_accounts()))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.logic import all_of, any_of, as_rows
 from wireloom.graph.network import both_ways, laid_out
-from wireloom.runtime.scratch import ScratchTable, materialize, no_rows
+from wireloom.runtime.scratch import ScratchTable, materialize, no_rows, self_cleaning
 
 SMALLEST_ID = -(2**63)
 # Most networks of accounts settle within so many passes, which makes shortcuts not worth their joins.
@@ -23,6 +23,7 @@ def connected_components(vertices: DataFrame, links: DataFrame, hub: int | None
     return _spread_from(hub, vertices, links, {"group": F.lit(True)})
 
 
+@self_cleaning
 def strong_components(links: DataFrame) -> DataFrame:
     """``id`` and ``group`` of every vertex that lies on a loop, and of some that are a group by themselves.
 

@@ -7,13 +7,14 @@ from wireloom.functions.accounts import joins_two_accounts
 from wireloom.functions.logic import or_zero
 from wireloom.graph.network import AccountNetwork, laid_out
 from wireloom.operators.skew import lookup
-from wireloom.runtime.scratch import ScratchTable, materialize
+from wireloom.runtime.scratch import ScratchTable, materialize, self_cleaning
 from wireloom.schema import ACCOUNT, GRAND_TOTAL, PAIR, RECEIVER, SENDER
 
 # So many passes run as a single plan before the values are stored, which bounds what a lost executor costs.
 PASSES_PER_SAVE = 5
 
 
+@self_cleaning
 def page_rank(transfers: DataFrame, damping: float = 0.85, passes: int = 20) -> DataFrame:
     """PageRank over links weighted by their number of transfers. The scores add up to 1.
 
@@ -40,6 +41,7 @@ def page_rank(transfers: DataFrame, damping: float = 0.85, passes: int = 20) ->
     return network.named(_relax(links, start, passes).toDF("id", "score"))
 
 
+@self_cleaning
 def exposure(converted: DataFrame, passes: int = 10) -> DataFrame:
     """The share of each account's incoming euros that stems from labelled laundering within ``passes`` transfers.
 
@@ -64,6 +66,7 @@ def exposure(converted: DataFrame, passes: int = 10) -> DataFrame:
     )
 
 
+@self_cleaning
 def trace_forward(transfers: DataFrame, max_hops: int = 5) -> DataFrame:
     """Every account that labelled money could have reached by transfers in time order: how directly, how early.
 
