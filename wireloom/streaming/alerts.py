@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.accounts import is_account, is_self_transfer, joins_two_accounts
-from wireloom.functions.logic import or_zero
 from wireloom.functions.times import utc_date
 from wireloom.operators.currency import with_euros
 from wireloom.operators.facts import with_window_bounds
