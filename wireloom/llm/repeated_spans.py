@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wireloom.llm import suffixes
-from wireloom.llm.documents import document_key, let, span, spans_between, text_bytes
+from wireloom.llm.documents import document_key, let, span, spans_between, text_bytes, with_findings
 from wireloom.llm.workers import map_bytes
 from wireloom.operators.skew import lookup
 from wireloom.runtime.scratch import ScratchTable, materialize, self_cleaning
@@ -29,18 +29,18 @@ HASH_BLOCK_BYTES = 2**16
 RUN = ("bucket", "is_crowded", "offset", "n_windows")
 
 
-def remove_repeated_spans(documents: DataFrame, window: int = 200, bucket_windows: int = 250_000) -> DataFrame:
+def remove_repeated_spans(documents: DataFrame, window: int = 200, bucket_bytes: int = 2**20) -> DataFrame:
     """For each row: ``doc_id``, ``n_bytes``, the removed ``spans`` of its UTF-8 bytes, and the bytes ``kept``.
 
     A byte is removed if it lies in ``window`` bytes that also start anywhere else in the corpus, be it in
     the same text or in a repeated row. No copy is spared. Spans have a ``begin`` and ``end`` counted from
     0, and are as long as they can be. They may cut through a character, so what is kept is binary. Texts
-    shorter than a window stay whole. ``bucket_windows`` bounds a task's memory and changes no result.
+    shorter than a window stay whole. ``bucket_bytes`` bounds a task's memory and changes no result.
     """
     if window < 2:
         raise ValueError("a window needs at least two bytes")
     texts = documents.select("doc_id", document_key(), text_bytes().alias("bytes"))
-    edited = texts.join(_repeated_spans(texts.drop("doc_id"), window, bucket_windows), "doc", "left")
+    edited = with_findings(texts, _repeated_spans(texts.drop("doc_id"), window, bucket_bytes), "left")
     spans = F.coalesce("spans", F.array())
 
     def kept(whole: Column) -> Column:
@@ -54,31 +54,31 @@ def remove_repeated_spans(documents: DataFrame, window: int = 200, bucket_window
 
 
 @self_cleaning
-def _repeated_spans(texts: DataFrame, window: int, bucket_windows: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     """The ordered, maximal ``spans`` of each ``doc`` that has any."""
     first_anchor, *longer_anchors = (math.ceil(share * window) for share in ANCHOR_SHARES)
-    runs = _fetched(texts, _suspects(texts, window, first_anchor, bucket_windows), window)
+    runs = _fetched(texts, _suspects(texts, window, first_anchor, bucket_bytes), window)
     stretches = []
     while True:
         table = ScratchTable(texts.sparkSession)
-        n_windows, any_crowded = table.save(runs, F.struct(F.sum("n_windows"), F.bool_or("is_crowded")))
-        stretches.append(_sorted(table.rows.where(~F.col("is_crowded")), window, (n_windows or 0) // bucket_windows))
+        n_bytes, any_crowded = table.save(runs, F.struct(F.sum(F.length("bytes")), F.bool_or("is_crowded")))
+        stretches.append(_sorted(table.rows.where(~F.col("is_crowded")), window, (n_bytes or 0) // bucket_bytes))
         if not any_crowded:
             return _merged(reduce(DataFrame.union, stretches))
         distinct, copies = _without_copies(table.rows.where("is_crowded"), window)
         stretches.append(copies)
         if longer_anchors:
-            runs = _dealt_again(distinct, window, longer_anchors.pop(0), bucket_windows)
+            runs = _dealt_again(distinct, window, longer_anchors.pop(0), bucket_bytes)
         else:
             # These are distinct runs of windows with one hash, so few are left.
             runs = _dealt_again(distinct, window, window, math.inf)
 
 
 @self_cleaning
-def _suspects(texts: DataFrame, window: int, anchor: int, bucket_windows: int) -> DataFrame:
+def _suspects(texts: DataFrame, window: int, anchor: int, bucket_bytes: int) -> DataFrame:
     """The ``runs`` of each ``doc`` that have company in their bucket."""
     runs = materialize(texts.select("doc", F.inline(_runs(window, anchor))))
-    return _in_company(runs, bucket_windows).groupBy("doc").agg(F.collect_set(F.struct(*RUN)).alias("runs"))
+    return _in_company(runs, window, bucket_bytes).groupBy("doc").agg(F.collect_set(F.struct(*RUN)).alias("runs"))
 
 
 def _runs(window: int, anchor: int) -> Column:
@@ -86,11 +86,11 @@ def _runs(window: int, anchor: int) -> Column:
     return map_bytes("bytes", deal, suffixes.RUNS, HASH_BLOCK_BYTES)
 
 
-def _in_company(runs: DataFrame, bucket_windows: float) -> DataFrame:
+def _in_company(runs: DataFrame, window: int, bucket_bytes: float) -> DataFrame:
     """The runs whose bucket may hold a window twice, and whether that bucket ``is_crowded``."""
     buckets = runs.groupBy("bucket").agg(
         (F.sum(F.col("may_repeat").cast("int") + 1) > 1).alias("has_company"),
-        (F.sum("n_windows") > bucket_windows).alias("is_crowded"),
+        (F.sum(F.col("n_windows") + window - 1) > bucket_bytes).alias("is_crowded"),
     )
     return lookup(runs, buckets.where("has_company").drop("has_company"), ["bucket"], "inner")
 
@@ -101,7 +101,7 @@ def _fetched(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
             "runs", lambda run: run.withField("bytes", _part(whole, run["offset"], run["n_windows"] + window - 1))
         )
 
-    return texts.join(suspects, "doc").select("doc", F.inline(let(F.col("bytes"), with_bytes)))
+    return with_findings(texts, suspects).select("doc", F.inline(let(F.col("bytes"), with_bytes)))
 
 
 def _sorted(runs: DataFrame, window: int, n_loads: int) -> DataFrame:
@@ -120,11 +120,11 @@ def _without_copies(runs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]
     return distinct, copies.select(*place, F.col("offset") + F.col("n_windows") + window - 1).distinct()
 
 
-def _dealt_again(runs: DataFrame, window: int, anchor: int, bucket_windows: float) -> DataFrame:
+def _dealt_again(runs: DataFrame, window: int, anchor: int, bucket_bytes: float) -> DataFrame:
     parts = runs.select("doc", F.col("offset").alias("base"), "bytes", F.inline(_runs(window, anchor)))
     own_bytes = _part(F.col("bytes"), F.col("offset"), F.col("n_windows") + window - 1)
     placed = parts.withColumns({"bytes": own_bytes, "offset": F.col("base") + F.col("offset")})
-    return _in_company(materialize(placed), bucket_windows).select("doc", *RUN, "bytes")
+    return _in_company(materialize(placed), window, bucket_bytes).select("doc", *RUN, "bytes")
 
 
 def _merged(stretches: DataFrame) -> DataFrame:

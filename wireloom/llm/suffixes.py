@@ -8,7 +8,6 @@ import pyarrow as pa
 from wireloom.llm.arrays import SubstringHashes, as_lists, bounds_of, cut_ranges, is_new, ranges, runs, shifted
 
 DIGIT_BYTES = 8
-LONGEST_RUN = 4096
 
 RUNS = "array<struct<bucket: bigint, offset: int, n_windows: int, may_repeat: boolean>>"
 
@@ -34,7 +33,8 @@ def bucket_runs(texts: Sequence[bytes], window: int, anchor: int) -> pa.Array:
     may_repeat = np.zeros(len(firsts), bool)
     may_repeat[np.searchsorted(firsts, handovers, "right") - 1] = True
 
-    run, firsts, n_windows = cut_ranges(firsts, n_windows, LONGEST_RUN)
+    # Only periodic text has longer runs. Cut like this, they are mostly equal pieces, which are sorted once.
+    run, firsts, n_windows = cut_ranges(firsts, n_windows, window - anchor + 1)
     fields = {
         "bucket": buckets[firsts].view(np.int64),
         "offset": (firsts - bounds[owners[run]]).astype(np.int32),
