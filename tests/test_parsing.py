@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import in_order, landing_line, message, rows, transfer
 from wireloom.functions import casts
 from wireloom.functions.text import csv_fields
-from wireloom.operators.landing import parse_landing
+from wireloom.operators.landing import may_be_misread, parse_landing
 from wireloom.operators.messages import parse_messages
 from wireloom.runtime.session import changed_settings
 from wireloom.schema import TRANSFER_COLUMNS
@@ -113,6 +113,21 @@ def test_a_landed_amount_must_be_a_number_and_stays_exact(spark):
     assert {row[0]: row[1:] for row in found} == expected
 
 
+def test_ordinary_landed_lines_are_decoded_without_being_rewritten(spark):
+    expected = {
+        '{"Timestamp":"2024-04-01T00:00:00.000Z","To_Bank":650,"To_Account":"08E1","Amount_Paid":96.08}': False,
+        '{"Timestamp":"2024-04-01T02:00:00.000+02:00","Amount_Received":-0.50,"Is_Laundering":false}': False,
+        '{"Timestamp":"2024-04-01T00:00:00.000Z","To_Account":1.50}': True,
+        '{"To_Account" :1.50}': True,
+        '{"To_Account":-0}': True,
+        '{"Amount_Paid":1e99999999}': True,
+        "{" + '"Note":"x",' * 50_000 + '"To_Bank": 1}': False,
+        '{"Amount_Paid":"12,50"}': True,
+    }
+    lines = spark.createDataFrame([(text,) for text in expected], "line string")
+    assert dict(rows(lines.withColumn("is_odd", may_be_misread(F.col("line"))))) == expected
+
+
 def test_landed_lines_keep_every_cent_and_tell_empty_objects_from_broken_lines(spark):
     row = transfer("A", "", 5, "9999999999999.99")
     texts = [landing_line(row), landing_line(row | {"to_bank": 2**31}), "{}", landing_line(row)[:-1], " ", "7"]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.casts import iso_time
-from wireloom.functions.text import RESPELLED_NUMBER, numbers_as_text, numbers_only, with_json_object
+from wireloom.functions.text import numbers_as_text, numbers_only, with_json_object
 from wireloom.schema import AMOUNT, FIELDS, TRANSFER_COLUMNS
 
 WRITE_OPTIONS = {"timeZone": "UTC", "ignoreNullFields": "true"}
@@ -35,9 +35,14 @@ def parse_landing(lines: DataFrame, columns: Sequence[str] = TRANSFER_COLUMNS) -
     return decoded.withColumns({**values, "is_broken": F.col("fields").isNull()}).drop("fields")
 
 
+def may_be_misread(line: Column) -> Column:
+    """Whether a line holds more than plain amounts and, under other keys, plain text, whole numbers and words."""
+    amount_key = f"(?:{'|'.join(AMOUNT_KEYS)})"
+    amount = rf'{amount_key}": ?-?[0-9.]+'
+    other = rf'(?!{amount_key})\w+": ?(?:"[^"\\]*"|(?!-0)-?[0-9]+|[a-z]+)'
+    return ~line.rlike(rf'\A\{{(?: ?"(?:{amount}|{other})[,}}])*+\z')
+
+
 def _exact(line: Column) -> Column:
-    """Rewrite the rare line that Spark would misread. As a rule, the amounts alone are fractions, and plain ones."""
-    amount = rf'(?:{"|".join(AMOUNT_KEYS)})":'
-    odd_member = rf":(?:(?<=\s:)|(?={RESPELLED_NUMBER})(?<!{amount})|(?<={amount})(?!-?[0-9.]++[,}}]))"
-    is_odd = line.contains("\\u") | line.rlike(odd_member)
-    return F.when(is_odd, numbers_only(numbers_as_text(line, TEXT_KEYS), AMOUNT_KEYS)).otherwise(line)
+    """Rewrite the rare line that Spark would misread."""
+    return F.when(may_be_misread(line), numbers_only(numbers_as_text(line, TEXT_KEYS), AMOUNT_KEYS)).otherwise(line)
