@@ -11,6 +11,7 @@ import pytest
 
 from tests.llm.corpus import documents, edit_distance, edited, odd_records, prose
 from tests.support import in_order, rows
+from wireloom.llm import near_duplicates
 from wireloom.llm.near_duplicates import _rare_shingle_pairs, drop_near_duplicates, near_duplicate_classes
 from wireloom.llm.order_sketches import Likeness, hash_lists
 from wireloom.llm.text import TextBlock
@@ -85,6 +86,28 @@ def test_neither_boilerplate_nor_a_settled_group_is_paired_up(spark):
     assert rows(_rare_shingle_pairs(spark.createDataFrame(given), likeness)) == [(498, 499)]
 
 
+def test_two_linked_groups_are_not_compared_member_by_member(spark, monkeypatch):
+    """Most copies of one edition just fail to align with those of the other, and a few do."""
+    first = prose(3, 200).split()
+    second = [f"revised{n}" if n % 35 == 10 else word for n, word in enumerate(first)]
+    texts = [
+        " ".join([*words[:n], f"slip{edition}x{n}", *words[n + 1 :]])
+        for edition, words in enumerate([first, second])
+        for n in range(5, 195)
+        if abs(n % 35 - 10) > (4, 3)[edition]
+    ]
+    compared, aligned = [], near_duplicates._aligned
+
+    def counted(pairs, *arguments):
+        compared.append(pairs.count())
+        return aligned(pairs, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_aligned", counted)
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert rows(found) == [(n, 0, len(texts)) for n in range(len(texts))]
+    assert sum(compared) < 5 * len(texts)
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     long_copy = copy_of(prose(9008, 50_000), 200, random.Random(8))
     copies = [(9500, long_copy), (9501, "Short one"), (9502, "short, one!"), (9503, prose(9007))]

@@ -5,10 +5,12 @@ connect. The classes are those that comparing all pairs of every bucket would gi
 
 1. Exact copies become one text.
 2. Each text is aligned with the most central text of each of its buckets. That settles a group of near
-   copies, however large, with one comparison per member.
-3. Where a bucket still holds texts that are not known to be connected, these are paired through their
-   rarest shingles (Xiao et al., 2008). No pair that aligns is missed, while texts that have only
-   boilerplate in common are never paired.
+   copies, however large, with one comparison per member. All that these links connect is one camp.
+3. Where a bucket still holds texts of several camps, these are paired through their rarest shingles
+   (Xiao et al., 2008). No pair that aligns is missed, while texts that have only boilerplate in common
+   are never paired.
+
+A text, class, bucket or shingle that holds more than a partition's share of the rows is salted wherever it is joined.
 """
 
 import pyarrow as pa
@@ -19,7 +21,7 @@ from wireloom.graph.connectivity import connected_components
 from wireloom.llm.documents import document_key, packed, text_bytes, with_findings
 from wireloom.llm.order_sketches import Likeness, hash_arrays, hash_lists, labelled
 from wireloom.llm.workers import map_texts
-from wireloom.operators.skew import busy_keys, lookup, salted_join, salted_lookup
+from wireloom.operators.skew import busy_keys, salted_join, salted_lookup
 from wireloom.runtime.scratch import materialize, self_cleaning
 
 HASHES = "array<bigint>"
@@ -50,28 +52,36 @@ def _classified(documents: DataFrame, likeness: Likeness) -> DataFrame:
     )
     texts = materialize(copies.withColumn("id", F.monotonically_increasing_id()))
 
-    links = _links(texts, documents, likeness)
-    linked = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    grouped = texts.join(connected_components(linked, links), "id", "left").withColumn("group", F.nvl("group", "id"))
+    groups = _connected(_links(texts, documents, likeness))
+    grouped = materialize(texts.drop("sketch").join(groups, "id", "left").withColumn("group", F.nvl("group", "id")))
     classes = grouped.groupBy("group").agg(
         F.min("doc").alias("first"), F.min("doc_id").alias("class_id"), F.sum("n_rows").alias("class_size")
     )
-    members = lookup(rows.drop("sketch"), lookup(grouped.select("digest", "group"), classes, ["group"]), ["digest"])
+    members = _look_up(rows.drop("sketch"), _look_up(grouped.select("digest", "group"), classes, "group"), "digest")
     return members.select("doc_id", "doc", "class_id", "class_size", (F.col("doc") == F.col("first")).alias("is_first"))
 
 
 @self_cleaning
 def _links(texts: DataFrame, documents: DataFrame, likeness: Likeness) -> DataFrame:
-    """Enough verified pairs of texts, ``src`` and ``dst``, to connect every class."""
+    """Enough pairs of texts, ``src`` and ``dst``, to connect every class."""
     followers = materialize(_followers(texts))
-    first_pairs = materialize(followers.select(F.col("id").alias("src"), "pivot.*").distinct())
+    first_pairs = materialize(followers.select("id", "pivot").toDF("src", "dst").distinct())
     needed = texts.join(first_pairs.select(F.explode(F.array("src", "dst")).alias("id")), "id", "left_semi")
     profiles = materialize(_profiles(needed, documents, likeness))
-    first_links = materialize(_aligned(first_pairs, profiles, likeness))
+    camps = _connected(materialize(_aligned(first_pairs, profiles, likeness))).toDF("id", "camp")
 
-    unsettled = _unsettled(followers, first_links).join(profiles, "id")
+    unsettled = _unsettled(followers, camps).join(profiles, "id")
     further_pairs = materialize(_rare_shingle_pairs(unsettled, likeness))
-    return first_links.select("src", "dst").union(_aligned(further_pairs, profiles, likeness))
+    return camps.toDF("src", "dst").union(_aligned(further_pairs, profiles, likeness))
+
+
+def _connected(links: DataFrame) -> DataFrame:
+    """The ``group`` of each ``id`` that has a link."""
+    return connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), links)
+
+
+def _look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    return salted_lookup(rows, table, [key], busy_keys(rows, [key]), how)
 
 
 def _followers(texts: DataFrame) -> DataFrame:
@@ -81,10 +91,10 @@ def _followers(texts: DataFrame) -> DataFrame:
     """
     members = texts.select("id", F.explode("sketch").alias("bucket"))
     sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
-    shared = lookup(members, sizes, ["bucket"], "inner")
+    shared = _look_up(members, sizes, "bucket")
     ranked = materialize(shared.select("bucket", "id", F.sum("count").over(Window.partitionBy("id")).alias("weight")))
-    pivots = ranked.groupBy("bucket").agg(F.max(F.struct("weight", F.col("id").alias("dst"))).alias("pivot"))
-    return lookup(ranked.drop("weight"), pivots, ["bucket"], "inner").where(F.col("id") != F.col("pivot.dst"))
+    pivots = ranked.groupBy("bucket").agg(F.max(F.struct("weight", "id"))["id"].alias("pivot"))
+    return _look_up(ranked.drop("weight"), pivots, "bucket").where(F.col("id") != F.col("pivot"))
 
 
 def _profiles(texts: DataFrame, documents: DataFrame, likeness: Likeness) -> DataFrame:
@@ -109,12 +119,11 @@ def _aligned(pairs: DataFrame, profiles: DataFrame, likeness: Likeness) -> DataF
     return candidates.where(are_alike("src_shingles", "dst_shingles")).select(*pairs.columns)
 
 
-def _unsettled(followers: DataFrame, links: DataFrame) -> DataFrame:
-    """The texts that share a bucket with one of another ``camp``. A camp is a pivot and texts linked to it."""
-    camps = links.groupBy(F.col("src").alias("id")).agg(F.max(F.struct("weight", "dst"))["dst"].alias("camp"))
-    placed = followers.join(camps, "id", "left").select("bucket", "id", F.nvl("camp", "id").alias("camp"))
+def _unsettled(followers: DataFrame, camps: DataFrame) -> DataFrame:
+    """The texts that share a bucket with one of another ``camp``. A text without links is a camp of its own."""
+    placed = materialize(followers.join(camps, "id", "left").select("bucket", "id", F.nvl("camp", "id").alias("camp")))
     mixed = placed.groupBy("bucket").agg((F.min("camp") < F.max("camp")).alias("is_mixed")).where("is_mixed")
-    return lookup(placed, mixed, ["bucket"], "left_semi").select("id", "camp").distinct()
+    return _look_up(placed, mixed, "bucket", "left_semi").select("id", "camp").distinct()
 
 
 def _rare_shingle_pairs(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -131,14 +140,14 @@ def _rare_shingle_pairs(texts: DataFrame, likeness: Likeness) -> DataFrame:
     needed = F.ceil(F.size("shingles") * likeness.similarity - 1e-6).cast("int")
     lists = materialize(texts.select("id", "camp", needed.alias("needed"), with_labels("shingles").alias("shingles")))
     held = lists.select("id", F.explode("shingles").alias("shingle"))
-    shared = lookup(held, held.groupBy("shingle").count().where(F.col("count") > 1), ["shingle"], "inner")
+    shared = _look_up(held, held.groupBy("shingle").count().where(F.col("count") > 1), "shingle")
     rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "shingle"))
     ranked = shared.select("id", "shingle", rank.alias("rank")).join(lists.drop("shingles"), "id")
     rare = materialize(ranked.where(F.col("rank") >= F.col("needed")))
 
     largest = F.max(F.struct("count", "camp"))["camp"].alias("largest")
     camps = rare.groupBy("shingle", "camp").count().groupBy("shingle").agg(largest)
-    seekers = materialize(lookup(rare, camps, ["shingle"], "inner").where(F.col("camp") != F.col("largest")))
+    seekers = materialize(_look_up(rare, camps, "shingle").where(F.col("camp") != F.col("largest")))
     entry = F.struct("id", "camp", "rank", "needed")
     sides = seekers.select("shingle", entry.alias("a")), rare.select("shingle", entry.alias("b"))
     met = salted_join(*sides, ["shingle"])
