@@ -10,8 +10,17 @@ from pyspark.sql import functions as F
 from tests.support import in_order, rows
 from wireloom.functions.times import DAY, HOUR
 from wireloom.operators import ordered
-from wireloom.operators.skew import busy_keys, lookup, replicate, salted_join, salted_lookup, sized_lookup
+from wireloom.operators.skew import (
+    busy_keys,
+    counted_lookup,
+    lookup,
+    replicate,
+    salted_join,
+    salted_lookup,
+    sized_lookup,
+)
 from wireloom.operators.timeline import JUST_BEFORE, greatest_earlier, over_time, total
+from wireloom.runtime.scratch import broadcast_if_small
 from wireloom.runtime.session import changed_settings
 
 pytestmark = pytest.mark.usefixtures("small_keys_are_busy")
@@ -117,6 +126,19 @@ def test_a_lookup_in_an_aggregate_lets_spark_split_the_busy_partition(spark):
         assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda many, table: sized_lookup(many, table, ["id"]),
+        lambda many, table: many.join(broadcast_if_small(table), "id", "left"),
+    ],
+    ids=["sized_lookup", "broadcast_if_small"],
+)
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, join):
+    wordy = spark.range(20_000).withColumn("text", F.repeat(F.lit("x"), 5_000))
+    assert "Broadcast" not in join(spark.range(10**6), wordy)._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize(
     "operation",
     [
@@ -124,10 +146,11 @@ def test_a_lookup_in_an_aggregate_lets_spark_split_the_busy_partition(spark):
         lambda flood: ordered.running_totals(flood, ["key"], ["id"], n=F.lit(1)),
         lambda flood: salted_lookup(flood.drop("id"), flood.groupBy("key").count(), ["key"], busy_keys(flood, ["key"])),
         lambda flood: sized_lookup(flood.drop("id"), flood.groupBy("key").count(), ["key"]),
+        lambda flood: counted_lookup(flood.drop("id"), flood.groupBy("key").count(), ["key"]),
         lambda flood: salted_join(flood.fillna(-1), flood.select("key").distinct().fillna(-1), ["key"]),
         lambda flood: salted_join(flood.select("key").distinct().fillna(-1), flood.fillna(-1), ["key"]),
     ],
-    ids=["over_time", "running_totals", "salted_lookup", "sized_lookup", "busy left side", "busy right side"],
+    ids=["over_time", "running_totals", "salted_lookup", "sized_lookup", "counted_lookup", "busy left", "busy right"],
 )
 @pytest.mark.usefixtures("nothing_is_small")
 def test_half_of_all_rows_on_one_key_and_instant_do_not_meet_in_one_task(spark, operation):

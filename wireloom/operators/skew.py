@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.logic import all_of
-from wireloom.runtime.scratch import measured
+from wireloom.runtime.scratch import materialize, measured
 from wireloom.runtime.session import shuffle_partitions
 
 BUSY_FLOOR_SETTING = "spark.wireloom.busyKeyMinRows"
@@ -52,9 +52,12 @@ def busy_keys(rows: DataFrame, key: Sequence[str]) -> BusyKeys:
 
     By that definition there are fewer of them than partitions, however large the table is.
     """
-    spark = rows.sparkSession
+    return _busy_among(rows.groupBy(F.xxhash64(*key).alias("hash")).count())
+
+
+def _busy_among(sizes: DataFrame) -> BusyKeys:
+    spark = sizes.sparkSession
     floor = int(spark.conf.get(BUSY_FLOOR_SETTING, str(DEFAULT_BUSY_FLOOR)))
-    sizes = rows.groupBy(F.xxhash64(*key).alias("hash")).count()
     partitions_filled = F.col("count") / sizes.agg(F.sum("count") / shuffle_partitions(spark)).scalar()
     busy = sizes.where((F.col("count") > floor) & (partitions_filled > 1))
     return BusyKeys(dict(sorted(busy.select("hash", F.ceil(partitions_filled * PIECES_PER_PARTITION)).collect())))
@@ -85,12 +88,47 @@ def salted_lookup(
     return lookup(salted, table.withColumn("_salt", busy.every_salt(key)), [*key, "_salt"], how).drop("_salt")
 
 
+def counted_lookup(rows: DataFrame, groups: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """A ``salted_lookup`` in an aggregate of ``rows``, whose ``count`` tells the busy keys without another pass."""
+    stored = materialize(groups)
+    busy = _busy_among(stored.select(F.xxhash64(*key).alias("hash"), "count"))
+    return salted_lookup(rows, stored.hint("merge"), key, busy, how)
+
+
+@dataclass(frozen=True)
+class SizedTable:
+    """A table that is stored and measured once, for any number of lookups."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "SizedTable":
+        return cls(*measured(rows))
+
+    def named(self, *names: str) -> "SizedTable":
+        return SizedTable(self.rows.toDF(*names), self.is_small)
+
+    def where(self, condition: Column | str) -> "SizedTable":
+        return SizedTable(self.rows.where(condition), self.is_small)
+
+    def lookup(
+        self, rows: DataFrame, key: Sequence[str], how: str = "left", origin: DataFrame | None = None
+    ) -> DataFrame:
+        """Join ``rows`` to the table, which is broadcast if it is small and salted if not.
+
+        If ``rows`` come from earlier joins, naming their ``origin`` lets keys be counted without repeating those.
+        """
+        if self.is_small:
+            return lookup(rows, F.broadcast(self.rows), key, how)
+        busy = busy_keys(rows if origin is None else origin, key)
+        # Left to itself, Spark would still broadcast a large table that compresses well.
+        return salted_lookup(rows, self.rows.hint("merge"), key, busy, how)
+
+
 def sized_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """A ``lookup`` in a table of unknown size, which is broadcast if it measures small and salted if not."""
-    stored, is_small = measured(table)
-    if is_small:
-        return lookup(rows, F.broadcast(stored), key, how)
-    return salted_lookup(rows, stored, key, busy_keys(rows, key), how)
+    return SizedTable.of(table).lookup(rows, key, how)
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -106,10 +106,11 @@ def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Store a table that is expected to stay small, and mark it for broadcast if it measures so.
 
-    A larger one is left to an ordinary join, whose skewed partitions Spark splits.
+    A larger one is marked for a merge join, whose skewed partitions Spark splits. Without the mark, Spark
+    would go by its compressed size and might broadcast it after all.
     """
     stored, is_small = measured(rows)
-    return F.broadcast(stored) if is_small else stored
+    return F.broadcast(stored) if is_small else stored.hint("merge")
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
