@@ -80,3 +80,10 @@ def no_broadcasts(spark) -> Iterator[None]:
 def nothing_is_small(no_broadcasts, monkeypatch) -> None:
     """Let no table pass the library's own check for broadcast either."""
     monkeypatch.setattr(scratch, "BROADCAST_ROWS", 0)
+
+
+@pytest.fixture(params=["broadcast", "salted"])
+def either_lookup(request) -> None:
+    """Run a test once with lookup tables that measure small, and once with none that does."""
+    if request.param == "salted":
+        request.getfixturevalue("nothing_is_small")

@@ -73,7 +73,7 @@ def test_components(spark, graph):
     assert rows(network.account_components(spark, graph.dir)) == expected
 
 
-@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.usefixtures("no_broadcasts", "either_lookup")
 def test_circular_flow_groups(spark, graph):
     groups = {a: reachable(a, graph.payees) & reachable(a, graph.payers) for a in graph.neighbours}
     expected = sorted((*account, *min(group), len(group)) for account, group in groups.items() if len(group) > 1)
@@ -117,6 +117,7 @@ def test_a_loop_survives_losing_everything_that_executors_hold(spark, graph, mon
     assert rows(network.dense_core_accounts(spark, graph.dir)) == expected
 
 
+@pytest.mark.usefixtures("either_lookup")
 def test_rank(spark, graph):
     size, sent = len(graph.neighbours), Counter(sender for sender, *_ in graph.transfers)
     scores = dict.fromkeys(graph.neighbours, 1 / size)
@@ -128,6 +129,7 @@ def test_rank(spark, graph):
     assert_same_rows(rows(network.account_rank(spark, graph.dir)), sorted((*a, score) for a, score in scores.items()))
 
 
+@pytest.mark.usefixtures("either_lookup")
 def test_exposure(spark, graph):
     used = [row for row in graph.transfers if row[2] and row[2] > 0]
     shares = {account: 0.0 for row in used for account in row[:2]}
@@ -140,6 +142,7 @@ def test_exposure(spark, graph):
     assert_same_rows(rows(network.laundering_exposure(spark, graph.dir)), expected)
 
 
+@pytest.mark.usefixtures("either_lookup")
 def test_communities_are_repeatable_and_beat_plain_label_propagation(spark, graph):
     labels = {account: account for account in graph.neighbours}
     for _ in range(5):

@@ -47,7 +47,7 @@ def test_cycles_are_short_simple_and_in_time_order(spark, data):
     [(patterns.time_ordered_cycles, patterns_sql.CYCLES), (patterns.scatter_gather, patterns_sql.SCATTER_GATHERS)],
     ids=["cycles", "scatter_gather"],
 )
-@pytest.mark.usefixtures("no_broadcasts", "small_keys_are_busy")
+@pytest.mark.usefixtures("no_broadcasts", "small_keys_are_busy", "either_lookup")
 @pytest.mark.parametrize("crowded_lane", [following.CROWDED_LANE, 2])
 def test_chain_searches_miss_nothing_around_several_hubs(spark, data, monkeypatch, job, sql, crowded_lane):
     monkeypatch.setattr(following, "CROWDED_LANE", crowded_lane)

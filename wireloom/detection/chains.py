@@ -15,7 +15,7 @@ from wireloom.detection.rules import HANDED_ON_WITHIN, timed_links
 from wireloom.functions.times import period
 from wireloom.graph.network import AccountNetwork
 from wireloom.operators.ordered import top_k
-from wireloom.operators.skew import lookup, sized_lookup
+from wireloom.operators.skew import SizedTable, sized_lookup
 from wireloom.runtime.scratch import materialize, self_cleaning
 from wireloom.schema import PAIR, RECEIVER, SENDER
 
@@ -30,11 +30,13 @@ def scatter_gathers(transfers: DataFrame, least: int = 3) -> DataFrame:
     network, steps = _steps(transfers)
     links = materialize(steps.groupBy("source", "target").count())
     payers = network.activity.where(F.col("n_sent") > 0).select(F.col("id").alias("target"), "n_sent")
-    leading = materialize(top_k(links.join(payers, "target"), ["source"], [F.desc("n_sent"), "target"], least))
+    to_payers = sized_lookup(links, payers, ["target"], "inner")
+    leading = materialize(top_k(to_payers, ["source"], [F.desc("n_sent"), "target"], least))
     scatterers = leading.where(F.col("position") == least).select("source")
     busiest = leading.where(F.col("position") < least).select(*links.columns)
 
-    via_quiet = steps.join(scatterers, "source").join(busiest, ["source", "target"], "left_anti")
+    scattered = sized_lookup(steps, scatterers, ["source"], "left_semi")
+    via_quiet = SizedTable.of(busiest).lookup(scattered, ["source", "target"], "left_anti", steps)
     quiet_routes = materialize(_routes(finish(via_quiet, steps, F.col("a.source") != F.col("b.target"), latest=True)))
 
     candidates = quiet_routes.select("source", "target").distinct().toDF("origin", "goal")
@@ -59,10 +61,12 @@ def cycles(transfers: DataFrame, max_hops: int = 4) -> DataFrame:
     outward from that account through quieter ones only, and are then matched on both ends at once.
     """
     network, steps = _steps(transfers)
-    relays = network.activity.where(F.least("n_sent", "n_received") > 0)
+    weight = (F.col("n_sent") + F.col("n_received")).alias("weight")
+    relays = SizedTable.of(network.activity.where(F.least("n_sent", "n_received") > 0).select("id", weight))
+    weighted = steps
     for end in ("source", "target"):
-        steps = steps.join(relays.select("id", F.col("n_sent") + F.col("n_received")).toDF(end, f"{end}_weight"), end)
-    steps = materialize(steps)
+        weighted = relays.named(end, f"{end}_weight").lookup(weighted, [end], "inner", steps)
+    steps = materialize(weighted)
 
     visited, ahead = F.array_append("a.via", F.col("a.source")), F.array_append("b.via", F.col("b.target"))
     is_simple = ~F.arrays_overlap(visited, ahead)
@@ -147,7 +151,7 @@ def _chains_through(questions: DataFrame, steps: DataFrame) -> DataFrame:
     second_leg = {"middle": "source", "goal": "target"}
     link = ["source", "target"]
     asked = questions.select(*first_leg).union(questions.select(*second_leg)).toDF(*link).distinct()
-    legs = materialize(lookup(steps, asked, link, "left_semi"))
+    legs = materialize(sized_lookup(steps, asked, link, "left_semi"))
     first_is_rarer = F.col("n_first") <= F.col("n_second")
     firsts = legs.join(questions.where(first_is_rarer).withColumnsRenamed(first_leg), link)
     seconds = legs.join(questions.where(~first_is_rarer).withColumnsRenamed(second_leg), link)

@@ -14,6 +14,7 @@ from wireloom.functions.accounts import joins_two_accounts
 from wireloom.functions.logic import or_zero
 from wireloom.graph.network import AccountNetwork, laid_out
 from wireloom.operators.ordered import running_totals_in_ranges
+from wireloom.operators.skew import SizedTable
 from wireloom.runtime.scratch import ScratchTable, materialize, self_cleaning
 from wireloom.schema import ACCOUNT
 
@@ -29,23 +30,23 @@ def communities(transfers: DataFrame, votes: int = 5, least_gain: float = 0.01)
     return network.named_groups(members.join(degrees, "id"), "community_size")
 
 
-def _propagate_labels(members: DataFrame, neighbours: DataFrame, votes: int) -> DataFrame:
+def _propagate_labels(members: DataFrame, neighbours: DataFrame, votes: int) -> SizedTable:
     """All vertices at once take the commonest group among themselves and their neighbours, the least on a tie."""
     voters = neighbours.union(members.select("id", "id"))
     with laid_out(voters) as adjacency:
         for _ in range(votes):
             tally = adjacency.send(members).groupBy(F.col("dst").alias("id"), "group").count()
             members = tally.groupBy("id").agg(F.min(F.struct(-F.col("count"), "group"))["group"].alias("group"))
-        return materialize(members)
+        return SizedTable.of(members)
 
 
-def _merge_groups(members: DataFrame, neighbours: DataFrame, least_gain: float) -> DataFrame:
+def _merge_groups(members: SizedTable, neighbours: DataFrame, least_gain: float) -> DataFrame:
     """Merge groups on the ever smaller network between them. A step that lowers modularity is not kept."""
     between = _collapse(neighbours.withColumn("weight", F.lit(1)), members)
     volumes, total, modularity = _measure(between)
     renamed = volumes.select("id", F.col("id").alias("group"))
     for step in count() if total else ():
-        moves = materialize(_best_moves(between, volumes, total, step))
+        moves = SizedTable.of(_best_moves(between, SizedTable.of(volumes.select("id", "volume")), total, step))
         between = _collapse(between, moves)
         volumes, _, reached = _measure(between)
         if reached > modularity:
@@ -53,10 +54,10 @@ def _merge_groups(members: DataFrame, neighbours: DataFrame, least_gain: float)
         if reached < modularity + least_gain:
             break
         modularity = reached
-    return _relabel(members, "group", materialize(renamed))
+    return _relabel(members.rows, "group", SizedTable.of(renamed))
 
 
-def _best_moves(between: DataFrame, volumes: DataFrame, total: int, step: int) -> DataFrame:
+def _best_moves(between: DataFrame, volumes: SizedTable, total: int, step: int) -> DataFrame:
     """A hashed coin keeps half of the groups in place; each of the others joins the one that gains it most."""
 
     def stays(group: str) -> Column:
@@ -64,19 +65,19 @@ def _best_moves(between: DataFrame, volumes: DataFrame, total: int, step: int) -
 
     offers = between.where(~stays("src") & stays("dst"))
     for end in ("src", "dst"):
-        offers = offers.join(volumes.select(F.col("id").alias(end), F.col("volume").alias(f"{end}_volume")), end)
+        offers = volumes.named(end, f"{end}_volume").lookup(offers, [end], "inner", between)
     gain = F.col("weight") - F.col("src_volume") / total * F.col("dst_volume")
     best = F.max(F.struct(gain, "dst"))["dst"]
     return offers.where(gain > 0).groupBy(F.col("src").alias("id")).agg(best.alias("group"))
 
 
-def _collapse(links: DataFrame, moves: DataFrame) -> DataFrame:
-    moved = _relabel(_relabel(links, "src", moves), "dst", moves)
+def _collapse(links: DataFrame, moves: SizedTable) -> DataFrame:
+    moved = _relabel(_relabel(links, "src", moves), "dst", moves, links)
     return materialize(moved.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
-def _relabel(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    joined = rows.join(moves.select(F.col("id").alias(column), F.col("group").alias("_moved")), column, "left")
+def _relabel(rows: DataFrame, column: str, moves: SizedTable, origin: DataFrame | None = None) -> DataFrame:
+    joined = moves.named(column, "_moved").lookup(rows, [column], origin=origin)
     return joined.withColumn(column, F.coalesce("_moved", column)).drop("_moved")
 
 

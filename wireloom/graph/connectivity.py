@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.logic import all_of, any_of, as_rows
 from wireloom.graph.network import both_ways, laid_out
+from wireloom.operators.skew import SizedTable
 from wireloom.runtime.scratch import ScratchTable, materialize, no_rows, self_cleaning
 
 SMALLEST_ID = -(2**63)
@@ -32,13 +33,13 @@ def strong_components(links: DataFrame) -> DataFrame:
     so the links between them go, and the search is repeated on what is left.
     """
     found = no_rows(links.sparkSession, "id bigint, group bigint")
+    both_labels = F.struct("upstream", "downstream").alias("labels")
     while (labels := _least_ids_both_ways(links)) is not None:
         is_settled = F.col("upstream") == F.col("downstream")
         found = found.union(labels.where(is_settled).select("id", "upstream"))
-        unsettled = labels.where(~is_settled)
-        from_unsettled = links.join(unsettled.withColumnRenamed("id", "src"), "src")
-        alike = from_unsettled.join(unsettled.withColumnRenamed("id", "dst"), ["dst", "upstream", "downstream"])
-        links = materialize(alike.select("src", "dst"))
+        unsettled = SizedTable.of(labels.where(~is_settled).select("id", both_labels))
+        labelled = _at_both_ends(links, unsettled, "labels")
+        links = materialize(labelled.where(F.col("src_labels") == F.col("dst_labels")).select("src", "dst"))
     return found
 
 
@@ -66,14 +67,21 @@ def dense_core(neighbours: DataFrame, k: int = 5) -> DataFrame:
 def _least_ids_both_ways(links: DataFrame) -> DataFrame | None:
     """``upstream`` and ``downstream`` labels of the vertices with links both in and out, if there are any."""
     degree = F.least(F.count_if("is_forward"), F.count_if(~F.col("is_forward"))).alias("degree")
-    looping = materialize(both_ways(links).groupBy(F.col("src").alias("id")).agg(degree).where(F.col("degree") > 0))
-    hub = looping.orderBy(F.desc("degree"), "id").first()
+    looping = SizedTable.of(both_ways(links).groupBy(F.col("src").alias("id")).agg(degree).where(F.col("degree") > 0))
+    hub = looping.rows.orderBy(F.desc("degree"), "id").first()
     if hub is None:
         return None
-    for end in ("src", "dst"):
-        links = links.join(looping.withColumnRenamed("id", end), end, "left_semi")
+    among = materialize(_at_both_ends(links, looping, "degree").select("src", "dst"))
     channels = {"upstream": F.col("is_forward"), "downstream": ~F.col("is_forward")}
-    return _spread_from(hub["id"], looping, materialize(links.select("src", "dst")), channels)
+    return _spread_from(hub["id"], looping.rows, among, channels)
+
+
+def _at_both_ends(links: DataFrame, values: SizedTable, name: str) -> DataFrame:
+    """The links between vertices that have a value, with those as ``src_<name>`` and ``dst_<name>``."""
+    joined = links
+    for end in ("src", "dst"):
+        joined = values.named(end, f"{end}_{name}").lookup(joined, [end], "inner", links)
+    return joined
 
 
 def _spread_from(hub: int | None, vertices: DataFrame, links: DataFrame, channels: Mapping[str, Column]) -> DataFrame:

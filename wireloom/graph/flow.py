@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wireloom.functions.accounts import joins_two_accounts
 from wireloom.functions.logic import or_zero
 from wireloom.graph.network import AccountNetwork, laid_out
-from wireloom.operators.skew import lookup
+from wireloom.operators.skew import SizedTable
 from wireloom.runtime.scratch import ScratchTable, materialize, self_cleaning
 from wireloom.schema import ACCOUNT, GRAND_TOTAL, PAIR, RECEIVER, SENDER
 
@@ -29,11 +29,12 @@ def page_rank(transfers: DataFrame, damping: float = 0.85, passes: int = 20) ->
         return network.named(network.vertices.withColumn("score", F.lit(0.0)))
     all_silent = F.lit(least_id - 1)
 
-    weighted = network.links().join(network.activity.withColumnRenamed("id", "src"), "src")
+    pairs, sent = network.links(), SizedTable.of(network.activity.select("id", "n_sent"))
+    weighted = sent.named("src", "n_sent").lookup(pairs, ["src"], "inner")
     links = weighted.select("src", "dst", damping * F.col("n_transfers") / F.col("n_sent"), F.lit(0.0)).union(
         network.vertices.select(all_silent, "id", F.lit(damping / size), F.lit((1 - damping) / size))
     )
-    into_silent = links.join(network.activity.where(is_silent), F.col("dst") == F.col("id"), "left_semi")
+    into_silent = sent.where(is_silent).named("dst", "n_sent").lookup(links, ["dst"], "left_semi", pairs)
     links = links.union(into_silent.withColumn("dst", all_silent)).toDF("src", "dst", "weight", "constant")
     start = network.vertices.withColumn("value", F.lit(1 / size)).union(
         transfers.sparkSession.range(0, 1, 1, 1).select(all_silent, F.lit(n_silent / size))
@@ -50,15 +51,15 @@ def exposure(converted: DataFrame, passes: int = 10) -> DataFrame:
     eur = F.col("received_eur")
     network = AccountNetwork(converted.where(joins_two_accounts() & (eur > 0)))
     pairs = network.links(eur=F.sum(eur), labelled=or_zero(F.sum(F.when(F.col("is_laundering"), eur))))
-    received = pairs.groupBy("dst").agg(F.sum("eur").alias("received_eur"))
-    links = lookup(pairs, received, ["dst"]).select(
+    received = SizedTable.of(pairs.groupBy("dst").agg(F.sum("eur").alias("received_eur")))
+    links = received.lookup(pairs, ["dst"]).select(
         "src",
         "dst",
         ((F.col("eur") - F.col("labelled")).cast("double") / eur).alias("weight"),
         (F.col("labelled").cast("double") / eur).alias("constant"),
     )
     shares = _relax(links, network.vertices.withColumn("value", F.lit(0.0)), passes)
-    receivers = received.withColumnRenamed("dst", "id").join(shares, "id")
+    receivers = received.rows.withColumnRenamed("dst", "id").join(shares, "id")
     return network.accounts.join(receivers, "id", "left").select(
         *ACCOUNT,
         F.least(or_zero("value"), F.lit(1.0)).alias("exposure"),

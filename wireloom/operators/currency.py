@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wireloom.functions.logic import or_zero
 from wireloom.functions.times import utc_date
 from wireloom.operators.sides import AMOUNTS, CURRENCIES, by_side, sum_received, sum_sent
-from wireloom.runtime.scratch import broadcast_if_small
+from wireloom.operators.skew import SizedTable
 from wireloom.schema import ACCOUNT, GRAND_TOTAL, INBOUND, OUTBOUND, SIDES, TOTAL, Side
 
 EURO = "Euro"
@@ -38,23 +38,23 @@ def with_euros(transfers: DataFrame, rates: DataFrame, sides: tuple[Side, ...] =
     """Add ``paid_eur`` and ``received_eur``, rounded to cents and null without an amount or a rate.
 
     The calendar turns the as-of match into joins on equal keys. It grows with currencies and days,
-    not with transfers, so it passes the check for broadcast and the transfers are not shuffled.
+    not with transfers, so it normally passes the check for broadcast and the transfers are not shuffled.
+    If it does not, busy currencies and days are salted.
     """
-    calendar = broadcast_if_small(rate_calendar(rates)).toDF("_currency", "_date", "_rate", "_is_last")
-    daily = calendar.drop("_is_last")
-    final = calendar.where("_is_last").select("_currency", "_date", F.col("_rate").alias("_final_rate"))
-    day = utc_date("ts")
+    calendar = SizedTable.of(rate_calendar(rates).dropna(subset=["currency"]))
+    converted = dated = transfers.withColumn("_date", utc_date("ts"))
+    in_force = F.coalesce("_rate", F.when(F.col("_date") > F.col("_final_date"), F.col("_final_rate")))
     for side in sides:
-        same_currency = F.col(side.currency) == F.col("_currency")
-        rate = F.when(F.col(side.currency) == EURO, 1).otherwise(F.coalesce("_rate", "_final_rate"))
-        transfers = (
-            transfers.join(daily, same_currency & (day == F.col("_date")), "left")
-            .drop("_currency", "_date")
-            .join(final, same_currency & (day > F.col("_date")), "left")
+        daily = calendar.named(side.currency, "_date", "_rate", "_is_last")
+        final = calendar.where("is_last").named(side.currency, "_final_date", "_final_rate", "_is_last")
+        rate = F.when(F.col(side.currency) == EURO, 1).otherwise(in_force)
+        quoted = daily.lookup(converted, [side.currency, "_date"], origin=dated).drop("_is_last")
+        converted = (
+            final.lookup(quoted, [side.currency], origin=dated)
             .withColumn(EURO_COLUMNS[side], (F.col(side.amount) * rate).cast(TOTAL))
-            .drop("_currency", "_date", "_rate", "_final_rate")
+            .drop("_rate", "_final_date", "_final_rate", "_is_last")
         )
-    return transfers
+    return converted.drop("_date")
 
 
 def rate_coverage(transfers: DataFrame, rates: DataFrame, fresh_days: int = 3) -> DataFrame:
