@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_records, prose
 from tests.support import in_order, rows
-from wireloom.llm.repeated_spans import remove_repeated_spans
+from wireloom.llm.repeated_spans import _in_company, remove_repeated_spans
 from wireloom.llm.suffixes import bucket_runs, tied_suffixes
+from wireloom.runtime.session import changed_settings
 
 TEXTS = st.text("ab\0", max_size=60).map(str.encode)
 EXAMPLES = settings(deadline=None, database=None, derandomize=True, max_examples=200)
@@ -60,7 +62,7 @@ def test_each_window_is_dealt_once_and_by_its_content(texts, anchor):
 
 
 @pytest.mark.parametrize("bucket_bytes", [2**20, 200], ids=["roomy", "crowded"])
-@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.usefixtures("no_broadcasts", "small_keys_are_busy")
 def test_exactly_the_repeated_bytes_go_however_crowded_the_buckets(spark, bucket_bytes):
     chance, shared = random.Random(5), prose(0, 12)
     excerpts = {n: shared[chance.randrange(30) :][: 10 + n] for n in range(1, 90)}
@@ -72,6 +74,17 @@ def test_exactly_the_repeated_bytes_go_however_crowded_the_buckets(spark, bucket
     assert found(spark, records, window=20, bucket_bytes=bucket_bytes) == brute_force(records, 20)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_bucket_with_half_of_all_runs_is_looked_up_by_many_tasks(spark):
+    bucket = F.when(F.col("id") % 2 == 0, -1).otherwise(F.floor(F.col("id") / 4))
+    runs = spark.range(0, 40_000, 1, 32).withColumns(
+        {"bucket": bucket, "n_windows": F.lit(1), "may_repeat": F.lit(False)}
+    )
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = Counter(rows(_in_company(runs, 200, 2**20).withColumn("task", F.spark_partition_id()), "task"))
+    assert tasks.total() == 40_000 and max(tasks.values()) < 10_000
+
+
 def test_odd_rows_and_the_edge_of_the_window(spark):
     edge = [(n, f"{n}{prose(1)[:199]}{n}") for n in (1, 2)] + [(n, f"{n}{prose(3)[:200]}{n}") for n in (3, 4)]
     records = [*odd_records(), *edge]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wireloom.llm import suffixes
 from wireloom.llm.documents import document_key, let, span, spans_between, text_bytes, with_findings
 from wireloom.llm.workers import map_bytes
-from wireloom.operators.skew import lookup
+from wireloom.operators.skew import counted_lookup
 from wireloom.runtime.scratch import ScratchTable, materialize, self_cleaning
 
 # The share of a window that chooses its bucket, at each deal.
@@ -87,12 +87,13 @@ def _runs(window: int, anchor: int) -> Column:
 
 
 def _in_company(runs: DataFrame, window: int, bucket_bytes: float) -> DataFrame:
-    """The runs whose bucket may hold a window twice, and whether that bucket ``is_crowded``."""
+    """The runs whose bucket may hold a window twice, and whether that bucket ``is_crowded``. Busy ones are salted."""
     buckets = runs.groupBy("bucket").agg(
+        F.count("*").alias("count"),
         (F.sum(F.col("may_repeat").cast("int") + 1) > 1).alias("has_company"),
         (F.sum(F.col("n_windows") + window - 1) > bucket_bytes).alias("is_crowded"),
     )
-    return lookup(runs, buckets.where("has_company").drop("has_company"), ["bucket"], "inner")
+    return counted_lookup(runs, buckets.where("has_company").drop("has_company"), ["bucket"], "inner").drop("count")
 
 
 def _fetched(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
