@@ -29,8 +29,8 @@ USER_DEFINED, BYTE = 4, 6
 # Later fields override earlier ones, so appending these to a model turns its own normalisation off.
 NO_NORMALIZATION = bytes([NORMALIZER << 3 | 2, 6, CHARACTER_MAP << 3 | 2, 0, ADD_SPACE << 3, 0, SQUEEZE_SPACES << 3, 0])
 
-# The larger a block, the more of its words repeat.
-BLOCK_BYTES = 2**22
+# The larger a block, the more of its words repeat, but a worker needs some 30 bytes for each of its own.
+BLOCK_BYTES = 2**20
 
 TOKENIZED = "ids array<int>, offsets array<int>, decoded string"
 
