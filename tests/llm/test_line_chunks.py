@@ -1,4 +1,4 @@
-"""Removal of repeated line chunks, against one pass over the chunks in order."""
+"""Removal of repeated line chunks, against one pass over the chunks and all runs of lines in order."""
 
 import random
 
@@ -22,6 +22,23 @@ def chunks_of(spark, texts: list[list[str]], **settings) -> list[list[list[str]]
     return [[lines[begin:end] for begin, end in spans[n]] for n, lines in enumerate(texts)]
 
 
+def repeated_lines(texts: list[list[str]], min_lines: int = 2) -> list[set[int]]:
+    """By brute force, the lines of each text in a passage of any length that had ended before, here or elsewhere."""
+    first_ends, lost = {}, [set() for _ in texts]
+    for n, lines in enumerate(texts):
+        for begin in range(len(lines)):
+            for end in range(begin + min_lines, len(lines) + 1):
+                passage = "\n".join(lines[begin:end])
+                if first_ends.setdefault(passage, (n, end)) <= (n, begin) and passage.strip():
+                    lost[n].update(range(begin, end))
+    return lost
+
+
+def without(texts: list[list[str]], lost: list[set[int]]) -> list[tuple]:
+    kept = ([line for i, line in enumerate(lines) if i not in gone] for lines, gone in zip(texts, lost))
+    return [(n, "\n".join(lines), len(lost[n])) for n, lines in enumerate(kept)]
+
+
 @pytest.mark.parametrize("settings", [{"min_lines": 2}, {"window": 3, "min_lines": 4}])
 def test_chunks_cover_a_text_and_do_not_move_with_it(spark, settings):
     texts = [own_lines(n, n) + PASSAGE + own_lines(-n, 7 - n) for n in range(7)]
@@ -34,24 +51,48 @@ def test_chunks_cover_a_text_and_do_not_move_with_it(spark, settings):
 
 @pytest.mark.parametrize("hashes_collide", [False, True])
 @pytest.mark.usefixtures("no_broadcasts")
-def test_exactly_the_later_copies_of_each_chunk_go(spark, monkeypatch, hashes_collide):
+def test_exactly_the_later_copies_of_each_chunk_and_run_go(spark, monkeypatch, hashes_collide):
     if hashes_collide:
         monkeypatch.setattr(F, "xxhash64", lambda value, whole=F.xxhash64: whole(value) % 5)
     chance = random.Random(3)
     texts = [own_lines(n, n % 4) + PASSAGE[chance.randrange(20) : chance.randrange(21, 41)] * 2 for n in range(60)]
     texts += [["", " ", ""], ["", " ", ""], ["one line"], ["one line"], ["a", "b"], ["a", "b"], ["a", "B"]]
-    seen, expected = [], []
+    seen, lost = [], repeated_lines(texts)
     for n, chunks in enumerate(chunks_of(spark, texts)):
-        kept = []
+        begin = 0
         for chunk in chunks:
-            kept += [] if chunk in seen and len(chunk) > 1 and "".join(chunk).strip() else chunk
+            if chunk in seen and len(chunk) > 1 and "".join(chunk).strip():
+                assert lost[n] >= set(range(begin, begin + len(chunk)))
             seen.append(chunk)
-        expected.append((n, "\n".join(kept), len(texts[n]) - len(kept)))
+            begin += len(chunk)
+    expected = without(texts, lost)
     corpus = documents(spark, [(n, "\n".join(lines)) for n, lines in enumerate(texts)][::-1])
     assert rows(remove_repeated_chunks(corpus, count_as="removed"), "doc_id", "text", "removed") == expected
     assert sum(row[2] for row in expected) > 1500
 
 
+def test_short_passages_go_whole_among_any_neighbours(spark):
+    texts, expected = [], []
+    for n in range(150):
+        number, copy = divmod(n, 3)
+        passage = [f"shared {i} of {number}" for i in range(2 + number % 5)]
+        before, after = own_lines(n, n % 4), own_lines(n + 1000, n % 7)
+        texts.append(before + passage + after)
+        expected.append((n, "\n".join(before + after), len(passage)) if copy else (n, "\n".join(texts[n]), 0))
+    result = remove_repeated_chunks(documents(spark, enumerate(map("\n".join, texts))), count_as="removed")
+    assert rows(result, "doc_id", "text", "removed") == expected == without(texts, repeated_lines(texts))
+
+
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_passages_that_overlap_each_other_or_themselves_match_brute_force(spark, min_lines):
+    chance = random.Random(5)
+    texts = [chance.choices(own_lines(n // 3, 3), k=chance.randint(1, 14)) for n in range(120)]
+    texts += [[f"echo {n}"] * n for n in range(1, 9)]
+    corpus = documents(spark, enumerate(map("\n".join, texts)))
+    result = remove_repeated_chunks(corpus, min_lines=min_lines, count_as="removed")
+    assert rows(result, "doc_id", "text", "removed") == without(texts, repeated_lines(texts, min_lines))
+
+
 def test_odd_rows_and_columns_pass_through_without_python(spark):
     lines = "\n".join(PASSAGE)
     corpus = documents(spark, [*odd_records(), (1, lines), (1, lines), (2, "\n".join(own_lines(2, 50_000)))])

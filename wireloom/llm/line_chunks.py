@@ -4,18 +4,23 @@ A rolling hash runs over the hashes of a document's lines, and a chunk ends wher
 the lines around (Bjørner, Blass and Gurevich, 2010). A cut thus depends on a few lines only, so a
 passage is cut in the same places wherever it stands, and an edit disturbs only the chunks next to it.
 
-Chunks first travel as hashes. Those whose hash repeats are then fetched and compared byte for byte.
+Chunks alone miss short passages and the edges of long ones, where the cuts depend on the neighbours. A
+second search therefore takes the shortest run that begins at each line, unless it lies inside a chunk
+that already goes. Every repeated passage is covered by such runs, wherever the cuts fall.
+
+Chunks and runs first travel as hashes. Those whose hash repeats are then fetched and compared byte for byte.
 Both steps are aggregations that every task starts by itself, and all joins are on a place in a
 document, so a chunk that is in every document crowds no task.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.logic import all_of
-from wireloom.llm.documents import document_key, let, packed, spans_between, with_findings
+from wireloom.llm.documents import document_key, let, packed, span, spans_between, with_findings
 from wireloom.runtime.scratch import materialize, self_cleaning
 
 PLACE = ["doc", "span"]
@@ -24,11 +29,11 @@ PLACE = ["doc", "span"]
 def remove_repeated_chunks(
     documents: DataFrame, window: int = 2, min_lines: int = 2, count_as: str | None = None
 ) -> DataFrame:
-    """Every row, with the chunks taken out of ``text`` that an earlier place in the corpus also has.
+    """Every row, without the passages of ``min_lines`` lines or more that an earlier place in the corpus also has.
 
     The first copy stays: that of the smallest ``doc_id``, nearest the top. The rolling hash covers
-    ``window`` lines. A chunk has ``min_lines`` lines or more, and about twice as many on average, so
-    shorter texts are unchanged, as are null ones and chunks of white space. A text may end up empty.
+    ``window`` lines. Shorter texts are unchanged, as are null ones. Blank lines count as lines, but go
+    only in a chunk or run that has more than white space. A text may end up empty.
     Rows equal in id and text count as one document and get the same result. If ``count_as`` is given,
     a column of that name holds the number of lines removed.
     """
@@ -38,8 +43,7 @@ def remove_repeated_chunks(
     remaining = let(_lines(F.col("row.text")), lambda lines: _without(lines, F.col("spans")))
     row = F.col("row").withField("text", F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(remaining))
     if count_as:
-        removed = F.aggregate("spans", F.lit(0), lambda total, chunk: total + chunk["end"] - chunk["begin"])
-        row = row.withField(count_as, F.coalesce(removed, F.lit(0)))
+        row = row.withField(count_as, F.coalesce(_n_covered(F.col("spans")), F.lit(0)))
     return edited.select(F.inline(F.array(row)))
 
 
@@ -59,25 +63,54 @@ def chunk_spans(lines: Column, window: int = 2, min_lines: int = 2) -> Column:
 
 @self_cleaning
 def _later_copies(documents: DataFrame, window: int, min_lines: int) -> DataFrame:
-    """The ordered ``spans`` of lines that each ``doc`` loses."""
+    """The ordered ``spans`` of lines that each ``doc`` loses. They may overlap, but none lies inside another."""
     texts = documents.select(document_key(), "text")
+    chunks = _hashed(texts, lambda lines: chunk_spans(lines, window, min_lines), min_lines)
+    lost_chunks = _repeated(chunks, texts, 0)
+    inside = F.explode(_runs(F.col("span.begin"), F.col("span.end"), min_lines))
+    settled = lost_chunks.select("doc", inside.alias("span"))
+    runs = _hashed(texts, lambda lines: _runs(F.lit(0), F.size(lines), min_lines), min_lines)
+    lost_runs = _repeated(runs.join(settled.hint("merge"), PLACE, "left_anti"), texts, min_lines - 1)
+    return _by_document(lost_chunks.union(lost_runs))
+
+
+def _hashed(texts: DataFrame, spans_of: Callable[[Column], Column], min_lines: int) -> DataFrame:
+    """The place and ``hash`` of each span that ``spans_of`` finds in the lines of a long enough text."""
 
     def hashed(lines: Column) -> Column:
-        spans = F.when(F.size(lines) >= min_lines, chunk_spans(lines, window, min_lines))
+        spans = F.when(F.size(lines) >= min_lines, spans_of(lines))
         return F.transform(spans, lambda at: F.struct(at.alias("span"), F.xxhash64(_part(lines, at)).alias("hash")))
 
+    return texts.select("doc", F.inline(let(_lines(F.col("text")), hashed)))
+
+
+@self_cleaning
+def _repeated(hashed: DataFrame, texts: DataFrame, overlap: int) -> DataFrame:
+    """The places whose bytes an earlier one has too. Places in a text share at most ``overlap`` lines.
+
+    A place that overlaps the first copy of its bytes has that copy as its ``origin``, and stays with it.
+    """
+
     def spelled(lines: Column) -> Column:
-        return F.transform(
-            "spans", lambda at: F.struct(at.alias("span"), F.array_join(_part(lines, at), "\n").alias("chunk"))
-        )
+        def piece(at: Column) -> Column:
+            own, before = _part(lines, at), (span(at["begin"] - by, at["end"] - by) for by in range(overlap, 0, -1))
+            origin = F.coalesce(*(F.when(_part(lines, other) == own, other) for other in before), at)
+            return F.struct(at.alias("span"), origin.alias("origin"), F.array_join(own, "\n").alias("chunk"))
 
-    chunks = materialize(texts.select("doc", F.inline(let(_lines(F.col("text")), hashed))))
-    sizes = chunks.groupBy("hash").agg(F.count("*").alias("copies"), F.min(F.struct(*PLACE)).alias("place"))
-    suspects = _by_document(chunks.join(sizes.where(F.col("copies") == 1).select("place.*"), PLACE, "left_anti"))
+        return F.transform("spans", piece)
+
+    places = materialize(hashed)
+    sizes = places.groupBy("hash").agg(F.count("*").alias("copies"), F.min(F.struct(*PLACE)).alias("place"))
+    suspects = _by_document(places.join(sizes.where(F.col("copies") == 1).select("place.*"), PLACE, "left_anti"))
     fetched = with_findings(texts, suspects).select("doc", F.inline(let(_lines(F.col("text")), spelled)))
     compared = materialize(fetched.where(F.col("chunk").rlike(r"\S")))
     firsts = compared.groupBy(F.col("chunk").cast("binary")).agg(F.min(F.struct(*PLACE)).alias("place"))
-    return _by_document(compared.join(firsts.select("place.*"), PLACE, "left_anti"))
+    return compared.join(firsts.select("place.*").toDF("doc", "origin"), ["doc", "origin"], "left_anti").select(*PLACE)
+
+
+def _runs(begin: Column, end: Column, length: int) -> Column:
+    """Every span of ``length`` lines within a stretch that has at least as many."""
+    return F.transform(F.sequence(begin, end - length), lambda first: span(first, first + length))
 
 
 def _rolling_hashes(hashes: Column, window: int) -> Column:
@@ -106,6 +139,11 @@ def _part(lines: Column, at: Column) -> Column:
     return F.transform(F.sequence(at["begin"], at["end"] - 1), lambda i: F.get(lines, i))
 
 
+def _n_covered(spans: Column) -> Column:
+    added = F.transform(spans, lambda at, i: at["end"] - F.greatest(at["begin"], F.get(spans, i - 1)["end"]))
+    return F.aggregate(added, F.lit(0), lambda total, n: total + n)
+
+
 def _without(lines: Column, spans: Column) -> Column:
     kept = F.filter(spans_between(spans["begin"], spans["end"], F.size(lines)), lambda at: at["begin"] < at["end"])
     return F.array_join(F.flatten(F.transform(kept, lambda at: _part(lines, at))), "\n")
