@@ -76,6 +76,26 @@ def test_unseen_text_beats_its_shuffle_and_gibberish_however_the_corpus_is_parti
     assert -1 < scores[0] and scores[1] < -3 and scores[2] < scores[1]
 
 
+@pytest.mark.usefixtures("either_lookup", "small_keys_are_busy")
+def test_before_training_every_token_scores_its_share_of_the_corpus(spark):
+    texts = [prose(n, 400) for n in range(60)] + [prose(0, 400)]
+    tokens = [re.findall(r"\w+|\.", text.lower()) for text in texts]
+    counts = Counter(token for text in tokens for token in text)
+    assert len(counts) > 4096
+    corpus = documents(spark, [(n % 60, text) for n, text in enumerate(texts)]).repartition(3)
+    shares = [np.log([counts[token] for token in text]) - np.log(counts.total()) for text in tokens]
+    expected = [total for _, total in sorted((n % 60, text.sum()) for n, text in enumerate(shares))]
+    assert [row[2] for row in rows(MaskedModel.fit(corpus, epochs=0).score(corpus))] == pytest.approx(expected, 1e-5)
+
+
+def test_tail_tokens_are_predicted_from_tail_neighbours(spark):
+    corpus = documents(spark, [(n, " ".join(phrases(n) + ["often"] * 5)) for n in range(400)])
+    fluent = phrases(1000)
+    unseen = documents(spark, enumerate(map(" ".join, [fluent, random.Random(1).sample(fluent, len(fluent))])))
+    in_place, shuffled = (row[-1] for row in rows(MaskedModel.fit(corpus, vocabulary_size=1).score(unseen)))
+    assert in_place > shuffled + 2
+
+
 def test_odd_rows_are_learned_from_and_scored(spark):
     odd = documents(spark, odd_records())
     scored = rows(MaskedModel.fit(odd).score(odd))

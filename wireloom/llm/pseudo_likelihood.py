@@ -4,30 +4,45 @@ Each token is hidden in turn and predicted from both sides, and a document's sco
 log-probabilities. The network learns from the whole corpus by local steps and averaging: documents are
 dealt into shards of a fixed size, each shard trains its own copy, and Spark averages the copies. A
 larger corpus means more shards, never larger ones.
+
+The count of every token stays in a Spark table. Beyond the commonest tokens, the network predicts a
+hashed bucket, and a token's probability is that of its bucket times its share of the bucket's count.
+Only a token that the corpus does not have is spelled out by character in place of a count. Documents
+look up their tail tokens in groups of a bounded size, each of which asks for a token once.
 """
 
 import math
-from dataclasses import dataclass
-from itertools import product
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from wireloom.llm.arrays import as_lists, is_new
 from wireloom.llm.documents import text_bytes
 from wireloom.llm.text import TextBlock
-from wireloom.llm.vocabulary import Vocabulary
-from wireloom.llm.window_network import WindowNetwork
-from wireloom.llm.workers import in_blocks, map_texts
-from wireloom.runtime.scratch import FREE_SHUFFLES
+from wireloom.llm.vocabulary import Vocabulary, corpus_counts
+from wireloom.llm.window_network import BUCKET_SHIFT, WindowNetwork
+from wireloom.llm.workers import in_blocks, prepare
+from wireloom.operators.skew import SizedTable
+from wireloom.runtime.scratch import FREE_SHUFFLES, materialize, materialize_parts
 from wireloom.runtime.session import changed_settings
 
+BLOCKS_PER_GROUP = 64
+SUMS = "n_tokens bigint, log_likelihood double"
+# A row is either a document, or a tail token with the place in its group of each occurrence's document.
+PARTS = f"{SUMS}, row bigint, key bigint, spelling float, owners array<int>, group bigint"
+
 
 @dataclass(frozen=True)
 class MaskedModel:
     network: WindowNetwork
     weights: np.ndarray
+    tail: SizedTable
 
     @classmethod
     def fit(
@@ -41,15 +56,19 @@ class MaskedModel:
         merges: int = 3,
         shard_tokens: int = 2_000_000,
         seed: int = 7,
+        tail_buckets: int = 1024,
     ) -> "MaskedModel":
         """Learn from every token of every document, once per epoch, seeing ``radius`` tokens on either side.
 
         An epoch takes the corpus in ``merges`` equal slices, and averages the copies after each. Rows
         equal in id and text are learned from once. The partitioning of the input does not matter.
+        Tokens beyond the ``vocabulary_size`` commonest keep their counts and go into ``tail_buckets`` buckets.
         """
-        vocabulary = Vocabulary.of(documents, vocabulary_size)
-        network = WindowNetwork(vocabulary, radius, width, hidden)
-        model = cls(network, network.initial_weights(np.random.default_rng(seed)))
+        counts = corpus_counts(documents)
+        vocabulary = Vocabulary.from_counts(counts, vocabulary_size)
+        tail = SizedTable.of(_beyond(counts, vocabulary))
+        network = WindowNetwork(vocabulary, radius, width, hidden, _bucket_counts(tail.rows, tail_buckets))
+        model = cls(network, network.initial_weights(np.random.default_rng(seed)), tail)
         n_shards = merges * max(math.ceil(vocabulary.n_tokens / (merges * shard_tokens)), 1)
         for epoch, part in product(range(epochs), range(merges)):
             drawn = documents.select(F.xxhash64("doc_id", "text", F.lit(seed + epoch)).alias("draw"), text_bytes())
@@ -63,21 +82,31 @@ class MaskedModel:
         Logarithms are natural, and nearer 0 is more like the corpus. A text without tokens has a sum of 0
         and a null mean. Equal texts score alike, up to the rounding of single precision.
         """
+        scored = materialize_parts(documents.sparkSession, 1, lambda _: self._sums(documents))
+        return scored.withColumn("per_token", F.try_divide("log_likelihood", "n_tokens"))
 
-        def sums(block: TextBlock) -> pa.Array:
-            total = block.total(block.tokens.owners, self.network.token_scores(self.weights, block)).astype(float)
-            return pa.StructArray.from_arrays([block.tokens.counts, total], ["n_tokens", "log_likelihood"])
+    def _sums(self, documents: DataFrame) -> DataFrame:
+        def with_id(columns: str) -> StructType:
+            return StructType([StructField("doc_id", texts.schema["doc_id"].dataType), *StructType.fromDDL(columns)])
 
-        scores = map_texts("text", sums, "n_tokens bigint, log_likelihood double")
-        scored = documents.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
-        return scored.withColumn("per_token", F.try_divide("log_likelihood", "n_tokens"))
+        prepare(documents.sparkSession)
+        network, weights = self.network, self.weights
+        texts = documents.select("doc_id", F.monotonically_increasing_id(), text_bytes()).toDF("doc_id", "row", "text")
+        parts = materialize(texts.mapInArrow(lambda batches: _parts(network, weights, batches), with_id(PARTS)))
+        wanted = parts.where("key is not null").select("key", "spelling", "owners", F.col("group").alias("asker"))
+        log_count = F.coalesce(F.log("n").cast("float"), "spelling").alias("log_count")
+        found = self.tail.lookup(wanted, ["key"]).select("asker", "owners", log_count)
+        sums = parts.where("key is null").select("group", "row", "doc_id", "n_tokens", "log_likelihood")
+        return sums.groupBy("group").cogroup(found.groupBy("asker")).applyInArrow(_with_tail, with_id(SUMS))
 
     def _trained_on(self, shards: DataFrame) -> "MaskedModel":
+        network, start = self.network, self.weights
+
         def train_copy(shard: pa.Table) -> pa.Table:
             shard = shard.sort_by("draw")
             random = np.random.default_rng(shard["draw"][0].as_py() % 2**64)
             blocks = map(TextBlock.of, in_blocks(batch["text"] for batch in shard.to_batches(256)))
-            change = self.network.trained(self.weights, blocks, random) - self.weights
+            change = network.trained(start, blocks, random) - start
             return pa.table({"weight": np.arange(len(change), dtype=np.int32), "change": change})
 
         copies = shards.distinct().groupBy("shard").applyInArrow(train_copy, "weight int, change float")
@@ -85,4 +114,63 @@ class MaskedModel:
             mean = copies.groupBy("weight").agg(F.avg("change").cast("float").alias("change")).toArrow()
         weights = self.weights.copy()
         weights[mean["weight"].to_numpy()] += mean["change"].to_numpy()
-        return MaskedModel(self.network, weights)
+        return replace(self, weights=weights)
+
+
+def _beyond(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The ``key`` and ``n`` of every token that ranks after the last one of the vocabulary."""
+    tokens = counts.where("is_token").select("key", "n")
+    if not len(vocabulary.counts):
+        return tokens
+    n, key = int(vocabulary.counts[-1]), int(vocabulary.hashes.view(np.int64)[-1])
+    return tokens.where((F.col("n") < n) | ((F.col("n") == n) & (F.col("key") > key)))
+
+
+def _bucket_counts(tail: DataFrame, n_buckets: int) -> np.ndarray:
+    bucket = F.shiftrightunsigned("key", BUCKET_SHIFT) % n_buckets
+    totals = tail.groupBy(bucket.alias("bucket")).agg(F.sum("n").alias("n")).toArrow()
+    return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), n_buckets)
+
+
+def _parts(network: WindowNetwork, weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's sum, which still lacks the counts of its tail tokens, and those tokens by group."""
+
+    def by_block() -> Iterator[tuple[pa.Table, pa.Table]]:
+        for batch in batches:
+            first = 0
+            for block in map(TextBlock.of, in_blocks([batch["text"]])):
+                tokens, (tail, log_totals) = block.tokens, network.tail(block)
+                scores = network.token_scores(weights, block)
+                scores[tail] -= log_totals
+                ids, rows = (batch[name].take(np.arange(len(block)) + first) for name in ("doc_id", "row"))
+                first += len(block)
+                total = block.total(tokens.owners, scores).astype(float)
+                keys, spelling = tokens.hashes[tail].view(np.int64), network.spelling_scores(block, tail)
+                yield (
+                    pa.table({"doc_id": ids, "n_tokens": tokens.counts, "log_likelihood": total, "row": rows}),
+                    pa.table({"key": keys, "spelling": np.float32(spelling), "row": rows.take(tokens.owners[tail])}),
+                )
+
+    for blocks in batched(by_block(), BLOCKS_PER_GROUP):
+        sums, occurrences = map(pa.concat_tables, zip(*blocks))
+        group = sums["row"][0].as_py()
+        parts = pa.concat_tables([sums, _by_token(occurrences, group)], promote_options="default")
+        yield from parts.append_column("group", pa.array(np.full(len(parts), group))).to_batches(2**15)
+
+
+def _by_token(occurrences: pa.Table, first_row: int) -> pa.Table:
+    keys = occurrences["key"].to_numpy()
+    order = np.argsort(keys)
+    begins = np.flatnonzero(is_new(keys[order]))
+    places = (occurrences["row"].to_numpy() - first_row).astype(np.int32)
+    owners = as_lists(places[order], np.diff(begins, append=len(keys)))
+    return occurrences.select(["key", "spelling"]).take(order[begins]).append_column("owners", owners)
+
+
+def _with_tail(sums: pa.Table, found: pa.Table) -> pa.Table:
+    sums = sums.sort_by("row")
+    total = sums["log_likelihood"].to_numpy().copy()
+    for batch in found.to_batches():
+        log_counts = np.repeat(batch["log_count"].to_numpy(), batch["owners"].value_lengths().to_numpy())
+        total += np.bincount(batch["owners"].flatten().to_numpy(), log_counts, len(total))
+    return sums.select(["doc_id", "n_tokens"]).append_column("log_likelihood", pa.array(total))

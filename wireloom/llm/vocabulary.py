@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wireloom.llm.text import SYMBOL, TextBlock
 from wireloom.llm.workers import summarize_texts
-from wireloom.runtime.scratch import ScratchTable, short_lived_scratch
+from wireloom.runtime.scratch import materialize, short_lived_scratch
 
 # Characters beyond Unicode's first plane share one count.
 CHARACTERS = 2**16
@@ -30,19 +30,25 @@ class Vocabulary:
     @classmethod
     def of(cls, documents: DataFrame, size: int) -> "Vocabulary":
         """Count every token of every row, ignoring case, and keep the ``size`` commonest."""
-        spark, is_token = documents.sparkSession, F.col("is_token")
-        partial = summarize_texts(documents, _partial_counts, "is_token boolean, key bigint, n bigint")
-        with short_lived_scratch(spark):
-            counts = ScratchTable(spark)
-            n_tokens = counts.save(
-                partial.groupBy("is_token", "key").agg(F.sum("n").alias("n")), F.sum(F.when(is_token, F.col("n")))
-            )
-            tokens = counts.rows.where(is_token).orderBy(F.desc("n"), "key").limit(size).toArrow()
-            characters = counts.rows.where(~is_token).toArrow()
+        with short_lived_scratch(documents.sparkSession):
+            return cls.from_counts(corpus_counts(documents), size)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, size: int) -> "Vocabulary":
+        """The ``size`` commonest tokens in a table of ``corpus_counts``."""
+        n_tokens = counts.where("is_token").agg(F.sum("n")).first()[0]
+        tokens = counts.where("is_token").orderBy(F.desc("n"), "key").limit(size).toArrow()
+        characters = counts.where("not is_token").toArrow()
         character_counts = np.bincount(characters["key"].to_numpy(), characters["n"].to_numpy(), CHARACTERS)
         return cls(tokens["key"].to_numpy().view(np.uint64), tokens["n"].to_numpy(), n_tokens or 0, character_counts)
 
 
+def corpus_counts(documents: DataFrame) -> DataFrame:
+    """A stored table with the count ``n`` of every ``key``: a token's hash if ``is_token``, or else a character."""
+    partial = summarize_texts(documents, _partial_counts, "is_token boolean, key bigint, n bigint")
+    return materialize(partial.groupBy("is_token", "key").agg(F.sum("n").alias("n")))
+
+
 def _partial_counts(blocks: Iterator[TextBlock]) -> Iterator[pa.RecordBatch]:
     def rows(is_token: bool, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch({"is_token": np.full(len(keys), is_token), "key": keys.view(np.int64), "n": counts})

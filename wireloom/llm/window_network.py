@@ -2,8 +2,9 @@
 
 The embeddings of the neighbours feed one tanh layer. The output is a softmax in two steps, first over
 classes of similar frequency and then within the class (Mikolov et al., 2011), which is exact at a
-small part of the cost of a flat one. A token outside the vocabulary is predicted as "unknown" and then
-spelled out character by character, so that gibberish does not pass for a common word.
+small part of the cost of a flat one. The commonest tokens have an embedding and an output each. The
+others, the tail, are dealt by hash into buckets that have one each, and the caller adds a tail token's
+share of its bucket.
 """
 
 from collections.abc import Iterable
@@ -14,8 +15,9 @@ from wireloom.llm.arrays import HashIndex, bounds_of, is_new, ranges
 from wireloom.llm.text import TextBlock
 from wireloom.llm.vocabulary import Vocabulary
 
-UNKNOWN = 0
 CLASSES = 32
+# A bucket goes by the high half of a hash, which is the well mixed one.
+BUCKET_SHIFT = 32
 BATCH_TOKENS = 8192
 # A small corpus is taken in smaller batches, so that it still gives about so many steps.
 MIN_STEPS = 100
@@ -23,11 +25,20 @@ RATE = 0.1
 
 
 class WindowNetwork:
-    """The shape of the network. Its weights are one flat array, so that copies are easily averaged."""
+    """The shape of the network. Its weights are one flat array, so that copies are easily averaged.
 
-    def __init__(self, vocabulary: Vocabulary, radius: int, width: int, hidden: int):
+    ``tail_counts`` says how many of the corpus's tokens fall in each bucket. Without it there is one bucket.
+    """
+
+    def __init__(
+        self, vocabulary: Vocabulary, radius: int, width: int, hidden: int, tail_counts: np.ndarray | None = None
+    ):
+        if tail_counts is None:
+            tail_counts = np.array([vocabulary.n_tokens - vocabulary.counts.sum()])
         self._index = HashIndex(vocabulary.hashes)
-        self._counts = np.concatenate([[vocabulary.n_tokens - vocabulary.counts.sum() + 1], vocabulary.counts])
+        self._n_buckets = len(tail_counts)
+        # The buckets share one more count, which leaves room for tokens that the corpus does not have.
+        self._counts = np.concatenate([tail_counts + 1 / self._n_buckets, vocabulary.counts])
         self._edge = n_outputs = len(self._counts)
         self._neighbours = np.delete(np.arange(-radius, radius + 1), radius)
 
@@ -78,18 +89,26 @@ class WindowNetwork:
         return weights
 
     def token_scores(self, weights: np.ndarray, block: TextBlock) -> np.ndarray:
-        """The log-probability of each token of a block, given its neighbours."""
-        sequence, tokens = self._sequence(block), block.tokens
+        """The log-probability of each token of a block, or of a tail token's bucket, given its neighbours."""
+        sequence = self._sequence(block)
         places = np.flatnonzero(sequence != self._edge)
         scores = np.zeros(len(places))
         # In order of frequency, a batch meets few classes.
         for batch in np.array_split(np.argsort(sequence[places]), len(places) // BATCH_TOKENS + 1):
             scores[batch] = self.log_probabilities(weights, sequence, places[batch])
-        unknown = np.flatnonzero(sequence[places] == UNKNOWN)
-        lengths = tokens.lengths[unknown]
-        spelling = self._log_character.take(block.lowered[ranges(tokens.begins[unknown], lengths)], mode="clip")
-        scores[unknown] += self._log_token_end
-        return scores + np.bincount(np.repeat(unknown, lengths), spelling, len(scores))
+        return scores
+
+    def tail(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+        """Which of a block's tokens are in the tail, and the logarithm of the count of each one's bucket."""
+        numbers = self._numbers(block.tokens.hashes)
+        chosen = np.flatnonzero(numbers < self._n_buckets)
+        return chosen, np.log(self._counts[: self._n_buckets])[numbers[chosen]]
+
+    def spelling_scores(self, block: TextBlock, chosen: np.ndarray) -> np.ndarray:
+        """The log-probability of spelling out some of a block's tokens, by the frequencies of characters."""
+        lengths = block.tokens.lengths[chosen]
+        spelling = self._log_character.take(block.lowered[ranges(block.tokens.begins[chosen], lengths)], mode="clip")
+        return np.add.reduceat(spelling, bounds_of(lengths)[:-1], dtype=float) + self._log_token_end
 
     def log_probabilities(
         self, weights: np.ndarray, sequence: np.ndarray, places: np.ndarray, gradient: np.ndarray | None = None
@@ -140,9 +159,14 @@ class WindowNetwork:
         """The numbers of a block's tokens, with enough edge marks around each text that no window sees another."""
         tokens, radius = block.tokens, self._neighbours[-1]
         sequence = np.full(len(tokens.hashes) + radius * (len(block) + 1), self._edge, np.int32)
-        sequence[np.arange(len(tokens.hashes)) + radius * (tokens.owners + 1)] = self._index.find(tokens.hashes) + 1
+        sequence[np.arange(len(tokens.hashes)) + radius * (tokens.owners + 1)] = self._numbers(tokens.hashes)
         return sequence
 
+    def _numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The buckets are numbered first, and then the tokens of the vocabulary."""
+        found, buckets = self._index.find(hashes), (hashes >> BUCKET_SHIFT).astype(np.uint32) % self._n_buckets
+        return np.where(found < 0, buckets, found + self._n_buckets)
+
     def _layers(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         parts = np.split(flat, self._layer_bounds[1:-1])
         return {name: part.reshape(shape) for (name, shape), part in zip(self._shapes.items(), parts)}
