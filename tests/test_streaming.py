@@ -271,6 +271,15 @@ def test_kafka_gets_files_side_by_side_in_line_order_and_once(spark, out, monkey
     assert len({(value[0], task) for _, value, task in sent}) == 6 and len({task for *_, task in sent}) > 1
 
 
+def test_without_strict_order_many_tasks_send_one_file_and_headers_restore_its_order(spark):
+    lines = spark.range(600).selectExpr("'only' as file_name", "id as line_no", "binary(string(id)) as msg_value")
+    records = KafkaFeed("broker:9092", "transfers", 3, strict_order=False).as_records(lines, lambda ordered: ordered)
+    sent = records.withColumn("task", F.spark_partition_id()).collect()
+    places = sorted((dict(row.headers)["file_name"], int(dict(row.headers)["line_no"]), row.value) for row in sent)
+    assert places == [(b"only", n, str(n).encode()) for n in range(600)]
+    assert len({row.task for row in sent}) > 3 and {row.partition for row in sent} == {0, 1, 2}
+
+
 @pytest.mark.parametrize("job", [monitoring.stream_daily_limit_alerts, monitoring.stream_new_payee_alerts])
 def test_alerts_go_by_broker_time_where_offsets_do_not_tell_the_order(spark, data, monkeypatch, job):
     monkeypatch.setattr(FolderFeed, "ARRIVAL_ORDER", KafkaFeed.ARRIVAL_ORDER)

@@ -85,13 +85,16 @@ class FolderFeed:
 class KafkaFeed:
     """A feed in a Kafka topic. It needs Spark's ``spark-sql-kafka`` connector on the class path.
 
-    ``partitions`` is how many of the topic's partitions the published files are spread over.
+    ``partitions`` is how many of the topic's partitions the published files are spread over. Without
+    ``strict_order``, many tasks share a file, and consumers must restore its order from the records' headers.
+    ``read`` and ``subscribe`` do not: they go by the broker's order.
     """
 
     servers: str
     topic: str
     partitions: int = 1
     options: Mapping[str, str] = field(default_factory=dict)
+    strict_order: bool = True
 
     # Kafka counts offsets per partition. The partition goes above this many bits to make them unique.
     OFFSET_BITS = 48
@@ -133,8 +136,22 @@ class KafkaFeed:
         )
 
     def as_records(self, lines: DataFrame, encode: Encoder) -> DataFrame:
-        """Unkeyed records. Files are sent side by side, each by one task to one partition, which keeps its order."""
-        by_file = lines.repartition(shuffle_partitions(lines.sparkSession), "file_name")
+        """Unkeyed records. With ``strict_order``, one task sends each file to one partition, which keeps its order.
+
+        Otherwise each task sends a range of lines, with ``file_name`` and ``line_no`` as text in their headers.
+        """
+        tasks = shuffle_partitions(lines.sparkSession)
+        if not self.strict_order:
+            headers = [
+                F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+                for name in ("file_name", "line_no")
+            ]
+            return encode(_in_line_order(lines, tasks)).select(
+                (F.spark_partition_id() % self.partitions).alias("partition"),
+                F.col("msg_value").alias("value"),
+                F.array(*headers).alias("headers"),
+            )
+        by_file = lines.repartition(tasks, "file_name")
         messages = encode(by_file.sortWithinPartitions("file_name", "line_no"))
         partition = F.pmod(F.hash("file_name"), F.lit(self.partitions))
         return messages.select(partition.alias("partition"), F.col("msg_value").alias("value"))
