@@ -55,6 +55,14 @@ def test_candidates_are_found_whole_and_once(spark):
     assert all(text[begin:end] == value for text, (_, _, value, begin, end) in zip(texts, found))
 
 
+def test_aligned_assignments_are_found_with_their_names(spark):
+    # The password is made up for the test.
+    gaps = [":    ", ":" + "\t" * 5, " =" + " " * 60 + "'", " " * 60 + "= ", " " * 40 + "=>" + " " * 40]
+    texts = [f"{name}{gap}hunter2xyz" for name in ("password", "colour") for gap in gaps]
+    found = rows(find_candidates(documents(spark, enumerate(texts)), "path"), "doc_id", "rule", "value", "before")
+    assert found == [(n, "assignment", "hunter2xyz", f"password{gap}") for n, gap in enumerate(gaps)]
+
+
 def test_shape_dictionary_neighbours_and_path_each_remove_false_alarms(spark, model):
     unseen = range(2000, 2800)
     reported = {n for (n,) in rows(model.scan(corpus(spark, unseen), "file"), "doc_id")}

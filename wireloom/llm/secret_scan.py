@@ -28,9 +28,10 @@ PATTERNS = {
     "url_password": re.compile(r"://[^\s:/@]*+:([^\s/@]++)@"),
 }
 # An assigned value counts if the name before the sign speaks of a credential.
-ASSIGNMENT_SIGN = re.compile(r"""[:=]>?[ \t]{0,3}["']?(?=[^\s"',;]{6})""")
+ASSIGNMENT_SIGN = re.compile(r"""[:=]>?[ \t]*+["']?(?=[^\s"',;]{6})""")
 CREDENTIAL_NAME = re.compile(r"""(?i)(?:pass|pwd|secret|token|key|credential|auth)[\w.-]*["']?[ \t]*$""")
 ASSIGNED_VALUE = re.compile(r"""[^\s"',;]+""")
+PADDING = re.compile(r"[ \t]([ \t]+)")
 # Any long enough run of the characters of base64 and its URL form is a candidate too.
 TOKEN_CHARACTERS = np.isin(np.arange(256), list((string.ascii_letters + string.digits + "+/_-").encode()))
 SHORTEST_TOKEN = 20
@@ -153,27 +154,32 @@ def _candidates(batch: pa.RecordBatch) -> pa.RecordBatch:
     for row, raw in enumerate(batch["text"].fill_null(b"").to_pylist()):
         text = raw.decode(errors="replace")
         is_taken = bytearray(len(text))
-        for rule, begin, end in _proposals(text):
+        for rule, begin, end, padding in _proposals(text):
             if is_taken.find(1, begin, end) < 0:
                 is_taken[begin:end] = b"\1" * (end - begin)
-                before, after = text[max(begin - CONTEXT_CHARACTERS, 0) : begin], text[end : end + CONTEXT_CHARACTERS]
+                before = text[max(begin - padding - CONTEXT_CHARACTERS, 0) : begin]
+                after = text[end : end + CONTEXT_CHARACTERS]
                 rows.append((row, rule, begin, end, text[begin:end], before, after))
     found = pa.RecordBatch.from_struct_array(pa.array(rows, CANDIDATE))
     owners = batch.select(["doc_id", "path"]).take(found["row"])
     return pa.record_batch([*owners.columns, *found.columns[1:]], [*owners.column_names, *found.column_names[1:]])
 
 
-def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
+def _proposals(text: str) -> Iterator[tuple[str, int, int, int]]:
+    """The rule and span of each match, and how many blanks before it only align it and so are no context."""
     for rule, pattern in PATTERNS.items():
-        yield from ((rule, *match.span(1)) for match in pattern.finditer(text))
+        yield from ((rule, *match.span(1), 0) for match in pattern.finditer(text))
     position = 0
     while sign := ASSIGNMENT_SIGN.search(text, position):
-        position = sign.end()
-        if CREDENTIAL_NAME.search(text, max(sign.start() - CONTEXT_CHARACTERS, 0), sign.start()):
+        name_end, position = sign.span()
+        while name_end and text[name_end - 1] in " \t":
+            name_end -= 1
+        if CREDENTIAL_NAME.search(text, max(name_end - CONTEXT_CHARACTERS, 0), name_end):
             position = ASSIGNED_VALUE.match(text, position).end()
-            yield "assignment", sign.end(), position
+            yield "assignment", sign.end(), position, sum(map(len, PADDING.findall(text, name_end, sign.end())))
     begins, ends = runs(TOKEN_CHARACTERS.take(np.frombuffer(text.encode("ascii", "replace"), np.uint8)))
-    yield from (("long_token", int(begins[i]), int(ends[i])) for i in np.flatnonzero(ends - begins >= SHORTEST_TOKEN))
+    for i in np.flatnonzero(ends - begins >= SHORTEST_TOKEN):
+        yield "long_token", int(begins[i]), int(ends[i]), 0
 
 
 def _transitions(values: TextBlock) -> np.ndarray:
