@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import fill
-from tests.support import DataFolder
+from tests.support import DataFolder, StoredTable
 from wireloom.operators.skew import BUSY_FLOOR_SETTING
 from wireloom.runtime import scratch
 from wireloom.runtime.session import build_session, changed_settings
@@ -82,6 +82,21 @@ def nothing_is_small(no_broadcasts, monkeypatch) -> None:
     monkeypatch.setattr(scratch, "BROADCAST_ROWS", 0)
 
 
+@pytest.fixture
+def stored(monkeypatch) -> list[StoredTable]:
+    """Every scratch table that is written during the test, in order."""
+    tables, store = [], scratch._store
+
+    def store_and_record(rows, *arguments):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        table = store(rows, *arguments)
+        tables.append(StoredTable(plan, table.columns, table.count()))
+        return table
+
+    monkeypatch.setattr(scratch, "_store", store_and_record)
+    return tables
+
+
 @pytest.fixture(params=["broadcast", "salted"])
 def either_lookup(request) -> None:
     """Run a test once with lookup tables that measure small, and once with none that does."""

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -97,6 +98,14 @@ def numbered(files: Mapping[str, Sequence[str]]) -> list[tuple]:
     return [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1)]
 
 
+class StoredTable(NamedTuple):
+    """A scratch table, with the physical plan that wrote it."""
+
+    plan: str
+    columns: list[str]
+    n_rows: int
+
+
 class DataFolder:
     """A data folder whose tables start empty and grow by one file per call."""
 

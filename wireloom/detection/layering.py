@@ -24,7 +24,7 @@ from wireloom.graph.connectivity import connected_components
 from wireloom.graph.network import UniqueIds
 from wireloom.operators.currency import EURO, EURO_COLUMNS, EURO_VALUES, with_euros
 from wireloom.operators.sides import by_side, is_sent, side_counts, sum_received, sum_sent
-from wireloom.operators.skew import busy_keys, salted_lookup
+from wireloom.operators.skew import busy_keys, salted_lookup, screened
 from wireloom.runtime.scratch import materialize, self_cleaning
 from wireloom.schema import ACCOUNT, GRAND_TOTAL, PAIR, RECEIVER, SENDER, SIDES, TOTAL, TRANSFER_COLUMNS
 
@@ -54,7 +54,7 @@ class LayeringCriteria:
 @self_cleaning
 def scheme_transfers(transfers: DataFrame, rates: DataFrame, criteria: LayeringCriteria) -> DataFrame:
     """The transfers into and out of relays, each with its ``case_id`` and which of its ends are relays."""
-    moves = _between_bursts(_with_novelty(_valued(transfers, rates), criteria), criteria)
+    moves = _between_bursts(_moves(transfers, rates, criteria), criteria)
     relayed = materialize(moves.where(F.col("src_relays") | F.col("dst_relays")))
 
     ends = by_side(relayed, **{name: _at_both_ends(name) for name in ("unit", "value", "start", "turnover")})
@@ -116,49 +116,76 @@ def summarize_schemes(members: DataFrame, criteria: LayeringCriteria) -> DataFra
     return cases.where(F.isnotnull("case_id") & is_layered & is_novel & is_large)
 
 
-def _valued(transfers: DataFrame, rates: DataFrame) -> DataFrame:
-    """Distinct transfers with a ``value`` and its ``unit`` at both ends: euros if either end has a rate."""
-    links = with_euros(timed_links(transfers).select(*TRANSFER_COLUMNS).distinct(), rates)
-    for end, side in zip(ENDS, SIDES):
-        euros = F.coalesce(EURO_COLUMNS[side], *EURO_VALUES)
-        unit = F.when(euros.isNotNull(), EURO).otherwise(F.nvl(side.currency, F.lit("")))
-        value = F.greatest(F.nvl(euros, side.amount), F.lit(0)).cast(TOTAL)
-        links = links.withColumns({f"{end}_value": value, f"{end}_unit": unit})
-    return materialize(links)
-
+def _moves(transfers: DataFrame, rates: DataFrame, criteria: LayeringCriteria) -> DataFrame:
+    """Distinct transfers with their values and ``novelty``.
 
-def _with_novelty(links: DataFrame, criteria: LayeringCriteria) -> DataFrame:
-    """A pair of accounts is reduced to its largest transfer of each day, however many it makes."""
-    dated, value = links.withColumn("day", day_number("ts")), F.col("src_value")
-    daily = dated.groupBy(*PAIR, "day").agg(F.max(value).alias("largest"))
-    habits = daily.groupBy(*PAIR).agg(F.collect_list(F.struct("day", "largest")).alias("days"))
+    A pair of accounts is reduced to its largest transfer of each day. An ordinary pair is shuffled once
+    for all of this. A busy one is spread over many tasks and looks its ``days`` up.
+    """
+    links = timed_links(transfers).select(*TRANSFER_COLUMNS)
+    busy = busy_keys(links, PAIR)
+    value, day = F.col("src_value"), day_number("ts")
+
+    quiet = _valued(links.where(~busy.matches(*PAIR)).repartition(*PAIR), rates).withColumn("day", day)
+    in_order = Window.partitionBy(*PAIR).orderBy("day", value.desc())
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    largest = F.when(~F.lag("day").over(in_order).eqNullSafe(F.col("day")), F.struct("day", value.alias("largest")))
+    moves = quiet.withColumn("days", largest).withColumn("days", F.collect_list("days").over(whole))
+    if busy:
+        crowded = materialize(_valued(links.where(busy.matches(*PAIR)), rates).withColumn("day", day))
+        daily = crowded.groupBy(*PAIR, "day").agg(F.max(value).alias("largest"))
+        habits = daily.groupBy(*PAIR).agg(F.collect_list(F.struct("day", "largest")).alias("days"))
+        moves = moves.unionByName(salted_lookup(crowded, habits, PAIR, busy))
 
     def is_precedent(other: Column) -> Column:
         is_apart = F.abs(other["day"] - F.col("day")) > criteria.episode_days
         return is_apart & (other["largest"] >= value * criteria.comparable_share)
 
-    novelty = (1 / (1 + F.size(F.filter("days", is_precedent)))).alias("novelty")
-    return materialize(salted_lookup(dated, habits, PAIR, busy_keys(links, PAIR)).select(*links.columns, novelty))
+    novelty = 1 / (1 + F.size(F.filter("days", is_precedent)))
+    return materialize(moves.withColumn("novelty", novelty).drop("day", "days"))
+
+
+def _valued(links: DataFrame, rates: DataFrame) -> DataFrame:
+    """Distinct transfers with a ``value`` and its ``unit`` at both ends: euros if either end has a rate."""
+    links = with_euros(links.distinct(), rates)
+    for end, side in zip(ENDS, SIDES):
+        euros = F.coalesce(EURO_COLUMNS[side], *EURO_VALUES)
+        unit = F.when(euros.isNotNull(), EURO).otherwise(F.nvl(side.currency, F.lit("")))
+        value = F.greatest(F.nvl(euros, side.amount), F.lit(0)).cast(TOTAL)
+        links = links.withColumns({f"{end}_value": value, f"{end}_unit": unit})
+    return links
 
 
 def _between_bursts(moves: DataFrame, criteria: LayeringCriteria) -> DataFrame:
-    """Transfers with the start, turnover and role of the bursts at their two ends.
+    """At least the transfers that touch a relay, with the start, turnover and role of the bursts at their two ends.
 
     A transfer that is far more familiar than a relay's money is not part of what the relay hands on.
     """
     slotted = moves.withColumn("slot", period(F.unix_micros("ts"), criteria.longest_pause))
-    bursts = materialize(_bursts_by_slot(slotted, criteria))
-    for end, key in ENDS.items():
-        place = [*key, f"{end}_unit", "slot"]
+    bursts = _bursts(slotted, criteria)
+    places = {end: [*key, f"{end}_unit", "slot"] for end, key in ENDS.items()}
+    own, touched = F.xxhash64(*PURSE, "slot"), [F.xxhash64(*place) for place in places.values()]
+    near = materialize(screened(slotted, bursts.where("relays").select(own), *touched))
+    bursts = materialize(screened(bursts, near.select(F.explode(F.array(*touched))), own))
+    for end, place in places.items():
         described = (f"{end}_{name}" for name in ("start", "turnover", "novelty", "relays"))
         takes_part = F.col(f"{end}_relays") & (2 * F.col("novelty") > F.col(f"{end}_novelty"))
-        slotted = slotted.join(bursts.toDF(*place, *described), place).withColumn(f"{end}_relays", takes_part)
-    return slotted
+        near = near.join(bursts.toDF(*place, *described).hint("merge"), place).withColumn(f"{end}_relays", takes_part)
+    return near
 
 
-def _bursts_by_slot(slotted: DataFrame, criteria: LayeringCriteria) -> DataFrame:
-    """No pause that ends a burst fits inside a slot, so the windows need just one row per account and slot."""
+def _bursts(slotted: DataFrame, criteria: LayeringCriteria) -> DataFrame:
+    """Only a busy account is summed up by slot before it is brought together. The others would hardly shrink."""
     sides = by_side(slotted, "slot", "ts", "novelty", unit=_at_both_ends("unit"), value=_at_both_ends("value"))
+    busy = busy_keys(sides, PURSE)
+    bursts = _bursts_by_slot(sides.where(~busy.matches(*PURSE)).repartition(*PURSE), criteria)
+    if busy:
+        bursts = bursts.union(_bursts_by_slot(sides.where(busy.matches(*PURSE)), criteria))
+    return materialize(bursts)
+
+
+def _bursts_by_slot(sides: DataFrame, criteria: LayeringCriteria) -> DataFrame:
+    """No pause that ends a burst fits inside a slot, so the windows need just one row per account and slot."""
     sums = {}
     for name, weight in {"plain": F.lit(1.0), "novel": F.col("novelty")}.items():
         for direction, is_there in {"in": ~is_sent(), "out": is_sent()}.items():

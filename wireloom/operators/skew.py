@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wireloom.functions.logic import all_of
+from wireloom.functions.logic import all_of, any_of
 from wireloom.runtime.scratch import materialize, measured
 from wireloom.runtime.session import shuffle_partitions
 
@@ -15,6 +16,9 @@ DEFAULT_BUSY_FLOOR = 5_000
 # Pieces of a busy key are hashed to partitions, so they must be small enough for several to land together.
 PIECES_PER_PARTITION = 16
 COPIES_PER_CHUNK = 10_000
+# The 64-bit words of a Bloom filter, and the number of keys up to which it lets few strangers through.
+SCREEN_WORDS = 1_000_000
+SCREEN_KEYS = 16 * SCREEN_WORDS
 
 
 @dataclass(frozen=True)
@@ -131,6 +135,30 @@ def sized_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str
     return SizedTable.of(table).lookup(rows, key, how)
 
 
+def screened(rows: DataFrame, hashes: DataFrame, *probes: Column) -> DataFrame:
+    """At least the rows for which one of the ``probes`` occurs in ``hashes``, a single column of 64-bit hashes.
+
+    The hashes are folded into a Bloom filter of bounded size, so ``rows`` are not shuffled however many there are.
+    """
+
+    def word(value: Column) -> Column:
+        return F.shiftrightunsigned(value, 24) % SCREEN_WORDS
+
+    def bits(value: Column) -> Column:
+        places = (F.shiftright(value, shift).bitwiseAND(63).cast("int") for shift in range(0, 24, 6))
+        ones = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        return reduce(lambda a, b: a.bitwiseOR(b), ones)
+
+    known = F.col("hash")
+    words = materialize(hashes.toDF("hash").groupBy(word(known).alias("word")).agg(F.bit_or(bits(known)).alias("bits")))
+    marked, passes = rows, []
+    for i, probe in enumerate(probes):
+        place, found = f"_word_{i}", f"_bits_{i}"
+        marked = marked.join(F.broadcast(words.toDF(place, found)), word(probe) == F.col(place), "left")
+        passes.append(F.col(found).bitwiseAND(bits(probe)) == bits(probe))
+    return marked.where(any_of(passes)).select(*rows.columns)
+
+
 def salted_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """An inner join in which a key may be busy on either side. Each piece of one side meets each of the other."""
     sides = {"_left_salt": left, "_right_salt": right}

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from wireloom.runtime import folders
-from wireloom.runtime.session import changed_settings, is_single_machine
+from wireloom.runtime.session import changed_settings, is_single_machine, small_task_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 1_000_000
@@ -82,11 +82,12 @@ def materialize_parts(spark: SparkSession, n_parts: int, part: Callable[[int], D
 
 
 def self_cleaning(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make an operator on a DataFrame store its result, and remove the scratch tables that led to it."""
+    """Make an operator on a DataFrame run in small tasks, store its result, and remove its other scratch tables."""
 
     @functools.wraps(operator)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
-        return materialize_parts(rows.sparkSession, 1, lambda _: operator(rows, *args, **kwargs))
+        with changed_settings(rows.sparkSession, small_task_settings(rows.sparkSession)):
+            return materialize_parts(rows.sparkSession, 1, lambda _: operator(rows, *args, **kwargs))
 
     return run
 

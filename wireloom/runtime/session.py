@@ -35,6 +35,12 @@ SINGLE_MACHINE_STREAM_SETTINGS = {
     ),
 }
 
+# Transfers take about ten times as much room in a sort or a hash table as in a file or a shuffle.
+SMALL_TASK_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 
 def build_session(
     name: str = "wireloom", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -67,6 +73,11 @@ def stream_settings(spark: SparkSession) -> dict[str, str]:
     return {**chosen, PARTITIONS_SETTING: str(shuffle_partitions(spark))}
 
 
+def small_task_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings that let a task sort or group its rows in memory. Whatever the session sets itself is kept."""
+    return {key: spark.conf.get(key, value) for key, value in SMALL_TASK_SETTINGS.items()}
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
