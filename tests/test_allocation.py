@@ -52,3 +52,18 @@ def test_a_payment_spends_only_earlier_receipts_and_is_never_repaid(spark, data)
 def test_allocation_is_that_of_a_queue(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert rows(allocate_payments_to_receipts(spark, data_dir)) == by_queue(rows(dataset.transfers(spark, data_dir)))
+
+
+def test_ordinary_accounts_are_allocated_in_one_shuffle(spark, awkward_dir, stored):
+    found = allocate_payments_to_receipts(spark, awkward_dir)
+    assert [table.plan.count("Exchange ") for table in stored] == [1]
+    assert rows(found) == by_queue(rows(dataset.transfers(spark, awkward_dir)))
+
+
+@pytest.mark.usefixtures("small_keys_are_busy")
+def test_a_busy_account_is_allocated_in_ranges(spark, data, stored):
+    receipts = [transfer(f"p{n % 7}", "A", n % 90, 10 + n % 4 * 10) for n in range(150)]
+    payments = [transfer("A", f"x{n % 11}", n % 70, 10 + n % 5 * 10) for n in range(150)]
+    found = allocate_payments_to_receipts(spark, data.add(transfers=receipts + payments))
+    assert any("rangepartitioning" in table.plan for table in stored)
+    assert rows(found) == by_queue(rows(dataset.transfers(spark, data.path)))

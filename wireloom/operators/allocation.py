@@ -2,22 +2,25 @@
 
 Lay an account's receipts end to end. Each payment then spends the next stretch of that line, and how
 far it gets follows from two running sums and a running maximum. The allocation is the overlap of the
-two kinds of stretch, which one more ordered pass finds. A busy account is cut into ranges in each pass.
+two kinds of stretch, which one more ordered pass finds. An ordinary account is shuffled once for all
+passes, and a busy one is cut into ranges in each.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wireloom.functions.accounts import joins_two_accounts
-from wireloom.functions.logic import or_zero
-from wireloom.operators.ordered import running_greatest, running_totals
+from wireloom.functions.logic import as_rows, or_zero
+from wireloom.operators.ordered import running_greatest_in_ranges, running_totals_in_ranges
 from wireloom.operators.sides import AMOUNTS, CURRENCIES, by_side, is_sent
+from wireloom.operators.skew import busy_keys
 from wireloom.runtime.scratch import materialize, self_cleaning
 from wireloom.schema import ACCOUNT, GRAND_TOTAL, RECEIVER, SENDER, TOTAL
 
 PURSE = (*ACCOUNT, "currency")
 # At the same instant payments come first, since they may spend strictly earlier receipts only.
 IN_ORDER = ("ts", "is_receipt", "other_bank", "other_account")
+ALONG_LINE = ("begin", "is_receipt")
 
 
 @self_cleaning
@@ -27,22 +30,11 @@ def oldest_first(transfers: DataFrame) -> DataFrame:
     What no earlier receipt covers has a row without a receipt, and later receipts do not repay it.
     What is never spent has a row without a payment.
     """
-    stretches = materialize(_stretches(_entries(transfers)))
-    is_receipt, length = F.col("is_receipt"), F.col("end") - F.col("begin")
-    uncovered = stretches.where(~is_receipt).select(*PURSE, *_parties(), (F.col("amount") - length).alias("amount"))
-
-    # A last, nameless payment takes whatever is left.
-    rest = stretches.groupBy(*PURSE).agg(
-        or_zero(F.max(F.when(~is_receipt, F.col("end")))).alias("begin"),
-        F.max("end").alias("end"),
-        F.lit(False).alias("is_receipt"),
-    )
-    laid_out = stretches.unionByName(rest, allowMissingColumns=True).where(length > 0)
-    openings = materialize(laid_out.select(*PURSE, "begin", "is_receipt", *_parties()))
-    latest = {"receipt": F.col("receipt"), "payment": F.col("payment")}
-    current = running_greatest(openings, PURSE, ["begin", "is_receipt"], **latest)
-    overlap = F.least(or_zero("receipt.end"), or_zero("payment.end")) - F.col("begin")
-    parts = current.select(*PURSE, "receipt", "payment", overlap.alias("amount")).union(uncovered)
+    sides = _sides(transfers)
+    busy = busy_keys(sides, PURSE)
+    parts = _quiet_parts(sides.where(~busy.matches(*PURSE)))
+    if busy:
+        parts = parts.union(_busy_parts(sides.where(busy.matches(*PURSE))))
     return parts.where(F.col("amount") > 0).select(
         *PURSE,
         F.col("receipt.ts").alias("received_ts"),
@@ -55,26 +47,92 @@ def oldest_first(transfers: DataFrame) -> DataFrame:
     )
 
 
-def _entries(transfers: DataFrame) -> DataFrame:
-    """Receipts and payments: the positive amounts of each instant and counterparty, added up."""
+def _quiet_parts(sides: DataFrame) -> DataFrame:
+    """The allocation of purses that fit a task, by windows over one partitioning."""
+    so_far = _up_to_row(IN_ORDER)
+    entries = _entries(sides.repartition(*PURSE))
+    summed = entries.withColumns({name: F.sum(value).over(so_far) for name, value in _flows().items()})
+    is_last = F.lead("amount").over(Window.partitionBy(*PURSE).orderBy(*IN_ORDER)).isNull()
+    stretches = _with_stretch(summed.withColumns({"lacked": F.max(_overdraft()).over(so_far), "is_last": is_last}))
+
+    received, paid = F.col("received"), F.col("paid")
+    own = {name: F.col(name) for name in (*IN_ORDER, "amount", "begin", "end")}
+    rest = dict.fromkeys(own, F.lit(None)) | {
+        "is_receipt": F.lit(False),
+        "begin": F.least(paid - F.col("lacked"), received).cast(GRAND_TOTAL),
+        "end": F.when(F.col("is_last"), received).cast(GRAND_TOTAL),
+    }
+    laid_out = stretches.select(*PURSE, as_rows([own, rest])).where(F.isnotnull("end"))
+    along = _up_to_row(ALONG_LINE)
+    return _parts(laid_out.withColumns({name: F.max(value).over(along) for name, value in _openings().items()}))
+
+
+def _busy_parts(sides: DataFrame) -> DataFrame:
+    """The allocation of purses that no task may hold whole."""
+    entries = materialize(_entries(sides))
+    summed = running_totals_in_ranges(entries, PURSE, IN_ORDER, **_flows())
+    owed = running_greatest_in_ranges(materialize(summed), PURSE, IN_ORDER, lacked=_overdraft())
+    stretches = materialize(_with_stretch(owed).select(*entries.columns, "begin", "end"))
+    rest = stretches.groupBy(*PURSE).agg(
+        or_zero(F.max(F.when(~F.col("is_receipt"), F.col("end")))).alias("begin"),
+        F.max("end").alias("end"),
+        F.lit(False).alias("is_receipt"),
+    )
+    laid_out = stretches.unionByName(rest, allowMissingColumns=True)
+    return _parts(running_greatest_in_ranges(laid_out, PURSE, ALONG_LINE, **_openings()))
+
+
+def _sides(transfers: DataFrame) -> DataFrame:
     used = transfers.where(F.col("ts").isNotNull() & joins_two_accounts())
     other_bank, other_account = zip(RECEIVER, SENDER)
     sides = by_side(used, "ts", currency=CURRENCIES, amount=AMOUNTS, other_bank=other_bank, other_account=other_account)
     positive = sides.where(F.col("currency").isNotNull() & (F.col("amount") > 0)).withColumn("is_receipt", ~is_sent())
-    return materialize(positive.groupBy(*PURSE, *IN_ORDER).agg(F.sum("amount").alias("amount")))
+    return positive.select(*PURSE, *IN_ORDER, "amount")
+
+
+def _entries(sides: DataFrame) -> DataFrame:
+    """Receipts and payments: the positive amounts of each instant and counterparty, added up."""
+    return sides.groupBy(*PURSE, *IN_ORDER).agg(F.sum("amount").alias("amount"))
+
+
+def _flows() -> dict[str, Column]:
+    """What an entry adds to the running totals ``received`` and ``paid``."""
+    sides = {"received": F.col("is_receipt"), "paid": ~F.col("is_receipt")}
+    return {name: or_zero(F.when(is_there, F.col("amount"))) for name, is_there in sides.items()}
+
+
+def _overdraft() -> Column:
+    """How far payments exceed receipts before an entry. The deepest yet is all that payments ever ``lacked``."""
+    received, paid = (F.col(name) - own for name, own in _flows().items())
+    return paid - received
 
 
-def _stretches(entries: DataFrame) -> DataFrame:
-    """Add ``begin`` and ``end`` on the line of receipts. All that payments ever lacked is the deepest overdraft yet."""
-    money_in, money_out = (or_zero(F.when(F.col("is_receipt") == side, F.col("amount"))) for side in (True, False))
-    summed = materialize(running_totals(entries, PURSE, IN_ORDER, received=money_in, paid=money_out))
-    received, paid, lacked = F.col("received"), F.col("paid"), F.col("lacked")
-    owed = running_greatest(summed, PURSE, IN_ORDER, lacked=(paid - money_out) - (received - money_in))
-    reach = F.when(F.col("is_receipt"), received).otherwise(paid - lacked)
+def _with_stretch(entries: DataFrame) -> DataFrame:
+    """Add ``begin`` and ``end`` on the line of receipts."""
+    received = F.col("received")
+    reach = F.when(F.col("is_receipt"), received).otherwise(F.col("paid") - F.col("lacked"))
     ends = {"begin": reach - F.col("amount"), "end": F.least(reach, received)}
-    return owed.select(*entries.columns, *(value.cast(GRAND_TOTAL).alias(name) for name, value in ends.items()))
+    return entries.withColumns({name: value.cast(GRAND_TOTAL) for name, value in ends.items()})
+
+
+def _openings() -> dict[str, Column]:
+    """The ``receipt`` or ``payment`` whose stretch a row opens. A last, nameless payment takes whatever is left."""
+    sides = {"receipt": F.col("is_receipt"), "payment": ~F.col("is_receipt")}
+    return {name: F.when(is_there & (F.col("end") > F.col("begin")), _party()) for name, is_there in sides.items()}
+
+
+def _parts(current: DataFrame) -> DataFrame:
+    """For each stretch, the overlap that begins with it and what no receipt covers of it."""
+    length = F.col("end") - F.col("begin")
+    overlap = F.least(or_zero("receipt.end"), or_zero("payment.end")) - F.col("begin")
+    lack = F.when(~F.col("is_receipt"), F.col("amount") - length)
+    covered = {"receipt": "receipt", "payment": "payment", "amount": F.when(length > 0, overlap)}
+    return current.select(*PURSE, as_rows([covered, {"receipt": F.lit(None), "payment": _party(), "amount": lack}]))
+
+
+def _party() -> Column:
+    return F.struct("end", "ts", "other_bank", "other_account")
 
 
-def _parties() -> list[Column]:
-    entry = F.struct("end", "ts", "other_bank", "other_account")
-    return [F.when(F.col("is_receipt"), entry).alias("receipt"), F.when(~F.col("is_receipt"), entry).alias("payment")]
+def _up_to_row(order: tuple[str, ...]) -> WindowSpec:
+    return Window.partitionBy(*PURSE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -38,6 +38,13 @@ def running_totals_in_ranges(rows: DataFrame, key: Sequence[str], order: Sequenc
     return _scan(rows, key, order, values, F.sum, Window.currentRow, _plus)
 
 
+def running_greatest_in_ranges(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], **values: Column
+) -> DataFrame:
+    """Like ``running_totals_in_ranges``, for the greatest of each value."""
+    return _scan(rows, key, order, values, F.max, Window.currentRow, F.greatest)
+
+
 def greatest_before(rows: DataFrame, order: Sequence[str], **values: Column) -> DataFrame:
     """Add the greatest of each value among all earlier rows of the table."""
     return _scan(rows, [], order, values, F.max, -1, F.greatest)
