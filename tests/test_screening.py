@@ -23,3 +23,10 @@ def test_only_transfers_near_a_relay_are_joined_to_their_bursts(spark, data, sto
     data.add(transfers=[*BYSTANDERS, transfer("a", "b", 0), transfer("b", "c", 10), transfer("c", "d", 20)])
     assert rows(patterns.layered_scheme_search(spark, data.path), "origin_account", "n_transfers") == [("a", 3)]
     assert [table.n_rows for table in stored if "payment_format" in table.columns] == [203, 3, 3, 3]
+
+
+def test_scatter_gather_never_shuffles_transfers_to_their_cells(spark, data, stored):
+    routes = [transfer(*ends, minutes) for m in "xyz" for ends, minutes in [(("s", m), 0), ((m, "t"), 10)]]
+    assert rows(patterns.scatter_gather(spark, data.add(transfers=BYSTANDERS + routes)), "n_middles") == [(3,)]
+    steps = next(table for table in stored if "leaves" in table.columns)
+    assert steps.n_rows == 6 and "SortMergeJoin" not in steps.plan

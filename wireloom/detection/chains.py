@@ -15,7 +15,7 @@ from wireloom.detection.rules import HANDED_ON_WITHIN, timed_links
 from wireloom.functions.times import period
 from wireloom.graph.network import AccountNetwork
 from wireloom.operators.ordered import top_k
-from wireloom.operators.skew import SizedTable, sized_lookup
+from wireloom.operators.skew import SCREEN_KEYS, SizedTable, screened, sized_lookup
 from wireloom.runtime.scratch import materialize, self_cleaning
 from wireloom.schema import PAIR, RECEIVER, SENDER
 
@@ -115,7 +115,7 @@ def _chainable(links: DataFrame) -> DataFrame:
 
     A cell is an account, a currency, a time slot and a band of amounts. A link leaves from one cell
     and could be followed from up to four. Only the cells in which something leaves after something at
-    least as large has arrived can join two links. Cells that share a hash merely let more links stay.
+    least as large has arrived can join two links. Cells that are mistaken for those merely let more links stay.
     """
     time = F.col("leaves")
     slot = period(time, SLOT)
@@ -139,7 +139,11 @@ def _chainable(links: DataFrame) -> DataFrame:
     is_in_order = F.min(F.when(~leaves, time)) < F.max(F.when(leaves, time))
     is_covered = F.min(F.when(leaves, F.col("paid"))) <= F.max(F.when(~leaves, F.col("received")))
     joints = placed.groupBy("cell").agg((is_in_order & is_covered).alias("joins")).where("joins").select("cell")
-    return sized_lookup(placed, joints, ["cell"], "left_semi").select(*links.columns).distinct()
+    joints = materialize(joints)
+    kept = screened(placed, joints, F.col("cell"))
+    if joints.count() > SCREEN_KEYS:
+        kept = sized_lookup(kept, joints, ["cell"], "left_semi")
+    return kept.select(*links.columns).distinct()
 
 
 def _chains_through(questions: DataFrame, steps: DataFrame) -> DataFrame:
