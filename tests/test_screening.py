@@ -30,3 +30,10 @@ def test_scatter_gather_never_shuffles_transfers_to_their_cells(spark, data, sto
     assert rows(patterns.scatter_gather(spark, data.add(transfers=BYSTANDERS + routes)), "n_middles") == [(3,)]
     steps = next(table for table in stored if "leaves" in table.columns)
     assert steps.n_rows == 6 and "SortMergeJoin" not in steps.plan
+
+
+def test_cycles_never_shuffle_transfers_to_their_cells(spark, data, stored):
+    data.add(transfers=[*BYSTANDERS, transfer("a", "b", 0), transfer("b", "c", 10), transfer("c", "a", 20)])
+    assert rows(patterns.time_ordered_cycles(spark, data.path), "account", "hops") == [("a", 3)]
+    steps = next(table for table in stored if "leaves" in table.columns)
+    assert steps.n_rows == 3 and "SortMergeJoin" not in steps.plan
