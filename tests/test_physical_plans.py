@@ -68,3 +68,11 @@ def test_scans_read_only_the_columns_and_rows_needed(spark, sample_dir):
     plan = plan_of(reports.interbank_net_settlement(spark, sample_dir))
     assert "from_account" not in plan
     assert "PushedFilters: [IsNotNull(" in plan
+
+
+def test_the_cube_shuffles_senders_once_and_never_groups_by_them(spark, data, stored):
+    data.add(transfers=[transfer("A", "B", 900 * n, payment_format=name) for n, name in enumerate(["x", None] * 2)])
+    cube = reports.volume_cube(spark, data.path)
+    plans = "\n".join([plan_of(cube), *(table.plan for table in stored)])
+    assert len(re.findall(r"Exchange .*from_account", plans)) == 1 and not re.search(r"Aggregate.*from_account", plans)
+    assert set(rows(cube, "n_senders")) == {(1,)}

@@ -1,11 +1,13 @@
 """Volumes by bank, day, currency and payment format."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wireloom.functions.accounts import is_account
-from wireloom.functions.logic import as_rows, or_zero
+from wireloom.functions.logic import any_of, as_rows, or_zero
 from wireloom.functions.times import utc_date
+from wireloom.operators.skew import busy_keys
+from wireloom.runtime.scratch import self_cleaning
 from wireloom.schema import SENDER, TOTAL
 
 # The dimensions of the cube, and what each adds to ``rolled_up`` when it is summed over.
@@ -35,14 +37,15 @@ def net_settlement(transfers: DataFrame) -> DataFrame:
     )
 
 
+@self_cleaning
 def cube(transfers: DataFrame) -> DataFrame:
     """Volume, senders and labels by day, currency and format, with all subtotals.
 
     ``rolled_up`` has a bit for each of the three that is summed over. Amounts in different
     currencies do not add up, so those subtotals have no ``total_paid``.
 
-    Spark's ``cube`` would shuffle eight copies of every row for the distinct count. Bringing each
-    sender's cells together first lets the copies be made, and thinned out again, within a task.
+    Spark's ``cube`` would shuffle eight copies of every row for the distinct count. Here no row is copied:
+    a sender is counted at its first row in each cell, and those counts add up like any other.
     """
     rows = transfers.withColumn("transfer_date", utc_date("ts"))
     figures = {
@@ -52,9 +55,9 @@ def cube(transfers: DataFrame) -> DataFrame:
         "n_labelled": F.count("is_laundering"),
     }
     volumes = rows.groupBy(*CUBE_BITS).agg(*(value.alias(name) for name, value in figures.items()))
-    active = rows.where(is_account(*SENDER)).select(*SENDER, *CUBE_BITS).distinct()
+    firsts = _first_rows(rows.where(is_account(*SENDER)).select(*SENDER, *CUBE_BITS))
     cell = ("rolled_up", *CUBE_BITS)
-    senders = active.repartition(*SENDER).select(*SENDER, _subtotal_cells()).distinct().groupBy(*cell).count()
+    senders = firsts.select(_subtotal_cells(), "firsts").select(*cell, F.get("firsts", "rolled_up").alias("count"))
     both = volumes.select(_subtotal_cells(), *figures).unionByName(senders, allowMissingColumns=True)
     is_one_currency = F.col("rolled_up").bitwiseAND(CUBE_BITS["payment_currency"]) == 0
     return both.groupBy(*cell).agg(
@@ -96,6 +99,26 @@ def daily_z_scores(transfers: DataFrame, baseline_days: int = 7) -> DataFrame:
     )
 
 
+def _first_rows(active: DataFrame) -> DataFrame:
+    """For each finest cell ``firsts``: by ``rolled_up``, how many senders have their first row of the subtotal there.
+
+    Every subset of the dimensions leads one of their three rotations, so three sorts of a sender's rows do.
+    A busy sender is first reduced to one row per cell.
+    """
+    if busy := busy_keys(active, SENDER):
+        active = active.where(~busy.matches(*SENDER)).union(active.where(busy.matches(*SENDER)).distinct())
+    dimensions, is_first = list(CUBE_BITS), {}
+    for turn in range(len(dimensions)):
+        order = dimensions[turn:] + dimensions[:turn]
+        in_order = Window.partitionBy(*SENDER).orderBy(*order)
+        changes = [F.row_number().over(in_order) == 1]
+        changes += [~F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in order]
+        for kept in range(len(changes)):
+            is_first.setdefault(sum(CUBE_BITS[name] for name in order[kept:]), any_of(changes[: kept + 1]))
+    marks = {f"is_first_{bits}": is_first[bits] for bits in sorted(is_first)}
+    return active.withColumns(marks).groupBy(*CUBE_BITS).agg(F.array(*map(F.count_if, marks)).alias("firsts"))
+
+
 def _subtotal_cells() -> Column:
     """A row's cell of the cube under each subset of the dimensions."""
     return as_rows(
