@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_as_sql, assert_same_rows, at, rows, run_sql, transfer
 from wireloom.models.classifier import LaunderingModel
 from wireloom.models.evaluation import threshold_figures
+from wireloom.models.features import with_size
 from wireloom.models.graph_network import CAUSAL, score_edges
 from wireloom.plans import learning, learning_sql, reports
 from wireloom.plans.inputs_sql import COLUMNS, HAS_RECEIVER, HAS_SENDER, HISTORY, MESSAGES
 from wireloom.sources import dataset
+from wireloom.streaming.scoring import train_live_model
 
 CUTOFF = f"(select quantile_disc(ts, 0.8) from {HISTORY})"
 
@@ -143,6 +145,13 @@ def test_live_scores_ignore_the_label_and_cope_with_odd_messages(spark, awkward_
     assert len(set(scores[:3])) == 1 and all(0 <= score <= 1 for score in scores) and unreadable is None
 
 
+def test_the_live_model_shuffles_its_history_once_and_stores_no_accounts(spark, data, stored):
+    data.add(transfers=[transfer(f"a{n % 9}", f"b{n % 4}", 200 * n, is_laundering=n % 5 == 0) for n in range(60)])
+    train_live_model(with_size(dataset.transfers(spark, data.path), dataset.fx_rates(spark, data.path)))
+    (examples,) = (table for table in stored if table.n_rows == 60)
+    assert examples.plan.count("Exchange hashpartitioning") == 1 and "from_account" not in examples.columns
+
+
 def test_every_payment_format_counts_in_the_graph_network(spark, data):
     formats = [f"format {n}" for n in range(8) for _ in range(60 - n)]
     lone = [transfer(f"a{n}", f"b{n}", n * 7 % 50, payment_format=name) for n, name in enumerate(formats)]

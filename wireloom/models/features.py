@@ -12,7 +12,7 @@ from wireloom.functions.times import DAY, HOUR, SECOND, hour_of_day, period
 from wireloom.operators.currency import with_euros
 from wireloom.operators.ordered import running_totals
 from wireloom.operators.skew import busy_keys, salted_lookup
-from wireloom.operators.timeline import JUST_BEFORE, Measure, greatest_earlier, over_time, total
+from wireloom.operators.timeline import JUST_BEFORE, Measure, greatest_earlier, over_time, over_time_within, total
 from wireloom.runtime.scratch import materialize
 from wireloom.schema import OUTBOUND, PAIR, RECEIVER, SENDER
 
@@ -108,9 +108,13 @@ def with_past(history: DataFrame) -> DataFrame:
 
     A transfer without a time is compared with all timed ones, as a message of the live feed is.
     """
+    return with_habits(history, last_sent=greatest_earlier(F.struct("ts", "size"), by=SENDER))
+
+
+def with_habits(history: DataFrame, **others: Measure) -> DataFrame:
+    """The habits of ``with_past``, and any other measures of the sender."""
     placed = history.withColumn("moment", F.nvl("ts", F.timestamp_micros(F.lit(AFTER_ALL))))
-    last_sent = greatest_earlier(F.struct("ts", "size"), by=SENDER)
-    return over_time(placed, "moment", **_habits(), last_sent=last_sent).drop("moment")
+    return over_time_within(placed, "moment", SENDER, **_habits(), **others).drop("moment")
 
 
 def habit_tables(history: DataFrame) -> dict[tuple[str, ...], DataFrame]:

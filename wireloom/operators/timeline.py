@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wireloom.functions.logic import or_zero
 from wireloom.functions.times import DAY, period
 from wireloom.operators.skew import busy_keys, sized_lookup
+from wireloom.runtime.scratch import materialize
 
 JUST_BEFORE = -1
 
@@ -55,6 +56,17 @@ def over_time(rows: DataFrame, ts: str, **measures: Measure) -> DataFrame:
     return result.drop("_time")
 
 
+def over_time_within(rows: DataFrame, ts: str, shared: Sequence[str], **measures: Measure) -> DataFrame:
+    """Like ``over_time`` for measures whose keys all include ``shared``. Ordinary keys take one shuffle for all."""
+    busy = busy_keys(rows, shared)
+    quiet = rows.where(~busy.matches(*shared)).repartition(*shared)
+    quiet = quiet.withColumns({"_time": F.unix_micros(ts), **{name: m.value for name, m in measures.items()}})
+    quiet = quiet.withColumns({name: _windowed(m.key, {name: m})[name] for name, m in measures.items()}).drop("_time")
+    if not busy:
+        return quiet
+    return quiet.unionByName(over_time(materialize(rows.where(busy.matches(*shared))), ts, **measures))
+
+
 def _measure(rows: DataFrame, inputs: DataFrame, key: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
     busy = busy_keys(inputs, key)
     if not busy:

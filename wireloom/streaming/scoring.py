@@ -4,17 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.models.classifier import LaunderingModel
-from wireloom.models.features import habit_features, habit_tables, own_features, with_past
+from wireloom.models.features import habit_features, habit_tables, own_features, with_habits
 from wireloom.operators.messages import is_unreadable
-from wireloom.runtime.scratch import materialize
-from wireloom.schema import TRANSFER_SCHEMA
+from wireloom.runtime.scratch import self_cleaning
+from wireloom.schema import PAIR, TRANSFER_SCHEMA
 from wireloom.sinks.tables import AppendTable
 from wireloom.streaming.static_tables import StaticTable
 
 
 def train_live_model(history: DataFrame) -> LaunderingModel:
     """Fit a model on those features that need nothing but one message and the history."""
-    return LaunderingModel.train(materialize(with_past(history).drop("last_sent")), _live_features())
+    return LaunderingModel.train(_examples(history), {name: F.col(name) for name in _live_features()})
 
 
 class LiveScorer:
@@ -34,5 +34,13 @@ class LiveScorer:
         self.scores.append(scored.withColumn("score", F.when(~is_unreadable(), F.col("score"))), batch_id)
 
 
+@self_cleaning
+def _examples(history: DataFrame) -> DataFrame:
+    """The labels and features of the history. Amounts and currencies are not shuffled, nor accounts stored."""
+    own, habits, given = own_features(), habit_features(), ("payment_format", "is_laundering")
+    described = with_habits(history.withColumns(own).select("ts", *PAIR, *given, *own))
+    return described.dropna(subset="is_laundering").withColumns(habits).select(*given, *own, *habits)
+
+
 def _live_features() -> dict[str, Column]:
     return {**own_features(), **habit_features()}
