@@ -88,6 +88,13 @@ def test_before_training_every_token_scores_its_share_of_the_corpus(spark):
     assert [row[2] for row in rows(MaskedModel.fit(corpus, epochs=0).score(corpus))] == pytest.approx(expected, 1e-5)
 
 
+def test_counts_are_stored_once_and_looked_up_without_passing_through_one_process(spark, stored):
+    corpus = documents(spark, [(n, prose(n)) for n in range(20)])
+    assert MaskedModel.fit(corpus, vocabulary_size=5, epochs=0).score(corpus).count() == 20
+    assert sum("n" in table.columns for table in stored) == 1
+    assert not any("Broadcast" in table.plan for table in stored)
+
+
 def test_tail_tokens_are_predicted_from_tail_neighbours(spark):
     corpus = documents(spark, [(n, " ".join(phrases(n) + ["often"] * 5)) for n in range(400)])
     fluent = phrases(1000)

@@ -8,7 +8,8 @@ larger corpus means more shards, never larger ones.
 The count of every token stays in a Spark table. Beyond the commonest tokens, the network predicts a
 hashed bucket, and a token's probability is that of its bucket times its share of the bucket's count.
 Only a token that the corpus does not have is spelled out by character in place of a count. Documents
-look up their tail tokens in groups of a bounded size, each of which asks for a token once.
+look up their tail tokens in groups of a bounded size, each of which asks for a token once. No token
+is therefore busy, and the lookup is the same plain join for a corpus of any size.
 """
 
 import math
@@ -28,7 +29,6 @@ from wireloom.llm.text import TextBlock
 from wireloom.llm.vocabulary import Vocabulary, corpus_counts
 from wireloom.llm.window_network import BUCKET_SHIFT, WindowNetwork
 from wireloom.llm.workers import in_blocks, prepare
-from wireloom.operators.skew import SizedTable
 from wireloom.runtime.scratch import FREE_SHUFFLES, materialize, materialize_parts
 from wireloom.runtime.session import changed_settings
 
@@ -42,7 +42,7 @@ PARTS = f"{SUMS}, row bigint, key bigint, spelling float, owners array<int>, gro
 class MaskedModel:
     network: WindowNetwork
     weights: np.ndarray
-    tail: SizedTable
+    tail: DataFrame
 
     @classmethod
     def fit(
@@ -66,8 +66,8 @@ class MaskedModel:
         """
         counts = corpus_counts(documents)
         vocabulary = Vocabulary.from_counts(counts, vocabulary_size)
-        tail = SizedTable.of(_beyond(counts, vocabulary))
-        network = WindowNetwork(vocabulary, radius, width, hidden, _bucket_counts(tail.rows, tail_buckets))
+        tail = _beyond(counts, vocabulary)
+        network = WindowNetwork(vocabulary, radius, width, hidden, _bucket_counts(tail, tail_buckets))
         model = cls(network, network.initial_weights(np.random.default_rng(seed)), tail)
         n_shards = merges * max(math.ceil(vocabulary.n_tokens / (merges * shard_tokens)), 1)
         for epoch, part in product(range(epochs), range(merges)):
@@ -95,7 +95,7 @@ class MaskedModel:
         parts = materialize(texts.mapInArrow(lambda batches: _parts(network, weights, batches), with_id(PARTS)))
         wanted = parts.where("key is not null").select("key", "spelling", "owners", F.col("group").alias("asker"))
         log_count = F.coalesce(F.log("n").cast("float"), "spelling").alias("log_count")
-        found = self.tail.lookup(wanted, ["key"]).select("asker", "owners", log_count)
+        found = wanted.join(self.tail.hint("merge"), "key", "left").select("asker", "owners", log_count)
         sums = parts.where("key is null").select("group", "row", "doc_id", "n_tokens", "log_likelihood")
         return sums.groupBy("group").cogroup(found.groupBy("asker")).applyInArrow(_with_tail, with_id(SUMS))
 
