@@ -129,6 +129,17 @@ def test_rank(spark, graph):
     assert_same_rows(rows(network.account_rank(spark, graph.dir)), sorted((*a, score) for a, score in scores.items()))
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_rank_with_a_busy_payee_among_too_many_accounts_to_broadcast(spark, data):
+    data.add(transfers=[transfer(f"payer {n}", "shop") for n in range(9)])
+    shop = 0.1
+    for _ in range(20):
+        payer = (0.15 + 0.85 * shop) / 10
+        shop = 1 - 9 * payer
+    expected = [*((1, f"payer {n}", payer) for n in range(9)), (1, "shop", shop)]
+    assert_same_rows(rows(network.account_rank(spark, data.path)), expected)
+
+
 @pytest.mark.usefixtures("either_lookup")
 def test_exposure(spark, graph):
     used = [row for row in graph.transfers if row[2] and row[2] > 0]

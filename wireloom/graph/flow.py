@@ -31,11 +31,12 @@ def page_rank(transfers: DataFrame, damping: float = 0.85, passes: int = 20) ->
 
     pairs, sent = network.links(), SizedTable.of(network.activity.select("id", "n_sent"))
     weighted = sent.named("src", "n_sent").lookup(pairs, ["src"], "inner")
-    links = weighted.select("src", "dst", damping * F.col("n_transfers") / F.col("n_sent"), F.lit(0.0)).union(
+    weight = (damping * F.col("n_transfers") / F.col("n_sent")).alias("weight")
+    links = weighted.select("src", "dst", weight, F.lit(0.0).alias("constant")).union(
         network.vertices.select(all_silent, "id", F.lit(damping / size), F.lit((1 - damping) / size))
     )
     into_silent = sent.where(is_silent).named("dst", "n_sent").lookup(links, ["dst"], "left_semi", pairs)
-    links = links.union(into_silent.withColumn("dst", all_silent)).toDF("src", "dst", "weight", "constant")
+    links = links.union(into_silent.withColumn("dst", all_silent))
     start = network.vertices.withColumn("value", F.lit(1 / size)).union(
         transfers.sparkSession.range(0, 1, 1, 1).select(all_silent, F.lit(n_silent / size))
     )
