@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import UTC
 from pathlib import Path
@@ -13,6 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_as_sql, assert_same_rows, at, rows, run_sql, transfer
+from wireloom.graph import parts
+from wireloom.models import graph_network
 from wireloom.models.classifier import LaunderingModel
 from wireloom.models.evaluation import threshold_figures
 from wireloom.models.features import with_size
@@ -160,6 +163,25 @@ def test_every_payment_format_counts_in_the_graph_network(spark, data):
     assert roc_auc(*zip(*scored)) > 0.99
 
 
+def test_edges_stay_in_their_parts_and_score_alike_however_they_are_dealt(spark, data, stored, monkeypatch, request):
+    chance = random.Random(3)
+    accounts = ["HUB", "SHOP"] * 20 + [f"a{n}" for n in range(40)]
+    links = [chance.choices(accounts, k=2) for _ in range(400)]
+    data.add(transfers=[transfer(a, b, 20 * n, 10 + n, is_laundering=n % 7 == 0) for n, (a, b) in enumerate(links)])
+
+    def scores() -> list[float]:
+        return [row[-1] for row in rows(score_edges(dataset.transfers(spark, data.path), F.lit(True), steps=3))]
+
+    plain = scores()
+    (result,) = (table for table in stored if table.n_rows == 400)
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+)#", result.plan)) - {"ts"} == {"part"}
+
+    request.getfixturevalue("small_keys_are_busy")
+    monkeypatch.setattr(parts, "ROWS_PER_PART", 30)
+    monkeypatch.setattr(graph_network, "LAYERS_PER_PLAN", 1)
+    assert len(set(plain)) > 300 and scores() == pytest.approx(plain, rel=1e-5)
+
+
 def test_a_causal_graph_score_ignores_later_transfers(spark, awkward_dir):
     history = dataset.transfers(spark, awkward_dir)
     trained_until, now = (F.lit(at(hours * 60).replace(tzinfo=UTC)) for hours in (60, 90))

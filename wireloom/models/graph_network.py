@@ -7,14 +7,15 @@ its score reflects the transfers up to ``n`` steps upstream and downstream of it
 
 Layers are trained one after another, each against the labels (You et al., "L2-GCN", 2020). Messages
 therefore cross the cluster once per layer and not once per gradient step, and no neighbour is sampled.
-They carry numbers only; a transfer's own columns wait in a table until it has its score.
+
+Each account has a home among the parts of the graph. An edge is shuffled once, to the home of one of its
+ends, and stays there. In a layer only its state travels to the other end, and the pool from there comes back.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -23,13 +24,21 @@ from pyspark.sql import functions as F
 from wireloom.functions.accounts import has_both_accounts
 from wireloom.functions.logic import as_rows, or_zero
 from wireloom.functions.times import DAY, HOUR, period
+from wireloom.graph.parts import Parts, in_parts
 from wireloom.models.classifier import DIGITS, format_risks
 from wireloom.models.features import log_amount, own_features
-from wireloom.operators.skew import BusyKeys, busy_keys, lookup, salted_lookup, use_idle_cores
-from wireloom.runtime.scratch import ScratchTable, broadcast_if_small, materialize, self_cleaning
+from wireloom.operators.skew import busy_keys, sized_lookup, use_idle_cores
+from wireloom.runtime.scratch import materialize, materialize_parts
+from wireloom.runtime.session import changed_settings, small_task_settings
 from wireloom.schema import RECEIVER, SENDER, TRANSFER_COLUMNS
 
 ENDS = {"src": SENDER, "dst": RECEIVER}
+CARRIED = (*TRANSFER_COLUMNS, "is_training")
+# Spark's learner gives a task's short last block of rows the weight of a full one. With few edges that shows in the
+# scores, so up to this many are learnt from in the order in which they were read, whichever parts they are in.
+FEW_EDGES = 250_000
+# A layer's plan holds that of the one before several times, so edges are stored afresh after this many.
+LAYERS_PER_PLAN = 2
 
 
 @dataclass(frozen=True)
@@ -45,7 +54,39 @@ HINDSIGHT = View(6 * HOUR, -1, 1)
 CAUSAL = View(HOUR, -12, -1)
 
 
-@self_cleaning
+@dataclass(frozen=True)
+class _Trainer:
+    """How layers are fitted. Given ``n_splits``, the examples are first put back into the splits they were read in."""
+
+    width: int
+    steps: int
+    seed: int
+    n_splits: int | None
+
+    @property
+    def state(self) -> list[str]:
+        """The columns of an edge's state: its score, then its hidden units."""
+        return ["score", *_numbered("unit", self.width)]
+
+    def with_new_state(self, edges: DataFrame, inputs: Sequence[str]) -> DataFrame:
+        """Fit one layer, and set the ``state`` of each edge."""
+        width, labelled = self.width, edges.where("is_training").dropna(subset="is_laundering")
+        if self.n_splits:
+            labelled = labelled.repartitionById(self.n_splits, "split").sortWithinPartitions("edge")
+        features, label = array_to_vector(F.array(*inputs)), F.col("is_laundering").cast("int")
+        shape = [len(inputs), width, 2]
+        learner = MultilayerPerceptronClassifier(layers=shape, maxIter=self.steps, blockSize=1024, seed=self.seed)
+        fitted = learner.fit(labelled.select(features.alias("features"), label.alias("label")))
+        sizes = [len(inputs) * width, width, width * 2]
+        hidden, hidden_bias, head, head_bias = np.split(fitted.weights.toArray().round(DIGITS), np.cumsum(sizes))
+
+        # Spark's model does not reveal its hidden units, so the forward pass is repeated here.
+        units = dict(zip(self.state[1:], map(_sigmoid, _affine(inputs, hidden, hidden_bias))))
+        against, in_favour = _affine(list(units), head, head_bias)
+        state = zip(self.state, [_sigmoid(in_favour - against), *map(F.col, units)])
+        return edges.withColumns(units).withColumns({name: value.cast("float") for name, value in state})
+
+
 def score_edges(
     transfers: DataFrame,
     is_training: Column,
@@ -55,83 +96,126 @@ def score_edges(
     steps: int = 25,
     seed: int = 7,
 ) -> DataFrame:
-    """Score every timed transfer between accounts, learning only from the labels where ``is_training`` holds."""
-    used = use_idle_cores(transfers.where(F.col("ts").isNotNull() & has_both_accounts()), ["ts"])
-    payload = materialize(used.withColumns({"is_training": is_training, "edge": F.monotonically_increasing_id()}))
-    risks, n_labels, _ = format_risks(payload.where("is_training").dropna(subset="is_laundering"))
+    """Score every timed transfer between accounts, learning only from the labels where ``is_training`` holds.
+
+    ``transfers`` is read more than once.
+    """
+    spark = transfers.sparkSession
+    with changed_settings(spark, small_task_settings(spark)):
+        timed = transfers.where(F.col("ts").isNotNull() & has_both_accounts())
+        used, n_edges = use_idle_cores(timed, ["ts"]).withColumn("is_training", is_training), timed.count()
+        with in_parts(spark, n_edges) as parts:
+            trainer = _Trainer(width, steps, seed, used.rdd.getNumPartitions() if n_edges <= FEW_EDGES else None)
+            return materialize_parts(spark, 1, lambda _: _scored(used, parts, view, layers, trainer))
+
+
+def _scored(transfers: DataFrame, parts: Parts, view: View, layers: int, trainer: _Trainer) -> DataFrame:
+    risks, n_labels, _ = format_risks(transfers.where("is_training").dropna(subset="is_laundering"))
     if not n_labels:
-        return payload.select(*TRANSFER_COLUMNS, "is_training", F.lit(0.0).alias("score"))
-
-    edges = ScratchTable(transfers.sparkSession)
-    n_inputs = edges.save(_with_own_inputs(payload, risks, view), F.max(F.size("inputs")))
-    busy = {end: busy_keys(edges.rows, [end, "slot"]) for end in ENDS}
-    for _ in range(layers):
-        state = _train_layer(edges.rows, n_inputs, width, steps, seed)
-        edges.save(edges.rows.withColumn("state", state).drop("inputs"))
-        n_inputs = edges.save(_with_context(edges.rows, width + 1, view, busy), F.max(F.size("inputs")))
-    score = F.get(_train_layer(edges.rows, n_inputs, width, steps, seed), 0).cast("double").alias("score")
-    return payload.join(edges.rows.select("edge", score), "edge").select(*TRANSFER_COLUMNS, "is_training", "score")
-
-
-def _with_own_inputs(payload: DataFrame, risks: DataFrame, view: View) -> DataFrame:
-    """Edges with ``own``, the inputs that need no neighbour. Sizes are relative to what is usual in the currency."""
-    size, slot = log_amount(F.col("amount_paid")), F.col("slot")
-    usual = payload.where("is_training").groupBy("payment_currency").agg(F.avg(size).alias("usual_size"))
-    rated = lookup(lookup(payload, broadcast_if_small(usual), ["payment_currency"]), risks, ["payment_format"])
-    edges = rated.withColumn("size", size - F.col("usual_size")).select(
-        "edge",
+        return transfers.select(*CARRIED, F.lit(0.0).alias("score"))
+
+    edges, own = _with_own_inputs(transfers, risks, parts, view)
+    if not trainer.n_splits:
+        edges = edges.drop("split", "edge")
+    edges = trainer.with_new_state(parts.keep("edges", edges), own)
+    for layer in range(layers):
+        if layer and layer % LAYERS_PER_PLAN == 0:
+            edges = parts.placed(materialize(edges))
+        edges, heard = _with_context(parts.keep("edges", edges), trainer.state, parts, view)
+        edges = trainer.with_new_state(edges, [*own, *trainer.state, *heard]).drop(*heard)
+    return edges.select(*CARRIED, F.col("score").cast("double"))
+
+
+def _with_own_inputs(transfers: DataFrame, risks: DataFrame, parts: Parts, view: View) -> tuple[DataFrame, list[str]]:
+    """The edges in their parts, and the inputs that need no neighbour. Sizes are relative to the currency's usual.
+
+    An edge goes to its sender's home, or from a hub to its receiver's. Those between hubs are dealt over all parts.
+    """
+    size = log_amount(F.col("amount_paid"))
+    usual = transfers.where("is_training").groupBy("payment_currency").agg(F.avg(size).alias("usual_size"))
+    bare = transfers.select(
+        *CARRIED,
         *(F.xxhash64(*account).alias(end) for end, account in ENDS.items()),
         period(F.unix_micros("ts"), view.slot).alias("slot"),
-        F.when(F.col("is_training"), F.col("is_laundering").cast("int")).alias("label"),
-        _floats([*own_features().values(), F.col("format_risk")]).alias("own"),
     )
+    from_hub = busy_keys(bare, ["src"]).matches("src")
+    busy_payees = busy_keys(bare.where(from_hub), ["dst"])
+    between_hubs = from_hub & busy_payees.matches("dst")
+
+    edges = bare.withColumns({"split": F.spark_partition_id(), "edge": F.monotonically_increasing_id()})
+    edges = sized_lookup(sized_lookup(edges, usual, ["payment_currency"]), risks, ["payment_format"])
+    acquaintance = _acquaintance([*ENDS, "part"], F.lit(1), view)
+    if busy_payees:
+        key = [*ENDS, "slot"]
+        parallel = bare.where(between_hubs).groupBy(*key).count()
+        parallel = parallel.select(*key, _acquaintance([*ENDS], F.col("count"), view).alias("acquaintance"))
+        dealt = sized_lookup(edges.where(between_hubs), parallel, key)
+        edges = edges.where(~between_hubs).unionByName(dealt, allowMissingColumns=True)
+        acquaintance = F.coalesce("acquaintance", acquaintance)
+
+    anywhere = F.xxhash64(*TRANSFER_COLUMNS, "split")
+    anchor = F.when(between_hubs, anywhere).when(from_hub, F.col("dst")).otherwise(F.col("src"))
+    # Hashes do not compress, so it is cheaper to compute them again than to shuffle them.
+    placed = parts.placed(edges.withColumn("part", parts.home(anchor)).drop(*ENDS))
+    placed = placed.withColumns({end: F.xxhash64(*account) for end, account in ENDS.items()})
+    placed = placed.withColumns({"size": size - F.col("usual_size"), "acquaintance": acquaintance})
+    values = [*own_features().values(), F.col("format_risk"), F.get("acquaintance", 0), F.get("acquaintance", 1)]
+    own = _numbered("own", len(values))
+    edges = placed.withColumns(dict(zip(own, map(_float, values))))
+    return edges.select(*bare.columns, "part", "split", "edge", *own), own
+
+
+def _acquaintance(pair: Sequence[str], count: Column, view: View) -> Column:
+    """How seldom, and over how long a time, one account pays another. A row stands for ``count`` transfers."""
     last = view.last if view.last < 0 else Window.unboundedFollowing
-    known = Window.partitionBy(*ENDS).orderBy("slot").rangeBetween(Window.unboundedPreceding, last)
-    days = (F.max(slot).over(known) - F.min(slot).over(known)) * view.slot / DAY
-    acquaintance = _floats([1 / (or_zero(F.sum("count").over(known)) + int(view.last < 0)), F.log1p(days)])
-    key = [*ENDS, "slot"]
-    parallel = edges.groupBy(*key).count().select(*key, acquaintance.alias("acquaintance"))
-    own = F.concat("own", "acquaintance")
-    joined = salted_lookup(edges, parallel, key, busy_keys(edges, key))
-    return joined.withColumns({"own": own, "inputs": own}).drop("acquaintance")
+    known = Window.partitionBy(*pair).orderBy("slot").rangeBetween(Window.unboundedPreceding, last)
+    days = (F.max("slot").over(known) - F.min("slot").over(known)) * view.slot / DAY
+    return _floats([1 / (or_zero(F.sum(count).over(known)) + int(view.last < 0)), F.log1p(days)])
 
 
-def _with_context(edges: DataFrame, size: int, view: View, busy: Mapping[str, BusyKeys]) -> DataFrame:
-    """Add ``inputs``: an edge's own inputs, its state, and the pools at both of its ends.
+def _with_context(edges: DataFrame, state: Sequence[str], parts: Parts, view: View) -> tuple[DataFrame, list[str]]:
+    """The edges with the pools at both of their ends, and the columns that hold those.
 
-    Pools are sums, which every task starts by itself, so a hub ends up as one row per slot.
+    Pools are sums, which every part starts by itself, so a hub's home gets one row per part and slot.
     """
-    messages = edges.select("slot", "state", as_rows({"account": end, "end": F.lit(end)} for end in ENDS))
-    sums = {f"{end}_{i}": F.sum(F.when(F.col("end") == end, F.get("state", i))) for end in ENDS for i in range(size)}
-    per_slot = messages.groupBy("account", "slot").agg(*(value.alias(name) for name, value in sums.items()))
-    around = Window.partitionBy("account").orderBy("slot").rangeBetween(view.first, view.last)
-    pools = per_slot.select("account", "slot", _floats(F.log1p(F.sum(name).over(around)) for name in sums))
+    messages = edges.select("part", "slot", *state, as_rows({"account": end, "end": F.lit(end)} for end in ENDS))
+    sums = [F.sum(F.when(F.col("end") == end, F.col(name))) for end in ENDS for name in state]
+    # A sum travels as a float and its rounding error. That is 0 for a single state, and then takes next to no room.
+    packed = _floats([*sums, *(total - total.cast("float") for total in sums)])
+    shares = messages.groupBy("account", "slot", "part").agg(packed.alias("sums"))
+    at_home = parts.swapped(shares.withColumn("peer", parts.home("account")))
+
+    around = Window.partitionBy("account", "part").orderBy("slot").rangeBetween(view.first, view.last)
+    unpacked = (F.get("sums", i).cast("double") + F.get("sums", len(sums) + i) for i in range(len(sums)))
+    pool = _floats(F.log1p(F.sum(share).over(around)) for share in unpacked)
+    pools = parts.swapped(at_home.select("account", "slot", "part", "peer", pool.alias("pool")))
+    values = (F.get("pool", i).alias(name) for i, name in enumerate(_numbered("pool", len(sums))))
+    pools = parts.keep("pools", pools.select("account", "slot", "part", *values))
+    heard = []
     for end in ENDS:
-        edges = salted_lookup(edges, pools.toDF(end, "slot", f"at_{end}"), [end, "slot"], busy[end])
-    heard = ["state", *(f"at_{end}" for end in ENDS)]
-    return edges.withColumn("inputs", F.concat("own", *heard)).drop(*heard)
+        key, names = [end, "slot", "part"], _numbered(f"at_{end}", len(sums))
+        edges = edges.join(pools.toDF(*key, *names).hint("merge"), key, "left")
+        heard += names
+    return edges, heard
+
+
+def _affine(names: Sequence[str], weights: np.ndarray, biases: np.ndarray) -> list[Column]:
+    values = [F.col(name) for name in names]
+    by_unit = zip(weights.reshape(len(values), -1).T.tolist(), biases.tolist())
+    return [sum(value * weight for value, weight in zip(values, unit)) + bias for unit, bias in by_unit]
+
 
+def _sigmoid(x: Column) -> Column:
+    return 0.5 + 0.5 * F.tanh(x / 2)
 
-def _train_layer(edges: DataFrame, n_inputs: int, width: int, steps: int, seed: int) -> Column:
-    """Fit one layer, and return the expression for an edge's new state: its score, then its hidden units."""
-    learner = MultilayerPerceptronClassifier(layers=[n_inputs, width, 2], maxIter=steps, blockSize=1024, seed=seed)
-    fitted = learner.fit(edges.dropna(subset="label").select(array_to_vector("inputs").alias("features"), "label"))
-    sizes = [n_inputs * width, width, width * 2]
-    hidden, hidden_bias, head, head_bias = np.split(fitted.weights.toArray().round(DIGITS), np.cumsum(sizes))
 
-    # Spark's model does not reveal its hidden units, so the forward pass is repeated here.
-    @F.arrow_udf("array<float>")
-    def new_state(inputs: pa.Array) -> pa.Array:
-        def sigmoid(x: np.ndarray) -> np.ndarray:
-            return 0.5 + 0.5 * np.tanh(x / 2)
+def _numbered(name: str, count: int) -> list[str]:
+    return [f"{name}_{i}" for i in range(count)]
 
-        units = sigmoid(inputs.flatten().to_numpy().reshape(-1, n_inputs) @ hidden.reshape(-1, width) + hidden_bias)
-        logits = units @ head.reshape(width, 2) + head_bias
-        states = np.column_stack([sigmoid(logits[:, 1] - logits[:, 0]), units]).astype("float32")
-        return pa.ListArray.from_arrays(np.arange(0, states.size + 1, width + 1), states.ravel())
 
-    return new_state("inputs")
+def _float(value: Column) -> Column:
+    return or_zero(value.cast("double")).cast("float")
 
 
 def _floats(values: Iterable[Column]) -> Column:
-    return F.array(*(or_zero(value.cast("double")).cast("float") for value in values))
+    return F.array(*map(_float, values))
