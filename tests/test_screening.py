@@ -37,3 +37,18 @@ def test_cycles_never_shuffle_transfers_to_their_cells(spark, data, stored):
     assert rows(patterns.time_ordered_cycles(spark, data.path), "account", "hops") == [("a", 3)]
     steps = next(table for table in stored if "leaves" in table.columns)
     assert steps.n_rows == 3 and "SortMergeJoin" not in steps.plan
+
+
+def test_money_that_is_handed_on_just_once_never_reaches_the_search_for_cycles(spark, data, stored):
+    day = 24 * 60
+    handed_on = [transfer(f"payer {n}", f"middle {n}", 0) for n in range(100)]
+    handed_on += [transfer(f"middle {n}", f"payer {(n + 1) % 100}", 10) for n in range(100)]
+    rings = [(f"ring {hops} {start}", hops, start) for hops in (2, 3, 4) for start in range(4)]
+    slowest = [
+        transfer(f"{name} {n}", f"{name} {(n + 1) % hops}", (start + n) * day)
+        for name, hops, start in rings
+        for n in range(hops)
+    ]
+    found = rows(patterns.time_ordered_cycles(spark, data.add(transfers=handed_on + slowest)), "account", "hops")
+    assert found == [(f"{name} 0", hops) for name, hops, _ in rings]
+    assert next(table for table in stored if "via" in table.columns).n_rows == len(slowest)

@@ -5,6 +5,7 @@ other. Both searches here find every result without listing those, and start by
 great majority of transfers, which cannot be part of any chain.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +28,7 @@ def scatter_gathers(transfers: DataFrame, least: int = 3) -> DataFrame:
     Such a pair must also be linked by a middle other than the source's ``least - 1`` busiest. So
     pairs are first found through the quieter middles, and the busiest are asked only about those.
     """
-    network, steps = _steps(transfers)
+    network, steps = _steps(_chainable(transfers))
     links = materialize(steps.groupBy("source", "target").count())
     payers = network.activity.where(F.col("n_sent") > 0).select(F.col("id").alias("target"), "n_sent")
     to_payers = sized_lookup(links, payers, ["target"], "inner")
@@ -60,7 +61,7 @@ def cycles(transfers: DataFrame, max_hops: int = 4) -> DataFrame:
     Every cycle is cut in two at its start and at the busiest of its other accounts. The halves grow
     outward from that account through quieter ones only, and are then matched on both ends at once.
     """
-    network, steps = _steps(transfers)
+    network, steps = _steps(_circular(_chainable(transfers), max_hops))
     weight = (F.col("n_sent") + F.col("n_received")).alias("weight")
     relays = SizedTable.of(network.activity.where(F.least("n_sent", "n_received") > 0).select("id", weight))
     weighted = steps
@@ -93,8 +94,20 @@ def cycles(transfers: DataFrame, max_hops: int = 4) -> DataFrame:
     return network.named(starts, "source")
 
 
-def _steps(transfers: DataFrame) -> tuple[AccountNetwork, DataFrame]:
-    """The distinct chains of one transfer that may be part of a longer one, and the network of their accounts."""
+def _steps(links: DataFrame) -> tuple[AccountNetwork, DataFrame]:
+    """The network of the accounts of stored links, and the links as chains of one transfer."""
+    network = AccountNetwork(links)
+    ends = {"source": network.id_of(SENDER), "target": network.id_of(RECEIVER)}
+    steps = links.withColumns({**ends, "arrives": F.col("leaves"), "via": F.array().cast("array<bigint>")})
+    return network, steps.drop(*PAIR)
+
+
+def _chainable(transfers: DataFrame) -> DataFrame:
+    """The distinct links that ``may_follow`` another or ``may_lead`` to one, stored.
+
+    Only the cells in which something leaves after something at least as large has arrived can join
+    two links. Cells that are mistaken for those merely let more links stay.
+    """
     links = timed_links(transfers).select(
         *PAIR,
         F.unix_micros("ts").alias("leaves"),
@@ -103,19 +116,47 @@ def _steps(transfers: DataFrame) -> tuple[AccountNetwork, DataFrame]:
         "payment_currency",
         "receiving_currency",
     )
-    links = materialize(_chainable(links))
-    network = AccountNetwork(links)
-    ends = {"source": network.id_of(SENDER), "target": network.id_of(RECEIVER)}
-    steps = links.withColumns({**ends, "arrives": F.col("leaves"), "via": F.array().cast("array<bigint>")})
-    return network, steps.drop(*PAIR)
+    placed, time, leaves = _in_cells(links), F.col("leaves"), F.col("is_departure")
+    is_in_order = F.min(F.when(~leaves, time)) < F.max(F.when(leaves, time))
+    is_covered = F.min(F.when(leaves, F.col("paid"))) <= F.max(F.when(~leaves, F.col("received")))
+    joints = placed.groupBy("cell").agg((is_in_order & is_covered).alias("joins")).where("joins").select("cell")
+    joints = materialize(joints)
+    kept = screened(placed, joints, F.col("cell"))
+    if joints.count() > SCREEN_KEYS:
+        kept = sized_lookup(kept, joints, ["cell"], "left_semi")
+    roles = F.bool_or(leaves).alias("may_follow"), F.bool_or(~leaves).alias("may_lead")
+    return materialize(kept.groupBy(*links.columns).agg(*roles))
+
+
+def _circular(links: DataFrame, max_hops: int) -> DataFrame:
+    """The chainable links, less most of those that cannot be part of a cycle, stored.
+
+    An inner link of a cycle both follows and leads. The first leads to an inner link or is paid straight
+    back, and likewise the last. The last also pays the sender of the first, in the same span of time or the next.
+    """
+    follows, leads, leaves, cell = map(F.col, ("may_follow", "may_lead", "is_departure", "cell"))
+    placed = _in_cells(links)
+    leading, following = placed.where(leads & ~leaves), placed.where(follows & leaves)
+    there, back = F.xxhash64(*SENDER, *RECEIVER), F.xxhash64(*RECEIVER, *SENDER)
+    span = period(F.col("leaves"), max_hops * HANDED_ON_WITHIN)
+
+    def at(account: Sequence[str], spans_later: int = 0) -> Column:
+        return F.xxhash64(*account, span + spans_later)
 
+    ways_on = following.where(leads).select(cell).union(links.where(follows).select(back))
+    firsts = materialize(screened(leading, ways_on, cell, there).select(*links.columns))
+    ways_in = leading.where(follows).select(cell).union(firsts.select(back))
+    lasts = screened(following, ways_in, cell, there).select(*links.columns)
+    lasts = materialize(screened(lasts, firsts.select(at(SENDER)), at(RECEIVER), at(RECEIVER, -1)))
+    firsts = screened(firsts, lasts.select(at(RECEIVER)), at(SENDER), at(SENDER, 1))
+    outer = firsts.where(~follows).distinct().union(lasts.where(~leads))
+    return materialize(links.where(follows & leads).union(outer))
 
-def _chainable(links: DataFrame) -> DataFrame:
-    """The distinct links, less most of those that neither follow another nor are followed.
 
-    A cell is an account, a currency, a time slot and a band of amounts. A link leaves from one cell
-    and could be followed from up to four. Only the cells in which something leaves after something at
-    least as large has arrived can join two links. Cells that are mistaken for those merely let more links stay.
+def _in_cells(links: DataFrame) -> DataFrame:
+    """Each link in the ``cell`` that it leaves from, marked ``is_departure``, and in those it could be followed from.
+
+    A cell is an account, a currency, a time slot and a band of amounts. A link can be followed from up to four.
     """
     time = F.col("leaves")
     slot = period(time, SLOT)
@@ -135,15 +176,7 @@ def _chainable(links: DataFrame) -> DataFrame:
     onward = (cell("payee", when, size) for when in ("slot", "next_slot") for size in ("band", "lower_band"))
     cells = F.posexplode(F.array(cell("payer", "slot", "paid_band"), *onward)).alias("place", "cell")
     placed = links.withColumns(grid).select(*links.columns, cells).where(F.isnotnull("cell"))
-    leaves = F.col("place") == 0
-    is_in_order = F.min(F.when(~leaves, time)) < F.max(F.when(leaves, time))
-    is_covered = F.min(F.when(leaves, F.col("paid"))) <= F.max(F.when(~leaves, F.col("received")))
-    joints = placed.groupBy("cell").agg((is_in_order & is_covered).alias("joins")).where("joins").select("cell")
-    joints = materialize(joints)
-    kept = screened(placed, joints, F.col("cell"))
-    if joints.count() > SCREEN_KEYS:
-        kept = sized_lookup(kept, joints, ["cell"], "left_semi")
-    return kept.select(*links.columns).distinct()
+    return placed.withColumn("is_departure", F.col("place") == 0).drop("place")
 
 
 def _chains_through(questions: DataFrame, steps: DataFrame) -> DataFrame:

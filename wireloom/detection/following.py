@@ -4,7 +4,8 @@ One transfer follows another if it leaves the other's receiver strictly later, w
 the same currency and with 90% to 100% of the amount.
 
 A chain is described like a single transfer: the account, time, cents and currency with which it
-leaves its ``source`` and arrives at its ``target``, and the accounts that it goes ``via``.
+leaves its ``source`` and arrives at its ``target``, and the accounts that it goes ``via``. It is left
+out of a join unless it ``may_follow`` another chain, or ``may_lead`` to one.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,12 +18,12 @@ from wireloom.operators.ordered import running_greatest
 from wireloom.operators.skew import lookup
 from wireloom.runtime.scratch import broadcast_if_small, materialize
 
-DEPARTURE = ("source", "source_weight", "leaves", "paid", "payment_currency")
-ARRIVAL = ("target", "target_weight", "arrives", "received", "receiving_currency")
+DEPARTURE = ("source", "source_weight", "leaves", "paid", "payment_currency", "may_follow")
+ARRIVAL = ("target", "target_weight", "arrives", "received", "receiving_currency", "may_lead")
 # Chains meet in cells: an account, a currency, a time slot of this length, and amounts of one power of two.
 SLOT = 4 * HANDED_ON_WITHIN
 # Chains that leave one cell through the same accounts differ only in these columns. They form a lane.
-WITHIN_LANE = ("leaves", "paid", "arrives", "received", "receiving_currency")
+WITHIN_LANE = ("leaves", "paid", "arrives", "received", "receiving_currency", "may_lead")
 # A lane with more chains than this is never scanned for each arrival.
 CROWDED_LANE = 64
 ENDS = ("source", "leaves", "target", "arrives", "via")
@@ -74,9 +75,10 @@ def _arranged(earlier: DataFrame, later: DataFrame) -> tuple[DataFrame, DataFram
     """The earlier chains in each cell that they reach, the later ones in quiet and in crowded lanes, and the latter."""
     slots = F.sequence(period(F.col("arrives"), SLOT), period(F.col("arrives") + HANDED_ON_WITHIN, SLOT))
     bands = F.sequence(band("least_onward"), band("received"))
-    a = earlier.where(F.col("received") > 0).withColumn("least_onward", least_onward())
+    a = earlier.where(F.col("may_lead") & (F.col("received") > 0)).withColumn("least_onward", least_onward())
     a = a.withColumn("slot", F.explode(slots)).withColumn("band", F.explode(bands))
-    b = later.where(F.col("paid") > 0).withColumns({"slot": period(F.col("leaves"), SLOT), "band": band("paid")})
+    b = later.where(F.col("may_follow") & (F.col("paid") > 0))
+    b = b.withColumns({"slot": period(F.col("leaves"), SLOT), "band": band("paid")})
     key = b.drop(*WITHIN_LANE).columns
     sizes = b.groupBy(*key).count().where(F.col("count") > CROWDED_LANE)
     lanes = broadcast_if_small(sizes.select(*key, F.monotonically_increasing_id().alias("lane")))
